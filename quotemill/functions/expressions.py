@@ -1,0 +1,32 @@
+"""Helpers for writing SQL expressions."""
+
+from collections.abc import Iterable
+from datetime import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def literal(text: str) -> str:
+    """A string literal that holds exactly ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def literals(texts: Iterable[str]) -> str:
+    """String literals separated by commas, for ``IN (...)`` and ``array(...)``."""
+    return ", ".join(map(literal, texts))
+
+
+def time_literal(moment: datetime | str) -> str:
+    """A zoneless timestamp literal, which the session time zone cannot shift."""
+    return f"TIMESTAMP_NTZ {literal(str(moment))}"
+
+
+def filled(*columns: str) -> str:
+    """True if none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
+    return " AND ".join(f"{column} IS NOT NULL" for column in columns)
+
+
+def named(**expressions: str) -> list[Column]:
+    """Columns for ``agg`` or ``select``, each named by its keyword."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
