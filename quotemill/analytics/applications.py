@@ -2,50 +2,49 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from quotemill.feed import CHECK_RESULTS, DECISIONS
-from quotemill.functions.expressions import filled, literals, named
+from quotemill.feed import CHECK_RESULTS, DECISIONS, DISBURSED, FAIL, PASS, REFER
+from quotemill.functions.conditions import filled, has_status
 from quotemill.functions.ordering import latest
-from quotemill.functions.times import HOUR, MINUTE, micros_between, month_of
+from quotemill.functions.times import HOUR, MINUTE, elapsed, month_of
 from quotemill.models.structured import RECENCY
 from quotemill.operators.as_of import as_of_join
 from quotemill.operators.ordered import with_previous
 from quotemill.operators.ranks import exact_percentiles, rank_histogram
 
-_IS_DECISION = f"application_ref IS NOT NULL AND status IN ({literals(DECISIONS)})"
-
 
 def monthly_funnel(staged: DataFrame) -> DataFrame:
-    """Distinct quotes, customers, applications, passes and payouts per month, brand and type."""
-    group = ("event_month", "brand", "loan_type")
-    references = staged.selectExpr(
-        f"{month_of('event_timestamp')} AS event_month",
-        *group[1:],
-        "status = 'Pass' AS passed",
-        "status = 'Disbursed' AND loan_ref IS NOT NULL AS paid",
-        "stack(3, 'quote', quote_ref, 'customer', customer_ref, 'application', application_ref)"
-        " AS (kind, ref)",
+    """Distinct quotes, customers, applications, passes and payouts per month, brand and type.
+
+    Five ``count_distinct`` would copy every row five times; three of them count the same column.
+    """
+    group = ["event_month", "brand", "loan_type"]
+    rows = staged.withColumns(
+        {
+            "event_month": month_of("event_timestamp"),
+            "passed": has_status(PASS),
+            "paid": has_status(DISBURSED) & filled("loan_ref"),
+        }
     )
+    references = ["quote_ref", "customer_ref", "application_ref"]
+    is_quote, is_customer, is_application = (F.col("kind") == name for name in references)
     return (
-        references.where(filled("ref"))
+        rows.unpivot([*group, "passed", "paid"], references, "kind", "ref")
+        .where(filled("ref"))
         .groupBy(*group, "kind", "ref")
-        .agg(*named(passed="bool_or(passed)", paid="bool_or(paid)"))
+        .agg(F.bool_or("passed").alias("passed"), F.bool_or("paid").alias("paid"))
         .groupBy(*group)
         .agg(
-            *named(
-                quotes="count_if(kind = 'quote')",
-                customers="count_if(kind = 'customer')",
-                applications="count_if(kind = 'application')",
-                passed="count_if(kind = 'application' AND passed)",
-                disbursed="count_if(kind = 'application' AND paid)",
-            )
-        )
-        .selectExpr(
-            "*",
-            "try_divide(applications, quotes) AS application_rate",
-            "try_divide(disbursed, applications) AS disbursal_rate",
+            F.count_if(is_quote).alias("quotes"),
+            F.count_if(is_customer).alias("customers"),
+            F.count_if(is_application).alias("applications"),
+            F.count_if(is_application & F.col("passed")).alias("passed"),
+            F.count_if(is_application & F.col("paid")).alias("disbursed"),
         )
+        .withColumn("application_rate", F.try_divide("applications", "quotes"))
+        .withColumn("disbursal_rate", F.try_divide("disbursed", "applications"))
     )
 
 
@@ -53,78 +52,66 @@ def outcomes(staged: DataFrame) -> DataFrame:
     """One row per application: where it stands, its milestones, and its quotes and loans."""
     rows = staged.where(filled("application_ref"))
     per_quote = rows.groupBy("application_ref", "quote_ref").agg(
-        *named(
-            newest=latest(*RECENCY, "status", "customer_ref", "brand"),
-            opened_at="min(event_timestamp)",
-            first_pass_at="min(event_timestamp) FILTER (WHERE status = 'Pass')",
-            first_disbursed_at="min(event_timestamp) FILTER (WHERE status = 'Disbursed')",
-            referred="bool_or(status = 'Refer')",
-        )
+        latest(*RECENCY, "status", "customer_ref", "brand").alias("newest"),
+        F.min("event_timestamp").alias("opened_at"),
+        _first_time(PASS).alias("first_pass_at"),
+        _first_time(DISBURSED).alias("first_disbursed_at"),
+        F.bool_or(has_status(REFER)).alias("referred"),
     )
+    newest = F.max("newest")
     milestones = per_quote.groupBy("application_ref").agg(
-        *named(
-            customer_ref="max(newest).customer_ref",
-            brand="max(newest).brand",
-            final_status="max(newest).status",
-            opened_at="min(opened_at)",
-            last_event_at="max(newest).event_timestamp",
-            first_pass_at="min(first_pass_at)",
-            first_disbursed_at="min(first_disbursed_at)",
-            quotes="count(quote_ref)",
-            referrals="count_if(referred)",
-        )
+        newest["customer_ref"].alias("customer_ref"),
+        newest["brand"].alias("brand"),
+        newest["status"].alias("final_status"),
+        F.min("opened_at").alias("opened_at"),
+        newest["event_timestamp"].alias("last_event_at"),
+        F.min("first_pass_at").alias("first_pass_at"),
+        F.min("first_disbursed_at").alias("first_disbursed_at"),
+        F.count("quote_ref").alias("quotes"),
+        F.count_if("referred").alias("referrals"),
     )
-    loans = rows.where(filled("loan_ref")).groupBy("application_ref")
-    counted = loans.agg(*named(loans="count(DISTINCT loan_ref)"))
-    return milestones.join(counted, "application_ref", "left").fillna({"loans": 0})
+    with_loans = rows.where(filled("loan_ref")).groupBy("application_ref")
+    loans = with_loans.agg(F.count_distinct("loan_ref").alias("loans"))
+    return milestones.join(loans, "application_ref", "left").fillna({"loans": 0})
 
 
 def transitions(staged: DataFrame) -> DataFrame:
     """How often and how fast applications go from each status to the next."""
-    minutes = f"{micros_between('previous.event_timestamp', 'event_timestamp')} / {MINUTE}"
+    minutes = elapsed("previous.event_timestamp", "event_timestamp", MINUTE)
+    share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_status"))
     return (
         _successive_entries(staged, ["event_timestamp", "quote_ref", "status"])
-        .groupBy(*named(from_status="previous.status", to_status="status"))
-        .agg(*named(transitions="count(*)", mean_minutes=f"avg({minutes})"))
-        .selectExpr(
-            "* EXCEPT (mean_minutes)",
-            "transitions / sum(transitions) OVER (PARTITION BY from_status) AS share",
-            "mean_minutes",
-        )
+        .groupBy(F.col("previous.status").alias("from_status"), F.col("status").alias("to_status"))
+        .agg(F.count("*").alias("transitions"), F.avg(minutes).alias("mean_minutes"))
+        .select("from_status", "to_status", "transitions", share.alias("share"), "mean_minutes")
     )
 
 
 def raised_incomes(staged: DataFrame) -> DataFrame:
     """The quotes in which an applicant states more income straight after a fail or a referral."""
+    order = ["event_timestamp", "quote_ref", "status", "income"]
+    previous = F.col("previous")
+    earlier = (previous[name].alias(f"earlier_{name}") for name in order[1:])
     return (
-        _successive_entries(staged, ["event_timestamp", "quote_ref", "status", "income"])
-        .where("previous.status IN ('Fail', 'Refer') AND previous.income < income")
-        .where("previous.quote_ref != quote_ref")
-        .selectExpr(
-            "* EXCEPT (previous)",
-            *(f"previous.{name} AS earlier_{name}" for name in ("quote_ref", "status", "income")),
-        )
+        _successive_entries(staged, order)
+        .where(previous["quote_ref"] != F.col("quote_ref"))
+        .where(previous["status"].isin(FAIL, REFER) & (previous["income"] < F.col("income")))
+        .select("application_ref", *order, *earlier)
     )
 
 
 def payout_waits(staged: DataFrame) -> DataFrame:
     """Exact percentiles of the hours from opening to first payout, per brand and month paid."""
-    payouts = "FILTER (WHERE status = 'Disbursed')"
     waits = (
         staged.where(filled("application_ref", "event_timestamp"))
         .groupBy("application_ref")
         .agg(
-            *named(
-                opened_at="min(event_timestamp)",
-                paid_at=f"min(event_timestamp) {payouts}",
-                brand=f"min(brand) {payouts}",
-            )
-        )
-        .selectExpr(
-            "brand",
-            f"{month_of('paid_at')} AS paid_month",
-            f"{micros_between('opened_at', 'paid_at')} / {HOUR} AS hours",
+            F.min("event_timestamp").alias("opened_at"),
+            _first_time(DISBURSED).alias("paid_at"),
+            F.min(F.when(has_status(DISBURSED), F.col("brand"))).alias("brand"),
         )
+        .withColumn("paid_month", month_of("paid_at"))
+        .withColumn("hours", elapsed("opened_at", "paid_at", HOUR))
     )
     return exact_percentiles(
         waits, ["brand", "paid_month"], "hours", median_hours=0.5, p90_hours=0.9, max_hours=1
@@ -134,47 +121,39 @@ def payout_waits(staged: DataFrame) -> DataFrame:
 def decisions_by_checks(staged: DataFrame) -> DataFrame:
     """Passes, referrals and fails for each brand and combination of the three check results."""
     group = ("brand", *CHECK_RESULTS)
+    decisions = F.col("decisions")
     return (
-        staged.where(_IS_DECISION)
-        .select("quote_ref", *group, "status")
-        .distinct()
+        _decisions(staged, *group)
         .groupBy(*group)
         .agg(
-            *named(
-                decisions="count(*)",
-                passed="count_if(status = 'Pass')",
-                referred="count_if(status = 'Refer')",
-                failed="count_if(status = 'Fail')",
-            )
-        )
-        .selectExpr(
-            "*",
-            "passed / decisions AS pass_rate",
-            "decisions / sum(decisions) OVER (PARTITION BY brand) AS brand_share",
+            F.count("*").alias("decisions"),
+            F.count_if(has_status(PASS)).alias("passed"),
+            F.count_if(has_status(REFER)).alias("referred"),
+            F.count_if(has_status(FAIL)).alias("failed"),
         )
+        .withColumn("pass_rate", F.col("passed") / decisions)
+        .withColumn("brand_share", decisions / F.sum(decisions).over(Window.partitionBy("brand")))
     )
 
 
 def pass_rates_by_affordability(staged: DataFrame, bands: int = 10) -> DataFrame:
     """Pass rates in exact quantile bands of loan value over income. Equal ratios share a band."""
+    loan_value, income = F.col("loan_value"), F.col("income")
     ratios = (
-        staged.where(f"{_IS_DECISION} AND loan_value > 0 AND income > 0")
-        .select("quote_ref", "status", "loan_value", "income")
-        .distinct()
-        .groupBy(*named(ratio="loan_value / income"))
-        .agg(*named(decisions="count(*)", passed="count_if(status = 'Pass')"))
+        _decisions(staged.where((loan_value > 0) & (income > 0)), "loan_value", "income")
+        .groupBy((loan_value / income).alias("ratio"))
+        .agg(F.count("*").alias("decisions"), F.count_if(has_status(PASS)).alias("passed"))
     )
+    band = 1 + F.floor(bands * F.col("below") / F.col("total")).cast("int")
     return (
         rank_histogram(ratios, [], "ratio", "decisions")
-        .selectExpr("*", f"CAST(1 + {bands} * below DIV total AS int) AS band")
+        .withColumn("band", band)
         .groupBy("band")
         .agg(
-            *named(
-                decisions="sum(decisions)",
-                min_ratio="min(ratio)",
-                max_ratio="max(ratio)",
-                pass_rate="sum(passed) / sum(decisions)",
-            )
+            F.sum("decisions").alias("decisions"),
+            F.min("ratio").alias("min_ratio"),
+            F.max("ratio").alias("max_ratio"),
+            (F.sum("passed") / F.sum("decisions")).alias("pass_rate"),
         )
     )
 
@@ -186,19 +165,29 @@ def source_quotes(staged: DataFrame) -> DataFrame:
     opened = (
         rows.where(filled("application_ref"))
         .groupBy("application_ref", *owner)
-        .agg(*named(opened_at="min(event_timestamp)"))
+        .agg(F.min("event_timestamp").alias("opened_at"))
     )
-    plain_quotes = rows.where("application_ref IS NULL").selectExpr(
+    plain_quotes = rows.where(F.isnull("application_ref")).select(
         *owner,
-        "quote_ref AS source_quote_ref",
-        "event_timestamp AS quoted_at",
-        "loan_value AS quoted_value",
+        F.col("quote_ref").alias("source_quote_ref"),
+        F.col("event_timestamp").alias("quoted_at"),
+        F.col("loan_value").alias("quoted_value"),
     )
     return as_of_join(opened, plain_quotes, owner, "opened_at", "quoted_at")
 
 
+def _first_time(status: str) -> Column:
+    return F.min(F.when(has_status(status), F.col("event_timestamp")))
+
+
+def _decisions(staged: DataFrame, *details: str) -> DataFrame:
+    """The distinct passes, referrals and fails of applications, told apart by these details."""
+    decided = staged.where(filled("application_ref") & has_status(*DECISIONS))
+    return decided.select("quote_ref", "status", *details).distinct()
+
+
 def _successive_entries(staged: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Each application's distinct, complete entries in ``order``, each with its ``previous`` one."""
+    """Each application's distinct, complete entries in ``order`` that have a ``previous`` one."""
     columns = ("application_ref", *order)
     entries = staged.where(filled(*columns)).select(*columns).distinct()
     return with_previous(entries, ["application_ref"], order, order).where(filled("previous"))

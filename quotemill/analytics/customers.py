@@ -3,43 +3,29 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from quotemill.feed import CUSTOMER_DETAILS
-from quotemill.functions.expressions import filled, named
+from quotemill.feed import CUSTOMER_DETAILS, DISBURSED
+from quotemill.functions.conditions import filled, has_status
 from quotemill.functions.ordering import earliest, latest
+from quotemill.functions.times import time_literal
 from quotemill.models.structured import RECENCY
 from quotemill.operators.keyed import latest_per_key
 from quotemill.operators.ordered import first_after, in_order, last_before, total_before
 
-_DISBURSED_LOAN = "IF(status = 'Disbursed', loan_ref, NULL)"
-
 
 def brand_summary(staged: DataFrame) -> DataFrame:
     """Distinct quotes, applications and loans, and the first of the latter two, in long form."""
-    group = ["customer_ref", "brand"]
+    group, kinds = ["customer_ref", "brand"], ["quotes", "applications", "disbursed_loans"]
     rows = staged.where(filled(*group))
-    counts = (
-        rows.selectExpr(
-            *group, f"posexplode(array(quote_ref, application_ref, {_DISBURSED_LOAN})) AS (kind, ref)"
-        )
-        .where(filled("ref"))
-        .distinct()
-        .groupBy(*group)
-        .agg(
-            *named(
-                quotes="count_if(kind = 0)",
-                applications="count_if(kind = 1)",
-                disbursed_loans="count_if(kind = 2)",
-            )
-        )
-    )
-    firsts = {
-        f"first_{ref}": f"({earliest('event_timestamp', 'quote_ref', ref, where=filled(ref))}).{ref}"
+    counts = _count_kinds(_references(rows, group, kinds).distinct().groupBy(*group), kinds)
+    firsts = (
+        earliest("event_timestamp", "quote_ref", ref, where=filled(ref))[ref].alias(f"first_{ref}")
         for ref in ("application_ref", "loan_ref")
-    }
-    applied = rows.where("application_ref IS NOT NULL OR loan_ref IS NOT NULL")
-    return counts.join(applied.groupBy(*group).agg(*named(**firsts)), group, "left")
+    )
+    applied = rows.where(filled("application_ref") | filled("loan_ref"))
+    return counts.join(applied.groupBy(*group).agg(*firsts), group, "left")
 
 
 def detail_versions(staged: DataFrame) -> DataFrame:
@@ -49,20 +35,21 @@ def detail_versions(staged: DataFrame) -> DataFrame:
     """
     moment = ["customer_ref", "event_timestamp"]
     rows = staged.where(filled(*moment)).select("customer_ref", *RECENCY, *CUSTOMER_DETAILS)
-    stated = latest_per_key(rows, moment, RECENCY[1:]).selectExpr(
-        *moment, f"struct({', '.join(CUSTOMER_DETAILS)}) AS details"
+    stated = latest_per_key(rows, moment, RECENCY[1:]).select(
+        *moment, F.struct(*CUSTOMER_DETAILS).alias("details")
     )
+    time = F.col("event_timestamp")
     return (
-        in_order(stated, ["customer_ref"], ["event_timestamp"])
-        .scan(previous=last_before("details"))
-        .where("details IS DISTINCT FROM previous")
-        .scan(earlier_versions=total_before("1"), valid_to=first_after("event_timestamp"))
+        in_order(stated, ["customer_ref"], [time])
+        .scan(previous=last_before(F.col("details")))
+        .where(~F.equal_null("details", "previous"))
+        .scan(earlier_versions=total_before(F.lit(1)), valid_to=first_after(time))
         .rows()
-        .selectExpr(
+        .select(
             "customer_ref",
-            "earlier_versions + 1 AS version_no",
+            (F.col("earlier_versions") + 1).alias("version_no"),
             "details.*",
-            "event_timestamp AS valid_from",
+            time.alias("valid_from"),
             "valid_to",
         )
     )
@@ -73,26 +60,36 @@ def known_at(staged: DataFrame, report_dates: Sequence[date]) -> DataFrame:
 
     Rows are reduced under the first date that knew them, and only then passed on to later dates.
     """
-    dates = [f"DATE '{day}'" for day in sorted(set(report_dates))]
-    first_known = " ".join(f"WHEN CAST(load_timestamp AS date) < {day} THEN {day}" for day in dates)
-    rows = staged.selectExpr("*", f"CASE {first_known} END AS known_from").where(
-        filled("customer_ref", "known_from")
-    )
-    group = ["report_date", "customer_ref"]
+    dates = sorted(set(report_dates))
+    known_from = F.coalesce(*(F.when(F.col("load_timestamp") < time_literal(d), d) for d in dates))
+    rows = staged.withColumn("known_from", known_from).where(filled("customer_ref", "known_from"))
+    group, kinds = ["report_date", "customer_ref"], ["applications", "disbursed_loans"]
 
-    def per_date(reduced: DataFrame, **aggregates: str) -> DataFrame:
-        repeated = reduced.selectExpr("*", f"explode(array({', '.join(dates)})) AS report_date")
-        return repeated.where("report_date >= known_from").groupBy(*group).agg(*named(**aggregates))
+    def per_date(reduced: DataFrame) -> GroupedData:
+        repeated = reduced.withColumn("report_date", F.explode(F.lit(dates)))
+        return repeated.where(F.col("report_date") >= F.col("known_from")).groupBy(*group)
 
     newest = rows.groupBy("customer_ref", "known_from").agg(
-        *named(newest=latest(*RECENCY, *CUSTOMER_DETAILS))
+        latest(*RECENCY, *CUSTOMER_DETAILS).alias("newest")
     )
+    details = per_date(newest).agg(*(F.max("newest")[c].alias(c) for c in CUSTOMER_DETAILS))
     references = (
-        rows.selectExpr("*", f"posexplode(array(application_ref, {_DISBURSED_LOAN})) AS (kind, ref)")
-        .where(filled("ref"))
+        _references(rows, ["customer_ref", "known_from"], kinds)
         .groupBy("customer_ref", "kind", "ref")
-        .agg(*named(known_from="min(known_from)"))
+        .agg(F.min("known_from").alias("known_from"))
     )
-    counts = {"applications": "count_if(kind = 0)", "disbursed_loans": "count_if(kind = 1)"}
-    details = per_date(newest, **{name: f"max(newest).{name}" for name in CUSTOMER_DETAILS})
-    return details.join(per_date(references, **counts), group, "left").fillna(0, list(counts))
+    return details.join(_count_kinds(per_date(references), kinds), group, "left").fillna(0, kinds)
+
+
+def _references(rows: DataFrame, keep: list[str], kinds: list[str]) -> DataFrame:
+    """One row of (kind, ref) for each reference of these kinds that a staged row has."""
+    references = {
+        "quotes": F.col("quote_ref"),
+        "applications": F.col("application_ref"),
+        "disbursed_loans": F.when(has_status(DISBURSED), F.col("loan_ref")),
+    }
+    return rows.withColumns(references).unpivot(keep, kinds, "kind", "ref").where(filled("ref"))
+
+
+def _count_kinds(references: GroupedData, kinds: list[str]) -> DataFrame:
+    return references.agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds))

@@ -1,9 +1,10 @@
 """Customer references that probably stand for one person, household or ring."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quotemill.functions.expressions import filled, named
-from quotemill.functions.text import ascii_upper, phone_digits, without_spaces
+from quotemill.functions.conditions import filled
+from quotemill.functions.text import normal_code, null_if, phone_digits
 from quotemill.models.structured import customers
 from quotemill.operators.graph import connected_components
 from quotemill.operators.joins import lookup
@@ -16,46 +17,33 @@ def likely_duplicates(staged: DataFrame, customers_per_tile: int = 1000) -> Data
     """Pairs of customers with the same postcode, whose phone numbers differ in one digit at most.
 
     Matching is done on distinct contacts, and customers are paired only where the pair is part of
-    the result. The pairs of a much-used contact are made in tiles, spread over many tasks.
+    the result. The customers of a much-used contact are dealt into tiles, and each pair of tiles
+    is a unit of work of its own.
     """
     people = materialize(
         customers(staged.where(filled("customer_ref")))
-        .selectExpr(
-            "customer_ref",
-            f"nullif({ascii_upper(without_spaces('postcode'))}, '') AS postcode",
-            f"{phone_digits('phone_number')} AS phone",
-        )
-        .where(filled(*_CONTACT))
-    )
-    contacts = people.groupBy(*_CONTACT).agg(
-        *named(people="count(*)", tiles=f"ceil(count(*) / {customers_per_tile})")
-    )
-    shared = contacts.where("people > 1").selectExpr(
-        "postcode", "struct(phone, tiles) AS one", "struct(phone, tiles) AS other"
-    )
-    pairs = shared.union(_one_digit_apart(contacts))
-    for side in ("one", "other"):
-        pairs = pairs.selectExpr("*", f"explode(sequence(0, {side}.tiles - 1)) AS {side}_tile")
-
-    tiled = (
+        .withColumn("postcode", null_if(normal_code("postcode"), ""))
+        .select("customer_ref", "postcode", phone_digits("phone_number").alias("phone"))
+    ).where(filled(*_CONTACT))
+    tiles = F.ceil(F.col("count") / customers_per_tile)
+    contacts = people.groupBy(*_CONTACT).count().withColumn("tiles", tiles)
+    members = (
         lookup(people, contacts, _CONTACT)
-        .groupBy(*_CONTACT, *named(tile="pmod(xxhash64(customer_ref), tiles)"))
-        .agg(*named(refs="collect_list(customer_ref)"))
+        .groupBy(*_CONTACT, F.pmod(F.xxhash64("customer_ref"), "tiles").alias("tile"))
+        .agg(F.collect_list("customer_ref").alias("customers"))
     )
-    for side in ("one", "other"):
-        wanted = pairs.selectExpr("*", f"{side}.phone AS phone", f"{side}_tile AS tile")
-        members = tiled.withColumnRenamed("refs", f"{side}_refs")
-        pairs = lookup(wanted, members, [*_CONTACT, "tile"], "inner").drop("phone", "tile")
+    pairs = _with_members(_with_members(_matching_contacts(contacts), "a", members), "b", members)
+    mistyped = F.col("contact_a.phone") != F.col("contact_b.phone")
     return (
         pairs.repartition(staged.sparkSession.sparkContext.defaultParallelism)
-        .selectExpr("*", "explode(one_refs) AS a")
-        .selectExpr("*", "explode(other_refs) AS b")
-        .where("one.phone != other.phone OR a < b")
-        .selectExpr(
-            "least(a, b) AS customer_a",
-            "greatest(a, b) AS customer_b",
+        .withColumn("a", F.explode("customers_a"))
+        .withColumn("b", F.explode("customers_b"))
+        .where(mistyped | (F.col("a") < F.col("b")))
+        .select(
+            F.least("a", "b").alias("customer_a"),
+            F.greatest("a", "b").alias("customer_b"),
             "postcode",
-            "CAST(one.phone != other.phone AS int) AS digits_differing",
+            mistyped.cast("int").alias("digits_differing"),
         )
     )
 
@@ -65,36 +53,49 @@ def phone_groups(staged: DataFrame) -> DataFrame:
     connected through phone numbers that they used at any time.
     """
     rows = staged.where(filled("customer_ref")).select("customer_ref", "phone_number").distinct()
-    uses = materialize(rows.selectExpr("customer_ref", f"{phone_digits('phone_number')} AS phone"))
+    uses = materialize(rows.select("customer_ref", phone_digits("phone_number").alias("phone")))
     # Linking each user of a number to its least user connects them all without pairing them all.
     hubs = (
         uses.groupBy("phone")
-        .agg(*named(hub="min(customer_ref)", is_shared="min(customer_ref) < max(customer_ref)"))
-        .where("is_shared")
+        .agg(F.min("customer_ref").alias("hub"), F.max("customer_ref").alias("other_user"))
+        .where(F.col("hub") < F.col("other_user"))
     )
-    edges = lookup(uses, hubs, ["phone"], "inner").selectExpr("hub AS a", "customer_ref AS b")
-    members = connected_components(edges).toDF("customer_ref", "component")
-    sizes = members.groupBy(*named(group_ref="component")).agg(*named(group_size="count(*) + 1"))
+    edges = lookup(uses, hubs, ["phone"], "inner").select("hub", "customer_ref").toDF("a", "b")
+    joiners = connected_components(edges).toDF("customer_ref", "group_ref")
+    sizes = joiners.groupBy("group_ref").agg((F.count("*") + 1).alias("group_size"))
     grouped = (
         uses.select("customer_ref")
         .distinct()
-        .join(members, "customer_ref", "left")
-        .selectExpr("customer_ref", "coalesce(component, customer_ref) AS group_ref")
+        .join(joiners, "customer_ref", "left")
+        .withColumn("group_ref", F.coalesce("group_ref", "customer_ref"))
     )
     return lookup(grouped, sizes, ["group_ref"]).fillna({"group_size": 1})
 
 
-def _one_digit_apart(contacts: DataFrame) -> DataFrame:
-    """Pairs of distinct contacts that are equal once one position of the phone is blanked out.
+def _matching_contacts(contacts: DataFrame) -> DataFrame:
+    """Each shared contact paired with itself, and each pair of contacts one digit apart.
 
-    Ten digits fit the blank, so no group here has more than ten members, and each pair meets once.
+    Those are equal once one position of the phone is blanked out. Ten digits fit the blank, so no
+    group here has more than ten members, and each pair meets once.
     """
-    return (
-        contacts.selectExpr("*", "explode(sequence(1, length(phone))) AS position")
-        .groupBy("postcode", *named(pattern="overlay(phone, '_', position)"))
-        .agg(*named(alike="collect_list(struct(phone, tiles))"))
-        .where("size(alike) > 1")
-        .selectExpr("postcode", "alike", "explode(alike) AS one")
-        .selectExpr("postcode", "one", "explode(alike) AS other")
-        .where("one.phone < other.phone")
+    contact = F.struct("phone", "tiles")
+    shared = contacts.where(F.col("count") > 1)
+    one_digit_apart = (
+        contacts.withColumn("position", F.explode(F.sequence(F.lit(1), F.length("phone"))))
+        .groupBy("postcode", F.overlay("phone", F.lit("_"), "position"))
+        .agg(F.collect_list(contact).alias("alike"))
+        .where(F.size("alike") > 1)
+        .withColumn("contact_a", F.explode("alike"))
+        .select("postcode", "contact_a", F.explode("alike").alias("contact_b"))
+        .where(F.col("contact_a.phone") < F.col("contact_b.phone"))
     )
+    return one_digit_apart.union(shared.select("postcode", contact, contact))
+
+
+def _with_members(pairs: DataFrame, side: str, members: DataFrame) -> DataFrame:
+    """Repeat each pair for every tile of its contact on that side, with the tile's customers."""
+    contact = F.col(f"contact_{side}")
+    tile = F.explode(F.sequence(F.lit(0), contact["tiles"] - 1))
+    wanted = pairs.withColumn("phone", contact["phone"]).withColumn("tile", tile)
+    found = lookup(wanted, members, [*_CONTACT, "tile"], "inner")
+    return found.withColumnRenamed("customers", f"customers_{side}").drop("phone", "tile")

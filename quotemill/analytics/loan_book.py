@@ -1,11 +1,12 @@
 """Reports on disbursed loans: totals, the book over time, and how customers borrow again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.expressions import filled, named
+from quotemill.feed import DISBURSED
+from quotemill.functions.conditions import filled, has_status
 from quotemill.functions.text import postcode_area
-from quotemill.functions.times import DAY, micros_between, month_from_number, month_number, month_of
+from quotemill.functions.times import DAY, elapsed, month_from_number, month_number, month_of
 from quotemill.models.structured import customers
 from quotemill.operators.keyed import top_per_key
 from quotemill.operators.ordered import in_order, total_before, with_previous
@@ -14,34 +15,36 @@ _LOAN_DETAILS = ("customer_ref", "brand", "loan_type", "loan_value", "loan_term"
 
 
 def disbursed_loans(staged: DataFrame) -> DataFrame:
-    """One row per loan paid out at a known time. Where its rows disagree, the least value counts."""
+    """One row per loan paid out at a known time. Where its rows differ, the least value counts."""
+    details = (F.min(name).alias(name) for name in _LOAN_DETAILS)
     return (
-        staged.where(f"status = 'Disbursed' AND {filled('loan_ref', 'event_timestamp')}")
+        staged.where(has_status(DISBURSED) & filled("loan_ref", "event_timestamp"))
         .groupBy("loan_ref")
-        .agg(*named(started_at="min(event_timestamp)", **{c: f"min({c})" for c in _LOAN_DETAILS}))
+        .agg(F.min("event_timestamp").alias("started_at"), *details)
     )
 
 
 def lending_totals(staged: DataFrame) -> DataFrame:
     """Loans, borrowers and value per brand, type and month, with subtotals and a grand total."""
-    group = ("brand", "loan_type", "start_month")
-    grain = """CASE WHEN grouping(brand) = 1 THEN 'total' WHEN grouping(loan_type) = 1 THEN 'brand'
-        WHEN grouping(start_month) = 1 THEN 'type' ELSE 'month' END"""
-    return (
+    grain = (
+        F.when(F.grouping("brand") == 1, "total")
+        .when(F.grouping("loan_type") == 1, "brand")
+        .when(F.grouping("start_month") == 1, "type")
+        .otherwise("month")
+    )
+    totals = (
         disbursed_loans(staged)
-        .selectExpr("*", f"{month_of('started_at')} AS start_month")
-        .rollup(*group)
+        .withColumn("start_month", month_of("started_at"))
+        .rollup("brand", "loan_type", "start_month")
         .agg(
-            *named(
-                grain=grain,
-                loans="count(*)",
-                borrowers="count(DISTINCT customer_ref)",
-                total_value="sum(loan_value)",
-                mean_term="avg(loan_term)",
-            )
+            grain.alias("grain"),
+            F.count("*").alias("loans"),
+            F.count_distinct("customer_ref").alias("borrowers"),
+            F.sum("loan_value").alias("total_value"),
+            F.avg("loan_term").alias("mean_term"),
         )
-        .selectExpr("grain", "* EXCEPT (grain)")
     )
+    return totals.select("grain", *totals.drop("grain").columns)
 
 
 def monthly_book(staged: DataFrame) -> DataFrame:
@@ -51,22 +54,25 @@ def monthly_book(staged: DataFrame) -> DataFrame:
     """
     vintages = (
         disbursed_loans(staged)
-        .groupBy("brand", "loan_term", *named(first_month=month_number("started_at")))
-        .agg(*named(loans="count(*)", value="sum(coalesce(loan_value, 0))"))
-        .selectExpr("*", "first_month + loan_term - 1 AS last_month")
+        .groupBy("brand", "loan_term", month_number("started_at").alias("first_month"))
+        .agg(F.count("*").alias("loans"), F.sum(F.zeroifnull("loan_value")).alias("value"))
     )
+    first_month, term = F.col("first_month"), F.col("loan_term")
+    last_month = first_month + term - 1
+
+    def loans_in(month: Column) -> Column:
+        return F.sum(F.when(F.col("month") == month, F.col("loans")).otherwise(0))
+
     return (
-        vintages.where("loan_term > 0")
-        .withColumn("horizon", vintages.selectExpr("max(first_month)").scalar())
-        .selectExpr("*", "explode(sequence(first_month, least(last_month, horizon))) AS month")
-        .groupBy("brand", *named(book_month=month_from_number("month")))
+        vintages.where(term > 0)
+        .withColumn("horizon", vintages.agg(F.max(first_month)).scalar())
+        .withColumn("month", F.explode(F.sequence(first_month, F.least(last_month, "horizon"))))
+        .groupBy("brand", month_from_number(F.col("month")).alias("book_month"))
         .agg(
-            *named(
-                running_loans="sum(loans)",
-                running_value="sum(value)",
-                starting_loans="sum(IF(month = first_month, loans, 0))",
-                ending_loans="sum(IF(month = last_month, loans, 0))",
-            )
+            F.sum("loans").alias("running_loans"),
+            F.sum("value").alias("running_value"),
+            loans_in(first_month).alias("starting_loans"),
+            loans_in(last_month).alias("ending_loans"),
         )
     )
 
@@ -77,25 +83,29 @@ def loans_open_at_payout(staged: DataFrame) -> DataFrame:
     Each loan looks at the customer's running balance, then joins it, and leaves it again when its
     first month past the term begins; loans are never paired with each other.
     """
-    loans = disbursed_loans(staged).where(filled("customer_ref"))
-    moves = """inline(array(
-        struct(month, started_at, 0 AS loans, 0L AS value),
-        IF(loan_term > 0, struct(month, started_at, 1 AS loans, value), NULL),
-        IF(loan_term > 0,
-           struct(month + loan_term AS month, NULL AS started_at, -1 AS loans, -value AS value),
-           NULL)))"""
-    timeline = (
-        loans.selectExpr(
-            "*", f"{month_number('started_at')} AS month", "coalesce(loan_value, 0L) AS value"
+    start, term = F.col("started_at"), F.col("loan_term")
+    first_month, value = month_number(start), F.zeroifnull("loan_value").cast("bigint")
+
+    def move(month: Column, moment: Column, loans: int) -> Column:
+        return F.struct(
+            month.alias("month"),
+            moment.alias("started_at"),
+            F.lit(loans).alias("loans"),
+            (loans * value).alias("value"),
         )
-        .selectExpr("loan_ref", "customer_ref", moves)
-        .where(filled("loans"))
+
+    moves = F.array(
+        move(first_month, start, 0),
+        F.when(term > 0, move(first_month, start, 1)),
+        F.when(term > 0, move(first_month + term, F.lit(None), -1)),
     )
+    loans = disbursed_loans(staged).where(filled("customer_ref"))
+    timeline = loans.select("loan_ref", "customer_ref", F.inline(moves)).where(filled("loans"))
     return (
         in_order(timeline, ["customer_ref"], ["month", "started_at", "loans", "loan_ref"])
-        .scan(open_loans=total_before("loans"), open_value=total_before("value"))
+        .scan(open_loans=total_before(F.col("loans")), open_value=total_before(F.col("value")))
         .rows()
-        .where("loans = 0")
+        .where(F.col("loans") == 0)
         .drop("month", "loans", "value")
     )
 
@@ -103,7 +113,7 @@ def loans_open_at_payout(staged: DataFrame) -> DataFrame:
 def brand_moves(staged: DataFrame) -> DataFrame:
     """How often, and after how long, a loan of one brand is followed by a loan of each brand."""
     loans = disbursed_loans(staged).select("customer_ref", "started_at", "loan_ref", "brand")
-    days = f"{micros_between('previous.started_at', 'started_at')} / {DAY}"
+    share = F.col("moves") / F.sum("moves").over(Window.partitionBy("from_brand"))
     return (
         with_previous(
             loans.where(filled("customer_ref", "brand")),
@@ -112,17 +122,13 @@ def brand_moves(staged: DataFrame) -> DataFrame:
             columns=["started_at", "brand"],
         )
         .where(filled("previous"))
-        .groupBy(*named(from_brand="previous.brand", to_brand="brand"))
+        .groupBy(F.col("previous.brand").alias("from_brand"), F.col("brand").alias("to_brand"))
         .agg(
-            *named(
-                moves="count(*)", customers="count(DISTINCT customer_ref)", mean_days=f"avg({days})"
-            )
-        )
-        .selectExpr(
-            "* EXCEPT (mean_days)",
-            "moves / sum(moves) OVER (PARTITION BY from_brand) AS share",
-            "mean_days",
+            F.count("*").alias("moves"),
+            F.count_distinct("customer_ref").alias("customers"),
+            F.avg(elapsed("previous.started_at", "started_at", DAY)).alias("mean_days"),
         )
+        .select("from_brand", "to_brand", "moves", "customers", share.alias("share"), "mean_days")
     )
 
 
@@ -130,37 +136,36 @@ def return_cohorts(staged: DataFrame) -> DataFrame:
     """Per month of first borrowing, the customers who take a second loan after each delay."""
     loans = disbursed_loans(staged).where(filled("customer_ref"))
     month = month_number("started_at")
-    cohort = "PARTITION BY cohort_month"
-    returned = f"sum(IF(months_after IS NULL, NULL, customers)) OVER ({cohort} ORDER BY months_after)"
+    cohort = Window.partitionBy("cohort_month")
+    returners = F.when(filled("months_after"), F.col("customers"))
+    returned_so_far = F.sum(returners).over(cohort.orderBy("months_after"))
     return (
-        top_per_key(loans, ["customer_ref"], "started_at", places=2)
+        top_per_key(loans, ["customer_ref"], ["started_at"], places=2)
         .groupBy("customer_ref")
         .agg(
-            *named(
-                cohort_month=month_of("min(started_at)"),
-                months_after=f"IF(count(*) = 2, CAST(max({month}) - min({month}) AS int), NULL)",
-            )
+            month_of(F.min("started_at")).alias("cohort_month"),
+            F.when(F.count("*") == 2, F.max(month) - F.min(month)).cast("int").alias("months_after"),
         )
         .groupBy("cohort_month", "months_after")
-        .agg(*named(customers="count(*)"))
-        .selectExpr("*", f"sum(customers) OVER ({cohort}) AS cohort_size")
-        .selectExpr("*", f"{returned} / cohort_size AS returned_share")
+        .agg(F.count("*").alias("customers"))
+        .withColumn("cohort_size", F.sum("customers").over(cohort))
+        .withColumn("returned_share", returned_so_far / F.col("cohort_size"))
     )
 
 
 def largest_borrowers(staged: DataFrame, places: int = 10) -> DataFrame:
     """The largest borrowers of each postcode area, beside what the whole area has borrowed."""
-    areas = customers(staged).selectExpr("customer_ref", f"{postcode_area('postcode')} AS area")
+    areas = customers(staged).select("customer_ref", postcode_area("postcode").alias("area"))
     borrowers = (
         disbursed_loans(staged)
         .groupBy("customer_ref")
-        .agg(*named(loans="count(*)", borrowed="sum(coalesce(loan_value, 0))"))
+        .agg(F.count("*").alias("loans"), F.sum(F.zeroifnull("loan_value")).alias("borrowed"))
         .join(areas, "customer_ref")
     )
     # An area is one or two letters or 'unknown', so there are at most 703 of these.
-    totals = F.broadcast(borrowers.groupBy("area").agg(*named(area_borrowed="sum(borrowed)")))
+    totals = F.broadcast(borrowers.groupBy("area").agg(F.sum("borrowed").alias("area_borrowed")))
     return (
-        top_per_key(borrowers, ["area"], "borrowed DESC, customer_ref", places)
+        top_per_key(borrowers, ["area"], [F.desc("borrowed"), "customer_ref"], places)
         .join(totals, "area")
         .select("area", "place", "customer_ref", "loans", "borrowed", "area_borrowed")
     )

@@ -1,8 +1,10 @@
 """Series of a loan and its top-ups, followed back to the very first loan."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quotemill.functions.expressions import filled, named
+from quotemill.feed import DISBURSED
+from quotemill.functions.conditions import filled, has_status
 from quotemill.models.presentation import APPLICATION_REPORT_COLUMNS, application_states
 from quotemill.models.structured import applications, quotes
 from quotemill.operators.graph import follow_parents
@@ -15,18 +17,18 @@ def first_loans(staged: DataFrame) -> DataFrame:
     The ``outcome`` is 'complete', 'dangling' if the chain ends at a reference that is no loan, or
     'cycle' if it never ends. A loan that names several previous loans has the least as its parent.
     """
-    parents = (
+    links = (
         staged.where(filled("loan_ref"))
-        .groupBy(*named(node="loan_ref"))
-        .agg(*named(parent="min(previous_loan_ref)"))
+        .groupBy(F.col("loan_ref").alias("node"))
+        .agg(F.min("previous_loan_ref").alias("parent"))
     )
-    return follow_parents(parents).selectExpr(
-        "node AS loan_ref",
-        "parent AS parent_ref",
-        "root AS first_loan_ref",
-        "CAST(depth AS int) AS depth",
-        """CASE WHEN root IS NULL THEN 'cycle' WHEN dangling THEN 'dangling'
-                ELSE 'complete' END AS outcome""",
+    outcome = F.when(F.isnull("root"), "cycle").when(F.col("dangling"), "dangling")
+    return follow_parents(links).select(
+        F.col("node").alias("loan_ref"),
+        F.col("parent").alias("parent_ref"),
+        F.col("root").alias("first_loan_ref"),
+        F.col("depth").cast("int"),
+        outcome.otherwise("complete").alias("outcome"),
     )
 
 
@@ -35,46 +37,47 @@ def true_series_report(staged: DataFrame) -> DataFrame:
 
     A first loan names itself; a failed top-up names that of the series it would have extended.
     """
-    states = application_states(applications(staged), quotes(staged)).selectExpr(
-        "*", "coalesce(previous_loan_ref, loan_ref) AS start"
-    )
-    ends = first_loans(staged).selectExpr("loan_ref AS start", "first_loan_ref", "outcome")
+    states = application_states(applications(staged), quotes(staged))
+    starts = states.withColumn("start", F.coalesce("previous_loan_ref", "loan_ref"))
+    chains = first_loans(staged).withColumnRenamed("loan_ref", "start")
+    end = F.when(filled("outcome"), F.col("first_loan_ref")).otherwise(F.col("start"))
     return (
-        lookup(states, ends, ["start"])
-        .selectExpr("*", "IF(outcome IS NULL, start, first_loan_ref) AS first_loan_ref_in_series")
-        .selectExpr(*APPLICATION_REPORT_COLUMNS, "loan_ref")
+        lookup(starts, chains, ["start"])
+        .withColumn("first_loan_ref_in_series", end)
+        .select(*APPLICATION_REPORT_COLUMNS, "loan_ref")
     )
 
 
 def series_totals(staged: DataFrame) -> DataFrame:
     """Size, depth, open ends, customers, duration and disbursed value of each series."""
     members = first_loans(staged).where(filled("first_loan_ref"))
-    # A loan's parent is in the same series, unless it is the dangling reference itself.
-    parent = "IF(outcome = 'dangling' AND depth = 1, NULL, parent_ref)"
-    shapes = members.groupBy("first_loan_ref").agg(
-        *named(
-            loans="count(*)",
-            max_depth="max(depth)",
-            open_ends=f"count(*) - count(DISTINCT {parent})",
-        )
-    )
-    rows = lookup(
-        staged.where(filled("loan_ref")),
-        members.select("loan_ref", "first_loan_ref"),
-        ["loan_ref"],
-        "inner",
+    rows = staged.where(filled("loan_ref"))
+    loans = rows.groupBy("loan_ref").agg(
+        F.min("event_timestamp").alias("first_event_at"),
+        F.max("event_timestamp").alias("last_event_at"),
+        F.min(F.when(has_status(DISBURSED), F.col("loan_value"))).alias("paid_value"),
     )
-    activity = rows.groupBy("first_loan_ref").agg(
-        *named(
-            customers="count(DISTINCT customer_ref)",
-            first_event_at="min(event_timestamp)",
-            last_event_at="max(event_timestamp)",
-        )
+    owners = (
+        lookup(rows.select("loan_ref", "customer_ref"), members, ["loan_ref"], "inner")
+        .groupBy("first_loan_ref")
+        .agg(F.count_distinct("customer_ref").alias("customers"))
     )
-    values = (
-        rows.groupBy("first_loan_ref", "loan_ref")
-        .agg(*named(value="min(loan_value) FILTER (WHERE status = 'Disbursed')"))
+    # A loan's parent is a loan of the same series, unless it is the dangling reference itself.
+    extended = F.when((F.col("outcome") == "complete") | (F.col("depth") > 1), F.col("parent_ref"))
+    shape = {
+        "loans": F.count("*"),
+        "max_depth": F.max("depth"),
+        "open_ends": F.count("*") - F.count_distinct(extended),
+    }
+    activity = {
+        "first_event_at": F.min("first_event_at"),
+        "last_event_at": F.max("last_event_at"),
+        "disbursed_value": F.sum(F.zeroifnull("paid_value")),
+    }
+    return (
+        members.join(loans, "loan_ref")
         .groupBy("first_loan_ref")
-        .agg(*named(disbursed_value="sum(coalesce(value, 0))"))
+        .agg(*(figure.alias(name) for name, figure in (shape | activity).items()))
+        .join(owners, "first_loan_ref")
+        .select("first_loan_ref", *shape, "customers", *activity)
     )
-    return shapes.join(activity, "first_loan_ref").join(values, "first_loan_ref")

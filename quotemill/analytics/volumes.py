@@ -2,20 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from quotemill.feed import BRANDS
-from quotemill.functions.expressions import filled, literals, named
-from quotemill.functions.times import DAY, day_of, epoch_micros
+from quotemill.functions.conditions import filled
+from quotemill.functions.times import DAY, MICROSECOND, period_number
 from quotemill.operators.joins import lookup
 
 
 def daily_quotes(staged: DataFrame, brands: Sequence[str] = BRANDS) -> DataFrame:
     """The distinct ``quotes`` of each of the brands on each ``event_day`` that has any."""
     return (
-        staged.where(f"brand IN ({literals(brands)}) AND event_timestamp IS NOT NULL")
-        .groupBy("brand", *named(event_day=day_of("event_timestamp")))
-        .agg(*named(quotes="count(DISTINCT quote_ref)"))
+        staged.where(F.col("brand").isin(*brands) & filled("event_timestamp"))
+        .groupBy("brand", F.to_date("event_timestamp").alias("event_day"))
+        .agg(F.count_distinct("quote_ref").alias("quotes"))
     )
 
 
@@ -29,27 +30,32 @@ def recent_quotes(staged: DataFrame, spans_in_days: Sequence[int] = (1, 30)) ->
     moment = ["customer_ref", "event_timestamp"]
     entry = ("customer_ref", "quote_ref", "event_timestamp")
     entries = staged.where(filled(*entry)).select(*entry).distinct()
-    moments = (
-        entries.groupBy(*moment)
-        .agg(*named(quotes="count(*)", clock=epoch_micros("event_timestamp")))
-        .selectExpr("*", f"floor(clock / {max(spans_in_days) * DAY}) AS own_period")
+    moments = entries.groupBy(*moment).agg(
+        F.count("*").alias("quotes"),
+        period_number("event_timestamp", MICROSECOND).alias("clock"),
+        period_number("event_timestamp", max(spans_in_days) * DAY).alias("own_period"),
     )
+    own_period = F.col("own_period")
+    by_time = Window.partitionBy("customer_ref", "period").orderBy("clock")
 
-    by_time = "PARTITION BY customer_ref, period ORDER BY clock"
+    def quotes_until(days_ago: int) -> Column:
+        """Spark would sum a sliding frame anew for every row, but it extends a growing one."""
+        so_far = by_time.rangeBetween(Window.unboundedPreceding, -days_ago * DAY // MICROSECOND)
+        return F.zeroifnull(F.sum("quotes").over(so_far))
 
-    def quotes_until(days_ago: int) -> str:
-        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {days_ago * DAY}L PRECEDING"
-        return f"coalesce(sum(quotes) OVER ({by_time} {frame}), 0)"
-
-    counts = {f"quotes_{n}d": f"{quotes_until(0)} - {quotes_until(n)}" for n in spans_in_days}
+    counts = {f"quotes_{days}d": quotes_until(0) - quotes_until(days) for days in spans_in_days}
     counted = (
-        moments.selectExpr("*", "explode(array(own_period, own_period + 1)) AS period")
-        .select("*", *named(**counts, nearby=f"lag(event_timestamp) OVER ({by_time})"))
-        .where("period = own_period")
+        moments.withColumn("period", F.explode(F.array(own_period, own_period + 1)))
+        .withColumns({**counts, "nearby": F.lag("event_timestamp").over(by_time)})
+        .where(F.col("period") == own_period)
+    )
+    by_period = Window.partitionBy("customer_ref").orderBy("period")
+    periods = (
+        moments.groupBy("customer_ref", own_period.alias("period"))
+        .agg(F.max("event_timestamp").alias("last_at"))
+        .select("customer_ref", "period", F.lag("last_at").over(by_period).alias("long_ago"))
     )
-    long_ago = "lag(max(event_timestamp)) OVER (PARTITION BY customer_ref ORDER BY period)"
-    periods = counted.groupBy("customer_ref", "period").agg(*named(long_ago=long_ago))
-    figures = counted.join(periods, ["customer_ref", "period"]).selectExpr(
-        *moment, *counts, "coalesce(nearby, long_ago) AS previous_at"
+    figures = counted.join(periods, ["customer_ref", "period"]).select(
+        *moment, *counts, F.coalesce("nearby", "long_ago").alias("previous_at")
     )
     return lookup(entries, figures, moment)

@@ -1,8 +1,9 @@
 """Telling surely new quotes from possibly stored ones, without joining to the staging table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quotemill.functions.expressions import filled, named
+from quotemill.functions.conditions import filled
 from quotemill.operators.bloom import BloomFilter
 from quotemill.storage.table import Table
 
@@ -17,5 +18,5 @@ def screen_quotes(summary: Table, raw: DataFrame) -> DataFrame:
     """Each raw quote with its number of rows; ``maybe_stored`` is false only if it is new."""
     version = summary.version()
     keys = BloomFilter(summary.read(version), version.note["word_count"])
-    quotes = raw.where(filled("quote_ref")).groupBy("quote_ref").agg(*named(raw_rows="count(*)"))
+    quotes = raw.where(filled("quote_ref")).groupBy("quote_ref").agg(F.count("*").alias("raw_rows"))
     return keys.probe(quotes, "quote_ref", "maybe_stored")

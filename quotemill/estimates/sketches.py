@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.expressions import filled, literal, named
-from quotemill.functions.times import day_of, month_of
+from quotemill.functions.conditions import filled
+from quotemill.functions.times import month_of
 from quotemill.operators.joins import with_keys
 from quotemill.storage.table import Table
 
@@ -23,13 +23,20 @@ def distinct_counts(staged: DataFrame) -> DataFrame:
 
     The totals merge the monthly sketches, so the rows are read and sketched once.
     """
-    counted = {"customers": "customer_ref", "applications": "application_ref"}
     return (
         staged.where(filled("brand", "event_timestamp"))
-        .groupBy("brand", *named(event_month=month_of("event_timestamp")))
-        .agg(*named(row_count="count(*)", **{name: _sketch(c) for name, c in counted.items()}))
+        .groupBy("brand", month_of("event_timestamp").alias("event_month"))
+        .agg(
+            F.count("*").alias("row_count"),
+            _sketch("customer_ref").alias("customers"),
+            _sketch("application_ref").alias("applications"),
+        )
         .rollup("brand", "event_month")
-        .agg(*named(row_count="sum(row_count)", **{name: _estimate(name) for name in counted}))
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customers"),
+            F.hll_sketch_estimate(F.hll_union_agg("applications")).alias("applications"),
+        )
     )
 
 
@@ -37,26 +44,24 @@ def extend_daily_sketches(table: Table, staged: DataFrame) -> None:
     """Merge quotes into the stored sketch of each brand and day. Repeating them does no harm."""
     sketches = (
         staged.where(filled("customer_ref", "brand", "event_timestamp"))
-        .groupBy("brand", *named(event_day=day_of("event_timestamp")))
-        .agg(*named(customers=_sketch("customer_ref")))
+        .groupBy(F.to_date("event_timestamp").alias("event_day"), "brand")
+        .agg(_sketch("customer_ref").alias("customers"))
     )
     if table.exists():
         both = sketches.unionByName(with_keys(table.read(), sketches, _BRAND_DAY))
-        sketches = both.groupBy(*_BRAND_DAY).agg(*named(customers="hll_union_agg(customers)"))
+        sketches = both.groupBy(*_BRAND_DAY).agg(F.hll_union_agg("customers").alias("customers"))
     table.upsert(sketches, _BRAND_DAY)
 
 
 def rolling_customers(sketches: DataFrame, spans_in_days: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """From the daily sketches alone, each brand's customers in the spans ending with each day."""
-    by_day = "PARTITION BY brand ORDER BY unix_date(event_day)"
-    return sketches.selectExpr(
-        *_BRAND_DAY,
-        *(
-            f"hll_sketch_estimate(hll_union_agg(customers) OVER"
-            f" ({by_day} RANGE {days - 1} PRECEDING)) AS customers_{days}d"
-            for days in spans_in_days
-        ),
-    )
+    by_day = Window.partitionBy("brand").orderBy(F.unix_date("event_day"))
+
+    def customers_in(days: int) -> Column:
+        merged = F.hll_union_agg("customers").over(by_day.rangeBetween(1 - days, 0))
+        return F.hll_sketch_estimate(merged).alias(f"customers_{days}d")
+
+    return sketches.select(*_BRAND_DAY, *map(customers_in, spans_in_days))
 
 
 def value_quantiles(
@@ -65,24 +70,18 @@ def value_quantiles(
     percents: Sequence[int] = (1, 25, 50, 75, 99),
 ) -> DataFrame:
     """Percentiles of each field per brand and loan type; each is one of the field's values."""
-    group = ("brand", "loan_type", "field_name")
-    fractions = ", ".join(f"{percent / 100}D" for percent in percents)
+    fractions = [percent / 100 for percent in percents]
+    pct = F.get(F.lit(list(percents)), "position")
     return (
-        _cells(staged, fields, "value", keep=group[:2])
-        .groupBy(*group)
+        staged.unpivot(["brand", "loan_type"], list(fields), "field_name", "value")
+        .where(filled("value"))
+        .groupBy("brand", "loan_type", "field_name")
         .agg(
-            *named(
-                value_count="count(*)",
-                estimates=f"approx_percentile(value, array({fractions}), {_QUANTILE_ACCURACY})",
-            )
-        )
-        .selectExpr("*", "posexplode(estimates) AS (position, estimate)")
-        .selectExpr(
-            *group,
-            f"array({', '.join(map(str, percents))})[position] AS pct",
-            "value_count",
-            "estimate",
+            F.count("*").alias("value_count"),
+            F.approx_percentile("value", fractions, _QUANTILE_ACCURACY).alias("estimates"),
         )
+        .select("*", F.posexplode("estimates").alias("position", "estimate"))
+        .select("brand", "loan_type", "field_name", pct.alias("pct"), "value_count", "estimate")
     )
 
 
@@ -96,35 +95,26 @@ def frequent_values(
     A first pass keeps 2 / share counters per field, which cannot lose such a value. A second pass
     counts just these candidates, so the long tail of rare values is never shuffled.
     """
-    counters = staged.freqItems(list(fields), share / 2).toDF(*fields)
-    candidates = _cells(counters, fields, "values").selectExpr(
-        "field_name", "explode(values) AS key_value", "true AS is_candidate"
+    candidates = (
+        staged.freqItems(list(fields), share / 2)
+        .toDF(*fields)
+        .unpivot([], list(fields), "field_name", "values")
+        .select("field_name", F.explode("values").alias("key_value"))
+        .withColumn("candidate", F.col("key_value"))
     )
+    estimated_rows, filled_rows = F.col("estimated_rows"), F.col("filled_rows")
     return (
-        _cells(staged, fields, "key_value")
+        staged.unpivot([], list(fields), "field_name", "key_value")
+        .where(filled("key_value"))
         .join(F.broadcast(candidates), ["field_name", "key_value"], "left")
-        .groupBy("field_name", *named(key_value="IF(is_candidate, key_value, NULL)"))
-        .count()
-        .selectExpr(
-            "field_name",
-            "key_value",
-            "sum(count) OVER (PARTITION BY field_name) AS filled_rows",
-            "count AS estimated_rows",
-        )
-        .where(f"key_value IS NOT NULL AND estimated_rows >= {share} * filled_rows")
+        .groupBy("field_name", F.col("candidate").alias("key_value"))
+        .agg(F.count("*").alias("estimated_rows"))
+        .withColumn("filled_rows", F.sum(estimated_rows).over(Window.partitionBy("field_name")))
+        .where(filled("key_value") & (estimated_rows / filled_rows >= share))
+        .select("field_name", "key_value", filled_rows, estimated_rows)
     )
 
 
-def _sketch(column: str) -> str:
+def _sketch(column: str) -> Column:
     """Sketches skip empty text, so they are given hashes."""
-    return f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {_REGISTER_BITS})"
-
-
-def _estimate(sketches: str) -> str:
-    return f"hll_sketch_estimate(hll_union_agg({sketches}))"
-
-
-def _cells(rows: DataFrame, fields: Sequence[str], name: str, keep: Sequence[str] = ()) -> DataFrame:
-    pairs = ", ".join(f"{literal(field)}, {field}" for field in fields)
-    stacked = f"stack({len(fields)}, {pairs}) AS (field_name, {name})"
-    return rows.selectExpr(*keep, stacked).where(filled(name))
+    return F.hll_sketch_agg(F.when(filled(column), F.xxhash64(column)), _REGISTER_BITS)

@@ -65,6 +65,7 @@ CHECK_COLUMNS = tuple(column for pair in zip(CHECK_IDS, CHECK_RESULTS) for colum
 
 # The accepted values of the three coded fields. A plain quote has the null marker as its status.
 BRANDS = ("Amber", "Cobalt")
-LOAN_TYPES = ("New", "TopUp", "Repeat")
-STATUSES = (NULL_MARKER, "Fail", "Refer", "Pass", "Disbursed", "Cancelled")
-DECISIONS = ("Pass", "Refer", "Fail")
+LOAN_TYPES = NEW, TOP_UP, REPEAT = "New", "TopUp", "Repeat"
+DECISIONS = PASS, REFER, FAIL = "Pass", "Refer", "Fail"
+DISBURSED, CANCELLED = "Disbursed", "Cancelled"
+STATUSES = (NULL_MARKER, *DECISIONS, DISBURSED, CANCELLED)

@@ -1,5 +1 @@
-"""Column-level rules as Spark SQL expressions.
-
-Each function takes SQL expressions, usually column names, and returns one. They fit into
-``selectExpr``, ``where`` and ``spark.sql`` alike and run in the JVM.
-"""
+"""Column-level rules, made only of Spark's built-in functions so that they run in the JVM."""

@@ -5,43 +5,38 @@ does not fit gives null and never an error, with ANSI mode on or off; callers te
 missing value by looking at the text.
 """
 
-from quotemill.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # How the feed spells whole numbers, flags and times (dd/MM/yyyy HH:mm).
 WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
-TRUE_WORDS = r"(?i)\A *(?:true|t|yes|y|1) *\z"
-FALSE_WORDS = r"(?i)\A *(?:false|f|no|n|0) *\z"
+FLAG = r"(?i)\A *(?:true|t|yes|y|1|false|f|no|n|0) *\z"
 DAY_FIRST_TIME = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4} [0-9]{2}:[0-9]{2}\z"
 
 
-def as_whole_number(text: str, sql_type: str = "int") -> str:
+def as_whole_number(text: Column, sql_type: str = "int") -> Column:
     """An optionally signed run of ASCII digits that fits ``sql_type``, spaces around allowed."""
-    return f"IF({text} RLIKE {literal(WHOLE_NUMBER)}, try_cast({text} AS {sql_type}), NULL)"
+    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast(sql_type))
 
 
-def as_flag(text: str) -> str:
+def as_flag(text: Column) -> Column:
     """One of the words for true or false, in any case, spaces around allowed."""
-    return (
-        f"CASE WHEN {text} RLIKE {literal(TRUE_WORDS)} THEN true"
-        f" WHEN {text} RLIKE {literal(FALSE_WORDS)} THEN false END"
-    )
+    return F.when(text.rlike(FLAG), text.try_cast("boolean"))
 
 
-def as_day_first_time(text: str) -> str:
+def as_day_first_time(text: Column) -> Column:
     """A real date and time. It is built from its parts, so no time zone is ever involved."""
-    year, month, day, hour, minute = (
-        f"try_cast(substr({text}, {start}, {length}) AS int)"
-        for start, length in ((7, 4), (4, 2), (1, 2), (12, 2), (15, 2))
+    day, month, year, hour, minute = (
+        text.substr(start, length).try_cast("int")
+        for start, length in ((1, 2), (4, 2), (7, 4), (12, 2), (15, 2))
     )
-    moment = f"try_make_timestamp_ntz({year}, {month}, {day}, {hour}, {minute}, 0)"
-    return f"IF({text} RLIKE {literal(DAY_FIRST_TIME)}, {moment}, NULL)"
+    moment = F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
+    return F.when(text.rlike(DAY_FIRST_TIME), moment)
 
 
-def as_type(text: str, sql_type: str) -> str:
+def as_type(text: Column, sql_type: str) -> Column:
     """The strict reading of ``text`` as one of the staged types."""
     match sql_type:
-        case "string":
-            return text
         case "int" | "bigint":
             return as_whole_number(text, sql_type)
         case "boolean":

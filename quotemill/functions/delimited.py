@@ -6,44 +6,47 @@ these rules, so they are checked here first. All patterns are possessive: they t
 and no stack, however long a field is.
 """
 
-from quotemill.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+_QUOTE = '"'
 _QUOTED_FIELD = '"[^"]*+(?:""[^"]*+)*+"'
 
 
-def _field(separator: str) -> str:
-    return f'(?>{_QUOTED_FIELD}|(?!")[^{separator}]*+)'
-
-
-def _written_fields(line: str, separator: str) -> str:
-    pattern = literal(f"({_field(separator)}){separator}")
-    return f"regexp_extract_all(concat({line}, {literal(separator)}), {pattern}, 1)"
-
-
-def field_count(line: str, separator: str) -> str:
-    """The number of fields; null if a quote is left open or text follows a closing quote."""
-    field = _field(separator)
-    well_quoted = literal(rf"\A{field}(?:{separator}{field})*+\z")
-    separators = f"octet_length({line}) - octet_length(replace({line}, {literal(separator)}, ''))"
+def field_count(line: Column, separator: str) -> Column:
+    """The number of fields; 0 if a quote is left open or text follows a closing quote."""
+    field = _field_pattern(separator)
+    is_well_quoted = line.rlike(rf"\A{field}(?:{separator}{field})*+\z")
+    separators = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(separator)))
     return (
-        f"CASE WHEN NOT contains({line}, '\"') THEN {separators} + 1"
-        f" WHEN {line} RLIKE {well_quoted} THEN size({_written_fields(line, separator)}) END"
+        F.when(~line.contains(_QUOTE), separators + 1)
+        .when(is_well_quoted, F.size(_written_fields(line, separator)))
+        .otherwise(0)
     )
 
 
-def record_problem(line: str, separator: str, expected_fields: str) -> str:
+def record_problem(line: Column, separator: str, expected_fields: Column | int) -> Column:
     """Why the line is not a record of ``expected_fields`` fields; null if it is one."""
-    return (
-        f"CASE coalesce({field_count(line, separator)}, 0) WHEN {expected_fields} THEN NULL"
-        " WHEN 0 THEN 'broken_quoting' ELSE 'wrong_field_count' END"
-    )
+    fields = field_count(line, separator)
+    reason = F.when(fields == 0, "broken_quoting").otherwise("wrong_field_count")
+    return F.when(fields != expected_fields, reason)
 
 
-def split_fields(line: str, separator: str) -> str:
+def split_fields(line: Column, separator: str) -> Column:
     """The unquoted, untrimmed fields of a well-quoted line, for layouts of unknown width."""
-    inner = "replace(substr(written, 2, length(written) - 2), '\"\"', '\"')"
-    unquote = f"written -> IF(startswith(written, '\"'), {inner}, written)"
-    return (
-        f"IF(contains({line}, '\"'), transform({_written_fields(line, separator)}, {unquote}),"
-        f" split({line}, {literal(separator)}, -1))"
-    )
+    unquoted = F.transform(_written_fields(line, separator), _unquote)
+    return F.when(line.contains(_QUOTE), unquoted).otherwise(F.split(line, separator))
+
+
+def _field_pattern(separator: str) -> str:
+    return f'(?>{_QUOTED_FIELD}|(?!")[^{separator}]*+)'
+
+
+def _written_fields(line: Column, separator: str) -> Column:
+    ended_field = rf"\G({_field_pattern(separator)}){separator}"
+    return F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(ended_field))
+
+
+def _unquote(written: Column) -> Column:
+    inner = F.replace(written.substr(F.lit(2), F.length(written) - 2), F.lit('""'), F.lit(_QUOTE))
+    return F.when(written.startswith(_QUOTE), inner).otherwise(written)

@@ -1,6 +1,7 @@
 """Reading a line that holds one JSON object of plain values, keeping numbers as written."""
 
-from quotemill.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # The tokens of JSON (RFC 8259).
 _SPACE = r"[ \t\r\n]*+"
@@ -8,22 +9,22 @@ _CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _NUMBER_OR_FLAG = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false"
 
 _MEMBER = f'("{_CHARACTERS}"){_SPACE}:{_SPACE}(?:"({_CHARACTERS})"|({_NUMBER_OR_FLAG})|null)'
-_OBJECT = rf"\A{_SPACE}\{{{_SPACE}(?:{_MEMBER}{_SPACE}(?:,{_SPACE}{_MEMBER}{_SPACE})*+)?\}}{_SPACE}\z"
+_MEMBERS = f"{_MEMBER}{_SPACE}(?:,{_SPACE}{_MEMBER}{_SPACE})*+"
+_OBJECT = rf"\A{_SPACE}\{{{_SPACE}(?:{_MEMBERS})?\}}{_SPACE}\z"
 
 
-def is_flat_object(line: str) -> str:
+def is_flat_object(line: Column) -> Column:
     """True for exactly one valid object without nested values.
 
     ``from_json`` alone would let trailing text and nested values through.
     """
-    return f"{line} RLIKE {literal(_OBJECT)}"
+    return line.rlike(_OBJECT)
 
 
-def object_members(line: str) -> str:
+def object_members(line: Column) -> Column:
     """The (key, value) pairs of a flat object as text, repeated keys included; null gives ''.
 
     Bare values are put in quotes first, because ``from_json`` would turn 1.50 into 1.5.
     """
-    quoted_member = literal('$1:"$2$3"')
-    all_text = f"regexp_replace({line}, {literal(_MEMBER)}, {quoted_member})"
-    return f"map_entries(from_json({all_text}, 'map<string, string>'))"
+    all_text = F.regexp_replace(line, _MEMBER, '$1:"$2$3"')
+    return F.map_entries(F.from_json(all_text, "map<string, string>"))

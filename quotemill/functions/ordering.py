@@ -4,13 +4,19 @@ They combine before the shuffle, so a group of any size costs one row per input
 gives a struct of the named columns, which can be aggregated again with ``max`` or ``min``.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def latest(*columns: str) -> str:
+
+def latest(*columns: str) -> Column:
     """The row that is greatest by the columns in turn; null ranks below every value."""
-    return f"max(struct({', '.join(columns)}))"
+    return F.max(F.struct(*columns))
 
 
-def earliest(*columns: str, where: str | None = None) -> str:
+def earliest(*columns: str, where: Column | None = None) -> Column:
     """The row that is least by the columns in turn, nulls last, among those meeting ``where``."""
-    fields = ", ".join(f"{column} IS NULL AS lacks_{column}, {column}" for column in columns)
-    return f"min(struct({fields}))" + (f" FILTER (WHERE {where})" if where else "")
+    fields = []
+    for column in columns:
+        fields += [F.isnull(column).alias(f"lacks_{column}"), column]
+    row = F.struct(*fields)
+    return F.min(row if where is None else F.when(where, row))

@@ -2,40 +2,45 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 SHORTEST_PHONE_NUMBER = 7
 
 
-def ascii_lower(text: str) -> str:
-    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+def ascii_lower(text: Column | str) -> Column:
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def ascii_upper(text: str) -> str:
-    return f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"
+def normal_code(text: Column | str) -> Column:
+    """A code or postcode without spaces and with its ASCII letters in capitals."""
+    return F.translate(text, ascii_lowercase + " ", ascii_uppercase)
 
 
-def without_spaces(text: str) -> str:
-    return f"replace({text}, ' ', '')"
+def normal_header(header: Column) -> Column:
+    """A header in lower case, without spaces and underscores."""
+    return F.lower(F.replace(F.replace(header, F.lit(" ")), F.lit("_")))
 
 
-def normal_header(header: str) -> str:
-    """A header in lower case, without spaces and underscores."""
-    return f"lower(replace({without_spaces(header)}, '_', ''))"
+def null_if(text: Column, placeholder: str) -> Column:
+    """Null in place of exactly ``placeholder``. It plans much faster than ``nullif`` in bulk."""
+    return F.when(text != placeholder, text)
 
 
-def phone_digits(phone_number: str) -> str:
+def phone_digits(phone_number: Column | str) -> Column:
     """The ASCII digits of a phone number; null if they are too few or a placeholder of zeros."""
-    digits = f"regexp_replace({phone_number}, '[^0-9]+', '')"
-    return f"nullif(regexp_extract({digits}, '^(?!0*$).{{{SHORTEST_PHONE_NUMBER},}}', 0), '')"
+    digits = F.regexp_replace(phone_number, "[^0-9]+", "")
+    usable = F.regexp_extract(digits, f"^(?!0*$).{{{SHORTEST_PHONE_NUMBER},}}", 0)
+    return F.nullif(usable, F.lit(""))
 
 
-def postcode_area(postcode: str) -> str:
+def postcode_area(postcode: Column | str) -> Column:
     """The one or two letters before a postcode's first digit, in capitals, or 'unknown'."""
-    letters = f"regexp_extract({postcode}, '^([A-Za-z]{{1,2}})[0-9]', 1)"
-    return f"coalesce(nullif({ascii_upper(letters)}, ''), 'unknown')"
+    letters = F.regexp_substr(postcode, F.lit("^[A-Za-z]{1,2}(?=[0-9])"))
+    return F.coalesce(normal_code(letters), F.lit("unknown"))
 
 
-def fingerprint(*columns: str) -> str:
-    """The SHA-256 of the columns. Each goes in with its length, so only equal rows share one."""
-    texts = (f"CAST({column} AS string)" for column in columns)
-    parts = ", ".join(f"coalesce(concat(octet_length({t}), ':', {t}), '-')" for t in texts)
-    return f"unhex(sha2(concat({parts}), 256))"
+def fingerprint(*columns: str) -> Column:
+    """32 bytes that stand for the values of the columns: the SHA-256 of their JSON."""
+    exact_times = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns), exact_times), 256))

@@ -1,44 +1,55 @@
 """Calendar arithmetic on zoneless timestamps.
 
-``date_trunc``, ``timestampdiff`` and ``unix_micros`` pass through the session time zone and go
+``date_trunc``, ``timestamp_diff`` and ``unix_micros`` pass through the session time zone and go
 wrong when its clocks change; these expressions do not.
 """
 
-MINUTE = 60_000_000
-HOUR = 60 * MINUTE
-DAY = 24 * HOUR
+from datetime import date, datetime, timedelta
 
-EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+MICROSECOND = timedelta(microseconds=1)
+MINUTE = timedelta(minutes=1)
+HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
 
-def day_of(moment: str) -> str:
-    return f"CAST({moment} AS date)"
 
+def time_literal(moment: date | str | None) -> Column:
+    """A zoneless timestamp. ``lit`` alone would read a datetime in this machine's time zone."""
+    return F.lit(None if moment is None else str(moment)).cast("timestamp_ntz")
 
-def month_of(moment: str) -> str:
+
+def month_of(moment: Column | str) -> Column:
     """The first day of the month."""
-    return f"trunc({day_of(moment)}, 'MM')"
+    return F.trunc(F.to_date(moment), "month")
 
 
-def hour_of(moment: str) -> str:
+def hour_of(moment: Column | str) -> Column:
     """The start of the clock hour."""
-    return f"(CAST({day_of(moment)} AS timestamp_ntz) + make_dt_interval(0, hour({moment})))"
+    return F.to_date(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
 
 
-def month_number(moment: str) -> str:
+def month_number(moment: Column | str) -> Column:
     """Calendar months since year 0, as a bigint so that adding any loan term is safe."""
-    return f"(year({moment}) * 12L + month({moment}) - 1)"
+    return F.year(moment).cast("bigint") * 12 + F.month(moment) - 1
 
 
-def month_from_number(number: str) -> str:
+def month_from_number(number: Column) -> Column:
     """The first day of the month that ``month_number`` gives ``number`` for."""
-    return f"make_date(CAST({number} DIV 12 AS int), CAST({number} % 12 + 1 AS int), 1)"
+    year, month = F.floor(number / 12), F.pmod(number, 12) + 1
+    return F.make_date(year.cast("int"), month.cast("int"), F.lit(1))
+
+
+def elapsed(earlier: str, later: str, unit: timedelta) -> Column:
+    """The time between two columns in ``unit``, unrounded."""
+    return _whole_units(F.col(later) - F.col(earlier), MICROSECOND) / (unit / MICROSECOND)
 
 
-def micros_between(earlier: str, later: str) -> str:
-    """Elapsed microseconds, the unit of ``MINUTE``, ``HOUR`` and ``DAY``."""
-    return f"CAST(CAST({later} - {earlier} AS decimal(18, 6)) * 1000000 AS bigint)"
+def period_number(moment: str, length: timedelta) -> Column:
+    """In which period of that length the moment lies, counting from the start of year 1."""
+    return _whole_units(F.col(moment) - time_literal(datetime.min), length)
 
 
-def epoch_micros(moment: str) -> str:
-    return micros_between(EPOCH, moment)
+def _whole_units(interval: Column, unit: timedelta) -> Column:
+    return F.call_function("div", interval, F.lit(unit))

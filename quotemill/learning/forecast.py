@@ -1,13 +1,15 @@
 """A forecast of each brand's daily quote volume."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from quotemill.analytics.volumes import daily_quotes
 from quotemill.feed import BRANDS
-from quotemill.functions.expressions import literals, named, time_literal
+from quotemill.functions.times import time_literal
+from quotemill.operators.reshape import local_table
 
 _HISTORY_WEEKS = 12
 _LEVEL_WEEKS = 4
@@ -21,52 +23,50 @@ def forecast_volumes(
     """The forecast for each day from ``start`` on, made from the days before it, and the actual.
 
     A day's forecast is its weekday's factor times the recent weekly level, carried on along its
-    trend. Factors and levels are medians, so campaign days do not raise them.
+    trend. Factors and levels are medians, so campaign days do not raise them. A brand too quiet
+    to have a level gets the recent mean of the weekday.
     """
-    days = _calendar(staged, start, weeks, brands)
+    quotes, week, level = F.col("quotes"), F.col("week"), F.col("level")
 
-    def past_median(value: str, within: str) -> str:
-        return f"median(IF(week < 0, {value}, NULL)) OVER (PARTITION BY brand, {within})"
+    def past_median(value: Column, within: str) -> Column:
+        return F.median(F.when(week < 0, value)).over(Window.partitionBy("brand", within))
 
-    recent = f"week BETWEEN -{_LEVEL_WEEKS} AND -1"
-    steepest = f"{_STEEPEST_TREND} * recent_level"
-    trend = f"greatest(-{steepest}, least({steepest}, coalesce(slope, 0)))"
-    projected = f"factor * (recent_level + {trend} * (week + {(_LEVEL_WEEKS + 1) / 2}))"
+    def recent_mean(value: Column, *within: str) -> Column:
+        recent = F.when(week.between(-_LEVEL_WEEKS, -1), value)
+        return F.avg(recent).over(Window.partitionBy("brand", *within))
+
+    recent_level = F.col("recent_level")
+    slope = F.regr_slope(F.nullifzero(level), week).over(Window.partitionBy("brand"))
+    steepest = _STEEPEST_TREND * recent_level
+    trend = F.greatest(-steepest, F.least(steepest, F.zeroifnull("slope")))
+    weeks_ahead = week + (_LEVEL_WEEKS + 1) / 2
+    projected = F.when(recent_level > 0, F.col("factor") * (recent_level + trend * weeks_ahead))
     return (
-        days.selectExpr("*", f"{past_median('quotes', 'week')} AS typical")
-        .selectExpr("*", f"{past_median('try_divide(quotes, typical)', 'weekday')} AS factor")
-        .selectExpr("*", f"{past_median('try_divide(quotes, factor)', 'week')} AS level")
+        _calendar(staged, start, weeks, brands)
+        .withColumn("typical", past_median(quotes, "week"))
+        .withColumn("factor", past_median(F.try_divide(quotes, "typical"), "weekday"))
+        .withColumn("level", past_median(F.try_divide(quotes, "factor"), "week"))
+        .withColumns({"recent_level": recent_mean(level), "slope": slope})
+        .withColumn("plain_mean", recent_mean(quotes, "weekday"))
+        .where(week >= 0)
         .select(
-            "*",
-            *named(
-                recent_level=f"avg(IF({recent}, level, NULL)) OVER (PARTITION BY brand)",
-                slope="regr_slope(nullif(level, 0), week) OVER (PARTITION BY brand)",
-                plain_mean=f"avg(IF({recent}, quotes, NULL)) OVER (PARTITION BY brand, weekday)",
-            ),
-        )
-        .where("week >= 0")
-        .selectExpr(
             "brand",
             "event_day",
-            "quotes AS actual_quotes",
-            f"greatest(IF(recent_level > 0, {projected}, plain_mean), 0) AS forecast_quotes",
+            quotes.alias("actual_quotes"),
+            F.greatest(F.coalesce(projected, "plain_mean"), F.lit(0)).alias("forecast_quotes"),
         )
     )
 
 
 def _calendar(staged: DataFrame, start: date, weeks: int, brands: Sequence[str]) -> DataFrame:
     """Each brand's quotes on every day of the history (negative weeks) and of the forecast."""
-    origin = time_literal(start)
-    within = staged.where(
-        f"event_timestamp >= {origin} - INTERVAL {_HISTORY_WEEKS} WEEKS"
-        f" AND event_timestamp < {origin} + INTERVAL {weeks} WEEKS"
-    )
-    days = staged.sparkSession.range(-7 * _HISTORY_WEEKS, 7 * weeks, 1, 1).selectExpr(
-        f"explode(array({literals(brands)})) AS brand",
-        f"date_add(DATE '{start}', int(id)) AS event_day",
-        "floor(id / 7) AS week",
-        "pmod(id, 7) AS weekday",
+    offsets = range(-7 * _HISTORY_WEEKS, 7 * weeks)
+    days = local_table(
+        staged.sparkSession,
+        [(brand, start + timedelta(day), *divmod(day, 7)) for brand in brands for day in offsets],
+        "brand string, event_day date, week int, weekday int",
     )
-    volumes = daily_quotes(within, brands)
+    since, until = (time_literal(start + timedelta(day)) for day in (offsets.start, offsets.stop))
+    volumes = daily_quotes(staged.where(F.col("event_timestamp").between(since, until)), brands)
     # One shuffle of this short calendar serves all the windows over it.
     return days.join(volumes, ["brand", "event_day"], "left").fillna(0).repartition("brand")

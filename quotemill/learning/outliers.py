@@ -8,125 +8,124 @@ Cumulative Distribution Functions", 2022). It needs no labels or tuning, and nam
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.expressions import filled, literal, named
-from quotemill.functions.text import ascii_upper, phone_digits, without_spaces
-from quotemill.functions.times import MINUTE, micros_between
+from quotemill.feed import DISBURSED
+from quotemill.functions.conditions import filled, has_status
+from quotemill.functions.text import normal_code, phone_digits
+from quotemill.functions.times import MINUTE, elapsed
 from quotemill.operators.ordered import in_order, total_before, with_previous
 from quotemill.storage.scratch import materialize
 
+_SHOWN = ("application_ref", "customer_ref", "opened_at", "loan_value", "income")
+_CONTACT = ("postcode", "phone")
 
-class Signal(NamedTuple):
-    """A measure of an application, and whether its 'high', 'low' or 'rare' values are suspect."""
-
-    name: str
-    level: str
-    suspect: str
 
+class _Signal(NamedTuple):
+    """A measure of an application, and whether its 'high', 'low' or 'rare' levels are suspect."""
 
-def _log_level(positive: str) -> str:
-    """Steps of about 5%. All ratios of integers and all spans of time fit in under 1,000."""
-    return f"floor(20 * ln({positive}))"
-
-
-def _minutes(earlier: str, later: str) -> str:
-    return f"1 + {micros_between(earlier, later)} / {MINUTE}"
-
-
-SIGNALS = (
-    Signal("large_loan", _log_level("loan_value"), "high"),
-    Signal("high_income", _log_level("income"), "high"),
-    Signal("loan_large_for_income", _log_level("try_divide(loan_value, income)"), "high"),
-    Signal("bills_low_for_income", _log_level("try_divide(bills + 1L, income)"), "low"),
-    Signal("impossible_amount", "int(impossible_amount)", "high"),
-    Signal("income_raised_while_applying", _log_level("try_divide(income, least_income)"), "high"),
-    Signal("income_up_since_last_time", _log_level("try_divide(income, previous.income)"), "high"),
-    Signal("contact_changed_while_applying", "contact_changes", "high"),
-    Signal(
-        "contact_changed_since_last_time",
-        "int((postcode != previous.postcode) IS TRUE) + int((phone != previous.phone) IS TRUE)",
-        "high",
-    ),
-    Signal("soon_after_last_time", _log_level(_minutes("previous.opened_at", "opened_at")), "low"),
-    Signal("paid_out_fast", _log_level(_minutes("opened_at", "paid_at")), "low"),
-    Signal("opened_at_quiet_hour", "hour(opened_at)", "rare"),
-)
-
-_AS_EXTREME = {"high": "level DESC", "low": "level", "rare": "count"}
-_SHOWN = ("application_ref", "customer_ref", "opened_at", "loan_value", "income")
+    name: str
+    level: Column
+    suspect: str = "high"
 
 
 def rank_for_review(staged: DataFrame, reasons: int = 3) -> DataFrame:
     """Every application with its ``review_rank`` from 1, its ``score`` and its main ``reasons``."""
-    levels = materialize(
-        _profiles(staged).selectExpr(
-            *_SHOWN, f"array({', '.join(f'int({s.level})' for s in SIGNALS)}) AS levels"
-        )
-    )
-    signals = levels.selectExpr(*_SHOWN, "posexplode(levels) AS (signal, level)")
-    names = f"array({', '.join(literal(signal.name) for signal in SIGNALS)})"
-    strongest = f"slice(sort_array(findings, false), 1, {reasons})"
+    signals = _signals()
+    levels = F.array(*(signal.level.cast("int") for signal in signals))
+    measured = materialize(_profiles(staged).select(*_SHOWN, levels.alias("levels")))
+    readings = measured.select(*_SHOWN, F.posexplode("levels").alias("signal_no", "level"))
+
+    surprise, names = F.col("surprise"), F.lit([signal.name for signal in signals])
+    findings = F.collect_list(F.when(surprise > 0, F.struct(surprise, "signal_no")))
+    strongest = F.slice(F.sort_array(findings, asc=False), 1, reasons)
+    named = F.transform(strongest, lambda finding: F.get(names, finding["signal_no"]))
     scored = (
-        signals.join(F.broadcast(_surprises(signals)), ["signal", "level"], "left")
+        readings.join(F.broadcast(_surprises(readings, signals)), ["signal_no", "level"], "left")
         .groupBy(*_SHOWN)
         .agg(
-            *named(
-                score="round(coalesce(sum(surprise), 0), 6)",
-                findings="collect_list(struct(surprise, signal)) FILTER (WHERE surprise > 0)",
-            )
-        )
-        .selectExpr(
-            *_SHOWN,
-            "score",
-            f"array_join(transform({strongest}, f -> {names}[f.signal]), ',') AS reasons",
-            "-score AS usualness",
+            F.round(F.zeroifnull(F.sum(surprise)), 6).alias("score"),
+            F.array_join(named, ",").alias("reasons"),
         )
     )
-    ranked = in_order(scored, [], ["usualness", "application_ref"]).scan(ahead=total_before("1"))
-    return ranked.rows().selectExpr("ahead + 1 AS review_rank", *_SHOWN, "score", "reasons")
+    return (
+        in_order(scored, [], [F.desc("score"), "application_ref"])
+        .scan(ahead=total_before(F.lit(1)))
+        .rows()
+        .select((F.col("ahead") + 1).alias("review_rank"), *_SHOWN, "score", "reasons")
+    )
+
+
+def _signals() -> list[_Signal]:
+    def ratio(part: Column | str, whole: str) -> Column:
+        return _log_level(F.try_divide(part, whole))
+
+    def wait(earlier: str, later: str) -> Column:
+        return _log_level(1 + elapsed(earlier, later, MINUTE))
+
+    new_contacts = _how_many(*(F.col(name) != F.col(f"previous.{name}") for name in _CONTACT))
+    return [
+        _Signal("large_loan", _log_level("loan_value")),
+        _Signal("high_income", _log_level("income")),
+        _Signal("loan_large_for_income", ratio("loan_value", "income")),
+        _Signal("bills_low_for_income", ratio(F.col("bills") + 1.0, "income"), "low"),
+        _Signal("impossible_amount", F.col("impossible_amount")),
+        _Signal("income_raised_while_applying", ratio("income", "least_income")),
+        _Signal("income_up_since_last_time", ratio("income", "previous.income")),
+        _Signal("contact_changed_while_applying", F.col("contact_changes")),
+        _Signal("contact_changed_since_last_time", new_contacts),
+        _Signal("soon_after_last_time", wait("previous.opened_at", "opened_at"), "low"),
+        _Signal("paid_out_fast", wait("opened_at", "paid_at"), "low"),
+        _Signal("opened_at_quiet_hour", F.hour("opened_at"), "rare"),
+    ]
+
+
+def _log_level(positive: Column | str) -> Column:
+    """Steps of about 5%. All ratios of integers and all spans of time fit in under 1,000."""
+    return F.floor(20 * F.ln(positive))
+
+
+def _how_many(*conditions: Column) -> Column:
+    return sum(F.when(condition, 1).otherwise(0) for condition in conditions)
 
 
 def _profiles(staged: DataFrame) -> DataFrame:
     """One row per application, with the same customer's ``previous`` application."""
-    rows = staged.where(filled("application_ref")).withColumns(
-        {
-            "postcode": F.expr(ascii_upper(without_spaces("postcode"))),
-            "phone": F.expr(phone_digits("phone_number")),
-        }
-    )
-    changes = (f"int((min({c}) < max({c})) IS TRUE)" for c in ("postcode", "phone"))
-    applications = rows.groupBy("application_ref").agg(
-        *named(
-            customer_ref="min(customer_ref)",
-            opened_at="min(event_timestamp)",
-            paid_at="min(event_timestamp) FILTER (WHERE status = 'Disbursed')",
-            **{c: f"max({c})" for c in ("loan_value", "income", "bills", "postcode", "phone")},
-            least_income="min(income)",
-            contact_changes=" + ".join(changes),
-            impossible_amount="bool_or(least(income, loan_value, loan_term) <= 0)",
+    applications = (
+        staged.where(filled("application_ref"))
+        .withColumns({"postcode": normal_code("postcode"), "phone": phone_digits("phone_number")})
+        .groupBy("application_ref")
+        .agg(
+            F.min("customer_ref").alias("customer_ref"),
+            F.min("event_timestamp").alias("opened_at"),
+            F.min(F.when(has_status(DISBURSED), F.col("event_timestamp"))).alias("paid_at"),
+            *(F.max(name).alias(name) for name in ("loan_value", "income", "bills", *_CONTACT)),
+            F.min("income").alias("least_income"),
+            _how_many(*(F.min(name) < F.max(name) for name in _CONTACT)).alias("contact_changes"),
+            F.bool_or(F.least("income", "loan_value", "loan_term") <= 0).alias("impossible_amount"),
         )
     )
     # An application without a customer is alone in its sequence.
+    alone = F.when(F.isnull("customer_ref"), F.col("application_ref"))
     return with_previous(
-        applications.selectExpr("*", "IF(customer_ref IS NULL, application_ref, NULL) AS alone"),
+        applications.withColumn("alone", alone),
         keys=["customer_ref", "alone"],
         order=["opened_at", "application_ref"],
-        columns=["opened_at", "income", "postcode", "phone"],
+        columns=["opened_at", "income", *_CONTACT],
     )
 
 
-def _surprises(signals: DataFrame) -> DataFrame:
+def _surprises(readings: DataFrame, signals: list[_Signal]) -> DataFrame:
     """The surprise of each level of each signal: fewer than 1,000 rows per signal."""
-    as_extreme = " ".join(
-        f"WHEN {number} THEN sum(count) OVER (PARTITION BY signal ORDER BY {_AS_EXTREME[suspect]})"
-        for number, (_, _, suspect) in enumerate(SIGNALS)
-    )
-    everyone = "sum(count) OVER (PARTITION BY signal)"
+    level, count = F.col("level"), F.col("count")
+    suspect = F.get(F.lit([signal.suspect for signal in signals]), "signal_no")
+    usualness = F.when(suspect == "high", -level).when(suspect == "low", level).otherwise(count)
+    signal = Window.partitionBy("signal_no")
+    share_as_extreme = F.sum(count).over(signal.orderBy(usualness)) / F.sum(count).over(signal)
     return (
-        signals.where(filled("level"))
-        .groupBy("signal", "level")
+        readings.where(filled("level"))
+        .groupBy("signal_no", level)
         .count()
-        .selectExpr("signal", "level", f"ln({everyone} / CASE signal {as_extreme} END) AS surprise")
+        .select("signal_no", level, F.ln(1 / share_as_extreme).alias("surprise"))
     )

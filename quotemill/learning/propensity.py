@@ -6,47 +6,34 @@ apply.
 
 import math
 
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.feed import BRANDS, CHECK_RESULTS, LOAN_TYPES, STAGED_COLUMNS
-from quotemill.functions.expressions import filled, literal, named
+from quotemill.feed import BRANDS, CHECK_RESULTS, DISBURSED, LOAN_TYPES, STAGED_COLUMNS
+from quotemill.functions.conditions import any_of, filled, has_status
 from quotemill.functions.ordering import earliest
+from quotemill.operators.reshape import local_table
 
 _AMOUNTS = ("income", "mortgage", "bills", "loan_value", "loan_term")
 _INPUTS = (*_AMOUNTS, "brand", "loan_type", *CHECK_RESULTS)
-
-# No feature is ever null: a missing value is a signal of its own.
-FEATURES = {
-    **{f"log_{name}": f"log1p(greatest({name}, 0))" for name in _AMOUNTS},
-    **{f"no_{name}": f"({name} > 0) IS NOT TRUE" for name in _AMOUNTS},
-    **{f"brand_{brand}": f"brand <=> {literal(brand)}" for brand in BRANDS},
-    **{f"type_{kind}": f"loan_type <=> {literal(kind)}" for kind in LOAN_TYPES},
-    **{f"passed_{check}": f"{check} <=> true" for check in CHECK_RESULTS},
-    **{f"failed_{check}": f"{check} <=> false" for check in CHECK_RESULTS},
-    "failed_any_check": " OR ".join(f"{check} <=> false" for check in CHECK_RESULTS),
-}
-_TERMS = {"intercept": "1", **{name: f"CAST({sql} AS double)" for name, sql in FEATURES.items()}}
+_ROC_THRESHOLDS = 10_000
 
 
 def examples(staged: DataFrame) -> DataFrame:
     """Each application as its earliest row describes it, and whether it was ``disbursed``."""
-    order = [c for c in STAGED_COLUMNS if c not in ("application_ref", "event_timestamp")]
+    ties = [c for c in STAGED_COLUMNS if c not in ("application_ref", "event_timestamp")]
     return (
         staged.where(filled("application_ref", "event_timestamp"))
         .groupBy("application_ref")
         .agg(
-            *named(
-                opening=earliest("event_timestamp", *order),
-                disbursed="bool_or(status <=> 'Disbursed')",
-            )
+            earliest("event_timestamp", *ties).alias("opening"),
+            (F.count_if(has_status(DISBURSED)) > 0).alias("disbursed"),
         )
-        .selectExpr(
+        .select(
             "application_ref",
-            "opening.event_timestamp AS opened_at",
+            F.col("opening.event_timestamp").alias("opened_at"),
             "disbursed",
             *(f"opening.{name}" for name in _INPUTS),
         )
@@ -54,39 +41,61 @@ def examples(staged: DataFrame) -> DataFrame:
 
 
 def fit(training: DataFrame) -> DataFrame:
-    """The weights for these examples. Without both outcomes among them, a constant prediction."""
-    total, paid = training.selectExpr("count(*)", "count_if(disbursed)").first()
-    weights = [math.log((paid + 1) / (total - paid + 1))]
+    """The weights for these examples. Without both outcomes among them, a constant prediction.
+
+    With so few features, reweighted least squares needs only a handful of passes over the data.
+    """
+    total, paid = training.agg(F.count("*"), F.count_if("disbursed")).first()
+    weights = {"intercept": math.log((paid + 1) / (total - paid + 1))}
     if 0 < paid < total:
-        vector = array_to_vector(F.expr(f"array({', '.join(_TERMS[name] for name in FEATURES)})"))
-        labelled = training.select(vector.alias("features"), *named(label="double(disbursed)"))
-        model = LogisticRegression(regParam=max(1e-3, 10 / total), tol=1e-5).fit(labelled)
-        weights = [model.intercept, *model.coefficients.toArray()]
-    table = pa.table({"feature": list(_TERMS)[: len(weights)], "weight": weights})
-    return training.sparkSession.createDataFrame(table).coalesce(1)
+        features = _features()
+        labelled = training.select(
+            array_to_vector(F.array(*features.values())).alias("features"),
+            F.col("disbursed").cast("double").alias("label"),
+        )
+        penalty = max(1e-3, 10 / total)
+        method = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-2)
+        model = method.fit(labelled)
+        weights = {"intercept": model.intercept, **dict(zip(features, model.coefficients))}
+    return local_table(training.sparkSession, weights.items(), "feature string, weight double")
 
 
 def score(model: DataFrame, rows: DataFrame) -> DataFrame:
     """Add the ``probability`` that the weights of ``model`` give each example."""
-    weights = model.take(len(_TERMS))
-    log_odds = " + ".join(f"{weight!r}D * {_TERMS[feature]}" for feature, weight in weights)
-    return rows.selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS probability")
+    terms = {"intercept": F.lit(1), **_features()}
+    log_odds = sum(weight * terms[feature] for feature, weight in model.take(len(terms)))
+    return rows.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def quality(scored: DataFrame) -> DataFrame:
     """One row: the mean squared error, and the area under the ROC curve from 10,000 thresholds."""
-    bins = scored.groupBy(*named(bin="floor(probability * 10000)")).agg(
-        *named(
-            paid="double(count_if(disbursed))",
-            unpaid="double(count_if(NOT disbursed))",
-            squared_error="sum(pow(probability - double(disbursed), 2))",
-        )
+    label, probability = F.col("disbursed").cast("double"), F.col("probability")
+    bins = scored.groupBy(F.floor(probability * _ROC_THRESHOLDS).alias("bin")).agg(
+        F.sum(label).alias("paid"),
+        F.sum(1 - label).alias("unpaid"),
+        F.sum((probability - label) ** 2).alias("squared_error"),
     )
-    return bins.selectExpr("*", "sum(unpaid) OVER (ORDER BY bin) - unpaid / 2 AS beaten").agg(
-        *named(
-            examples="bigint(coalesce(sum(paid + unpaid), 0))",
-            disbursed_share="sum(paid) / sum(paid + unpaid)",
-            mean_squared_error="sum(squared_error) / sum(paid + unpaid)",
-            area_under_roc="try_divide(sum(paid * beaten), sum(paid) * sum(unpaid))",
-        )
+    paid, unpaid = F.col("paid"), F.col("unpaid")
+    total, pairs = F.sum(paid + unpaid), F.sum(paid) * F.sum(unpaid)
+    return bins.withColumn("beaten", F.sum(unpaid).over(Window.orderBy("bin")) - unpaid / 2).agg(
+        F.zeroifnull(total).cast("bigint").alias("examples"),
+        (F.sum(paid) / total).alias("disbursed_share"),
+        (F.sum("squared_error") / total).alias("mean_squared_error"),
+        F.try_divide(F.sum(paid * F.col("beaten")), pairs).alias("area_under_roc"),
     )
+
+
+def _features() -> dict[str, Column]:
+    """No feature is ever null: a missing value is a signal of its own."""
+    amounts = {name: F.greatest(name, F.lit(0)) for name in _AMOUNTS}
+    failed = {f"failed_{check}": F.col(check).eqNullSafe(False) for check in CHECK_RESULTS}
+    features = {
+        **{f"log_{name}": F.log1p(amount) for name, amount in amounts.items()},
+        **{f"no_{name}": amount == 0 for name, amount in amounts.items()},
+        **{f"brand_{brand}": F.col("brand").eqNullSafe(brand) for brand in BRANDS},
+        **{f"type_{kind}": F.col("loan_type").eqNullSafe(kind) for kind in LOAN_TYPES},
+        **{f"passed_{check}": F.col(check).eqNullSafe(True) for check in CHECK_RESULTS},
+        **failed,
+        "failed_any_check": any_of(failed.values()),
+    }
+    return {name: feature.cast("double") for name, feature in features.items()}

@@ -4,8 +4,9 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quotemill.functions.expressions import time_literal
+from quotemill.functions.times import time_literal
 from quotemill.learning import forecast, outliers, propensity, regression, segments
 from quotemill.models.structured import customers
 from quotemill.sources.dataset import stored_quotes
@@ -28,9 +29,9 @@ def disbursal_propensity(
     """
     warehouse = Warehouse.scratch(spark)
     examples = materialize(propensity.examples(stored_quotes(spark, dataset)))
-    is_past = f"opened_at < {time_literal(learn_before)}"
+    is_past = F.col("opened_at") < time_literal(learn_before)
     model = warehouse.store(PROPENSITY_MODEL, propensity.fit(examples.where(is_past)))
-    scored = propensity.score(model, examples.where(f"NOT {is_past}"))
+    scored = propensity.score(model, examples.where(~is_past))
     quality = warehouse.store(PROPENSITY_QUALITY, propensity.quality(scored))
     _log.info("disbursal propensity on held-out applications: %s", quality.first().asDict())
     return scored.select("application_ref", "opened_at", "disbursed", "probability")

@@ -1,8 +1,9 @@
 """How the quoted loan value depends on income and term."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quotemill.functions.expressions import filled, named
+from quotemill.functions.conditions import filled
 
 # Income and term count as collinear if their squared correlation is this close to 1.
 _COLLINEAR = 1e-10
@@ -14,38 +15,47 @@ def loan_value_fits(staged: DataFrame, fewest_examples: int = 100) -> DataFrame:
     One aggregation gives each group's means and covariances, from which the weights follow in
     closed form. They are null where they are not unique.
     """
-    example = ("quote_ref", "brand", "loan_type", "income", "loan_term", "loan_value")
-    logs = (
-        staged.where(f"{filled(*example)} AND least(income, loan_term, loan_value) > 0")
+    amounts = ("income", "loan_term", "loan_value")
+    example = ("quote_ref", "brand", "loan_type", *amounts)
+    income, term, value = map(F.ln, amounts)
+    moments = {
+        "income_variance": F.var_pop(income),
+        "term_variance": F.var_pop(term),
+        "value_variance": F.var_pop(value),
+        "income_term": F.covar_pop(income, term),
+        "income_value": F.covar_pop(income, value),
+        "term_value": F.covar_pop(term, value),
+    }
+    groups = (
+        staged.where(filled(*example) & (F.least(*amounts) > 0))
         .select(*example)
         .distinct()
-        .selectExpr("*", "ln(income) AS i", "ln(loan_term) AS t", "ln(loan_value) AS v")
-    )
-    means = {f"mean_{x}": f"avg({x})" for x in "itv"}
-    covariances = {x + y: f"covar_pop({x}, {y})" for x, y in ("ii", "it", "tt", "iv", "tv", "vv")}
-    determinant = "ii * tt - it * it"
-    return (
-        logs.groupBy("brand", "loan_type")
-        .agg(*named(examples="count(*)", **means, **covariances))
-        .where(f"examples >= {fewest_examples}")
-        .selectExpr(
-            "*",
-            f"IF(least(ii, tt) > 1e-24 AND {determinant} > {_COLLINEAR} * ii * tt,"
-            f" {determinant}, NULL) AS determinant",
-        )
-        .selectExpr(
-            "*",
-            "(iv * tt - tv * it) / determinant AS income_weight",
-            "(tv * ii - iv * it) / determinant AS term_weight",
-        )
-        .selectExpr("*", "vv - income_weight * iv - term_weight * tv AS unexplained")
-        .selectExpr(
-            "brand",
-            "loan_type",
-            "examples",
-            "mean_v - income_weight * mean_i - term_weight * mean_t AS intercept",
-            "income_weight",
-            "term_weight",
-            "sqrt(IF(unexplained < 0, 0, unexplained)) AS rmse",
+        .groupBy("brand", "loan_type")
+        .agg(
+            F.count("*").alias("examples"),
+            ((F.min(income) < F.max(income)) & (F.min(term) < F.max(term))).alias("both_vary"),
+            *(F.avg(F.ln(name)).alias(f"mean_{name}") for name in amounts),
+            *(moment.alias(name) for name, moment in moments.items()),
         )
+        .where(F.col("examples") >= fewest_examples)
+    )
+
+    income_var, term_var, value_var, income_term, income_value, term_value = map(F.col, moments)
+    mean_income, mean_term, mean_value = (F.col(f"mean_{name}") for name in amounts)
+    determinant = income_var * term_var - income_term * income_term
+    is_unique = F.col("both_vary") & (determinant > _COLLINEAR * income_var * term_var)
+    divisor = F.when(is_unique, determinant)
+    weights = {
+        "income_weight": (income_value * term_var - term_value * income_term) / divisor,
+        "term_weight": (term_value * income_var - income_value * income_term) / divisor,
+    }
+    income_weight, term_weight = map(F.col, weights)
+    unexplained = value_var - income_weight * income_value - term_weight * term_value
+    return groups.withColumns(weights).select(
+        "brand",
+        "loan_type",
+        "examples",
+        (mean_value - income_weight * mean_income - term_weight * mean_term).alias("intercept"),
+        *weights,
+        F.sqrt(F.when(unexplained < 0, 0).otherwise(unexplained)).alias("rmse"),
     )

@@ -4,61 +4,52 @@ A customer's point is ln(1 + x) of each amount, standardized. The fitted model i
 row per segment: its ``centre``, and the ``means`` and ``deviations`` that standardize a customer.
 """
 
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.expressions import filled
+from quotemill.functions.conditions import filled
+from quotemill.operators.reshape import local_table
 
 AMOUNTS = ("income", "mortgage", "bills")
 
-_MODEL = pa.schema(
-    [("segment", pa.int32())]
-    + [(name, pa.list_(pa.float64())) for name in ("centre", "means", "deviations")]
-)
+_MODEL_SCHEMA = "segment int, centre array<double>, means array<double>, deviations array<double>"
 
 
 def with_usable_amounts(customers: DataFrame) -> DataFrame:
     """The named customers whose three amounts are all given and not negative."""
-    usable = f"{filled('customer_ref', *AMOUNTS)} AND least({', '.join(AMOUNTS)}) >= 0"
-    return customers.where(usable).select("customer_ref", *AMOUNTS)
+    is_usable = filled("customer_ref", *AMOUNTS) & (F.least(*AMOUNTS) >= 0)
+    return customers.where(is_usable).select("customer_ref", *AMOUNTS)
 
 
 def fit(customers: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """The model for these customers. Those with equal amounts are one weighted point."""
-    logs = [f"log1p({amount})" for amount in AMOUNTS]
-    means, deviations = customers.selectExpr(
-        f"array({', '.join(f'avg({x})' for x in logs)})",
-        f"array({', '.join(f'IF(min({x}) < max({x}), stddev_pop({x}), 0)' for x in logs)})",
-    ).first()
+    logs = [F.log1p(amount) for amount in AMOUNTS]
+    spreads = (F.when(F.min(x) < F.max(x), F.stddev_pop(x)).otherwise(0) for x in logs)
+    means, deviations = customers.agg(F.array(*map(F.avg, logs)), F.array(*spreads)).first()
     centres = []
     if None not in means:
-        point = F.expr(f"array({', '.join(_coordinates(means, deviations))})")
-        points = customers.groupBy(*AMOUNTS).count().withColumn("features", array_to_vector(point))
+        point = array_to_vector(F.array(*_coordinates(means, deviations)))
+        points = customers.groupBy(*AMOUNTS).count().withColumn("features", point)
         method = KMeans(k=segments, weightCol="count", maxIter=100, tol=2e-3, seed=seed)
         centres = sorted(centre.tolist() for centre in method.fit(points).clusterCenters())
-    rows = [
-        {"segment": number, "centre": centre, "means": means, "deviations": deviations}
-        for number, centre in enumerate(centres)
-    ]
-    return customers.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _MODEL)).coalesce(1)
+    rows = [(number, centre, means, deviations) for number, centre in enumerate(centres)]
+    return local_table(customers.sparkSession, rows, _MODEL_SCHEMA)
 
 
 def assign(model: DataFrame, customers: DataFrame) -> DataFrame:
     """Add to each customer, new or not, the ``segment`` with the nearest centre."""
     choices = []
     for segment, centre, means, deviations in model.collect():
-        offsets = zip(_coordinates(means, deviations), centre)
-        distance = " + ".join(f"pow({x} - ({c!r}D), 2)" for x, c in offsets)
-        choices.append(f"struct({distance} AS distance, {segment} AS segment)")
-    nearest = f"array_min(array({', '.join(choices)})).segment" if choices else "CAST(NULL AS int)"
-    return customers.selectExpr("*", f"{nearest} AS segment")
+        distance = sum((x - c) ** 2 for x, c in zip(_coordinates(means, deviations), centre))
+        choices.append(F.struct(distance.alias("distance"), F.lit(segment).alias("segment")))
+    nearest = F.array_min(F.array(*choices))["segment"] if choices else F.lit(None).cast("int")
+    return customers.withColumn("segment", nearest)
 
 
-def _coordinates(means: list[float], deviations: list[float]) -> list[str]:
+def _coordinates(means: list[float], deviations: list[float]) -> list[Column]:
     return [
-        f"(log1p({amount}) - {mean!r}D) / {deviation!r}D" if deviation else "0D"
+        (F.log1p(amount) - mean) / deviation if deviation else F.lit(0.0)
         for amount, mean, deviation in zip(AMOUNTS, means, deviations)
     ]

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from quotemill.feed import BRANDS
 from quotemill.models import presentation, staging, structured
@@ -26,13 +26,17 @@ UNREADABLE_ROWS = "quarantine.unreadable_rows"
 
 @dataclass(frozen=True)
 class Model:
-    """A table built from the tables ``inputs``; without an ``increment``, always as a whole."""
+    """A table built from the tables ``inputs``; without an ``increment``, always as a whole.
+
+    ``narrow`` cuts the input down to what an increment needs, where Spark cannot do so itself.
+    """
 
     table: str
     inputs: tuple[str, ...]
     build: Callable[..., DataFrame]
     key: str
     increment: Increment | None = None
+    narrow: Callable[[DataFrame, Column], DataFrame] | None = None
 
     @property
     def layer(self) -> str:
@@ -42,6 +46,11 @@ class Model:
     def name(self) -> str:
         return self.table.partition(".")[2]
 
+    def batch(self, source: DataFrame, mark: str | None) -> DataFrame:
+        """The rows that an incremental run takes from ``source`` into a table with that mark."""
+        is_new = self.increment.is_past(mark)
+        return self.build(self.narrow(source, is_new) if self.narrow else source).where(is_new)
+
 
 def define_models(brands: Sequence[str] = BRANDS, raw_table: str = RAW_TABLE) -> dict[str, Model]:
     """The six models by name, upstream first."""
@@ -56,6 +65,7 @@ def define_models(brands: Sequence[str] = BRANDS, raw_table: str = RAW_TABLE) ->
             structured.customers,
             "customer_ref",
             Increment("load_timestamp", inclusive=True, floor=FLOOR),
+            narrow=structured.rivals_of,
         ),
         Model(
             APPLICATION_REPORT, (APPLICATIONS, QUOTES), presentation.application_report, "quote_ref"

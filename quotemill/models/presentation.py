@@ -3,10 +3,11 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quotemill.feed import BRANDS, CHECK_COLUMNS, CUSTOMER_DETAILS, LOAN_TYPES
-from quotemill.functions.expressions import literal, literals, named
+from quotemill.feed import BRANDS, CHECK_COLUMNS, CUSTOMER_DETAILS, DISBURSED, LOAN_TYPES
+from quotemill.functions.conditions import filled, has_status
 from quotemill.functions.ordering import earliest
 from quotemill.models.structured import APPLICATION_COLUMNS, RECENCY
 from quotemill.operators.joins import lookup
@@ -26,13 +27,15 @@ APPLICATION_REPORT_COLUMNS = (
 )
 
 _QUOTE_OWNER = ("quote_ref", "customer_ref", "brand", "loan_type")
+_LOAN_COUNTS = {loan_type: f"total_{loan_type.lower()}_loans" for loan_type in LOAN_TYPES}
+_FIRSTS = {"application_ref": "first_application_ref", "loan_ref": "first_loan_ref"}
 
 
 def application_states(applications: DataFrame, quotes: DataFrame) -> DataFrame:
     """The latest row per application and loan, once for each row of its quote."""
-    rows = applications.selectExpr(*APPLICATION_COLUMNS)
+    rows = applications.select(*APPLICATION_COLUMNS)
     states = latest_per_key(rows, ["application_ref", "loan_ref"], RECENCY)
-    return states.join(quotes.selectExpr(*_QUOTE_OWNER), "quote_ref")
+    return states.join(quotes.select(*_QUOTE_OWNER), "quote_ref")
 
 
 def application_report(applications: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -40,12 +43,12 @@ def application_report(applications: DataFrame, quotes: DataFrame) -> DataFrame:
 
     That is one link back; ``analytics.series`` follows the links to the very first loan.
     """
+    key, order = ["application_ref"], ["event_timestamp", "quote_ref", "previous_loan_ref"]
     states = application_states(applications, quotes)
-    order = ("event_timestamp", "quote_ref", "previous_loan_ref")
-    first_states = earliest_per_key(
-        states.selectExpr("application_ref", *order), ["application_ref"], order
-    ).selectExpr("application_ref", "previous_loan_ref AS first_loan_ref_in_series")
-    return lookup(states, first_states, ["application_ref"]).selectExpr(*APPLICATION_REPORT_COLUMNS)
+    openings = earliest_per_key(states.select(*key, *order), key, order).select(
+        *key, F.col("previous_loan_ref").alias("first_loan_ref_in_series")
+    )
+    return lookup(states, openings, key).select(*APPLICATION_REPORT_COLUMNS)
 
 
 def customer_report(
@@ -59,54 +62,53 @@ def customer_report(
 
     A figure is null, never 0, where nothing qualifies. A first loan may be a cancelled one.
     """
-    figures, application_counts = {}, {}
+    figures, application_counts = [], []
     for brand in brands:
         prefix = re.sub(r"\W+", "_", brand.lower(), flags=re.ASCII)
-        of_brand = f"FILTER (WHERE brand = {literal(brand)})"
-        for loans in map(_loans_column, LOAN_TYPES):
-            figures[f"{prefix}_total_{loans}"] = f"nullif(sum({loans}) {of_brand}, 0)"
-        for ref in ("application_ref", "loan_ref"):
-            figures[f"{prefix}_first_{ref}"] = f"(min(first_{ref}) {of_brand}).{ref}"
-        application_counts[f"{prefix}_total_applications"] = f"nullif(count(*) {of_brand}, 0)"
-
+        figures += (figure.alias(f"{prefix}_{name}") for name, figure in _figures(brand).items())
+        applied = F.sum(F.when(F.col("brand") == brand, 1))
+        application_counts.append(applied.alias(f"{prefix}_total_applications"))
     per_customer = (
         _customer_applications(applications, quotes, brands)
         .groupBy("customer_ref")
-        .agg(*named(**figures, **application_counts))
+        .agg(*figures, *application_counts)
     )
-    details = customers.selectExpr("customer_ref", *CUSTOMER_DETAILS)
+    details = customers.select("customer_ref", *CUSTOMER_DETAILS)
     return details.join(per_customer, "customer_ref", "left")
 
 
 def _customer_applications(
     applications: DataFrame, quotes: DataFrame, brands: Sequence[str]
 ) -> DataFrame:
-    """One row per customer, brand and application.
+    """One row per customer, brand and application, with its payouts and earliest references.
 
     Every application row counts once for each row of its quote. The application rows are summed
     up before the join, so a quote delivered n times joins to n rows instead of n squared.
     """
-    when = ("event_timestamp", "quote_ref")
     per_quote = applications.groupBy("quote_ref", "application_ref").agg(
-        *named(
-            payouts="count_if(status = 'Disbursed' AND loan_ref IS NOT NULL)",
-            first_application_ref=earliest(*when, "application_ref"),
-            first_loan_ref=earliest(*when, "loan_ref", where="loan_ref IS NOT NULL"),
-        )
+        F.sum(F.when(has_status(DISBURSED) & filled("loan_ref"), 1)).alias("payouts"),
+        *(
+            earliest("event_timestamp", "quote_ref", ref, where=filled(ref)).alias(name)
+            for ref, name in _FIRSTS.items()
+        ),
+    )
+    payouts_by_type = (
+        F.sum(F.when(F.col("loan_type") == loan_type, F.col("payouts"))).alias(name)
+        for loan_type, name in _LOAN_COUNTS.items()
     )
-    owners = quotes.where(f"customer_ref IS NOT NULL AND brand IN ({literals(brands)})")
-    payouts = {
-        _loans_column(kind): f"sum(payouts) FILTER (WHERE loan_type = {literal(kind)})"
-        for kind in LOAN_TYPES
-    }
-    firsts = {name: f"min({name})" for name in ("first_application_ref", "first_loan_ref")}
     return (
-        owners.selectExpr(*_QUOTE_OWNER)
+        quotes.where(filled("customer_ref") & F.col("brand").isin(*brands))
+        .select(*_QUOTE_OWNER)
         .join(per_quote, "quote_ref")
-        .groupBy("customer_ref", "brand", "application_ref")
-        .agg(*named(**payouts, **firsts))
+        .groupBy("application_ref", "customer_ref", "brand")
+        .agg(*payouts_by_type, *(F.min(name).alias(name) for name in _FIRSTS.values()))
     )
 
 
-def _loans_column(loan_type: str) -> str:
-    return f"{loan_type.lower()}_loans"
+def _figures(brand: str) -> dict[str, Column]:
+    """Aggregates over ``_customer_applications`` for one brand's loan counts and firsts."""
+    of_brand = F.col("brand") == brand
+    return {
+        **{name: F.sum(F.when(of_brand, F.col(name))) for name in _LOAN_COUNTS.values()},
+        **{name: F.min(F.when(of_brand, F.col(name)))[ref] for ref, name in _FIRSTS.items()},
+    }

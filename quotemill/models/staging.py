@@ -4,60 +4,78 @@ Every raw row with a quote_ref is either staged or unreadable, never both. Rows
 spacers between records and are dropped.
 """
 
-from pyspark.sql import DataFrame
+from functools import cache
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.feed import FIELDS, NULL_MARKER, Field
 from quotemill.functions.casts import as_type
-from quotemill.functions.expressions import literal
+from quotemill.functions.conditions import any_of, filled
+from quotemill.functions.text import null_if
+from quotemill.operators.reshape import spread, with_costly_column
 
 # What a sender is told that a field of each type should have held.
-_EXPECTED = {"int": "integer", "bigint": "integer", "boolean": "boolean", "timestamp_ntz": "timestamp"}
-_TYPED_FIELDS = tuple(field for field in FIELDS if field.type in _EXPECTED)
+_EXPECTED = {
+    "int": "integer",
+    "bigint": "integer",
+    "boolean": "boolean",
+    "timestamp_ntz": "timestamp",
+}
 
 
 def stage(raw: DataFrame) -> DataFrame:
     """The keyed, readable raw rows with null markers removed and every field typed."""
-    values = (
-        f"{f'typed.{field.name}' if field in _TYPED_FIELDS else _text(field)} AS {field.staged_name}"
-        for field in FIELDS
-    )
-    return read_values(raw).where("readable").selectExpr(*values, "load_timestamp")
+    rules = _rules()
+    readable = _typed(spread(raw).where(filled("quote_ref"))).where(~rules.is_unreadable)
+    return readable.select(*rules.staged_values, "load_timestamp")
 
 
 def unreadable_rows(raw: DataFrame) -> DataFrame:
     """The keyed raw rows that cannot be staged, whole, with the array of their ``problems``."""
-    return read_values(raw).where("NOT readable").drop("typed", "readable")
+    rules = _rules()
+    unreadable = _typed(raw.where(filled("quote_ref"))).where(rules.is_unreadable)
+    return unreadable.withColumn("problems", rules.problems).drop("typed")
 
 
 def rejected_values(unreadable: DataFrame) -> DataFrame:
     """One row per problem of ``unreadable_rows``: the field, its text and what was expected."""
-    return unreadable.selectExpr("quote_ref", "load_timestamp", "inline(problems)")
-
-
-def read_values(raw: DataFrame) -> DataFrame:
-    """The keyed raw rows with their ``typed`` values, whether ``readable``, and any ``problems``."""
-    typed = ", ".join(f"{as_type(_text(f), f.type)} AS {f.name}" for f in _TYPED_FIELDS)
-    problems = ", ".join(
-        f"IF({_is_unreadable(field)}, struct({literal(field.name)} AS field_name,"
-        f" {field.name} AS raw_value, {literal(_EXPECTED[field.type])} AS expected), NULL)"
-        for field in _TYPED_FIELDS
+    return unreadable.select("quote_ref", "load_timestamp", F.inline("problems"))
+
+
+class _Rules(NamedTuple):
+    """``typed`` reads the raw text; the others look at the text and at the struct so made."""
+
+    typed: Column
+    staged_values: list[Column]
+    is_unreadable: Column
+    problems: Column
+
+
+@cache
+def _rules() -> _Rules:
+    """Built once, since it takes hundreds of calls to the JVM and every load needs the same."""
+    readings, values, faults, problems = [], [], [], []
+    for field in FIELDS:
+        text = F.col(field.name)
+        value = null_if(text, NULL_MARKER) if field.uses_null_marker else text
+        if field.type in _EXPECTED:
+            readings.append(as_type(text, field.type).alias(field.name))
+            is_given, value = value.isNotNull(), F.col(f"typed.{field.name}")
+            faults.append(value.isNull() & is_given)
+            problems.append(F.when(faults[-1], _problem(field)))
+        values.append(value.alias(field.staged_name))
+    return _Rules(F.struct(*readings), values, any_of(faults), F.array_compact(F.array(*problems)))
+
+
+def _problem(field: Field) -> Column:
+    return F.struct(
+        F.lit(field.name).alias("field_name"),
+        F.col(field.name).alias("raw_value"),
+        F.lit(_EXPECTED[field.type]).alias("expected"),
     )
-    # Behind a generator, the patterns run once per row; as plain columns, Spark would copy them
-    # into every filter on the typed values.
-    return (
-        raw.where("quote_ref IS NOT NULL")
-        .selectExpr("*", f"explode(array(struct({typed}))) AS typed")
-        .selectExpr(
-            "*",
-            f"NOT ({' OR '.join(map(_is_unreadable, _TYPED_FIELDS))}) AS readable",
-            f"array_compact(array({problems})) AS problems",
-        )
-    )
-
-
-def _text(field: Field) -> str:
-    return f"nullif({field.name}, {literal(NULL_MARKER)})" if field.uses_null_marker else field.name
 
 
-def _is_unreadable(field: Field) -> str:
-    return f"(typed.{field.name} IS NULL AND {_text(field)} IS NOT NULL)"
+def _typed(raw: DataFrame) -> DataFrame:
+    return with_costly_column(raw, "typed", _rules().typed)

@@ -1,8 +1,11 @@
 """The structured layer: staging split into quotes, applications and customers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.feed import CHECK_COLUMNS, CUSTOMER_DETAILS
+from quotemill.functions.conditions import filled
+from quotemill.functions.times import time_literal
 from quotemill.operators.keyed import latest_per_key
 
 _TIMES = ("event_timestamp", "load_timestamp")
@@ -33,12 +36,12 @@ RECENCY = ("event_timestamp", "quote_ref", "load_timestamp")
 
 def quotes(staging: DataFrame) -> DataFrame:
     """Every quote event: who asked which brand for how much."""
-    return staging.selectExpr(*QUOTE_COLUMNS)
+    return staging.select(*QUOTE_COLUMNS)
 
 
 def applications(staging: DataFrame) -> DataFrame:
     """The quote events that belong to an application, with their checks and status."""
-    return staging.where("application_ref IS NOT NULL").selectExpr(*APPLICATION_COLUMNS)
+    return staging.where(filled("application_ref")).select(*APPLICATION_COLUMNS)
 
 
 def customers(staging: DataFrame) -> DataFrame:
@@ -48,5 +51,17 @@ def customers(staging: DataFrame) -> DataFrame:
 
 def latest_customer_quotes(staging: DataFrame) -> DataFrame:
     """``customers`` with the quote_ref, which decides ties against rows that come later."""
-    details = staging.selectExpr(*CUSTOMER_COLUMNS, "quote_ref")
+    details = staging.select(*CUSTOMER_COLUMNS, "quote_ref")
     return latest_per_key(details, ["customer_ref"], RECENCY)
+
+
+def rivals_of(staging: DataFrame, is_new: Column) -> DataFrame:
+    """The new rows and all that could be later than one of them.
+
+    Only these decide whether a new row is its customer's latest, so a daily increment reads the
+    last days of staging instead of its whole history.
+    """
+    time = F.col("event_timestamp")
+    new_times = staging.where(is_new).agg(F.min(time).cast("string"), F.bool_or(time.isNull()))
+    since, any_untimed = new_times.first()
+    return staging if any_untimed else staging.where(time >= time_literal(since))

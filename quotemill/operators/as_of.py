@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quotemill.functions.expressions import filled
+from quotemill.functions.conditions import filled
 from quotemill.operators.ordered import in_order, last_before
-from quotemill.operators.reshape import union_all
 
 
 def as_of_join(
@@ -17,16 +17,15 @@ def as_of_join(
     Among history rows of one time, the greatest by its columns in turn wins. Both tables are merged
     into one timeline, along which the last history row is carried forward.
     """
-    values = [column for column in history.columns if column not in keys]
-    own = [column for column in rows.columns if column not in keys]
-    earlier = history.where(filled(*keys, history_time)).distinct()
-    timeline = union_all(
-        [
-            earlier.selectExpr(*keys, f"{history_time} AS _at", f"struct({', '.join(values)}) AS _past"),
-            rows.selectExpr(*keys, f"{row_time} AS _at", f"struct({', '.join(own)}) AS _row"),
-        ]
-    )
+
+    def packed(table: DataFrame, time: str, name: str) -> DataFrame:
+        values = F.struct(*(column for column in table.columns if column not in keys))
+        return table.select(*keys, F.col(time).alias("_at"), values.alias(name))
+
+    past = packed(history.where(filled(*keys, history_time)).distinct(), history_time, "_past")
+    timeline = past.unionByName(packed(rows, row_time, "_row"), allowMissingColumns=True)
     # Nulls sort first, so at equal times the history comes before the rows that look back on it.
-    matched = in_order(timeline, keys, ["_at", "_row", "_past"]).scan(_match=last_before("_past"))
-    columns = (column if column in keys else f"_row.{column}" for column in rows.columns)
-    return matched.rows().where(filled("_row")).selectExpr(*columns, "_match.*")
+    ordered = in_order(timeline, keys, ["_at", "_row", "_past"])
+    matched = ordered.scan(_match=last_before(F.col("_past"))).rows().where(filled("_row"))
+    own_columns = (column if column in keys else f"_row.{column}" for column in rows.columns)
+    return matched.select(*own_columns, "_match.*")

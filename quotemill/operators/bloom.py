@@ -6,9 +6,10 @@ aggregation, and probing one join on the word's number, which Spark broadcasts w
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quotemill.functions.expressions import filled, named
+from quotemill.functions.conditions import filled
 from quotemill.operators.joins import lookup
 
 # A row of 16 bytes for every 5 keys is 3.2 bytes a key, and gives about 0.8% false positives.
@@ -28,20 +29,23 @@ class BloomFilter:
     def of(cls, rows: DataFrame, key: str, capacity: int) -> "BloomFilter":
         """A filter of the values of ``key``, sized for ``capacity`` distinct ones."""
         word_count = FEWEST_WORDS + capacity // KEYS_PER_WORD
-        marks = rows.where(filled(key)).selectExpr(*_marks(key, word_count))
-        return cls(marks.groupBy("word_no").agg(*named(bits="bit_or(mask)")), word_count)
+        marks = rows.where(filled(key)).withColumns(_marks(key, word_count))
+        return cls(marks.groupBy("word_no").agg(F.bit_or("mask").alias("bits")), word_count)
 
     def probe(self, rows: DataFrame, key: str, name: str) -> DataFrame:
         """Add the column ``name``: false if the filter surely lacks the row's key."""
-        marked = rows.selectExpr("*", *_marks(key, self.word_count))
-        return lookup(marked, self.words, ["word_no"]).selectExpr(
-            *rows.columns, f"(bits & mask) <=> mask AS {name}"
-        )
-
-
-def _marks(key: str, word_count: int) -> list[str]:
-    bits = (
-        f"shiftleft(1L, CAST(shiftright(xxhash64({key}, 1), {6 * index}) & 63 AS int))"
-        for index in range(BITS_PER_KEY)
-    )
-    return [f"pmod(xxhash64({key}), {word_count}L) AS word_no", f"{' | '.join(bits)} AS mask"]
+        marked = rows.withColumns(_marks(key, self.word_count))
+        mask = F.col("mask")
+        has_all_bits = F.col("bits").bitwiseAND(mask).eqNullSafe(mask)
+        with_words = lookup(marked, self.words, ["word_no"])
+        return with_words.select(*rows.columns, has_all_bits.alias(name))
+
+
+def _marks(key: str, word_count: int) -> dict[str, Column]:
+    """One hash of the key picks its word; each six bits of a second hash pick a bit in it."""
+    second_hash = F.xxhash64(key, F.lit(1))
+    one, mask = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    for index in range(BITS_PER_KEY):
+        position = F.shiftright(second_hash, 6 * index).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", one, position))
+    return {"word_no": F.pmod(F.xxhash64(key), word_count), "mask": mask}

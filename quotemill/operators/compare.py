@@ -1,8 +1,7 @@
 """Comparing two tables as bags of rows."""
 
 from pyspark.sql import DataFrame
-
-from quotemill.functions.expressions import named
+from pyspark.sql import functions as F
 
 
 def count_copies(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -10,21 +9,25 @@ def count_copies(left: DataFrame, right: DataFrame) -> DataFrame:
 
     Null equals null. One aggregation does it, so a row with many copies is no burden.
     """
-    sides = left.selectExpr("*", "true AS _is_left").unionByName(
-        right.selectExpr("*", "false AS _is_left")
-    )
-    return sides.groupBy(*left.columns).agg(
-        *named(left_copies="count_if(_is_left)", right_copies="count_if(NOT _is_left)")
+    is_left = F.col("_is_left")
+    return (
+        left.withColumn("_is_left", F.lit(True))
+        .unionByName(right.withColumn("_is_left", F.lit(False)))
+        .groupBy(*left.columns)
+        .agg(F.count_if(is_left).alias("left_copies"), F.count_if(~is_left).alias("right_copies"))
     )
 
 
 def count_changes(first: DataFrame, second: DataFrame) -> DataFrame:
     """One row: the size of both tables, and the rows added and removed from first to second."""
-    return count_copies(first, second).agg(
-        *named(
-            rows_first="coalesce(sum(left_copies), 0)",
-            rows_second="coalesce(sum(right_copies), 0)",
-            rows_added="coalesce(sum(greatest(right_copies - left_copies, 0)), 0)",
-            rows_removed="coalesce(sum(greatest(left_copies - right_copies, 0)), 0)",
+    gain = F.col("right_copies") - F.col("left_copies")
+    return (
+        count_copies(first, second)
+        .agg(
+            F.sum("left_copies").alias("rows_first"),
+            F.sum("right_copies").alias("rows_second"),
+            F.sum(F.when(gain > 0, gain)).alias("rows_added"),
+            F.sum(F.when(gain < 0, -gain)).alias("rows_removed"),
         )
+        .fillna(0)
     )

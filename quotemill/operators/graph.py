@@ -4,8 +4,8 @@ Each pass is stored, so lost executors cost one pass at most and plans do not gr
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quotemill.functions.expressions import named
 from quotemill.operators.joins import lookup
 from quotemill.operators.reshape import union_all
 from quotemill.storage.scratch import materialize
@@ -20,74 +20,76 @@ def follow_parents(links: DataFrame) -> DataFrame:
     A path ends at a node whose parent is null, or at a parent that is no node, which makes it
     ``dangling``. Root and depth are null for a path that runs into a loop.
     """
+    has_ended = F.col("ended")
     pointers = materialize(
-        links.selectExpr(
+        links.select(
             "node",
             "parent",
-            "coalesce(parent, node) AS target",
-            "IF(parent IS NULL, 0L, 1L) AS depth",
-            "parent IS NULL AS ended",
-            "false AS dangling",
+            F.coalesce("parent", "node").alias("target"),
+            F.isnotnull("parent").cast("bigint").alias("depth"),
+            F.isnull("parent").alias("ended"),
+            F.lit(False).alias("dangling"),
         )
     )
-    ended, open_before = [], None
+    finished, open_before = [], None
     # The open path nearest to its end always ends in the next pass; if none does, all are loops.
-    while (still_open := pointers.where("NOT ended").count()) not in (0, open_before):
-        ended.append(pointers.where("ended"))
-        pointers = pointers.where("NOT ended")
-        ahead = union_all([*ended, pointers]).selectExpr(
-            "node AS target", "struct(target, depth, ended, dangling) AS next"
-        )
-        for _ in range(_HOPS_PER_PASS):
-            pointers = _hop(pointers, ahead)
-        pointers, open_before = materialize(pointers), still_open
-    return union_all([*ended, pointers]).selectExpr(
+    while (still_open := pointers.where(~has_ended).count()) not in (0, open_before):
+        ahead = union_all([*finished, pointers])
+        finished.append(pointers.where(has_ended))
+        pointers, open_before = materialize(_advance(pointers.where(~has_ended), ahead)), still_open
+    return union_all([*finished, pointers]).select(
         "node",
         "parent",
-        "IF(ended, target, NULL) AS root",
-        "IF(ended, depth, NULL) AS depth",
+        F.when(has_ended, F.col("target")).alias("root"),
+        F.when(has_ended, F.col("depth")).alias("depth"),
         "dangling",
     )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each node of the edges (a, b) the least node that it is connected to, as ``component``.
+    """Give each ``node`` of the edges (a, b) the least node that it is connected to, as ``root``.
 
     That least node itself gets no row. In each phase every node joins its least neighbour, if that
     is less than itself, and the trees so formed are contracted into their roots. The number of
     nodes that still have edges at least halves in every two phases.
     """
-    members = edges.where("false").selectExpr("a AS node", "b AS component")
     phases = []
     while not (edges := materialize(_simplified(edges))).isEmpty():
-        hooks = edges.groupBy("b").agg(*named(parent="min(a)")).withColumnRenamed("b", "node")
+        hooks = edges.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("parent"))
         roots = follow_parents(hooks).select("node", "root")
-        edges = _renamed(_renamed(edges, "a", roots), "b", roots)
+        edges = _contracted(_contracted(edges, "a", roots), "b", roots)
         phases.append(roots)
     # Going back from the smallest phase, each phase's nodes are looked up only once.
+    members = phases.pop() if phases else edges.toDF("node", "root")
     for roots in reversed(phases):
-        merged = _renamed(roots.toDF("node", "component"), "component", members.toDF("node", "root"))
-        members = members.union(materialize(merged))
+        members = members.unionByName(materialize(_contracted(roots, "root", members)))
     return members
 
 
-def _hop(pointers: DataFrame, ahead: DataFrame) -> DataFrame:
-    return lookup(pointers, ahead, ["target"]).selectExpr(
-        "node",
-        "parent",
-        "coalesce(next.target, target) AS target",
-        "depth + coalesce(next.depth, 0) AS depth",
-        "coalesce(next.ended, true) AS ended",
-        "coalesce(next.dangling, true) AS dangling",
+def _advance(pointers: DataFrame, ahead: DataFrame) -> DataFrame:
+    """Move each pointer on to where its target points. A target that is no node ends the path."""
+    onward = ahead.select(
+        F.col("node").alias("target"),
+        F.struct("target", "depth", "ended", "dangling").alias("next"),
     )
+    hop = [
+        F.coalesce("next.target", "target").alias("target"),
+        (F.col("depth") + F.coalesce("next.depth", F.lit(0))).alias("depth"),
+        F.coalesce("next.ended", F.lit(True)).alias("ended"),
+        F.coalesce("next.dangling", F.lit(True)).alias("dangling"),
+    ]
+    for _ in range(_HOPS_PER_PASS):
+        pointers = lookup(pointers, onward, ["target"]).select("node", "parent", *hop)
+    return pointers
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    """Each edge once, from its lesser end to its greater, without loops."""
+    proper = edges.where(F.col("a") != F.col("b"))
+    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+def _contracted(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Replace each node in ``column`` by its root, if it has one."""
     found = lookup(rows, roots.toDF(column, "_root"), [column])
-    return found.selectExpr(
-        *(f"coalesce(_root, {name}) AS {name}" if name == column else name for name in rows.columns)
-    )
+    return found.withColumn(column, F.coalesce("_root", column)).drop("_root")

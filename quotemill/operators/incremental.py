@@ -4,9 +4,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quotemill.functions.expressions import time_literal
+from quotemill.functions.times import time_literal
 from quotemill.operators.joins import without_keys
 
 # The time that can stand in for the mark of a table that has none.
@@ -15,7 +16,7 @@ FLOOR = datetime(1900, 1, 1)
 
 def high_water_mark(rows: DataFrame, column: str) -> str | None:
     """The greatest time in ``column``, as text so that no time zone can touch it on the way."""
-    return rows.selectExpr(f"CAST(max({column}) AS string)").first()[0]
+    return rows.agg(F.max(column).cast("string")).first()[0]
 
 
 @dataclass(frozen=True)
@@ -30,17 +31,13 @@ class Increment:
     inclusive: bool = False
     floor: datetime | None = None
 
-    def past(self, candidates: DataFrame, mark: str | None) -> DataFrame:
-        """The candidates past ``mark``. It is a literal, so Parquet can skip older row groups."""
-        bound = mark or self.floor
-        if bound is None:
-            return candidates.where("false")
-        comparison = ">=" if self.inclusive else ">"
-        return candidates.where(f"{self.column} {comparison} {time_literal(bound)}")
-
-    def batch(self, stored: DataFrame, candidates: DataFrame) -> DataFrame:
-        """The candidates that the next run adds to ``stored``."""
-        return self.past(candidates, high_water_mark(stored, self.column))
+    def mark(self, stored: DataFrame) -> str | None:
+        return high_water_mark(stored, self.column)
+
+    def is_past(self, mark: str | None) -> Column:
+        """Whether a row is new. The mark is a literal, so Parquet can skip older row groups."""
+        time, bound = F.col(self.column), time_literal(mark or self.floor)
+        return time >= bound if self.inclusive else time > bound
 
 
 def upserted(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,15 +3,16 @@
 Adaptive execution splits a hot partition of a join only if both inputs come straight from a
 shuffle and no later operator counts on the join's partitioning. A lookup table that was just
 aggregated by the join key breaks the first condition, and grouping by that key afterwards the
-second. Joining on a struct of the keys avoids both. Spark still broadcasts a side that it finds
-to be small.
+second. A null-safe comparison is partitioned in a way of its own, which avoids both. Spark still
+broadcasts a side that it finds to be small.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quotemill.functions.expressions import filled
+from quotemill.functions.conditions import filled
 
 
 def lookup(
@@ -22,23 +23,22 @@ def lookup(
     match_nulls: bool = False,
 ) -> DataFrame:
     """Join ``rows``, where a key may repeat any number of times, to its one row in ``table``."""
-    key = f"struct({', '.join(keys)}) AS _join_key"
-    values = [column for column in table.columns if column not in keys]
     if not match_nulls:
         table = table.where(filled(*keys))
-    joined = rows.selectExpr("*", key).join(table.selectExpr(key, *values), "_join_key", how)
-    return joined.drop("_join_key")
+    theirs = {key: f"_their_{key}" for key in keys}
+    same_key = [F.equal_null(ours, other) for ours, other in theirs.items()]
+    return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
 def with_keys(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], match_nulls: bool = False
 ) -> DataFrame:
     """The rows whose keys occur in ``wanted``."""
-    return lookup(rows, wanted.selectExpr(*keys).distinct(), keys, "left_semi", match_nulls)
+    return lookup(rows, wanted.select(*keys).distinct(), keys, "left_semi", match_nulls)
 
 
 def without_keys(
     rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], match_nulls: bool = False
 ) -> DataFrame:
     """The rows whose keys do not occur in ``unwanted``."""
-    return lookup(rows, unwanted.selectExpr(*keys).distinct(), keys, "left_anti", match_nulls)
+    return lookup(rows, unwanted.select(*keys).distinct(), keys, "left_anti", match_nulls)

@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from quotemill.functions.expressions import named
 from quotemill.functions.ordering import earliest, latest
 from quotemill.operators.joins import lookup
 
@@ -19,18 +19,20 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return _one_per_key(rows, keys, earliest(*_total_order(rows, keys, order)))
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: str, places: int) -> DataFrame:
-    """The first ``places`` rows of each key by the SQL ordering ``order``, numbered in ``place``.
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int
+) -> DataFrame:
+    """The first ``places`` rows of each key by ``order``, numbered in ``place``.
 
     Spark applies a rank filter of up to 1,000 places within each input partition first.
     """
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS place"
-    return rows.selectExpr("*", place).where(f"place <= {places}")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
 def last_batch_per_key(rows: DataFrame, keys: Sequence[str], batch: str) -> DataFrame:
     """All rows, repeats included, that have their key's greatest value of ``batch``."""
-    last = rows.groupBy(*keys).agg(*named(**{batch: f"max({batch})"}))
+    last = rows.groupBy(*keys).agg(F.max(batch).alias(batch))
     return lookup(rows, last, [*keys, batch], "left_semi")
 
 
@@ -38,8 +40,6 @@ def _total_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return [*order, *(column for column in rows.columns if column not in (*keys, *order))]
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], choice: str) -> DataFrame:
-    chosen = rows.groupBy(*keys).agg(*named(_chosen=choice))
-    return chosen.selectExpr(
-        *(column if column in keys else f"_chosen.{column}" for column in rows.columns)
-    )
+def _one_per_key(rows: DataFrame, keys: Sequence[str], choice: Column) -> DataFrame:
+    chosen = rows.groupBy(*keys).agg(choice.alias("_chosen"))
+    return chosen.select(*(name if name in keys else f"_chosen.{name}" for name in rows.columns))

@@ -4,54 +4,64 @@ A window partitioned by a key sends all of that key's rows to one task. Here the
 into ranges of about equal size by key and order, so a hot key, or a table without any key, spans
 many ranges. Windows run within (key, range), and each range is then told what came before it. Only
 a key that opens a range can span ranges, so that summary has at most two rows per range, whatever
-the size of the data.
+the size of the data, and is safe to broadcast.
+
+    in_order(loans, ["customer_ref"], ["started_at", "loan_ref"]).scan(
+        borrowed_before=total_before(F.col("loan_value"))
+    ).rows()
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.expressions import named
 from quotemill.operators.joins import lookup
 from quotemill.storage.scratch import materialize
 
-# monotonically_increasing_id() keeps the partition number above its lowest 33 bits.
-_OPENS_RANGE = "_position = shiftleft(CAST(_range AS bigint), 33)"
+# monotonically_increasing_id() counts a partition's rows in its lowest 33 bits.
+_ROWS_PER_RANGE = 2**33
 
 
 class Fold(NamedTuple):
-    """How to accumulate ``value`` along rows, summarize a range, and merge a near and far part."""
+    """A figure that builds up along a key's rows.
+
+    ``accumulate`` is its window function over ``value``, ``summary`` its aggregate over a whole
+    range, and ``merge`` joins the part from a row's own range with that from the ranges beyond.
+    """
+
+    value: Column
+    accumulate: Callable[[Column], Column]
+    summary: Column
+    merge: Callable[[Column, Column], Column]
+    direction: Callable[[str], Column] = F.asc
 
-    value: str
-    along: str
-    summary: str
-    merge: str
-    direction: str = "ASC"
+    def so_far(self, value: Column, partition: Sequence[Column | str], order: str) -> Column:
+        window = Window.partitionBy(*partition).orderBy(self.direction(order))
+        return self.accumulate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def total_before(value: str) -> Fold:
+def total_before(value: Column) -> Fold:
     """The sum of ``value`` over the key's earlier rows; 0 for its first row."""
-    return Fold(value, "sum({})", f"sum({value})", "coalesce({}, 0) + coalesce({}, 0)")
+    return Fold(value, F.sum, F.sum(value), _add)
 
 
-def greatest_before(value: str) -> Fold:
+def greatest_before(value: Column) -> Fold:
     """The greatest ``value`` on the key's earlier rows."""
-    return Fold(value, "max({})", f"max({value})", "greatest({}, {})")
+    return Fold(value, F.max, F.max(value), F.greatest)
 
 
-def last_before(value: str) -> Fold:
+def last_before(value: Column) -> Fold:
     """The nearest non-null ``value`` on the key's earlier rows."""
-    summary = f"max_by({value}, _position) FILTER (WHERE {value} IS NOT NULL)"
-    return Fold(value, "last({}, true)", summary, "coalesce({}, {})")
+    return Fold(value, _last_filled, F.max_by(value, _position_if_filled(value)), F.coalesce)
 
 
-def first_after(value: str) -> Fold:
+def first_after(value: Column) -> Fold:
     """The nearest non-null ``value`` on the key's later rows."""
-    summary = f"min_by({value}, _position) FILTER (WHERE {value} IS NOT NULL)"
-    return Fold(value, "last({}, true)", summary, "coalesce({}, {})", "DESC")
+    summary = F.min_by(value, _position_if_filled(value))
+    return Fold(value, _last_filled, summary, F.coalesce, F.desc)
 
 
 @dataclass(frozen=True)
@@ -65,47 +75,38 @@ class OrderedRows:
     def rows(self) -> DataFrame:
         return self._rows.drop("_range", "_position")
 
-    def where(self, condition: str) -> "OrderedRows":
+    def where(self, condition: Column) -> "OrderedRows":
         return replace(self, _rows=self._rows.where(condition))
 
     def scan(self, **folds: Fold) -> "OrderedRows":
         """Add one column per fold, named by its keyword."""
         part = (*self._keys, "_range")
-        near = self._rows.selectExpr(
-            "*",
-            *(
-                f"{_accumulate(fold, fold.value, part, '_position')} AS _near_{name}"
-                for name, fold in folds.items()
-            ),
-        )
-        both = lookup(near, F.broadcast(self._carried(folds)), part, match_nulls=True)
-        merged = (
-            f"{fold.merge.format(f'_near_{name}', f'_far_{name}')} AS {name}"
-            for name, fold in folds.items()
-        )
-        return replace(self, _rows=both.selectExpr(*self._rows.columns, *merged))
-
-    def _carried(self, folds: dict[str, Fold]) -> DataFrame:
-        """What each range inherits from the other ranges of the same key."""
+        near, merged = {}, []
+        for name, fold in folds.items():
+            near[f"_near_{name}"] = fold.so_far(fold.value, part, "_position")
+            merged.append(fold.merge(F.col(f"_near_{name}"), F.col(f"_far_{name}")).alias(name))
+        far = F.broadcast(self._inherited(folds))
+        both = lookup(self._rows.withColumns(near), far, part, match_nulls=True)
+        return replace(self, _rows=both.select(*self._rows.columns, *merged))
+
+    def _inherited(self, folds: dict[str, Fold]) -> DataFrame:
+        """What each range gets from the other ranges of its key: two rows per range at most."""
         spanning = self._rows
         if self._keys:
             openers = F.broadcast(self._range_openers.select(*self._keys))
             spanning = lookup(spanning, openers, self._keys, "left_semi", match_nulls=True)
         summaries = spanning.groupBy(*self._keys, "_range").agg(
-            *named(**{name: fold.summary for name, fold in folds.items()})
+            *(fold.summary.alias(name) for name, fold in folds.items())
         )
-        return summaries.selectExpr(
-            *self._keys,
-            "_range",
-            *(
-                f"{_accumulate(fold, name, self._keys, '_range')} AS _far_{name}"
-                for name, fold in folds.items()
-            ),
+        far = (
+            fold.so_far(F.col(name), self._keys, "_range").alias(f"_far_{name}")
+            for name, fold in folds.items()
         )
+        return summaries.coalesce(1).select(*self._keys, "_range", *far)
 
 
-def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
-    """Lay out each key's rows by ascending ``order``, nulls first.
+def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedRows:
+    """Lay out each key's rows by ``order``, nulls first.
 
     Rows that tie stay in one range, so ``order`` should tell the rows of a key apart. The layout
     is stored, because Spark would draw other range bounds each time it was computed.
@@ -113,22 +114,27 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     laid_out = materialize(
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
-        .selectExpr(
-            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _position"
-        )
+        .withColumn("_range", F.spark_partition_id())
+        .withColumn("_position", F.monotonically_increasing_id())
     )
-    return OrderedRows(laid_out, tuple(keys), laid_out.where(_OPENS_RANGE))
+    openers = laid_out.where(F.col("_position") % _ROWS_PER_RANGE == 0)
+    return OrderedRows(laid_out, tuple(keys), openers)
 
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Add the struct ``previous``: ``columns`` of the key's preceding row, null for its first."""
-    previous = last_before(f"struct({', '.join(columns)})")
-    return in_order(rows, keys, order).scan(previous=previous).rows()
+    return in_order(rows, keys, order).scan(previous=last_before(F.struct(*columns))).rows()
+
+
+def _add(near: Column, far: Column) -> Column:
+    return F.zeroifnull(near) + F.zeroifnull(far)
+
+
+def _last_filled(value: Column) -> Column:
+    return F.last(value, ignorenulls=True)
 
 
-def _accumulate(fold: Fold, value: str, partition: Sequence[str], order: str) -> str:
-    within = f"PARTITION BY {', '.join(partition)}" if partition else ""
-    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return f"{fold.along.format(value)} OVER ({within} ORDER BY {order} {fold.direction} {frame})"
+def _position_if_filled(value: Column) -> Column:
+    return F.when(value.isNotNull(), F.col("_position"))

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quotemill.functions.expressions import filled, named
+from quotemill.functions.conditions import filled
 from quotemill.operators.joins import lookup
 from quotemill.operators.ordered import in_order, total_before
 
@@ -12,8 +13,8 @@ from quotemill.operators.ordered import in_order, total_before
 def rank_histogram(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
     """Given one row per key and value, add the key's count ``below`` the value and in ``total``."""
     ordered = in_order(histogram, keys, [value])
-    ranked = ordered.scan(below=total_before(count)).rows()
-    totals = ordered.rows().groupBy(*keys).agg(*named(total=f"sum({count})"))
+    ranked = ordered.scan(below=total_before(F.col(count))).rows()
+    totals = ordered.rows().groupBy(*keys).agg(F.sum(count).alias("total"))
     if not keys:
         return ranked.withColumn("total", totals.scalar())
     return lookup(ranked, totals, keys, match_nulls=True)
@@ -27,16 +28,18 @@ def exact_percentiles(
     A percentile is interpolated linearly at zero-based position fraction * (total - 1). Spark's
     ``percentile`` gives the same, but holds all distinct values of a key in memory.
     """
-    histogram = rows.where(filled(value)).groupBy(*keys, value).agg(*named(_count="count(*)"))
 
-    def interpolate(fraction: float) -> str:
-        position = f"{float(fraction)!r}D * (total - 1)"
-        lower = f"max({value}) FILTER (WHERE below <= floor({position}))"
-        upper = f"max({value}) FILTER (WHERE below <= ceil({position}))"
-        return f"{lower} + ({upper} - {lower}) * ({position} - floor({position}))"
+    def value_at(position: Column) -> Column:
+        return F.max(F.when(F.col("below") <= position, F.col(value)))
 
+    def percentile(fraction: float) -> Column:
+        position = float(fraction) * (F.col("total") - 1)
+        lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
+        return lower + (upper - lower) * (position - F.floor(position))
+
+    histogram = rows.where(filled(value)).groupBy(*keys, value).count()
     return (
-        rank_histogram(histogram, keys, value, "_count")
+        rank_histogram(histogram, keys, value, "count")
         .groupBy(*keys, "total")
-        .agg(*named(**{name: interpolate(fraction) for name, fraction in fractions.items()}))
+        .agg(*(percentile(fraction).alias(name) for name, fraction in fractions.items()))
     )

@@ -1,20 +1,46 @@
-"""Stacking and cutting tables."""
+"""Making, stacking, cutting and spreading tables."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from quotemill.functions.expressions import time_literal
+from quotemill.functions.times import time_literal
+from quotemill.storage.files import is_small
+
+
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of settings or results. Through Arrow, Spark knows their size and needs no task."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the tables, matched by column name; a column that a table lacks is null."""
-    return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), tables)
+    """All rows of the tables, matched by column name."""
+    return reduce(lambda top, below: top.unionByName(below), tables)
 
 
 def earlier_and_later(rows: DataFrame, column: str) -> list[DataFrame]:
     """All rows in two portions, cut near the median of the time ``column``; nulls go first."""
-    middle = rows.selectExpr(f"CAST(approx_percentile({column}, 0.5, 100) AS string)").first()[0]
-    later = f"{column} > {time_literal(middle)}" if middle else "false"
-    return [rows.where(f"{column} IS NULL OR NOT {later}"), rows.where(later)]
+    middle = rows.agg(F.approx_percentile(column, 0.5, 100).cast("string")).first()[0]
+    time, cut = F.col(column), time_literal(middle)
+    return [rows.where(time.isNull() | (time <= cut)), rows.where(time > cut)]
+
+
+def spread(scanned: DataFrame) -> DataFrame:
+    """Deal a small input out to several tasks ahead of costly work; Spark would give it to one."""
+    return scanned.hint("rebalance") if is_small(scanned) else scanned
+
+
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row.
+
+    Spark copies the expression of a plain column into every later filter that uses it, but it
+    does not look behind a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from quotemill.models.catalog import LAYERS, MODELS, UNREADABLE_ROWS, Model, in_layer
 from quotemill.models.staging import unreadable_rows
-from quotemill.operators.incremental import Increment, high_water_mark
 from quotemill.parallel import side_by_side
 from quotemill.storage.table import Step, Table, Version
 from quotemill.storage.warehouse import Warehouse
@@ -41,18 +40,23 @@ class Build:
         if name not in self.models:
             raise ValueError(f"unknown model {name!r}; choose from {', '.join(self.models)}")
         model = self.models[name]
+        if self.floor and model.increment:
+            model = replace(model, increment=replace(model.increment, floor=self.floor))
         target = self.warehouse.table(model.table)
         if model.layer == "staging":
             self._stage(model, target)
-        elif not target.version().includes(self.step):
-            rows = model.build(*map(self.warehouse.read, model.inputs))
-            if self._is_incremental(model, target):
-                batch = self._increment(model).batch(target.read(), rows)
-                target.upsert(batch, [model.key], self.step)
-            else:
-                target.overwrite(rows, self.step)
+        elif not target.has_taken(self.step):
+            self._derive(model, target)
         return target
 
+    def _derive(self, model: Model, target: Table) -> None:
+        inputs = [self.warehouse.read(table) for table in model.inputs]
+        if self._is_incremental(model, target):
+            batch = model.batch(*inputs, mark=model.increment.mark(target.read()))
+            target.upsert(batch, [model.key], self.step)
+        else:
+            target.overwrite(model.build(*inputs), self.step)
+
     def _stage(self, model: Model, target: Table) -> None:
         """Update staging and its quarantine, each noting how far it has read the raw table."""
         raw = _RawTable.current(self.warehouse.table(*model.inputs))
@@ -64,12 +68,11 @@ class Build:
     def _stage_rows(self, model: Model, target: Table, raw: "_RawTable") -> None:
         if not self._is_incremental(model, target):
             target.overwrite(model.build(raw.rows()), self.step, raw.note())
-        elif not target.version().includes(self.step):
-            mark = high_water_mark(target.read(), model.increment.column)
+        elif not target.has_taken(self.step):
+            mark = model.increment.mark(target.read())
             # No row that the last run read can lie past the mark which that run left.
             unread = raw.unread_by(target) if mark else None
-            candidates = model.build(raw.rows() if unread is None else unread)
-            batch = self._increment(model).past(candidates, mark)
+            batch = model.batch(raw.rows() if unread is None else unread, mark)
             target.upsert(batch, [model.key], self.step, raw.note())
 
     def _quarantine_rows(self, raw: "_RawTable") -> None:
@@ -83,9 +86,6 @@ class Build:
     def _is_incremental(self, model: Model, target: Table) -> bool:
         return model.increment is not None and not self.full_refresh and target.exists()
 
-    def _increment(self, model: Model) -> Increment:
-        return replace(model.increment, floor=self.floor or model.increment.floor)
-
 
 @dataclass(frozen=True)
 class _RawTable:

@@ -4,8 +4,8 @@ from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quotemill.functions.times import day_of
 from quotemill.models.catalog import MODELS, Model
 from quotemill.operators.joins import without_keys
 from quotemill.plans.build import Build
@@ -56,7 +56,7 @@ class DailyJob:
         landing = self._landing()
         waiting = materialize(stamp(self._waiting(landing)))
         reports = [
-            self._begin(landing, waiting.where(f"{day_of('received_at')} = DATE '{day}'"))
+            self._begin(landing, waiting.where(F.to_date("received_at") == day))
             for day in delivery_days(waiting)
             if day < before
         ]
@@ -65,18 +65,18 @@ class DailyJob:
     def resume(self) -> CheckReport | None:
         """Finish the last run, if it was interrupted."""
         step = self._last_step()
-        if not step.number or self._warehouse.table(CHECK_REPORTS).version().includes(step):
+        if not step.number or self._warehouse.table(CHECK_REPORTS).has_taken(step):
             return None
         return self._finish(self._landing(), step)
 
     def _begin(self, landing: Landing, files: DataFrame) -> CheckReport:
         step = Step(JOB, self._last_step().number + 1)
-        self._run_files.append(files.selectExpr("*", f"{step.number}L AS run_no"), step)
+        self._run_files.append(files.withColumn("run_no", F.lit(step.number)), step)
         return self._finish(landing, step)
 
     def _finish(self, landing: Landing, step: Step) -> CheckReport:
         if not self._loader.has_loaded(step):
-            files = self._run_files.read().where(f"run_no = {step.number}")
+            files = self._run_files.read().where(F.col("run_no") == step.number)
             self._loader.load(read_delivery(landing, files), step)
         Build(self._warehouse, self._models, step=step).run_layers()
         return check_warehouse(self._warehouse, self._rules, self._models, step)
@@ -95,7 +95,7 @@ class DailyJob:
 
 def delivery_days(files: DataFrame) -> list[date]:
     """The calendar days on which files were received, oldest first."""
-    return sorted(day for (day,) in files.selectExpr(day_of("received_at")).distinct().collect())
+    return sorted(day for (day,) in files.select(F.to_date("received_at")).distinct().collect())
 
 
 def refresh(

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quotemill.functions.expressions import literal
 from quotemill.models.catalog import MODELS
 from quotemill.operators.compare import count_changes
 from quotemill.operators.reshape import union_all
@@ -50,6 +50,6 @@ def run_twice(
 
     first, second = map(run, load_times)
     return union_all(
-        count_changes(first[name], second[name]).selectExpr(f"{literal(name)} AS table_name", "*")
+        count_changes(first[name], second[name]).select(F.lit(name).alias("table_name"), "*")
         for name in tables
     )

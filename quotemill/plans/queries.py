@@ -4,8 +4,8 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quotemill.functions.expressions import literal, named
 from quotemill.models.catalog import (
     APPLICATION_REPORT,
     CUSTOMER_REPORT,
@@ -81,14 +81,11 @@ def run_selected_model(
     warehouse = warehouse_from(spark, dataset)
     build = Build(warehouse)
     build.run_layers(["structured", "presentation"])
-    before = upkeep.model_sizes(warehouse)
+    before = upkeep.model_sizes(warehouse).toDF("model_name", "layer", "rows_before", "keys_before")
     for name in selected:
         build.run(name)
-    after = upkeep.model_sizes(warehouse)
-    return before.selectExpr("model_name", "layer", "row_count AS rows_before").join(
-        after.selectExpr("model_name", "row_count AS rows_after", "key_count AS keys_after"),
-        "model_name",
-    )
+    after = upkeep.model_sizes(warehouse).toDF("model_name", "layer", "rows_after", "keys_after")
+    return before.drop("keys_before").join(after.drop("layer"), "model_name")
 
 
 def stage_quotes(spark: SparkSession, dataset: str) -> DataFrame:
@@ -166,7 +163,8 @@ def stage_strict_loads(spark: SparkSession, dataset: str) -> DataFrame:
     """Stage each load whole or not at all, and account for every load."""
     warehouse = Warehouse.scratch(spark)
     verdicts = restaging.stage_whole_loads(warehouse, raw_quotes(spark, dataset))
-    staged = warehouse.read(STAGING).groupBy("load_timestamp").agg(*named(staged_rows="count(*)"))
+    staged_loads = warehouse.read(STAGING).groupBy("load_timestamp")
+    staged = staged_loads.agg(F.count("*").alias("staged_rows"))
     outcomes = verdicts.select("load_timestamp", "keyed_rows", "bad_rows", "outcome")
     return outcomes.join(staged, "load_timestamp", "left").fillna(0)
 
@@ -214,8 +212,9 @@ def _first_build(spark: SparkSession, dataset: str, name: str) -> DataFrame:
 
 def _first_build_and_increment(spark: SparkSession, dataset: str, name: str) -> DataFrame:
     build = Build(warehouse_from(spark, dataset))
-    build.run(name)
-    build.run("stg_loans")
+    first_build = derive_model(name, build.warehouse.read(STAGING))
+    store_first_build = partial(build.warehouse.store, MODELS[name].table, first_build)
+    side_by_side(spark, [store_first_build, partial(build.run, "stg_loans")])
     return build.run(name).read()
 
 
@@ -223,8 +222,8 @@ def _reload(spark: SparkSession, dataset: str, model: Model, floor: datetime | N
     warehouse = warehouse_from(spark, dataset)
     warehouse.table(model.table).clear(derive_model(model.name, warehouse.read(STAGING)).schema)
     reloaded = Build(warehouse, floor=floor).run(model.name).read()
-    return reloaded.selectExpr(
-        f"{literal(model.name)} AS model_name",
-        f"{floor is not None} AS floor_on",
-        "count(*) AS row_count",
+    return reloaded.agg(
+        F.lit(model.name).alias("model_name"),
+        F.lit(floor is not None).alias("floor_on"),
+        F.count("*").alias("row_count"),
     )

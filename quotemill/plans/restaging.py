@@ -2,26 +2,26 @@
 
 from collections.abc import Callable
 from functools import partial
-from typing import TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.feed import STAGED_COLUMNS, STAGED_FIELDS
-from quotemill.functions.expressions import literal, named, time_literal
+from quotemill.functions.times import time_literal
 from quotemill.models.catalog import STAGING, UNREADABLE_ROWS
-from quotemill.models.staging import read_values, stage, unreadable_rows
+from quotemill.models.staging import stage, unreadable_rows
 from quotemill.operators.incremental import high_water_mark, upserted
 from quotemill.operators.joins import lookup, with_keys
 from quotemill.operators.keyed import last_batch_per_key, latest_per_key
 from quotemill.operators.ordered import greatest_before, in_order
-from quotemill.parallel import side_by_side
+from quotemill.parallel import Result, side_by_side
 from quotemill.storage.scratch import materialize
 from quotemill.storage.warehouse import Warehouse
 
 LOAD_VERDICTS = "quality.load_verdicts"
 
 _KEY = ["quote_ref"]
-Result = TypeVar("Result")
+_LOAD = "load_timestamp"
 
 
 def replace_by_load(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -30,8 +30,8 @@ def replace_by_load(warehouse: Warehouse, raw: DataFrame) -> None:
     Each delivered quote ends with the rows of its last load, so one upsert does for all loads.
     """
 
-    def upsert():
-        batch = last_batch_per_key(materialize(stage(raw)), _KEY, "load_timestamp")
+    def upsert() -> None:
+        batch = last_batch_per_key(materialize(stage(raw)), _KEY, _LOAD)
         warehouse.table(STAGING).upsert(batch, _KEY)
 
     _while_quarantining(warehouse, raw, upsert)
@@ -44,19 +44,16 @@ def backfill(warehouse: Warehouse, raw: DataFrame) -> None:
     table and of all earlier loads.
     """
     staging = warehouse.table(STAGING)
+    time, earlier_mark = F.col("event_timestamp"), F.col("earlier_mark")
 
-    def upsert():
-        mark = high_water_mark(staging.read(), "event_timestamp")
-        if mark is None:
-            return
-        candidates = materialize(stage(raw).where(f"event_timestamp > {time_literal(mark)}"))
-        loads = candidates.groupBy("load_timestamp").agg(*named(newest="max(event_timestamp)"))
-        marks = in_order(loads, [], ["load_timestamp"]).scan(mark=greatest_before("newest")).rows()
-        accepted = lookup(candidates, marks, ["load_timestamp"]).where(
-            "mark IS NULL OR event_timestamp > mark"
-        )
-        batch = last_batch_per_key(accepted.selectExpr(*STAGED_COLUMNS), _KEY, "load_timestamp")
-        staging.upsert(batch, _KEY)
+    def upsert() -> None:
+        stored_mark = high_water_mark(staging.read(), "event_timestamp")
+        candidates = materialize(stage(raw).where(time > time_literal(stored_mark)))
+        loads = in_order(candidates.groupBy(_LOAD).agg(F.max(time).alias("newest")), [], [_LOAD])
+        marks = loads.scan(earlier_mark=greatest_before(F.col("newest"))).rows()
+        is_accepted = earlier_mark.isNull() | (time > earlier_mark)
+        accepted = lookup(candidates, marks, [_LOAD]).where(is_accepted).select(*STAGED_COLUMNS)
+        staging.upsert(last_batch_per_key(accepted, _KEY, _LOAD), _KEY)
 
     _while_quarantining(warehouse, raw, upsert)
 
@@ -68,62 +65,64 @@ def merge_corrections(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     updates, the ``changed_fields``. A quote that is merely sent again keeps its stored row.
     """
     staging = warehouse.table(STAGING)
-    last_loaded = partial(latest_per_key, keys=_KEY, order=["load_timestamp", "event_timestamp"])
+    last_loaded = partial(latest_per_key, keys=_KEY, order=[_LOAD, "event_timestamp"])
 
     def merge() -> DataFrame:
-        stored = staging.read().selectExpr(*STAGED_COLUMNS)
+        stored = staging.read().select(*STAGED_COLUMNS)
         incoming = materialize(last_loaded(stage(raw)))
-        repeated = stored.groupBy(*_KEY).count().where("count > 1").select(*_KEY)
+        repeated = stored.groupBy(*_KEY).count().where(F.col("count") > 1).select(*_KEY)
         concerned = with_keys(stored, repeated.union(incoming.select(*_KEY)), _KEY)
         standing = materialize(last_loaded(concerned))
-        changes = _changes(standing, incoming)
-        staging.upsert(upserted(standing, changes.selectExpr(*STAGED_COLUMNS), _KEY), _KEY)
+        changes = materialize(_changes(standing, incoming))
+        staging.upsert(upserted(standing, changes.select(*STAGED_COLUMNS), _KEY), _KEY)
         return changes
 
     return _while_quarantining(warehouse, raw, merge)
 
 
 def stage_whole_loads(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Append only the loads without any unreadable value, so staging never holds part of a load.
+    """Stage only the loads without any unreadable value, so staging never holds part of a load.
 
-    Returns the verdict on each load, which names a field and value that got it refused.
+    Returns the verdict on each load, which names a field and value that got it refused. A load
+    that is staged again replaces itself.
     """
-    offence = "min(problems[0]) FILTER (WHERE NOT readable)"
-    loads = read_values(raw).groupBy("load_timestamp")
-    verdicts = loads.agg(
-        *named(keyed_rows="count(*)", bad_rows="count_if(NOT readable)", offence=offence)
+    faults = (
+        unreadable_rows(raw)
+        .groupBy(_LOAD)
+        .agg(F.count("*").alias("bad_rows"), F.min(F.get("problems", 0)).alias("offence"))
     )
+    outcome = F.when(F.col("bad_rows") > 0, "refused").otherwise("staged")
     verdicts = warehouse.store(
         LOAD_VERDICTS,
-        raw.select("load_timestamp")
-        .distinct()
-        .join(verdicts, "load_timestamp", "left")
-        .fillna(0)
-        .selectExpr(
-            "* EXCEPT (offence)", "IF(bad_rows > 0, 'refused', 'staged') AS outcome", "offence.*"
-        ),
+        raw.groupBy(_LOAD)
+        .agg(F.count("quote_ref").alias("keyed_rows"))
+        .join(faults, _LOAD, "left")
+        .fillna({"bad_rows": 0})
+        .select(_LOAD, "keyed_rows", "bad_rows", outcome.alias("outcome"), "offence.*"),
     )
-    accepted = with_keys(raw, verdicts.where("outcome = 'staged'"), ["load_timestamp"])
-    warehouse.table(STAGING).append(stage(accepted))
+    accepted = with_keys(stage(raw), verdicts.where(F.col("outcome") == "staged"), [_LOAD])
+    warehouse.table(STAGING).upsert(accepted, [_LOAD])
     return verdicts
 
 
 def _changes(standing: DataFrame, incoming: DataFrame) -> DataFrame:
-    before = standing.selectExpr(*_KEY, "struct(*) AS before")
-    differing = ", ".join(f"IF({f} <=> before.{f}, NULL, {literal(f)})" for f in STAGED_FIELDS)
+    is_known = F.isnotnull("before")
+    differing = (F.when(~F.equal_null(name, f"before.{name}"), name) for name in STAGED_FIELDS)
     return (
-        incoming.join(before, _KEY, "left")
-        .selectExpr(
+        incoming.join(standing.select(*_KEY, F.struct(*STAGED_FIELDS).alias("before")), _KEY, "left")
+        .where(~F.equal_null("before", F.struct(*STAGED_FIELDS)))
+        .select(
             *STAGED_COLUMNS,
-            "IF(before IS NULL, 'insert', 'update') AS change_kind",
-            f"IF(before IS NULL, NULL, concat_ws(',', {differing})) AS changed_fields",
+            F.when(is_known, "update").otherwise("insert").alias("change_kind"),
+            F.when(is_known, F.concat_ws(",", *differing)).alias("changed_fields"),
         )
-        .where("changed_fields IS DISTINCT FROM ''")
     )
 
 
 def _while_quarantining(warehouse: Warehouse, raw: DataFrame, job: Callable[[], Result]) -> Result:
     """Run ``job`` while the quarantine takes the unreadable rows of these loads, once per load."""
-    quarantine = warehouse.table(UNREADABLE_ROWS)
-    keep_unreadable = partial(quarantine.upsert, unreadable_rows(raw), ["load_timestamp"])
-    return side_by_side(warehouse.spark, [job, keep_unreadable])[0]
+
+    def quarantine() -> None:
+        warehouse.table(UNREADABLE_ROWS).upsert(unreadable_rows(raw), [_LOAD])
+
+    return side_by_side(warehouse.spark, [job, quarantine])[0]

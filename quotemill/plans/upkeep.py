@@ -1,37 +1,39 @@
 """Keeping a warehouse lean and its customer report fresh between daily runs."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.feed import RAW_FIELDS
-from quotemill.functions.expressions import literal, named
-from quotemill.models.catalog import APPLICATIONS, CUSTOMERS, MODELS, QUOTES, Model
+from quotemill.models.catalog import APPLICATIONS, CUSTOMERS, MODELS, QUOTES, Model, in_layer
 from quotemill.operators.joins import with_keys
-from quotemill.operators.reshape import union_all
+from quotemill.operators.reshape import spread, union_all
+from quotemill.parallel import side_by_side
 from quotemill.plans.build import Build
 from quotemill.storage.scratch import materialize
 from quotemill.storage.warehouse import Warehouse
 
 COMPACTED_RAW = "raw.quotes_compacted"
 
+_CUSTOMER = ["customer_ref"]
+
 
 def distinct_records(raw: DataFrame) -> DataFrame:
     """One row per distinct raw record, with when and how often it came."""
     return raw.groupBy(*RAW_FIELDS).agg(
-        *named(
-            first_load="min(load_timestamp)",
-            last_load="max(load_timestamp)",
-            copies="count(*)",
-            loads="count(DISTINCT load_timestamp)",
-        )
+        F.min("load_timestamp").alias("first_load"),
+        F.max("load_timestamp").alias("last_load"),
+        F.count("*").alias("copies"),
+        F.count_distinct("load_timestamp").alias("loads"),
     )
 
 
 def compact_raw(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Store ``distinct_records`` beside the raw table, and confirm that every row is counted."""
-    compacted = warehouse.store(COMPACTED_RAW, distinct_records(raw))
-    copies, rows = compacted.selectExpr("coalesce(sum(copies), 0)").first()[0], raw.count()
+    compacted = warehouse.store(COMPACTED_RAW, distinct_records(spread(raw)))
+    copies, rows = compacted.agg(F.sum("copies")).first()[0] or 0, raw.count()
     if copies != rows:
         raise RuntimeError(f"{COMPACTED_RAW} accounts for {copies} rows, but raw has {rows}")
     return compacted
@@ -46,47 +48,52 @@ def advance_customer_report(
     the increments can touch are computed again: those with a new row, and the old and new owners
     of each replaced quote.
     """
-    report = models["customer_detail"]
-    before = {name: warehouse.read(name) for name in report.inputs}
-    Build(warehouse, models).run_layers(["staging", "structured"])
-    after = {name: warehouse.read(name) for name in report.inputs}
+    build = Build(warehouse, models)
 
-    added = {
-        model.table: model.increment.batch(before[model.table], after[model.table]).select(model.key)
-        for model in models.values()
-        if model.table in report.inputs
-    }
-    replaced = added[QUOTES].union(added[APPLICATIONS])
-    owners = with_keys(before[QUOTES].union(after[QUOTES]), replaced, ["quote_ref"])
-    touched = materialize(added[CUSTOMERS].union(owners.select("customer_ref")).distinct())
-
-    def of_touched(rows: DataFrame) -> DataFrame:
-        return with_keys(rows, touched, ["customer_ref"]) if "customer_ref" in rows.columns else rows
-
-    stored = warehouse.table(report.table)
-    fresh = report.build(*map(of_touched, after.values()))
-    changes = materialize(_changed_rows(stored.read(), fresh, report.key))
-    stored.upsert(changes.drop("change_kind"), [report.key])
-    return changes
+    def advance(model: Model) -> tuple[str, DataFrame]:
+        mark = model.increment.mark(warehouse.read(model.table))
+        taken = build.run(model.name).read().where(model.increment.is_past(mark))
+        return model.table, taken.select(model.key)
 
+    old_quotes = warehouse.read(QUOTES)
+    build.run_layers(["staging"])
+    runs = [partial(advance, model) for model in in_layer("structured", models)]
+    new_keys = dict(side_by_side(warehouse.spark, runs))
 
-def _changed_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    whole_row = f"struct({', '.join(new.columns)})"
-    return (
-        new.join(old.selectExpr(key, f"{whole_row} AS before"), key, "left")
-        .where(f"before IS DISTINCT FROM {whole_row}")
-        .selectExpr(*new.columns, "IF(before IS NULL, 'insert', 'update') AS change_kind")
+    quotes = warehouse.read(QUOTES)
+    replaced = new_keys[QUOTES].union(new_keys[APPLICATIONS])
+    owners = with_keys(old_quotes.unionByName(quotes), replaced, ["quote_ref"])
+    touched = materialize(new_keys[CUSTOMERS].union(owners.select(*_CUSTOMER)).distinct())
+
+    report = models["customer_detail"]
+    fresh = report.build(
+        with_keys(warehouse.read(CUSTOMERS), touched, _CUSTOMER),
+        warehouse.read(APPLICATIONS),
+        with_keys(quotes, touched, _CUSTOMER),
     )
+    changes = materialize(_changed_rows(warehouse.read(report.table), fresh))
+    warehouse.table(report.table).upsert(changes.drop("change_kind"), _CUSTOMER)
+    return changes
 
 
 def model_sizes(warehouse: Warehouse, models: Mapping[str, Model] = MODELS) -> DataFrame:
     """The rows and distinct non-null keys that each of the models has at the time of the call."""
     return union_all(
-        warehouse.read(model.table).selectExpr(
-            f"{literal(model.name)} AS model_name",
-            f"{literal(model.layer)} AS layer",
-            "count(*) AS row_count",
-            f"count(DISTINCT {model.key}) AS key_count",
+        warehouse.read(model.table).agg(
+            F.lit(model.name).alias("model_name"),
+            F.lit(model.layer).alias("layer"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(model.key).alias("key_count"),
         )
         for model in models.values()
     )
+
+
+def _changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    whole_row, before = F.struct(*new.columns), F.col("before")
+    change_kind = F.when(before.isNull(), "insert").otherwise("update")
+    return (
+        new.join(old.select(*_CUSTOMER, whole_row.alias("before")), _CUSTOMER, "left")
+        .where(~before.eqNullSafe(whole_row))
+        .select(*new.columns, change_kind.alias("change_kind"))
+    )

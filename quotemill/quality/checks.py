@@ -8,18 +8,19 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quotemill.functions.expressions import literal, literals, named
+from quotemill.functions.conditions import any_of, filled
 from quotemill.functions.text import ascii_lower
 from quotemill.models.catalog import MODELS, Model
-from quotemill.operators.reshape import union_all
+from quotemill.operators.reshape import local_table, spread, union_all
 from quotemill.storage.table import Step
 from quotemill.storage.warehouse import Warehouse
 
 CHECK_REPORTS = "quality.check_reports"
-KINDS = ("unique", "not_null")
+KINDS = UNIQUE, NOT_NULL = "unique", "not_null"
+RULE_SCHEMA = "rule_id bigint, model_name string, field_name string, check_kind string"
 
 # The standard rules: each model's key is unique and not null, and so are these other columns.
 _ALSO_NOT_NULL = {
@@ -30,10 +31,11 @@ _ALSO_NOT_NULL = {
 }
 
 _RULE = ("rule_id", "model_name", "field_name", "check_kind")
-_CHECK = ["model_name", "column_name", "check_kind"]
 
 
-class Check(NamedTuple):
+class _Check(NamedTuple):
+    """What one or more rules ask for, with the column spelled as the model spells it."""
+
     model_name: str
     column_name: str
     check_kind: str
@@ -45,19 +47,35 @@ class CheckReport:
 
     rows: DataFrame
 
+    def problems(self) -> DataFrame:
+        """The rules that failed or could not be run."""
+        return self.rows.where(F.col("outcome") != "PASS")
+
     def passed(self) -> bool:
-        """The overall verdict: false if any rule failed or could not be run."""
-        return self.rows.where("outcome != 'PASS'").isEmpty()
+        """The overall verdict."""
+        return self.problems().isEmpty()
+
+
+def declare_rules(
+    spark: SparkSession, checks: Mapping[str, Mapping[str, Sequence[str]]]
+) -> DataFrame:
+    """Numbered rules from ``{model: {kind: [column, ...]}}``."""
+    rules = [
+        (model, column, kind)
+        for model, kinds in checks.items()
+        for kind, columns in kinds.items()
+        for column in columns
+    ]
+    return local_table(spark, [(no, *rule) for no, rule in enumerate(rules, 1)], RULE_SCHEMA)
 
 
 def standard_rules(spark: SparkSession, models: Mapping[str, Model] = MODELS) -> DataFrame:
     """The checks on keys and load times that every warehouse should pass."""
-    checks = []
-    for name, model in models.items():
-        required = (model.key, *_ALSO_NOT_NULL.get(name, ()))
-        checks += [(name, model.key, "unique"), *((name, c, "not_null") for c in required)]
-    rules = [dict(zip(_RULE, (number, *check))) for number, check in enumerate(checks, 1)]
-    return spark.createDataFrame(pa.Table.from_pylist(rules))
+    checks = {
+        name: {UNIQUE: [model.key], NOT_NULL: [model.key, *_ALSO_NOT_NULL.get(name, ())]}
+        for name, model in models.items()
+    }
+    return declare_rules(spark, checks)
 
 
 def evaluate(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -66,31 +84,21 @@ def evaluate(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     not_null counts rows; unique counts the values that occur more than once. A rule that names an
     unknown model, column or kind is an error, and the others still run.
     """
-    checks = _runnable(rules, tables)
-    suspects = [
-        _suspects(rows, [check for check in checks if check.model_name == name])
-        for name, rows in tables.items()
-        if any(check.model_name == name for check in checks)
-    ]
-    declared = _declared(rules)
-    if suspects:
-        per_value = union_all(suspects).groupBy(*_CHECK, "value").count()
-        found = per_value.groupBy(*_CHECK).agg(
-            *named(found="sum(IF(check_kind = 'unique', CAST(count > 1 AS int), count))")
-        )
-        declared = declared.join(found, _CHECK, "left")
-    failures = f"IF({_can_run(tables)}, coalesce(found, 0), NULL)" if suspects else "NULL"
-    outcome = "CASE WHEN failures = 0 THEN 'PASS' WHEN failures > 0 THEN 'FAIL' ELSE 'ERROR' END"
-    counted = declared.selectExpr(*_RULE, f"CAST({failures} AS bigint) AS failures")
-    return counted.selectExpr("*", f"{outcome} AS outcome")
-
-
-def store_report(warehouse: Warehouse, outcomes: DataFrame, step: Step | None = None) -> CheckReport:
+    counted = _count_failures(rules.sparkSession, _runnable(rules, tables), tables)
+    failures = F.col("failures")
+    outcome = F.when(failures == 0, "PASS").when(failures > 0, "FAIL").otherwise("ERROR")
+    checked = _declared(rules).join(counted, list(_Check._fields), "left")
+    return checked.select(*_RULE, failures, outcome.alias("outcome"))
+
+
+def store_report(
+    warehouse: Warehouse, outcomes: DataFrame, step: Step | None = None
+) -> CheckReport:
     """Add the result of ``evaluate`` to the warehouse's reports, under the next ``report_no``."""
     reports = warehouse.table(CHECK_REPORTS)
     number = reports.version().number + 1
-    reports.append(outcomes.selectExpr(f"{number}L AS report_no", "*"), step)
-    return CheckReport(reports.read().where(f"report_no = {number}").drop("report_no"))
+    reports.append(outcomes.select(F.lit(number).alias("report_no"), "*"), step)
+    return CheckReport(reports.read().where(F.col("report_no") == number).drop("report_no"))
 
 
 def check_warehouse(
@@ -110,68 +118,80 @@ def repeated_values(rules: DataFrame, model_name: str, rows: DataFrame) -> DataF
 
     ``versions`` counts a value's distinct rows apart from their load time: 1 means plain copies.
     """
+    rules = _rules_for(rules, model_name, UNIQUE)
     text_columns = [name for name, sql_type in rows.dtypes if sql_type == "string"]
-    rules = _rules_for(rules, model_name, "unique")
-    columns = [check.column_name for check in _runnable(rules, {model_name: rows[text_columns]})]
-    compared = [name for name in rows.columns if name != "load_timestamp"]
-    values = ", ".join(f"{literal(name)}, {name}" for name in columns)
-    versions = rows.groupBy(*compared).count()
-    repeated = (
-        versions.selectExpr(
-            "count", f"explode(CAST(map({values}) AS map<string, string>)) AS (column_name, value)"
-        )
-        .where("value IS NOT NULL")
-        .groupBy("column_name", "value")
-        .agg(*named(occurrences="sum(count)", versions="count(*)"))
-        .where("occurrences > 1")
-    )
-    return repeated.join(_declared(rules), "column_name").selectExpr(
-        "rule_id", "value AS failing_value", "occurrences", "versions"
+    checked = [check.column_name for check in _runnable(rules, {model_name: rows})]
+    versions = spread(rows).groupBy(*rows.drop("load_timestamp").columns).count()
+    return (
+        versions.unpivot("count", text_columns, "column_name", "failing_value")
+        .where(F.col("column_name").isin(checked) & filled("failing_value"))
+        .groupBy("failing_value", "column_name")
+        .agg(F.sum("count").alias("occurrences"), F.count("*").alias("versions"))
+        .where(F.col("occurrences") > 1)
+        .join(_declared(rules), "column_name")
+        .select("rule_id", "failing_value", "occurrences", "versions")
     )
 
 
 def rows_with_nulls(rules: DataFrame, model_name: str, rows: DataFrame) -> DataFrame:
     """The rows behind a model's failed not-null rules, once for each rule that they fail."""
-    rules = _rules_for(rules, model_name, "not_null")
-    columns = [check.column_name for check in _runnable(rules, {model_name: rows})]
-    lacking = ", ".join(f"IF({name} IS NULL, {literal(name)}, NULL)" for name in columns)
+    rules = _rules_for(rules, model_name, NOT_NULL)
+    checked = [check.column_name for check in _runnable(rules, {model_name: rows})]
+    lacking = F.array(*(F.when(F.isnull(name), name) for name in checked)).cast("array<string>")
     return (
-        rows.where(" OR ".join(["false", *(f"{name} IS NULL" for name in columns)]))
-        .selectExpr("*", f"explode(CAST(array({lacking}) AS array<string>)) AS column_name")
+        rows.where(any_of(map(F.isnull, checked)))
+        .withColumn("column_name", F.explode(lacking))
         .join(_declared(rules).select("rule_id", "column_name"), "column_name")
-        .selectExpr("rule_id", *rows.columns)
+        .select("rule_id", *rows.columns)
     )
 
 
 def _rules_for(rules: DataFrame, model_name: str, kind: str) -> DataFrame:
-    return rules.where(f"model_name = {literal(model_name)} AND check_kind = {literal(kind)}")
+    return rules.where((F.col("model_name") == model_name) & (F.col("check_kind") == kind))
 
 
 def _declared(rules: DataFrame) -> DataFrame:
-    return rules.selectExpr(*_RULE, f"{ascii_lower('field_name')} AS column_name")
+    return rules.select(*_RULE, ascii_lower("field_name").alias("column_name"))
 
 
-def _can_run(tables: Mapping[str, DataFrame]) -> str:
-    known = (
-        f"model_name = {literal(name)} AND column_name IN ({literals(rows.columns)})"
+def _runnable(rules: DataFrame, tables: Mapping[str, DataFrame]) -> list[_Check]:
+    """The distinct checks that can run: at most one of each kind per column of the tables."""
+    names_a_column = any_of(
+        (F.col("model_name") == name) & F.col("column_name").isin(rows.columns)
         for name, rows in tables.items()
     )
-    return f"check_kind IN ({literals(KINDS)}) AND ({' OR '.join(['false', *known])})"
-
-
-def _runnable(rules: DataFrame, tables: Mapping[str, DataFrame]) -> list[Check]:
-    """The distinct checks that can run: at most one of each kind per column of the tables."""
-    wanted = _declared(rules).where(_can_run(tables)).select(*_CHECK).distinct()
-    return sorted(Check(*row) for row in wanted.collect())
+    wanted = _declared(rules).where(names_a_column & F.col("check_kind").isin(*KINDS))
+    return sorted(_Check(*row) for row in wanted.select(*_Check._fields).distinct().collect())
+
+
+def _count_failures(
+    spark: SparkSession, checks: list[_Check], tables: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Each check with its ``failures``. All checks share one aggregation, by their number."""
+    schema = "check_no int, model_name string, column_name string, check_kind string"
+    numbered = local_table(spark, [(no, *check) for no, check in enumerate(checks)], schema)
+    suspects = []
+    for name, rows in tables.items():
+        own = [_suspect(no, check) for no, check in enumerate(checks) if check.model_name == name]
+        if own:
+            suspects.append(rows.select(F.inline(F.array(*own))).where(filled("check_no")))
+    if not suspects:
+        return numbered.withColumn("failures", F.lit(0).cast("bigint"))
+    count = F.col("count")
+    found = (
+        union_all(suspects)
+        .groupBy("check_no", "value")
+        .count()
+        .groupBy("check_no")
+        .agg(F.sum(F.when(F.isnull("value"), count).when(count > 1, 1)).alias("failures"))
+    )
+    # One row per check at most.
+    return numbered.join(F.broadcast(found), "check_no", "left").fillna({"failures": 0})
 
 
-def _suspects(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row for each null that a not-null check meets, and each value of a unique check."""
-    entries = ", ".join(
-        f"{literals(check)}, CAST({check.column_name} AS string), {check.column_name} IS NOT NULL"
-        if check.check_kind == "unique"
-        else f"{literals(check)}, '', {check.column_name} IS NULL"
-        for check in checks
-    )
-    stacked = f"stack({len(checks)}, {entries}) AS ({', '.join(_CHECK)}, value, counts)"
-    return rows.selectExpr(stacked).where("counts")
+def _suspect(number: int, check: _Check) -> Column:
+    """What a row adds to a check: its value if that must be unique, a null if that is forbidden."""
+    value = F.col(check.column_name)
+    counts = value.isNotNull() if check.check_kind == UNIQUE else value.isNull()
+    entry = F.struct(F.lit(number).alias("check_no"), value.cast("string").alias("value"))
+    return F.when(counts, entry)

@@ -1,9 +1,10 @@
 """What the incremental models get wrong by design, measured so that a team knows when to act."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.feed import STAGED_FIELDS
-from quotemill.functions.expressions import literal, named, time_literal
+from quotemill.functions.times import time_literal
 from quotemill.models.catalog import Model
 from quotemill.models.staging import stage
 from quotemill.operators.compare import count_copies
@@ -17,22 +18,21 @@ def rows_behind_mark(stored: DataFrame, raw: DataFrame) -> DataFrame:
 
     One row per quote and event time. Rows that staging already holds are no loss.
     """
-    newest = high_water_mark(stored, "event_timestamp")
-    mark = time_literal(newest) if newest else "NULL"
-    behind = materialize(stage(raw).where(f"(event_timestamp > {mark}) IS NOT TRUE"))
-    known = materialize(with_keys(stored, behind, ["quote_ref"]))
+    time = F.col("event_timestamp")
+    mark = time_literal(high_water_mark(stored, "event_timestamp"))
+    record = F.struct(*STAGED_FIELDS).alias("record")
+    behind = materialize(stage(raw).where(~(time > mark).eqNullSafe(True)))
+    known = materialize(with_keys(stored, behind, ["quote_ref"]).select("quote_ref", record))
     losses = (
-        without_keys(behind, known, STAGED_FIELDS, match_nulls=True)
-        .groupBy("quote_ref", "event_timestamp")
-        .agg(*named(lost_rows="count(*)", first_load="min(load_timestamp)"))
+        without_keys(behind.select("*", record), known, ["quote_ref", "record"])
+        .groupBy("quote_ref", time)
+        .agg(F.count("*").alias("lost_rows"), F.min("load_timestamp").alias("first_load"))
     )
-    known_quotes = known.selectExpr("quote_ref", "true AS known").distinct()
-    return lookup(losses, known_quotes, ["quote_ref"]).selectExpr(
+    return lookup(losses, known.groupBy("quote_ref").count(), ["quote_ref"]).select(
         "quote_ref",
-        "event_timestamp",
-        f"""CASE WHEN event_timestamp IS NULL THEN 'no_time'
-                 WHEN event_timestamp = {mark} THEN 'tie' ELSE 'late' END AS reason""",
-        "known IS NOT NULL AS known_quote",
+        time,
+        F.when(time.isNull(), "no_time").when(time == mark, "tie").otherwise("late").alias("reason"),
+        F.isnotnull("count").alias("known_quote"),
         "lost_rows",
         "first_load",
     )
@@ -40,22 +40,20 @@ def rows_behind_mark(stored: DataFrame, raw: DataFrame) -> DataFrame:
 
 def drift(model: Model, kept: DataFrame, staged: DataFrame) -> DataFrame:
     """The keys on which a structured table, ``kept`` by increments, differs from a rebuild."""
-    per_key = (
+    kept_rows, rebuilt_rows = F.sum("left_copies"), F.sum("right_copies")
+    finding = (
+        F.when(kept_rows == 0, "missing")
+        .when(rebuilt_rows == 0, "stale")
+        .when(F.bool_or(F.col("left_copies") != F.col("right_copies")), "different")
+    )
+    return (
         count_copies(kept, model.build(staged))
-        .groupBy(model.key)
+        .groupBy(F.col(model.key).alias("key_value"))
         .agg(
-            *named(
-                differs="bool_or(left_copies != right_copies)",
-                incremental_rows="sum(left_copies)",
-                rebuilt_rows="sum(right_copies)",
-            )
+            finding.alias("finding"),
+            kept_rows.alias("incremental_rows"),
+            rebuilt_rows.alias("rebuilt_rows"),
         )
-    )
-    return per_key.where("differs").selectExpr(
-        f"{literal(model.name)} AS model_name",
-        f"{model.key} AS key_value",
-        """CASE WHEN incremental_rows = 0 THEN 'missing'
-                WHEN rebuilt_rows = 0 THEN 'stale' ELSE 'different' END AS finding""",
-        "incremental_rows",
-        "rebuilt_rows",
+        .where(F.isnotnull("finding"))
+        .select(F.lit(model.name).alias("model_name"), "*")
     )

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from quotemill.analytics.loan_book import disbursed_loans
 from quotemill.analytics.volumes import daily_quotes
-from quotemill.feed import BRANDS, CHECK_IDS, LOAN_TYPES, STATUSES
-from quotemill.functions.expressions import filled, literal, literals, named
-from quotemill.functions.text import ascii_lower, without_spaces
+from quotemill.feed import BRANDS, CHECK_IDS, DISBURSED, LOAN_TYPES, NEW, REPEAT, STATUSES, TOP_UP
+from quotemill.functions.conditions import filled, has_status
+from quotemill.functions.text import normal_code
 from quotemill.operators.joins import lookup
 from quotemill.operators.ordered import in_order, total_before, with_previous
 
@@ -26,109 +27,119 @@ def unaccepted_values(
     staged: DataFrame, accepted: Mapping[str, Sequence[str]] = ACCEPTED_VALUES
 ) -> DataFrame:
     """Codes outside the accepted lists, with the one meant if only case and spaces differ."""
-    lists = " ".join(f"WHEN {literal(f)} THEN array({literals(v)})" for f, v in accepted.items())
-    strays = ", ".join(
-        f"{literal(name)}, IF({name} IN ({literals(values)}), NULL, {name})"
-        for name, values in accepted.items()
-    )
-    found, code = (ascii_lower(without_spaces(text)) for text in ("found_value", "code"))
-    meant = f"filter(CASE field_name {lists} END, code -> {code} = {found})"
+
+    def meant(codes: Sequence[str]) -> Column:
+        found = normal_code("found_value")
+        return F.get(F.filter(F.lit(list(codes)), lambda code: normal_code(code) == found), 0)
+
+    strays, suggestions = {}, []
+    for name, codes in accepted.items():
+        strays[name] = F.when(~F.col(name).isin(*codes), F.col(name))
+        suggestions.append(F.when(F.col("field_name") == name, meant(codes)))
     return (
-        staged.selectExpr(
-            "load_timestamp", f"stack({len(accepted)}, {strays}) AS (field_name, found_value)"
-        )
+        staged.withColumns(strays)
+        .unpivot("load_timestamp", list(accepted), "field_name", "found_value")
         .where(filled("found_value"))
         .groupBy("field_name", "found_value")
         .agg(
-            *named(
-                row_count="count(*)",
-                first_load="min(load_timestamp)",
-                last_load="max(load_timestamp)",
-            )
+            F.count("*").alias("row_count"),
+            F.min("load_timestamp").alias("first_load"),
+            F.max("load_timestamp").alias("last_load"),
         )
-        .selectExpr("*", f"get({meant}, 0) AS suggestion")
+        .withColumn("suggestion", F.coalesce(*suggestions))
     )
 
 
 def broken_top_ups(staged: DataFrame) -> DataFrame:
-    """Top-ups that do not name an earlier disbursed loan of the same customer, and what is amiss."""
+    """Top-ups that do not name an earlier disbursed loan of their customer, and what is amiss."""
     top_up = ("quote_ref", "customer_ref", "previous_loan_ref", "event_timestamp")
-    top_ups = staged.where("previous_loan_ref IS NOT NULL OR loan_type = 'TopUp'")
-    targets = staged.where(filled("loan_ref")).selectExpr(
-        "loan_ref AS previous_loan_ref",
-        "customer_ref",
-        "event_timestamp",
-        "status <=> 'Disbursed' AS paid",
-    )
-    loans = targets.groupBy("previous_loan_ref").agg(*named(paid="bool_or(paid)"))
+    is_top_up = filled("previous_loan_ref") | (F.col("loan_type") == TOP_UP)
+    top_ups = staged.where(is_top_up).select(*top_up).distinct()
+
+    targets = staged.where(filled("loan_ref"))
+    target = F.col("loan_ref").alias("previous_loan_ref")
+    loans = targets.groupBy(target).agg(F.count_if(has_status(DISBURSED)).alias("payouts"))
     payouts = (
-        targets.where("paid")
-        .groupBy("previous_loan_ref", "customer_ref")
-        .agg(*named(own_payouts="count(*)", paid_at="min(event_timestamp)"))
+        targets.where(has_status(DISBURSED))
+        .groupBy(target, "customer_ref")
+        .agg(F.count("*").alias("own_payouts"), F.min("event_timestamp").alias("paid_at"))
+    )
+    problem = (
+        F.when(F.isnull("previous_loan_ref"), "no_reference")
+        .when(F.isnull("payouts"), "unknown_loan")
+        .when(F.col("payouts") == 0, "not_disbursed")
+        .when(F.isnull("own_payouts"), "other_customer")
+        .when(F.col("event_timestamp") <= F.col("paid_at"), "not_earlier")
     )
-    problem = """CASE
-        WHEN previous_loan_ref IS NULL THEN 'no_reference'
-        WHEN paid IS NULL THEN 'unknown_loan'
-        WHEN NOT paid THEN 'not_disbursed'
-        WHEN own_payouts IS NULL THEN 'other_customer'
-        WHEN event_timestamp <= paid_at THEN 'not_earlier' END"""
-    with_loan = lookup(top_ups.select(*top_up).distinct(), loans, ["previous_loan_ref"])
+    with_loan = lookup(top_ups, loans, ["previous_loan_ref"])
     return (
         lookup(with_loan, payouts, ["previous_loan_ref", "customer_ref"])
-        .selectExpr(*top_up, f"{problem} AS problem")
+        .select(*top_up, problem.alias("problem"))
         .where(filled("problem"))
     )
 
 
 def shared_references(staged: DataFrame, owners: Mapping[str, str] = OWNERS) -> DataFrame:
     """Applications, loans and check ids with more than one owner."""
-    claims = ", ".join(f"{literal(f)}, CAST({f} AS string), {owner}" for f, owner in owners.items())
+    claims = (
+        F.struct(
+            F.lit(reference).alias("field_name"),
+            F.col(reference).cast("string").alias("ref_value"),
+            F.col(owner).alias("owner"),
+        )
+        for reference, owner in owners.items()
+    )
     return (
-        staged.selectExpr(f"stack({len(owners)}, {claims}) AS (field_name, ref_value, owner)")
+        staged.select(F.inline(F.array(*claims)))
         .where(filled("ref_value", "owner"))
         .distinct()
         .groupBy("ref_value", "field_name")
-        .agg(*named(owners="count(*)", least_owner="min(owner)", greatest_owner="max(owner)"))
-        .where("owners > 1")
-        .selectExpr("field_name", "* EXCEPT (field_name)")
+        .agg(
+            F.count("*").alias("owners"),
+            F.min("owner").alias("least_owner"),
+            F.max("owner").alias("greatest_owner"),
+        )
+        .where(F.col("owners") > 1)
+        .select("field_name", "ref_value", "owners", "least_owner", "greatest_owner")
     )
 
 
 def contradictory_loan_types(staged: DataFrame) -> DataFrame:
-    """'New' loans of customers who had borrowed before, and top-ups or repeats of those who had not."""
+    """'New' loans of customers who had borrowed before; top-ups and repeats of those who had not."""
+    loan = ("loan_ref", "customer_ref", "loan_type", "started_at")
     loans = disbursed_loans(staged).where(filled("customer_ref"))
     # Each loan first looks back and then counts, so loans that start together miss each other.
-    turns = loans.selectExpr(
-        "loan_ref", "customer_ref", "loan_type", "started_at", "explode(array(0, 1)) AS counts"
-    )
+    turns = loans.select(*loan, F.explode(F.lit([0, 1])).alias("counts"))
+    loan_type, has_borrowed = F.col("loan_type"), F.col("earlier_loans") > 0
     return (
         in_order(turns, ["customer_ref"], ["started_at", "counts", "loan_ref"])
-        .scan(earlier_loans=total_before("counts"))
+        .scan(earlier_loans=total_before(F.col("counts")))
         .rows()
-        .where("counts = 0")
-        .where("IF(earlier_loans > 0, loan_type = 'New', loan_type IN ('TopUp', 'Repeat'))")
+        .where(F.col("counts") == 0)
+        .where(F.when(has_borrowed, loan_type == NEW).otherwise(loan_type.isin(TOP_UP, REPEAT)))
         .drop("counts")
     )
 
 
 def serial_gaps(staged: DataFrame, series: Sequence[str] = CHECK_IDS) -> DataFrame:
     """The runs of numbers missing from each series, with the event times on either side."""
-    numbers = ", ".join(f"{literal(name)}, {name}" for name in series)
+    time = F.col("event_timestamp")
     seen = (
-        staged.selectExpr("event_timestamp", f"stack({len(series)}, {numbers}) AS (field_name, id)")
+        staged.unpivot(time, list(series), "field_name", "id")
         .where(filled("id"))
         .groupBy("field_name", "id")
-        .agg(*named(first_seen="min(event_timestamp)", last_seen="max(event_timestamp)"))
+        .agg(F.min(time).alias("first_seen"), F.max(time).alias("last_seen"))
     )
+    next_expected = F.col("previous.id") + 1
     return (
         with_previous(seen, ["field_name"], ["id"], ["id", "last_seen"])
-        .where("previous.id + 1 < id")
-        .selectExpr(
+        .where(F.col("id") > next_expected)
+        .select(
             "field_name",
-            "previous.id + 1 AS gap_start",
-            "id - 1 AS gap_end",
-            "previous.last_seen AS seen_before",
-            "first_seen AS seen_after",
+            next_expected.alias("gap_start"),
+            (F.col("id") - 1).alias("gap_end"),
+            F.col("previous.last_seen").alias("seen_before"),
+            F.col("first_seen").alias("seen_after"),
         )
     )
 
@@ -140,25 +151,25 @@ def volume_anomalies(
     ``weeks`` before: 'high' above ``factor`` times the median, 'low' below the median over it.
     """
     volumes = daily_quotes(staged, brands)
+    day_number = F.unix_date("event_day")
     calendar = (
         volumes.groupBy("brand")
-        .agg(*named(first_day="min(event_day)", days="datediff(max(event_day), min(event_day))"))
-        .selectExpr("brand", "first_day", "explode(sequence(0, days)) AS day")
-        .selectExpr("brand", "date_add(first_day, day) AS event_day")
+        .agg(F.explode(F.sequence(F.min(day_number), F.max(day_number))).alias("day_number"))
+        .select("brand", F.date_from_unix_date("day_number").alias("event_day"))
+    )
+    same_weekday = Window.partitionBy("brand", F.weekday("event_day")).orderBy("event_day")
+    history, quotes, usual = F.col("history"), F.col("quotes"), F.col("usual_quotes")
+    median = (history[(weeks - 1) // 2] + history[weeks // 2]) / 2
+    finding = (
+        F.when(quotes > factor * usual, "high")
+        .when(factor * quotes < usual, "low")
+        .when(usual.isNotNull(), "normal")
     )
-    history = f"""sort_array(collect_list(quotes) OVER (
-        PARTITION BY brand, weekday(event_day) ORDER BY event_day
-        ROWS BETWEEN {weeks} PRECEDING AND 1 PRECEDING))"""
-    median = f"(history[{(weeks - 1) // 2}] + history[{weeks // 2}]) / 2"
-    finding = f"""CASE WHEN quotes > {factor} * usual_quotes THEN 'high'
-        WHEN {factor} * quotes < usual_quotes THEN 'low'
-        WHEN usual_quotes IS NOT NULL THEN 'normal' END"""
+    earlier_weeks = F.collect_list(quotes).over(same_weekday.rowsBetween(-weeks, -1))
     return (
         calendar.join(volumes, ["brand", "event_day"], "left")
-        .fillna(0)
-        .selectExpr("*", f"{history} AS history")
-        .selectExpr(
-            "* EXCEPT (history)", f"IF(size(history) = {weeks}, {median}, NULL) AS usual_quotes"
-        )
-        .selectExpr("*", f"{finding} AS finding")
+        .fillna({"quotes": 0})
+        .withColumn("history", F.sort_array(earlier_weeks))
+        .withColumn("usual_quotes", F.when(F.size(history) == weeks, median))
+        .select("brand", "event_day", quotes, usual, finding.alias("finding"))
     )

@@ -1,10 +1,13 @@
 """The checks and audits, each run on a dataset."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.models.catalog import MODELS, Model, derive_model, in_layer
 from quotemill.operators.incremental import upserted
 from quotemill.operators.reshape import union_all
+from quotemill.parallel import side_by_side
 from quotemill.quality import checks, increments, integrity, raw_audit
 from quotemill.sources.dataset import raw_quotes, read_table, stored_quotes
 from quotemill.storage.scratch import materialize
@@ -54,16 +57,12 @@ def watermark_losses(spark: SparkSession, dataset: str) -> DataFrame:
 def increment_drift(spark: SparkSession, dataset: str) -> DataFrame:
     """Where the structured tables will differ from a rebuild once they have taken the raw loads."""
     stored = stored_quotes(spark, dataset)
-    staging = MODELS["stg_loans"]
-    batch = materialize(staging.increment.batch(stored, staging.build(raw_quotes(spark, dataset))))
-    staged = upserted(stored, batch, [staging.key])
+    staged = _after_next_run(MODELS["stg_loans"], stored, raw_quotes(spark, dataset))
 
     def drift(model: Model) -> DataFrame:
-        built = model.build(stored)
-        kept = upserted(built, model.increment.batch(built, model.build(staged)), [model.key])
-        return increments.drift(model, kept, staged)
+        return increments.drift(model, _after_next_run(model, model.build(stored), staged), staged)
 
-    return union_all(map(drift, in_layer("structured")))
+    return union_all(side_by_side(spark, [partial(drift, m) for m in in_layer("structured")]))
 
 
 def unexpected_values(spark: SparkSession, dataset: str) -> DataFrame:
@@ -94,3 +93,8 @@ def check_id_gaps(spark: SparkSession, dataset: str) -> DataFrame:
 def daily_volume_anomalies(spark: SparkSession, dataset: str) -> DataFrame:
     """Each brand's daily quote volume, flagged where it is far from usual for the weekday."""
     return integrity.volume_anomalies(stored_quotes(spark, dataset))
+
+
+def _after_next_run(model: Model, stored: DataFrame, source: DataFrame) -> DataFrame:
+    batch = materialize(model.batch(source, model.increment.mark(stored)))
+    return upserted(stored, batch, [model.key])

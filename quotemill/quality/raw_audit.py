@@ -1,9 +1,14 @@
 """Audits of the raw table: what each load brought, and what each field holds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.feed import NULL_MARKER, RAW_FIELDS
-from quotemill.functions.expressions import literal, literals, named
+from quotemill.functions.conditions import filled
+from quotemill.functions.text import null_if
+from quotemill.operators.reshape import local_table, spread
+
+_LOAD = "load_timestamp"
 
 
 def audit_loads(raw: DataFrame) -> DataFrame:
@@ -12,59 +17,65 @@ def audit_loads(raw: DataFrame) -> DataFrame:
     A quote is new or changed in exactly the loads in which one of its records first appears, so
     three aggregations do it without comparing loads with each other.
     """
-    is_spacer = f"coalesce({', '.join(RAW_FIELDS)}) IS NULL"
-    loads = raw.groupBy("load_timestamp").agg(
-        *named(
-            total_rows="count(*)",
-            empty_rows=f"count_if({is_spacer})",
-            keyed_rows="count(quote_ref)",
-            quotes="count(DISTINCT quote_ref)",
-        )
-    )
-    keyed = raw.where("quote_ref IS NOT NULL")
 
-    def quotes_by_first_load(*identity: str, name: str) -> DataFrame:
-        firsts = keyed.groupBy(*identity).agg(*named(load_timestamp="min(load_timestamp)"))
-        return firsts.groupBy("load_timestamp").agg(*named(**{name: "count(DISTINCT quote_ref)"}))
+    def quotes_first_seen(identity: tuple[str, ...], name: str) -> DataFrame:
+        firsts = raw.where(filled("quote_ref")).groupBy(*identity).agg(F.min(_LOAD).alias(_LOAD))
+        return firsts.groupBy(_LOAD).agg(F.count_distinct("quote_ref").alias(name))
 
+    is_spacer = F.coalesce(*RAW_FIELDS).isNull()
+    quotes, new_quotes, new_or_changed = map(F.col, ("quotes", "new_quotes", "new_or_changed"))
     return (
-        loads.join(quotes_by_first_load("quote_ref", name="new_quotes"), "load_timestamp", "left")
-        .join(quotes_by_first_load(*RAW_FIELDS, name="with_news"), "load_timestamp", "left")
+        raw.groupBy(_LOAD)
+        .agg(
+            F.count("*").alias("total_rows"),
+            F.count_if(is_spacer).alias("empty_rows"),
+            F.count_if(F.isnull("quote_ref") & ~is_spacer).alias("keyless_rows"),
+            F.count("quote_ref").alias("keyed_rows"),
+            F.count_distinct("quote_ref").alias("quotes"),
+        )
+        .join(quotes_first_seen(("quote_ref",), "new_quotes"), _LOAD, "left")
+        .join(quotes_first_seen(RAW_FIELDS, "new_or_changed"), _LOAD, "left")
         .fillna(0)
-        .selectExpr(
-            "load_timestamp",
+        .select(
+            _LOAD,
             "total_rows",
             "empty_rows",
-            "total_rows - empty_rows - keyed_rows AS keyless_rows",
-            "new_quotes",
-            "quotes - with_news AS resent_quotes",
-            "with_news - new_quotes AS changed_quotes",
-            "keyed_rows - quotes AS surplus_rows",
+            "keyless_rows",
+            new_quotes,
+            (quotes - new_or_changed).alias("resent_quotes"),
+            (new_or_changed - new_quotes).alias("changed_quotes"),
+            (F.col("keyed_rows") - quotes).alias("surplus_rows"),
         )
     )
 
 
 def profile_fields(raw: DataFrame) -> DataFrame:
     """Per feed field: nulls, null markers, and the variety, lengths and mode of its values."""
-    names = f"array({literals(RAW_FIELDS)})"
-    cells = raw.selectExpr(f"posexplode(array({', '.join(RAW_FIELDS)})) AS (field, text)")
-    every_field = raw.sparkSession.range(0, len(RAW_FIELDS), 1, 1).selectExpr(
-        "CAST(id AS int)", "CAST(NULL AS string)", "0L"
+    cells = spread(raw).select(F.posexplode(F.array(*RAW_FIELDS)).alias("field_no", "text"))
+    # These rows count nothing; they give every field its line even if the table is empty.
+    every_field = local_table(
+        raw.sparkSession,
+        [(number, None, 0) for number in range(len(RAW_FIELDS))],
+        "field_no int, text string, count bigint",
     )
-    frequencies = cells.groupBy("field", "text").count().union(every_field)
-    values = frequencies.selectExpr("*", f"nullif(text, {literal(NULL_MARKER)}) AS value")
-    top = "min(struct(-count AS fewer, value)) FILTER (WHERE value IS NOT NULL)"
-    profile = values.groupBy("field").agg(
-        *named(
-            field_name=f"{names}[field]",
-            null_rows="sum(IF(text IS NULL, count, 0))",
-            marker_rows=f"sum(IF(text = {literal(NULL_MARKER)}, count, 0))",
-            value_rows="sum(IF(value IS NOT NULL, count, 0))",
-            distinct_values="count(value)",
-            min_length="min(length(value))",
-            max_length="max(length(value))",
-            top_value=f"({top}).value",
-            top_rows=f"-({top}).fewer",
-        )
+    frequencies = cells.groupBy("field_no", "text").count().unionByName(every_field)
+
+    text, count = F.col("text"), F.col("count")
+    value = null_if(text, NULL_MARKER)
+    mode = F.min(F.when(value.isNotNull(), F.struct(-count, value.alias("value"), count)))
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, count).otherwise(0))
+
+    profile = frequencies.groupBy("field_no").agg(
+        F.get(F.lit(list(RAW_FIELDS)), "field_no").alias("field_name"),
+        rows_where(text.isNull()).alias("null_rows"),
+        rows_where(text == NULL_MARKER).alias("marker_rows"),
+        rows_where(value.isNotNull()).alias("value_rows"),
+        F.count(value).alias("distinct_values"),
+        F.min(F.length(value)).alias("min_length"),
+        F.max(F.length(value)).alias("max_length"),
+        mode["value"].alias("top_value"),
+        mode["count"].alias("top_rows"),
     )
-    return profile.drop("field")
+    return profile.drop("field_no")

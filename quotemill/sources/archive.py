@@ -6,31 +6,18 @@ import uuid
 
 import pyarrow.fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quotemill.sources.delivery import Delivery
+from quotemill.sources.delivery import Delivery, read_texts
 from quotemill.sources.landing import stamped_name
 from quotemill.sources.layouts import Layout
 from quotemill.storage.files import FileSystem
 
-_TEXT = r"IF(startswith(file_text, '﻿'), substr(file_text, 2), file_text)"
-_LINE_END = r"'\r?\n'"
-
-
-def with_first_line(archive: DataFrame) -> DataFrame:
-    """Add each file's ``first_line``, without byte order mark or line end."""
-    return archive.selectExpr("*", f"split({_TEXT}, {_LINE_END}, 2)[0] AS first_line")
-
 
 def read_archived(archive: DataFrame, layout: Layout) -> Delivery:
     """Read archived files in place, for reports that load nothing."""
-    files = archive.selectExpr(
-        "file_id", "file_name AS file_path", "received_at AS load_timestamp", "file_text"
-    )
-    lines = layout.inspect_files(with_first_line(files)).selectExpr(
-        "* EXCEPT (file_text, first_line)",
-        f"posexplode(split({_TEXT}, {_LINE_END})) AS (line_index, line)",
-    )
-    return Delivery.from_numbered_lines(lines.selectExpr("*", "line_index + 1L AS line_no"), layout)
+    files = archive.withColumnsRenamed({"file_name": "file_path", "received_at": "load_timestamp"})
+    return read_texts(files, layout)
 
 
 def subfolder(landing: str, label: str) -> str:
@@ -38,7 +25,7 @@ def subfolder(landing: str, label: str) -> str:
     return f"{landing}/{hashlib.sha256(label.encode()).hexdigest()}"
 
 
-def unpack(archive: DataFrame, landing: str, label: str, extension: str = "'csv'") -> None:
+def unpack(archive: DataFrame, landing: str, label: str) -> None:
     """Deliver archived files again, byte for byte, to one ``subfolder`` per value of ``label``.
 
     The executors write the files. Each appears whole under its final name, so a task that runs
@@ -59,9 +46,10 @@ def unpack(archive: DataFrame, landing: str, label: str, extension: str = "'csv'
                 system.move(draft, f"{root}/{folder}/{name}")
             yield batch.select(["name"])
 
-    files = archive.selectExpr(
-        f"sha2({label}, 256) AS folder",
-        f"{stamped_name('received_at', 'file_id', extension)} AS name",
-        "CAST(file_text AS binary) AS content",
+    extension = F.col("file_format") if "file_format" in archive.columns else F.lit("csv")
+    files = archive.select(
+        F.sha2(label, 256).alias("folder"),
+        stamped_name(F.col("received_at"), F.col("file_id"), F.url_encode(extension)).alias("name"),
+        F.col("file_text").cast("binary").alias("content"),
     )
     files.mapInArrow(write, "name string").write.format("noop").mode("append").save()

@@ -7,22 +7,24 @@ from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from quotemill.operators.reshape import local_table
 from quotemill.parallel import side_by_side
 from quotemill.sources.delivery import read_delivery
 from quotemill.sources.landing import Landing
 from quotemill.sources.layouts import AGREED_CSV, BY_FORMAT
 from quotemill.sources.loader import Loader, stamp
 from quotemill.storage.files import FileSystem
+from quotemill.storage.scratch import materialize
 from quotemill.storage.warehouse import NAME_PART, Warehouse
 
 MOST_SOURCES = 10_000
 
-_REPORT = pa.schema(
-    [(name, pa.string()) for name in ("source_name", "target_schema", "target_table", "outcome")]
-    + [(name, pa.int64()) for name in ("files_loaded", "rows_loaded", "target_rows")]
+_REPORT_SCHEMA = (
+    "source_name string, target_schema string, target_table string, outcome string,"
+    " files_loaded bigint, rows_loaded bigint, target_rows bigint"
 )
 
 
@@ -48,6 +50,13 @@ class Source(NamedTuple):
         )
 
 
+class _Outcome(NamedTuple):
+    outcome: str
+    files_loaded: int = 0
+    rows_loaded: int = 0
+    target_rows: int | None = None
+
+
 def sources_from_settings(settings: Mapping[str, Mapping[str, str]]) -> list[Source]:
     """Sources from ``{name: {setting: value}}``. A missing or unknown setting is an error."""
     sources = []
@@ -75,39 +84,39 @@ def load_sources(
     Nothing is written for a source that is invalid or has no accepted file. Different targets are
     loaded at the same time, the sources of one target in turn.
     """
-    report, by_target = [], defaultdict(list)
+    outcomes, by_target = {}, defaultdict(list)
     for source in sources:
         if source.is_valid():
             by_target[source.target].append(source)
         else:
-            report.append(_entry(source, "invalid"))
+            outcomes[source] = _Outcome("invalid")
     jobs = [partial(_load_target, warehouse, group, load_time) for group in by_target.values()]
-    for entries in side_by_side(warehouse.spark, jobs):
-        report += entries
-    return warehouse.spark.createDataFrame(pa.Table.from_pylist(report, _REPORT))
+    for of_target in side_by_side(warehouse.spark, jobs):
+        outcomes |= of_target
+    report = (
+        (source.source_name, source.target_schema, source.target_table, *outcome)
+        for source, outcome in outcomes.items()
+    )
+    return local_table(warehouse.spark, report, _REPORT_SCHEMA)
 
 
-def _load_target(warehouse: Warehouse, sources: list[Source], load_time: datetime | None):
-    entries = [_load_source(warehouse, source, load_time) for source in sources]
-    loaded = [entry for entry in entries if entry["outcome"] == "loaded"]
-    target_rows = warehouse.read(sources[0].target).count() if loaded else None
-    for entry in loaded:
-        entry["target_rows"] = target_rows
-    return entries
+def _load_target(
+    warehouse: Warehouse, sources: list[Source], load_time: datetime | None
+) -> dict[Source, _Outcome]:
+    outcomes = {source: _load_source(warehouse, source, load_time) for source in sources}
+    loaded = [source for source in sources if outcomes[source].files_loaded]
+    rows = warehouse.read(sources[0].target).count() if loaded else None
+    return outcomes | {source: outcomes[source]._replace(target_rows=rows) for source in loaded}
 
 
-def _load_source(warehouse: Warehouse, source: Source, load_time: datetime | None) -> dict:
+def _load_source(warehouse: Warehouse, source: Source, load_time: datetime | None) -> _Outcome:
     if not FileSystem(warehouse.spark, source.folder).exists(source.folder):
-        return _entry(source, "no_files")
+        return _Outcome("no_files")
     landing = Landing(warehouse.spark, source.folder)
     layout = BY_FORMAT.get(source.file_format, AGREED_CSV)
-    delivery = read_delivery(landing, stamp(landing.files(), load_time), layout)
-    files, rows = delivery.account().selectExpr("count_if(accepted)", "sum(rows_loaded)").first()
+    delivery = read_delivery(landing, materialize(stamp(landing.files(), load_time)), layout)
+    files, rows = delivery.account().agg(F.count_if("accepted"), F.sum("rows_loaded")).first()
     if not files:
-        return _entry(source, "no_files")
+        return _Outcome("no_files")
     Loader(warehouse, source.target).load(delivery, add_columns=layout is not AGREED_CSV)
-    return _entry(source, "loaded", files, rows)
-
-
-def _entry(source: Source, outcome: str, files: int = 0, rows: int = 0) -> dict:
-    return source._asdict() | {"outcome": outcome, "files_loaded": files, "rows_loaded": rows}
+    return _Outcome("loaded", files, rows)

@@ -1,20 +1,22 @@
 """Reading delivered files into accepted records, rejected lines and an account of each file.
 
-Files are read in splits, so one huge file spreads over the cluster like many small ones. Line
-numbers and the verdict on a file's header reach its lines through a summary with one row per
-split.
+Most files are small: each is judged by its header and cut into lines within one task, without a
+shuffle. Large files are read in splits, so that one huge extract spreads over the cluster; line
+numbers and the verdict on the header then reach the lines through a summary of each split.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from quotemill.functions.expressions import named
-from quotemill.sources.landing import Landing
+from quotemill.functions.conditions import filled
+from quotemill.sources.landing import Landing, Period
 from quotemill.sources.layouts import AGREED_CSV, Layout
 from quotemill.storage.scratch import materialize
 
 _FILE = ("file_id", "file_path", "load_timestamp")
+_BYTE_ORDER_MARK = "﻿"
 
 
 @dataclass(frozen=True)
@@ -23,71 +25,88 @@ class Delivery:
 
     lines: DataFrame
 
-    @classmethod
-    def from_numbered_lines(cls, lines: DataFrame, layout: Layout) -> "Delivery":
-        """Read lines that carry their ``line_no`` and the layout's findings on their file."""
-        is_record = f"line_no > {layout.header_lines} AND line != ''"
-        return cls(
-            layout.read_lines(lines).selectExpr(
-                "*",
-                f"{is_record} AS is_record",
-                f"coalesce(file_problem, IF({is_record}, record_problem, NULL)) AS problem",
-            )
-        )
-
     def records(self) -> DataFrame:
         """The accepted records as untrimmed text, with their load time and where they came from."""
-        accepted = self.lines.where("is_record AND problem IS NULL")
-        return accepted.select("record.*", "load_timestamp", "file_id", "line_no")
+        loaded = self.lines.where(_is_loaded())
+        return loaded.select("record.*", "load_timestamp", "file_id", "line_no")
 
     def rejected(self) -> DataFrame:
         """Each rejected record, and each line of a rejected file, as it was sent."""
-        return self.lines.where("problem IS NOT NULL").select(*_FILE, "line_no", "line", "problem")
+        return self.lines.where(filled("problem")).select(*_FILE, "line_no", "line", "problem")
 
     def account(self) -> DataFrame:
         """One row per file: whether it was accepted, and what became of its records."""
-        loaded = "is_record AND problem IS NULL"
+        is_accepted, is_loaded = F.isnull("file_problem"), _is_loaded()
         return self.lines.groupBy(*_FILE, "file_problem").agg(
-            *named(
-                accepted="file_problem IS NULL",
-                rows_loaded=f"count_if({loaded})",
-                keyed_rows=f"count_if({loaded} AND record.quote_ref IS NOT NULL)",
-                rows_rejected="count_if(file_problem IS NULL AND problem IS NOT NULL)",
-            )
+            is_accepted.alias("accepted"),
+            F.count_if(is_loaded).alias("rows_loaded"),
+            F.count_if(is_loaded & filled("record.quote_ref")).alias("keyed_rows"),
+            F.count_if(is_accepted & filled("problem")).alias("rows_rejected"),
         )
 
 
 def read_delivery(landing: Landing, files: DataFrame, layout: Layout = AGREED_CSV) -> Delivery:
-    """Read ``files``: rows of ``landing.files()`` that have been given a load_timestamp."""
-    return delivery_of(fix_positions(landing.lines(files)), files, layout)
-
-
-def fix_positions(lines: DataFrame) -> DataFrame:
-    """Store freshly read lines with a ``position`` that counts up within each split.
-
-    A second scan could split the files differently, for instance after executors were lost.
-    """
-    return materialize(lines.selectExpr("*", "monotonically_increasing_id() AS position"))
+    """Read ``files``: rows of the landing's ``files`` or ``arrivals``, with a load_timestamp."""
+    since, until, any_split = files.agg(
+        F.min("received_at").cast("string"),
+        F.max("received_at").cast("string"),
+        F.bool_or(~landing.is_read_whole),
+    ).first()
+    period = Period(since, until)
+    whole = files if "file_text" in files.columns else landing.with_text(files, period)
+    lines = _lines_of_texts(whole.where(landing.is_read_whole), layout)
+    if any_split:
+        large = files.where(~landing.is_read_whole)
+        lines = lines.unionByName(_lines_of_splits(large, landing.split_lines(period), layout))
+    return _judged(lines, layout)
+
+
+def read_texts(files: DataFrame, layout: Layout = AGREED_CSV) -> Delivery:
+    """Read files given as rows of file_id, file_path, load_timestamp and file_text."""
+    return _judged(_lines_of_texts(files, layout), layout)
+
+
+def first_line(file_text: Column) -> Column:
+    """A file's first line, without byte order mark or line end."""
+    return F.regexp_replace(F.substring_index(file_text, "\n", 1), rf"\A{_BYTE_ORDER_MARK}|\r\z", "")
+
+
+def _lines_of_texts(files: DataFrame, layout: Layout) -> DataFrame:
+    text = F.col("file_text")
+    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    return (
+        layout.inspect_files(files.select(*_FILE, text, first_line(text).alias("first_line")))
+        .select("*", F.posexplode(F.split(unmarked, r"\r?\n")).alias("line_index", "line"))
+        .withColumn("line_no", F.col("line_index").cast("bigint") + 1)
+        .drop("file_text", "first_line", "line_index")
+    )
 
 
-def delivery_of(positioned: DataFrame, files: DataFrame, layout: Layout) -> Delivery:
-    """Read ``files`` from their positioned lines. A file without lines counts as one empty line."""
-    splits = positioned.groupBy("file_path", "split_start").agg(
-        *named(lines="count(*)", start="min(position)", first_line="min_by(line, position)")
-    )
-    so_far = "OVER (PARTITION BY file_path ORDER BY split_start)"
-    splits = splits.selectExpr(
-        "file_path",
-        "split_start",
-        f"sum(lines) {so_far} - lines - start + 1 AS to_line_no",
-        f"first(first_line) {so_far} AS first_line",
+def _lines_of_splits(files: DataFrame, split_lines: DataFrame, layout: Layout) -> DataFrame:
+    """The lines are stored first, because a second scan could split the files differently."""
+    split = ["file_path", "split_start"]
+    lines = materialize(split_lines.withColumn("position", F.monotonically_increasing_id()))
+    so_far = Window.partitionBy("file_path").orderBy("split_start")
+    lines_before = F.sum(F.count("*")).over(so_far) - F.count("*")
+    splits = lines.groupBy(*split).agg(
+        (lines_before + 1 - F.min("position")).alias("to_line_no"),
+        F.first(F.min_by("line", "position")).over(so_far).alias("first_line"),
     )
     splits = files.select(*_FILE).join(splits, "file_path", "left").fillna({"first_line": ""})
     splits = materialize(layout.inspect_files(splits).drop("first_line"))
 
     findings = splits.drop("split_start", "to_line_no").columns
-    numbered = positioned.join(splits, ["file_path", "split_start"]).selectExpr(
-        *findings, "position + to_line_no AS line_no", "line"
-    )
-    blank = splits.where("split_start IS NULL").selectExpr(*findings, "1L", "''")
-    return Delivery.from_numbered_lines(numbered.union(blank), layout)
+    line_no = (F.col("position") + F.col("to_line_no")).alias("line_no")
+    without_lines = splits.where(F.isnull("split_start")).select(*findings, F.lit(1), F.lit(""))
+    return lines.join(splits, split).select(*findings, line_no, "line").union(without_lines)
+
+
+def _judged(lines: DataFrame, layout: Layout) -> Delivery:
+    is_record = (F.col("line_no") > layout.header_lines) & (F.col("line") != "")
+    problem = F.coalesce("file_problem", F.when(is_record, F.col("record_problem")))
+    read = layout.read_lines(lines)
+    return Delivery(read.withColumns({"is_record": is_record, "problem": problem}))
+
+
+def _is_loaded() -> Column:
+    return F.col("is_record") & F.isnull("problem")

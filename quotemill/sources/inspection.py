@@ -1,25 +1,17 @@
 """Looking at delivered files before they are loaded: their layout and their column types."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quotemill.functions.casts import as_day_first_time, as_whole_number
-from quotemill.functions.expressions import literal, literals, named
-from quotemill.functions.text import normal_header
-from quotemill.sources.archive import with_first_line
-from quotemill.sources.delivery import Delivery
+from quotemill.functions.conditions import filled
+from quotemill.functions.text import normal_header, null_if
+from quotemill.sources.delivery import Delivery, first_line
 from quotemill.sources.layouts import NORMAL_HEADERS, SEPARATORS
 
 # A leading zero makes a value a code rather than a number, which keeps phone numbers as text.
-_NUMBER = literal(r"\A[+-]?(?!0[0-9])[0-9]+(?:\.[0-9]+)?\z")
-_TRUE_OR_FALSE = literal(r"(?i)\A(?:true|false)\z")
-
-# The types that a column can be given, narrowest first, each with its test of a value.
-_TYPE_TESTS = {
-    "bigint": f"value RLIKE {_NUMBER} AND {as_whole_number('value', 'bigint')} IS NOT NULL",
-    "double": f"value RLIKE {_NUMBER}",
-    "boolean": f"value RLIKE {_TRUE_OR_FALSE}",
-    "timestamp": f"{as_day_first_time('value')} IS NOT NULL",
-}
+_NUMBER = r"\A[+-]?(?!0[0-9])[0-9]+(?:\.[0-9]+)?\z"
+_TRUE_OR_FALSE = r"(?i)\A(?:true|false)\z"
 
 
 def layout_drift(archive: DataFrame) -> DataFrame:
@@ -28,50 +20,57 @@ def layout_drift(archive: DataFrame) -> DataFrame:
     A header has moved if its rank among the headers that both file and feed have differs, so
     adding or dropping a column moves nothing.
     """
-    cases = " ".join(f"WHEN {literal(name)} THEN {literal(s)}" for name, s in SEPARATORS.items())
-    headers = f"split(first_line, CASE file_format {cases} END)"
-    files = with_first_line(archive.where(f"file_format IN ({literals(SEPARATORS)})")).selectExpr(
-        "file_id",
-        f"array_remove(transform({headers}, name -> {normal_header('name')}), '') AS sent",
-        f"array({literals(NORMAL_HEADERS)}) AS agreed",
-    )
-    shared = files.selectExpr(
-        "*",
-        "array_distinct(filter(sent, name -> array_contains(agreed, name))) AS in_sent_order",
-        "filter(agreed, name -> array_contains(sent, name)) AS in_agreed_order",
+    file_format, header = F.col("file_format"), F.col("header")
+    separator = F.coalesce(*(F.when(file_format == name, s) for name, s in SEPARATORS.items()))
+    names = F.transform(F.split(first_line(F.col("file_text")), separator), normal_header)
+    sent, agreed = F.col("sent"), F.lit(NORMAL_HEADERS)
+
+    def rank_among_shared(headers: Column, others: Column) -> Column:
+        shared = F.filter(headers, lambda name: F.array_contains(others, name))
+        return F.array_position(F.array_distinct(shared), header)
+
+    finding = (
+        F.when(F.size(sent) - F.size(F.array_remove(sent, header)) > 1, "repeated")
+        .when(~F.array_contains(agreed, header), "added")
+        .when(~F.array_contains(sent, header), "missing")
+        .when(rank_among_shared(sent, agreed) != rank_among_shared(agreed, sent), "moved")
     )
-    finding = """CASE
-        WHEN size(sent) - size(array_remove(sent, header)) > 1 THEN 'repeated'
-        WHEN NOT array_contains(agreed, header) THEN 'added'
-        WHEN NOT array_contains(sent, header) THEN 'missing'
-        WHEN array_position(in_sent_order, header) != array_position(in_agreed_order, header)
-            THEN 'moved' END"""
     return (
-        shared.selectExpr("*", "explode(array_union(sent, agreed)) AS header")
-        .selectExpr("file_id", "header", f"{finding} AS finding")
-        .where("finding IS NOT NULL")
+        archive.where(file_format.isin(*SEPARATORS))
+        .select("file_id", F.array_remove(names, "").alias("sent"))
+        .withColumn("header", F.explode(F.array_union(sent, agreed)))
+        .select("file_id", header, finding.alias("finding"))
+        .where(filled("finding"))
     )
 
 
 def column_types(delivery: Delivery) -> DataFrame:
     """The narrowest type that fits all values of each column of each accepted delimited file."""
+    is_record, index, value = F.col("is_record"), F.col("column_index"), F.col("value")
+    inferred = F.when(F.count(value) == 0, "string")
+    for type_name, fits in _type_tests(value).items():
+        inferred = inferred.when(F.count_if(fits) == F.count(value), type_name)
     # The header line takes part without values, so that a file of no records keeps its columns.
-    cells = delivery.lines.where("problem IS NULL AND (is_record OR line_no = 1)").selectExpr(
-        "file_id", "headers", "is_record", "posexplode(cells) AS (column_index, cell)"
-    )
-    values = cells.selectExpr(
-        "file_id",
-        "column_index + 1 AS column_no",
-        "headers[column_index] AS header",
-        "IF(is_record AND cell != '', trim(cell), NULL) AS value",
-    )
-    fits = " ".join(
-        f"WHEN count_if({test}) = count(value) THEN {literal(name)}"
-        for name, test in _TYPE_TESTS.items()
-    )
-    return values.groupBy("file_id", "column_no", "header").agg(
-        *named(
-            filled="count(value)",
-            inferred_type=f"CASE WHEN count(value) = 0 THEN 'string' {fits} ELSE 'string' END",
+    return (
+        delivery.lines.where(F.isnull("problem") & (is_record | (F.col("line_no") == 1)))
+        .select("*", F.posexplode("cells").alias("column_index", "cell"))
+        .select(
+            "file_id",
+            (index + 1).alias("column_no"),
+            F.get("headers", index).alias("header"),
+            F.when(is_record, F.trim(null_if(F.col("cell"), ""))).alias("value"),
         )
+        .groupBy("file_id", "column_no", "header")
+        .agg(F.count(value).alias("filled"), inferred.otherwise("string").alias("inferred_type"))
     )
+
+
+def _type_tests(value: Column) -> dict[str, Column]:
+    """The types that a column can be given, narrowest first, each with its test of a value."""
+    is_number = value.rlike(_NUMBER)
+    return {
+        "bigint": is_number & as_whole_number(value, "bigint").isNotNull(),
+        "double": is_number,
+        "boolean": value.rlike(_TRUE_OR_FALSE),
+        "timestamp": as_day_first_time(value).isNotNull(),
+    }

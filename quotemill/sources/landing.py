@@ -6,90 +6,122 @@ overwritten. Names that start with a dot or an underscore are ignored, so sender
 such a name and rename the finished file.
 """
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+from functools import cache, cached_property
+from typing import NamedTuple
 
-from quotemill.functions.expressions import literal, time_literal
-from quotemill.functions.times import EPOCH
-from quotemill.storage.files import escape_glob
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_STAMPED_NAME = literal(r"^(\d{4}-\d\d-\d\d)T(\d\d)-(\d\d)-(\d\d(?:\.\d{1,6})?)_(-?\d+)\..*|^.*")
-_LISTING = {"recursiveFileLookup": "true"}
-_TEXT = {**_LISTING, "lineSep": "\n"}
+from quotemill.functions.times import MICROSECOND, time_literal
+from quotemill.operators.reshape import local_table
+from quotemill.storage.files import escape_glob, input_files
 
-# Spark finds no line in a file that is empty or holds only a byte order mark.
-BLANK_FILE_SIZE = 3
+# A file of up to this many bytes is read as one value; a larger one in splits, by many tasks.
+LARGEST_WHOLE_FILE = 16 * 2**20
 
+_STAMPED_NAME = r"^(\d{4}-\d\d-\d\d)T(\d\d)-(\d\d)-(\d\d(?:\.\d{1,6})?)_(-?\d+)\..*"
+_COMPRESSED = r"\.(gz|bz2|deflate)$"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_ALL_LEVELS = {"recursiveFileLookup": "true"}
 
-def stamped_name(received_at: str, file_id: str, extension: str) -> str:
-    """SQL for the name under which a file keeps its time of receipt and its id."""
-    stamp = f"translate(CAST({received_at} AS string), ' :', 'T-')"
-    return f"concat({stamp}, '_', {file_id}, '.', {extension})"
+
+class Period(NamedTuple):
+    """The first and last time of receipt of some files."""
+
+    since: str | None
+    until: str | None
+
+
+def stamped_name(received_at: Column, file_id: Column, extension: Column) -> Column:
+    """The name under which a file keeps its time of receipt and its id."""
+    stamp = F.translate(received_at.cast("string"), " :", "T-")
+    return F.format_string("%s_%s.%s", stamp, file_id, extension)
 
 
 class Landing:
-    """The files at or under ``folder`` at the time of construction."""
+    """The files at or under ``folder``, as they are when first asked for."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, largest_whole: int = LARGEST_WHOLE_FILE):
         self._spark = spark
         self._pattern = escape_glob(folder)
-        self._text = spark.read.options(**_TEXT).format("text").load(self._pattern)
+        self._largest_whole = largest_whole
+
+    @cached_property
+    def is_read_whole(self) -> Column:
+        """Whether a row of ``files`` is small and uncompressed, so that ``with_text`` reads it."""
+        return self._fits_whole(F.col("file_path"), F.col("file_size"))
 
     def files(self) -> DataFrame:
         """One row per file: file_id, file_path, received_at and file_size. No file is opened."""
         # Scans skip files of no bytes; only the list of inputs names them.
-        uris = pa.table({"uri": pa.array(self._text.inputFiles(), pa.string())})
-        listed = self._spark.createDataFrame(uris).selectExpr(_file_path("uri"))
-        scanned = self._spark.read.options(**_LISTING).format("binaryFile").load(self._pattern)
-        details = scanned.selectExpr(
-            _file_path("_metadata.file_path"), "length", "modificationTime AS modified"
+        uris = [(uri,) for uri in input_files(self._contents)]
+        listed = local_table(self._spark, uris, "uri string").select(_file_path("uri"))
+        scanned = self._contents.select(_file_path(), "length", "modificationTime")
+        return listed.join(scanned, "file_path", "left").select(*_file_columns())
+
+    def with_text(self, files: DataFrame, period: Period) -> DataFrame:
+        """Those of the files that are read whole, with their ``file_text``."""
+        texts = self._opened(self._contents, period, whole=True).select(_file_path(), _file_text())
+        empty = files.where(F.col("file_size") == 0).where(self.is_read_whole)
+        return texts.join(files, "file_path").unionByName(empty.withColumn("file_text", F.lit("")))
+
+    def split_lines(self, period: Period) -> DataFrame:
+        """The (file_path, split_start, line) of the period's files that are not read whole."""
+        text = self._spark.read.options(**_ALL_LEVELS).text(self._pattern, lineSep="\n")
+        return self._opened(text, period, whole=False).select(
+            _file_path(),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
         )
-        files = listed.join(details, "file_path", "left")
-        return identify(files.selectExpr("file_path", "modified", "nvl(length, 0) AS file_size"))
-
-    def lines(self, files: DataFrame) -> DataFrame:
-        """The lines of at least these files. Files received before or after them are not opened."""
-        since, until = files.selectExpr(
-            "CAST(min(received_at) AS string)", "CAST(max(received_at) AS string)"
-        ).first()
-        received_at = _received_at("_metadata.file_name", "_metadata.file_modification_time")
-        period = f"{received_at} >= {time_literal(since)} AND {received_at} <= {time_literal(until)}"
-        return _lines(self._text.where(period if since else "false"))
-
-
-def stream_lines(spark: SparkSession, folder: str, bytes_per_batch: int | None = None) -> DataFrame:
-    """The lines of the files that arrive under ``folder``. A batch holds whole files."""
-    reader = spark.readStream.schema("value string").options(**_TEXT).format("text")
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    return _lines(reader.load(escape_glob(folder)))
-
-
-def identify(files: DataFrame) -> DataFrame:
-    """Turn the file_path and time ``modified`` of each file into its file_id and received_at."""
-    name = "substring_index(file_path, '/', -1)"
-    given_id = f"try_cast(nullif(regexp_extract({name}, {_STAMPED_NAME}, 5), '') AS bigint)"
-    return files.selectExpr(
-        f"coalesce({given_id}, xxhash64(file_path, modified)) AS file_id",
-        f"{_received_at(name, 'modified')} AS received_at",
-        "* EXCEPT (modified)",
+
+    def arrivals(self, bytes_per_batch: int) -> DataFrame:
+        """A stream of the ``files`` that have any bytes; those read whole have a ``file_text``."""
+        reader = self._spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+        arrived = reader.load(self._pattern, maxBytesPerTrigger=bytes_per_batch, **_ALL_LEVELS)
+        files = arrived.withColumn("file_path", _file_path()).select(*_file_columns(), _file_text())
+        others = files.where(~self.is_read_whole).drop("file_text")
+        return files.where(self.is_read_whole).unionByName(others, allowMissingColumns=True)
+
+    @cached_property
+    def _contents(self) -> DataFrame:
+        return self._spark.read.format("binaryFile").load(self._pattern, **_ALL_LEVELS)
+
+    def _fits_whole(self, name: Column, size: Column) -> Column:
+        return (size <= self._largest_whole) & ~name.rlike(_COMPRESSED)
+
+    def _opened(self, scan: DataFrame, period: Period, whole: bool) -> DataFrame:
+        """Conditions on file metadata keep Spark from opening any other file of the folder."""
+        name, modified = F.col("_metadata.file_name"), F.col("_metadata.file_modification_time")
+        is_due = _received_at(name, modified).between(*map(time_literal, period))
+        return scan.where(is_due & (self._fits_whole(name, F.col("_metadata.file_size")) == whole))
+
+
+@cache
+def _file_columns() -> tuple[Column | str, ...]:
+    name, modified = F.substring_index("file_path", "/", -1), F.col("modificationTime")
+    given_id = _from_stamp(name, "$5").try_cast("bigint")
+    return (
+        F.coalesce(given_id, F.xxhash64("file_path", modified)).alias("file_id"),
+        "file_path",
+        _received_at(name, F.coalesce(modified, F.now())).alias("received_at"),
+        F.zeroifnull("length").alias("file_size"),
     )
 
 
-def _received_at(name: str, modified: str) -> str:
-    stamp = f"nullif(regexp_replace({name}, {_STAMPED_NAME}, '$1 $2:$3:$4'), ' ::')"
-    elapsed = f"unix_micros(coalesce({modified}, now())) * INTERVAL '0.000001' SECOND"
-    return f"coalesce(try_cast({stamp} AS timestamp_ntz), {EPOCH} + {elapsed})"
+def _received_at(name: Column, modified: Column) -> Column:
+    stamped = _from_stamp(name, "$1 $2:$3:$4").try_cast("timestamp_ntz")
+    in_utc = time_literal(datetime(1970, 1, 1)) + F.unix_micros(modified) * F.lit(MICROSECOND)
+    return F.coalesce(stamped, in_utc)
 
 
-def _file_path(uri: str) -> str:
-    return f"replace({uri}, ':///', ':/') AS file_path"
+def _from_stamp(name: Column, groups: str) -> Column:
+    return F.when(name.rlike(_STAMPED_NAME), F.regexp_replace(name, _STAMPED_NAME, groups))
 
 
-def _lines(text: DataFrame) -> DataFrame:
-    return text.where(f"_metadata.file_size > {BLANK_FILE_SIZE}").selectExpr(
-        _file_path("_metadata.file_path"),
-        "_metadata.file_modification_time AS modified",
-        "_metadata.file_block_start AS split_start",
-        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-    )
+def _file_path(uri: str = "_metadata.file_path") -> Column:
+    return F.regexp_replace(uri, "^file:///", "file:/").alias("file_path")
+
+
+def _file_text() -> Column:
+    return F.col("content").cast("string").alias("file_text")

@@ -1,18 +1,19 @@
 """The layouts in which senders deliver the feed, and how each turns lines into raw records."""
 
+import re
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.feed import FIELDS, RECORD_SCHEMA
+from quotemill.feed import FIELDS, RAW_FIELDS, RECORD_SCHEMA
 from quotemill.functions.delimited import field_count, record_problem, split_fields
-from quotemill.functions.expressions import literal, literals
 from quotemill.functions.flat_json import is_flat_object, object_members
-from quotemill.functions.text import ascii_lower, normal_header
+from quotemill.functions.text import normal_header, null_if
+from quotemill.operators.reshape import with_costly_column
 
-NORMAL_HEADERS = tuple(field.header.lower().replace(" ", "").replace("_", "") for field in FIELDS)
+NORMAL_HEADERS = [field.header.lower().replace(" ", "").replace("_", "") for field in FIELDS]
 SEPARATORS = {"csv": ",", "tsv": "\t"}
 
 
@@ -27,22 +28,22 @@ class Layout(ABC):
 
     @abstractmethod
     def read_lines(self, lines: DataFrame) -> DataFrame:
-        """From ``line``, add ``record_problem`` and the struct ``record``; empty fields are null."""
+        """From ``line``, add ``record_problem`` and the struct ``record``, null where empty."""
 
 
 class AgreedCsv(Layout):
     """CSV with exactly the feed's headers in order; their case and outer spaces are free."""
 
     def inspect_files(self, files: DataFrame) -> DataFrame:
-        found = f"transform({split_fields('first_line', ',')}, name -> {ascii_lower('trim(name)')})"
-        agreed = f"array({literals(field.header.lower() for field in FIELDS)})"
-        matches = f"{field_count('first_line', ',')} = {len(FIELDS)} AND {found} = {agreed}"
-        return files.selectExpr("*", f"IF({matches}, NULL, 'wrong_header') AS file_problem")
+        padded = (f" *{re.escape(field.header)} *" for field in FIELDS)
+        header = ",".join(f'(?:{name}|"{name}")' for name in padded)
+        is_agreed = F.col("first_line").rlike(rf"(?i)\A{header}\z")
+        return files.withColumn("file_problem", F.when(~is_agreed, "wrong_header"))
 
     def read_lines(self, lines: DataFrame) -> DataFrame:
         return lines.withColumns(
             {
-                "record_problem": F.expr(record_problem("line", ",", str(len(FIELDS)))),
+                "record_problem": record_problem(F.col("line"), ",", len(FIELDS)),
                 "record": F.from_csv("line", RECORD_SCHEMA, {"escape": '"'}),
             }
         )
@@ -58,22 +59,23 @@ class NamedColumns(Layout):
     separator: str
 
     def inspect_files(self, files: DataFrame) -> DataFrame:
-        headers = files.selectExpr("*", f"{split_fields('first_line', self.separator)} AS headers")
-        names = headers.selectExpr("*", f"transform(headers, h -> {normal_header('h')}) AS names")
-        problem = f"""CASE
-            WHEN {field_count("first_line", self.separator)} IS NULL THEN 'wrong_header'
-            WHEN NOT array_contains(names, {literal(NORMAL_HEADERS[0])}) THEN 'no_key_column'
-            WHEN size(array_distinct(names)) < size(names) THEN 'repeated_column' END"""
-        return _locate_fields(names.selectExpr("*", f"{problem} AS file_problem"))
+        header = F.col("first_line")
+        problem = (
+            F.when(field_count(header, self.separator) == 0, "wrong_header")
+            .when(~F.array_contains("names", NORMAL_HEADERS[0]), "no_key_column")
+            .when(_has_repeats("names"), "repeated_column")
+        )
+        return _locate_fields(
+            files.withColumn("headers", split_fields(header, self.separator))
+            .withColumn("names", F.transform("headers", normal_header))
+            .withColumn("file_problem", problem)
+        )
 
     def read_lines(self, lines: DataFrame) -> DataFrame:
-        return _pick_fields(
-            lines.selectExpr(
-                "*",
-                f"{record_problem('line', self.separator, 'size(names)')} AS record_problem",
-                f"{split_fields('line', self.separator)} AS cells",
-            )
-        )
+        line = F.col("line")
+        problem = record_problem(line, self.separator, F.size("names"))
+        cells = split_fields(line, self.separator)
+        return _pick_fields(lines.withColumns({"record_problem": problem, "cells": cells}))
 
 
 class JsonLines(Layout):
@@ -82,18 +84,19 @@ class JsonLines(Layout):
     header_lines = 0
 
     def inspect_files(self, files: DataFrame) -> DataFrame:
-        return files.selectExpr("*", "CAST(NULL AS string) AS file_problem")
+        return files.withColumn("file_problem", F.lit(None).cast("string"))
 
     def read_lines(self, lines: DataFrame) -> DataFrame:
-        members = lines.selectExpr("*", f"{object_members('line')} AS members").selectExpr(
-            "*",
-            f"transform(members.key, name -> {normal_header('name')}) AS names",
-            "members.value AS cells",
+        line = F.col("line")
+        members = F.when(is_flat_object(line), object_members(line))
+        problem = F.when(F.isnull("members"), "not_a_flat_object")
+        named = (
+            with_costly_column(lines, "members", members)
+            .withColumn("names", F.transform("members.key", normal_header))
+            .withColumn("cells", F.col("members.value"))
+            .withColumn("record_problem", problem.when(_has_repeats("names"), "repeated_column"))
         )
-        problem = f"""CASE
-            WHEN NOT {is_flat_object("line")} THEN 'not_a_flat_object'
-            WHEN size(array_distinct(names)) < size(names) THEN 'repeated_column' END"""
-        return _pick_fields(_locate_fields(members.selectExpr("*", f"{problem} AS record_problem")))
+        return _pick_fields(_locate_fields(named))
 
 
 AGREED_CSV = AgreedCsv()
@@ -103,22 +106,31 @@ BY_FORMAT: dict[str, Layout] = {
 }
 
 
+def _has_repeats(names: str) -> Column:
+    return F.size(F.array_distinct(names)) < F.size(names)
+
+
 def _locate_fields(rows: DataFrame) -> DataFrame:
     """From ``names``, add the index of each feed field, and of the other columns by name."""
-    known = f"array({literals(NORMAL_HEADERS)})"
-    index = "CAST(array_position(names, name) AS int) - 1"
-    return rows.selectExpr(
-        "*",
-        f"transform({known}, name -> {index}) AS field_indexes",
-        f"transform(sort_array(array_except(names, {known})), name -> {index}) AS extra_indexes",
+
+    def index_of(name: Column) -> Column:
+        return F.array_position("names", name).cast("int") - 1
+
+    known = F.lit(NORMAL_HEADERS)
+    unknown = F.sort_array(F.array_except("names", known))
+    return rows.withColumns(
+        {
+            "field_indexes": F.transform(known, index_of),
+            "extra_indexes": F.transform(unknown, index_of),
+        }
     )
 
 
 def _pick_fields(rows: DataFrame) -> DataFrame:
-    fields = ", ".join(
-        f"nullif(get(cells, field_indexes[{index}]), '') AS {field.name}"
-        for index, field in enumerate(FIELDS)
-    )
-    given = "filter(extra_indexes, i -> get(cells, i) != '')"
-    extras = f"map_from_entries(transform({given}, i -> struct(names[i], cells[i])))"
-    return rows.selectExpr("*", f"struct({fields}, {extras} AS extras) AS record")
+    """From ``cells`` and the indexes, add the ``record``."""
+    values = F.transform("field_indexes", lambda index: null_if(F.get("cells", index), ""))
+    given = F.filter("extra_indexes", lambda index: F.get("cells", index) != "")
+    extras = F.transform(given, lambda i: F.struct(F.get("names", i), F.get("cells", i)))
+    fields = (F.get("values", index).alias(name) for index, name in enumerate(RAW_FIELDS))
+    record = F.struct(*fields, F.map_from_entries(extras).alias("extras"))
+    return rows.withColumn("values", values).withColumn("record", record)

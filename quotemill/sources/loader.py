@@ -7,9 +7,10 @@ log, with one row per file.
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quotemill.functions.expressions import time_literal
+from quotemill.functions.times import time_literal
 from quotemill.parallel import side_by_side
 from quotemill.sources.delivery import Delivery
 from quotemill.storage.table import Step
@@ -24,8 +25,8 @@ _ADDED = "added_"
 
 def stamp(files: DataFrame, load_time: datetime | None = None) -> DataFrame:
     """Give files the load_timestamp of their rows: ``load_time``, or else when they came."""
-    moment = time_literal(load_time) if load_time else "received_at"
-    return files.selectExpr("*", f"{moment} AS load_timestamp")
+    moment = time_literal(load_time) if load_time else F.col("received_at")
+    return files.withColumn("load_timestamp", moment)
 
 
 class Loader:
@@ -38,7 +39,7 @@ class Loader:
         self.log = warehouse.table(f"load_log.{target}")
 
     def has_loaded(self, step: Step) -> bool:
-        return all(t.version().includes(step) for t in (self.raw, self.quarantine, self.log))
+        return all(table.has_taken(step) for table in (self.raw, self.quarantine, self.log))
 
     def load(self, delivery: Delivery, step: Step | None = None, add_columns: bool = False):
         """Append the records, quarantine the rest and log the files.
@@ -61,14 +62,15 @@ class Loader:
     def _with_added_columns(self, records: DataFrame) -> DataFrame:
         stored = self.raw.read().columns if self.raw.exists() else []
         known = [name.removeprefix(_ADDED) for name in stored if name.startswith(_ADDED)]
-        sent = records.selectExpr("explode(map_keys(extras)) AS name").distinct()
-        new = sent.where(sent.name.rlike(r"\A[a-z0-9]+\z") & ~sent.name.isin(known))
+        sent = records.select(F.explode(F.map_keys("extras")).alias("name")).distinct()
+        new = sent.where(sent["name"].rlike(r"\A[a-z0-9]+\z") & ~sent["name"].isin(known))
         room = MOST_ADDED_COLUMNS - len(known)
         names = [*known, *(name for (name,) in new.orderBy("name").take(room))]
-        return records.selectExpr("*", *(f"extras['{name}'] AS {_ADDED}{name}" for name in names))
+        return records.withColumns({_ADDED + name: F.col("extras")[name] for name in names})
 
 
-def describe_extras(extras: str) -> str:
-    """SQL that lists a record's unknown columns as header=value;... or gives null for none."""
-    pairs = f"transform(sort_array(map_entries({extras})), e -> concat(e.key, '=', e.value))"
-    return f"nullif(array_join({pairs}, ';'), '')"
+def describe_extras(extras: Column | str) -> Column:
+    """A record's unknown columns as header=value;header=value, or null if it has none."""
+    entries = F.sort_array(F.map_entries(extras))
+    pairs = F.transform(entries, lambda entry: F.concat_ws("=", entry["key"], entry["value"]))
+    return F.when(F.size(extras) > 0, F.array_join(pairs, ";"))

@@ -3,9 +3,9 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill.feed import RAW_COLUMNS, RAW_FIELDS
-from quotemill.functions.expressions import literals
 from quotemill.operators.reshape import earlier_and_later
 from quotemill.parallel import side_by_side
 from quotemill.sources.archive import read_archived, subfolder, unpack
@@ -32,16 +32,16 @@ def load_inbound_files(spark: SparkSession, dataset: str) -> DataFrame:
     landing = Landing(spark, deliver_inbound_files(spark, dataset))
     portions = earlier_and_later(_listed(landing), "received_at")
     raw = _load_in_turn(spark, landing, [(files, AGREED_CSV) for files in portions])
-    return raw.selectExpr(*RAW_COLUMNS)
+    return raw.select(*RAW_COLUMNS)
 
 
 def load_configured_sources(spark: SparkSession, dataset: str) -> DataFrame:
     """Load the folder of each row of load_sources into its target, and report on each source."""
     landing = deliver_inbound_files(spark, dataset)
-    sources = [
-        source if source.folder is None else source._replace(folder=subfolder(landing, source.folder))
-        for source in sources_from_table(read_table(spark, dataset, "load_sources"))
-    ]
+    sources = []
+    for source in sources_from_table(read_table(spark, dataset, "load_sources")):
+        folder = None if source.folder is None else subfolder(landing, source.folder)
+        sources.append(source._replace(folder=folder))
     return load_sources(Warehouse.scratch(spark), sources)
 
 
@@ -51,8 +51,8 @@ def load_changed_layouts(spark: SparkSession, dataset: str) -> DataFrame:
     portions = earlier_and_later(_listed(landing), "received_at")
     deliveries = [(files, BY_FORMAT["csv"]) for files in portions]
     raw = _load_in_turn(spark, landing, deliveries, add_columns=True)
-    extra_fields = f"{describe_extras('extras')} AS extra_fields"
-    return raw.selectExpr("file_id", "line_no", *RAW_FIELDS, extra_fields, "load_timestamp")
+    extra_fields = describe_extras("extras").alias("extra_fields")
+    return raw.select("file_id", "line_no", *RAW_FIELDS, extra_fields, "load_timestamp")
 
 
 def load_other_formats(spark: SparkSession, dataset: str) -> DataFrame:
@@ -60,9 +60,9 @@ def load_other_formats(spark: SparkSession, dataset: str) -> DataFrame:
     formats = ["tsv", "jsonl"]
     landing = _deliver_variant_files(spark, dataset, formats)
     files = _listed(landing)
-    deliveries = [(files.where(f"endswith(file_path, '.{f}')"), BY_FORMAT[f]) for f in formats]
+    deliveries = [(files.where(files["file_path"].endswith(f)), BY_FORMAT[f]) for f in formats]
     raw = _load_in_turn(spark, landing, deliveries)
-    return raw.selectExpr("file_id", "line_no", *RAW_COLUMNS)
+    return raw.select("file_id", "line_no", *RAW_COLUMNS)
 
 
 def layout_drift_report(spark: SparkSession, dataset: str) -> DataFrame:
@@ -79,8 +79,8 @@ def infer_column_types(spark: SparkSession, dataset: str) -> DataFrame:
 def _deliver_variant_files(spark: SparkSession, dataset: str, formats: list[str]) -> Landing:
     folder = new_folder(spark, "landing")
     archive = read_table(spark, dataset, "variant_files")
-    wanted = archive.where(f"file_format IN ({literals(formats)})")
-    unpack(wanted, folder, label="file_format", extension="file_format")
+    wanted = archive.where(F.col("file_format").isin(formats))
+    unpack(wanted, folder, label="file_format")
     return Landing(spark, folder)
 
 

@@ -3,7 +3,23 @@
 import re
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Below this size, a pass over the data costs less than the Spark job that would avoid it.
+SMALL_BYTES = 16 * 2**20
+
+
+def is_small(scanned: DataFrame) -> bool:
+    """Whether a batch scan covers fewer than ``SMALL_BYTES`` of files. It runs no job."""
+    if scanned.isStreaming:
+        return False
+    return scanned._jdf.queryExecution().analyzed().stats().sizeInBytes() < SMALL_BYTES
+
+
+def input_files(scanned: DataFrame) -> list[str]:
+    """``inputFiles()`` in one call to the JVM, instead of two calls for every file."""
+    strings = getattr(scanned.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    return strings.join("\r\n", scanned._jdf.inputFiles()).splitlines()
 
 
 def plain_path(uri: str) -> str:

@@ -7,6 +7,7 @@ Nothing is ever changed or deleted. A table has one writer at a time.
 """
 
 import json
+import posixpath
 import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quotemill.operators.joins import with_keys, without_keys
-from quotemill.storage.files import FileSystem, escape_glob, plain_path
+from quotemill.storage.files import FileSystem, escape_glob, input_files, is_small, plain_path
+from quotemill.storage.scratch import materialize
 
 
 class Step(NamedTuple):
@@ -80,6 +82,10 @@ class Table:
         """Whether the table was ever written, even if it has no rows."""
         return self.version().number > 0
 
+    def has_taken(self, step: Step | None) -> bool:
+        """Whether the write of that step is already part of the table."""
+        return self.version().includes(step)
+
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later writes do not affect them."""
         version = version or self.version()
@@ -129,7 +135,8 @@ class Table:
         """Drop the stored rows whose keys occur in ``rows`` or ``remove``, then add ``rows``.
 
         Repeated keys within ``rows`` all stay. Only the files that hold a dropped row are
-        rewritten; of the others, only the key columns are read.
+        rewritten; of the others, only the key columns are read. A small table is rewritten whole,
+        which also merges its small files.
         """
         current = self.version()
         if current.includes(step):
@@ -149,15 +156,19 @@ class Table:
             return paths
         keys = dropped.columns
         stored = self._scan(schema, paths)
-        hits = with_keys(stored.select(*keys, "_metadata.file_path"), dropped, keys, match_nulls)
+        if is_small(stored):
+            return [self._write(without_keys(stored, dropped, keys, match_nulls).hint("rebalance"))]
+        located = stored.select(*keys, "_metadata.file_path")
+        # Most keys of a batch are new, so the few that hit can often be broadcast to the rewrite.
+        hits = materialize(with_keys(located, dropped, keys, match_nulls))
         touched = {plain_path(uri) for (uri,) in hits.select("file_path").distinct().collect()}
         if not touched:
             return paths
-        files = set(map(plain_path, stored.inputFiles()))
+        files = set(map(plain_path, input_files(stored)))
         if not touched <= files:
             raise RuntimeError(f"files of {self.name} changed during an upsert: {touched - files}")
-        survivors = without_keys(self._scan(schema, sorted(touched)), dropped, keys, match_nulls)
-        return [*sorted(files - touched), self._write(survivors)]
+        survivors = without_keys(self._scan(schema, sorted(touched)), hits, keys, match_nulls)
+        return [*_untouched(paths, files, touched), self._write(survivors)]
 
     def _widened(self, current: Version, incoming: StructType) -> StructType:
         fields = {field.name: field for field in StructType.fromJson(current.schema)}
@@ -196,3 +207,11 @@ class Table:
 
     def _version_file(self, number: int) -> str:
         return f"{self._folder}/versions/{number:010d}.json"
+
+
+def _untouched(paths: Sequence[str], files: set[str], touched: set[str]) -> list[str]:
+    """``paths`` without the ``touched`` files. A folder that has none of them stays one entry."""
+    whole = set(paths) - set(map(posixpath.dirname, touched))
+    return sorted(
+        {folder if (folder := posixpath.dirname(f)) in whole else f for f in files - touched}
+    )

@@ -1,10 +1,14 @@
 """Live views of a stream of staged quotes: hourly volumes, payouts and stalled applications."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.functions.expressions import filled, literal, named, time_literal
-from quotemill.functions.times import HOUR, epoch_micros, hour_of
+from quotemill.feed import DISBURSED, PASS, REFER
+from quotemill.functions.conditions import filled, has_status
+from quotemill.functions.times import hour_of, period_number, time_literal
 from quotemill.models.structured import RECENCY
 from quotemill.operators.incremental import high_water_mark
 from quotemill.operators.joins import without_keys
@@ -35,19 +39,17 @@ STATE_COLUMNS = ("application_ref", *RECENCY, "status", "customer_ref")
 def count_hourly(streams: Streams, staged: DataFrame) -> list[StreamingQuery]:
     """Keep the distinct quotes, applications and payouts per brand and hour of event time."""
     table = streams.warehouse.table(HOURLY_VOLUMES)
-    is_payout = "status = 'Disbursed' AND loan_ref IS NOT NULL"
+    is_payout = has_status(DISBURSED) & filled("loan_ref")
     volumes = (
         staged.where(filled("event_timestamp"))
         .select(*VOLUME_COLUMNS)
         .distinct()
-        .groupBy(*named(hour_start=hour_of("event_timestamp")), "brand")
+        .groupBy(hour_of("event_timestamp").alias("hour_start"), "brand")
         .agg(
-            *named(
-                quote_events="count(*)",
-                application_events="count(application_ref)",
-                disbursals=f"count_if({is_payout})",
-                disbursed_value=f"sum(IF({is_payout}, coalesce(loan_value, 0), 0))",
-            )
+            F.count("*").alias("quote_events"),
+            F.count("application_ref").alias("application_events"),
+            F.count_if(is_payout).alias("disbursals"),
+            F.sum(F.zeroifnull(F.when(is_payout, F.col("loan_value")))).alias("disbursed_value"),
         )
     )
 
@@ -57,36 +59,35 @@ def count_hourly(streams: Streams, staged: DataFrame) -> list[StreamingQuery]:
     return [streams.start(HOURLY_VOLUMES, volumes, write, "update")]
 
 
-def match_payouts(streams: Streams, staged: DataFrame, hours: int = 168) -> list[StreamingQuery]:
-    """Append each pair of a pass and a payout of its application at most ``hours`` later.
+def match_payouts(
+    streams: Streams, staged: DataFrame, within: timedelta = timedelta(weeks=1)
+) -> list[StreamingQuery]:
+    """Append each pair of a pass and a payout of its application that follows ``within`` a time.
 
     Time is cut into periods of that length, which are part of the join key. A pass waits in its
     own period and the next, so it meets only payouts near it, whichever arrives first.
     """
-    events = staged.where(filled(*PAYOUT_COLUMNS)).select(*PAYOUT_COLUMNS)
-    period = f"floor({epoch_micros('event_timestamp')} / {hours * HOUR})"
-
-    def side(status: str, quote_ref: str, moment: str, periods: str) -> DataFrame:
-        distinct = events.where(f"status = {literal(status)}").drop("status").distinct()
-        return distinct.selectExpr(
-            "application_ref",
-            f"quote_ref AS {quote_ref}",
-            f"event_timestamp AS {moment}",
-            f"{periods} AS period",
-        )
+    period = period_number("event_timestamp", within)
 
-    passes = side("Pass", "pass_quote_ref", "passed_at", f"explode(array({period}, {period} + 1))")
-    payouts = side("Disbursed", "payout_quote_ref", "paid_at", period)
-    matches = (
-        passes.join(payouts, ["application_ref", "period"])
-        .where(f"paid_at >= passed_at AND paid_at <= passed_at + INTERVAL {hours} HOURS")
-        .drop("period")
+    def events(status: str, periods: Column) -> DataFrame:
+        rows = staged.where(filled(*PAYOUT_COLUMNS) & has_status(status))
+        return rows.select(*PAYOUT_COLUMNS).drop("status").distinct().withColumn("period", periods)
+
+    passes = events(PASS, F.explode(F.array(period, period + 1))).withColumnsRenamed(
+        {"quote_ref": "pass_quote_ref", "event_timestamp": "passed_at"}
+    )
+    payouts = events(DISBURSED, period).withColumnsRenamed(
+        {"quote_ref": "payout_quote_ref", "event_timestamp": "paid_at"}
     )
+    in_time = F.col("paid_at").between(F.col("passed_at"), F.col("passed_at") + within)
+    matches = passes.join(payouts, ["application_ref", "period"]).where(in_time).drop("period")
     return [streams.start(PASS_PAYOUTS, matches, streams.warehouse.table(PASS_PAYOUTS).append)]
 
 
-def list_stalled(streams: Streams, staged: DataFrame, hours: int = 336) -> list[StreamingQuery]:
-    """Keep a work list of passed or referred applications silent for more than ``hours``.
+def list_stalled(
+    streams: Streams, staged: DataFrame, patience: timedelta = timedelta(weeks=2)
+) -> list[StreamingQuery]:
+    """Keep a work list of passed or referred applications silent for longer than ``patience``.
 
     The clock is the greatest event time seen. It is stored with the list, so both always agree.
     Plain quotes move it too: they are reduced to one row, that of the null application.
@@ -95,20 +96,20 @@ def list_stalled(streams: Streams, staged: DataFrame, hours: int = 336) -> list[
     stalled = streams.warehouse.table(STALLED_APPLICATIONS)
     key = ["application_ref"]
 
-    def overdue(clock: str | None) -> str:
-        return f"waiting_since < {time_literal(clock)} - INTERVAL {hours} HOURS" if clock else "false"
+    def is_overdue(clock: str | None) -> Column:
+        return F.col("waiting_since") < time_literal(clock) - patience if clock else F.lit(False)
 
     def write(changed: DataFrame, step: Step) -> None:
-        changed = materialize(changed)
-        now_waiting = changed.where(f"{filled(*key)} AND status IN ('Pass', 'Refer')").selectExpr(
-            *key, "customer_ref", "quote_ref", "status", "event_timestamp AS waiting_since"
+        changed = materialize(changed.withColumnRenamed("event_timestamp", "waiting_since"))
+        now_waiting = changed.where(filled(*key) & has_status(PASS, REFER)).select(
+            *key, "customer_ref", "quote_ref", "status", "waiting_since"
         )
         waiting.upsert(now_waiting, key, step, remove=changed)
 
         before = stalled.version().note.get("clock")
-        clock = max(filter(None, [before, high_water_mark(changed, "event_timestamp")]), default=None)
-        just_overdue = waiting.read().where(f"{overdue(clock)} AND NOT {overdue(before)}")
-        listed = without_keys(just_overdue, changed, key).union(now_waiting.where(overdue(clock)))
+        clock = max(filter(None, [before, high_water_mark(changed, "waiting_since")]), default=None)
+        just_overdue = waiting.read().where(is_overdue(clock) & ~is_overdue(before))
+        listed = without_keys(just_overdue, changed, key).union(now_waiting.where(is_overdue(clock)))
         stalled.upsert(listed, key, step, {"clock": clock}, remove=changed)
 
     events = staged.where(filled("event_timestamp")).select(*STATE_COLUMNS)

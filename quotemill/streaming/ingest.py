@@ -1,21 +1,23 @@
 """Streams from delivered files to raw, and from raw to staging and the customer table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.feed import RAW_COLUMNS, RAW_FIELDS, STAGED_FIELDS
-from quotemill.functions.expressions import filled, named
+from quotemill.functions.conditions import filled
 from quotemill.functions.text import fingerprint
 from quotemill.models.staging import stage, unreadable_rows
 from quotemill.models.structured import latest_customer_quotes
 from quotemill.operators.joins import with_keys, without_keys
-from quotemill.sources.delivery import delivery_of, fix_positions
-from quotemill.sources.landing import BLANK_FILE_SIZE, Landing, identify, stream_lines
-from quotemill.sources.layouts import AGREED_CSV
+from quotemill.sources.delivery import read_delivery
+from quotemill.sources.landing import LARGEST_WHOLE_FILE, Landing
 from quotemill.sources.loader import RAW_TABLE, Loader, stamp
 from quotemill.storage.scratch import materialize
 from quotemill.storage.table import Step
-from quotemill.streaming.runner import Streams
+from quotemill.streaming.runner import BYTES_PER_BATCH, Streams
 
 DISTINCT_QUOTES = "live.staged_quotes"
 LIVE_QUARANTINE = "quarantine.live_unreadable_rows"
@@ -24,24 +26,23 @@ REPEATED_QUOTES = "live.repeated_quotes"
 
 
 def load_files(
-    streams: Streams, inbound: str, target: str = RAW_TABLE, bytes_per_batch: int | None = None
+    streams: Streams, inbound: str, target: str = RAW_TABLE, largest_whole: int = LARGEST_WHOLE_FILE
 ) -> list[StreamingQuery]:
     """Append each CSV file that arrives under ``inbound`` to the raw table exactly once."""
-    spark = streams.warehouse.spark
+    current_landing = partial(Landing, streams.warehouse.spark, inbound, largest_whole)
     loader = Loader(streams.warehouse, target)
 
-    def write(lines: DataFrame, step: Step) -> None:
-        positioned = fix_positions(lines)
-        files = identify(positioned.select("file_path", "modified").distinct())
-        # An empty file brings no line into the batch, so it is found by listing.
-        blank = Landing(spark, inbound).files().where(f"file_size <= {BLANK_FILE_SIZE}")
+    def write(arrived: DataFrame, step: Step) -> None:
+        landing = current_landing()
+        # An empty file brings no row into the batch, so it is found by listing.
+        empty = landing.files().where(F.col("file_size") == 0).withColumn("file_text", F.lit(""))
         if loader.log.exists():
-            blank = without_keys(blank, loader.log.read().where("NOT accepted"), ["file_id"])
-        files = stamp(files.unionByName(blank.drop("file_size")))
-        loader.load(delivery_of(positioned, files, AGREED_CSV), step)
+            empty = without_keys(empty, loader.log.read().where(~F.col("accepted")), ["file_id"])
+        files = materialize(stamp(empty.unionByName(arrived)))
+        loader.load(read_delivery(landing, files), step)
 
-    lines = stream_lines(spark, inbound, bytes_per_batch)
-    return [streams.start(f"load_files.{target}", lines, write)]
+    arrivals = current_landing().arrivals(BYTES_PER_BATCH)
+    return [streams.start(f"load_files.{target}", arrivals, write)]
 
 
 def stage_distinct(streams: Streams, raw: DataFrame) -> list[StreamingQuery]:
@@ -49,10 +50,10 @@ def stage_distinct(streams: Streams, raw: DataFrame) -> list[StreamingQuery]:
 
     The state holds 32 bytes for each record seen, however long the record is.
     """
-    records = stage(raw).selectExpr("*", f"{fingerprint(*STAGED_FIELDS)} AS fingerprint")
+    records = stage(raw).withColumn("fingerprint", fingerprint(*STAGED_FIELDS))
     outputs = {
         DISTINCT_QUOTES: records.dropDuplicates(["fingerprint"]).drop("fingerprint"),
-        LIVE_QUARANTINE: unreadable_rows(raw.selectExpr(*RAW_COLUMNS)),
+        LIVE_QUARANTINE: unreadable_rows(raw.select(*RAW_COLUMNS)),
     }
     return [
         streams.start(table, rows, streams.warehouse.table(table).append)
@@ -83,17 +84,15 @@ def watch_repeats(streams: Streams, raw: DataFrame) -> list[StreamingQuery]:
     table = streams.warehouse.table(REPEATED_QUOTES)
     repeats = (
         raw.where(filled("quote_ref"))
-        .selectExpr("quote_ref", "load_timestamp", f"{fingerprint(*RAW_FIELDS)} AS record")
+        .withColumn("record", fingerprint(*RAW_FIELDS))
         .groupBy("quote_ref")
         .agg(
-            *named(
-                occurrences="count(*)",
-                conflicting="min(record) != max(record)",
-                first_load="min(load_timestamp)",
-                last_load="max(load_timestamp)",
-            )
+            F.count("*").alias("occurrences"),
+            (F.min("record") != F.max("record")).alias("conflicting"),
+            F.min("load_timestamp").alias("first_load"),
+            F.max("load_timestamp").alias("last_load"),
         )
-        .where("occurrences > 1")
+        .where(F.col("occurrences") > 1)
     )
 
     def write(changed: DataFrame, step: Step) -> None:

@@ -13,6 +13,9 @@ from quotemill.storage.files import escape_glob
 from quotemill.storage.table import Step
 from quotemill.storage.warehouse import Warehouse
 
+# A backlog is taken in batches of this size, which also bounds what one key can bring to one task.
+BYTES_PER_BATCH = 8 * 2**30
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _PATIENCE_SECONDS = 5
 
@@ -28,9 +31,15 @@ _STATE_ON_DISK = {
 _starting = threading.Lock()
 
 
-def stream_table(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+def stream_table(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+) -> DataFrame:
     """The rows of the Parquet files that are in ``folder`` or arrive there."""
-    return spark.readStream.schema(schema).parquet(escape_glob(folder))
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(escape_glob(folder))
 
 
 @dataclass(frozen=True)

@@ -5,12 +5,15 @@ all of a customer's events to one task. So the events are kept in a table instea
 works out again only the stretch of each customer's time that it can have changed.
 """
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.functions.expressions import filled, named
+from quotemill.functions.conditions import filled
+from quotemill.functions.times import period_number
 from quotemill.operators.joins import lookup
-from quotemill.operators.ordered import in_order, last_before
 from quotemill.storage.scratch import materialize
 from quotemill.storage.table import Step
 from quotemill.streaming.runner import Streams
@@ -25,57 +28,57 @@ _SESSION = ["customer_ref", "session_start"]
 
 
 def track_sessions(
-    streams: Streams, staged: DataFrame, pause_minutes: int = 30
+    streams: Streams, staged: DataFrame, pause: timedelta = timedelta(minutes=30)
 ) -> list[StreamingQuery]:
-    """Keep a table of sessions, where a pause of more than ``pause_minutes`` starts a new one."""
+    """Keep a table of sessions, where a gap of more than ``pause`` starts a new one."""
     events = streams.warehouse.table(SESSION_EVENTS)
     sessions = streams.warehouse.table(SESSIONS)
-    pause = f"INTERVAL {pause_minutes} MINUTES"
+    time, since, until = F.col("event_timestamp"), F.col("since"), F.col("until")
 
     def write(arrived: DataFrame, step: Step) -> None:
         events.append(arrived, step)
         if not sessions.exists():
             sessions.overwrite(sessions_of(events.read(), pause), step)
             return
-        reach = _stretches(
-            arrived.selectExpr(*_CUSTOMER, f"event_timestamp - {pause}", f"event_timestamp + {pause}")
-        )
+        news = materialize(_stretches(arrived.select(*_CUSTOMER, time, time)))
         reopened = materialize(
-            lookup(sessions.read(), reach, _CUSTOMER, "inner")
-            .where("session_start <= until AND session_end >= since")
+            lookup(sessions.read(), news, _CUSTOMER, "inner")
+            .where(F.col("session_start") <= until + pause)
+            .where(F.col("session_end") >= since - pause)
             .select(*_SESSION, "session_end")
         )
-        redone = _stretches(
-            reopened.union(arrived.select(*_CUSTOMER, "event_timestamp", "event_timestamp"))
-        )
-        within = lookup(events.read(), redone, _CUSTOMER, "inner").where(
-            "event_timestamp >= since AND event_timestamp <= until"
-        )
-        fresh = sessions_of(within.drop("since", "until"), pause)
+        redone = lookup(events.read(), _stretches(news.union(reopened)), _CUSTOMER, "inner")
+        fresh = sessions_of(redone.where(time.between(since, until)), pause)
         sessions.upsert(fresh, _SESSION, step, remove=reopened)
 
-    quotes = staged.where(filled("customer_ref", "event_timestamp")).selectExpr(
-        *SESSION_COLUMNS[:-1], "application_ref IS NOT NULL AS applied"
-    )
+    quotes = staged.where(filled("customer_ref", "event_timestamp")).select(*SESSION_COLUMNS)
     return [streams.start(SESSIONS, quotes, write)]
 
 
-def sessions_of(events: DataFrame, pause: str) -> DataFrame:
-    """The sessions of these events, for a ``pause`` given as a SQL interval."""
-    opening = f"IF(event_timestamp <= previous_at + {pause}, NULL, event_timestamp)"
+def sessions_of(events: DataFrame, pause: timedelta) -> DataFrame:
+    """The sessions of these events.
+
+    Time is cut into slots as long as the pause, within which no session can end. The window that
+    finds the openings sees one row per slot, so it is bounded by time however busy a customer is.
+    """
+    time, slot = F.col("event_timestamp"), [*_CUSTOMER, "slot"]
+    slotted = events.withColumn("slot", period_number("event_timestamp", pause))
+    in_turn = Window.partitionBy(*_CUSTOMER).orderBy("slot")
+    goes_on = F.col("first_at") <= F.lag("last_at").over(in_turn) + pause
+    starts = (
+        slotted.groupBy(*slot)
+        .agg(F.min(time).alias("first_at"), F.max(time).alias("last_at"))
+        .withColumn("opening", F.when(goes_on, None).otherwise(F.col("first_at")))
+        .select(*slot, F.max("opening").over(in_turn).alias("session_start"))
+    )
     return (
-        in_order(events.distinct(), _CUSTOMER, ["event_timestamp", "quote_ref"])
-        .scan(previous_at=last_before("event_timestamp"))
-        .scan(last_opening=last_before(opening))
-        .rows()
-        .groupBy(*_CUSTOMER, *named(session_start=f"coalesce({opening}, last_opening)"))
+        lookup(slotted, starts, slot)
+        .groupBy(*_SESSION)
         .agg(
-            *named(
-                session_end="max(event_timestamp)",
-                quotes="count(DISTINCT quote_ref)",
-                brands="count(DISTINCT brand)",
-                applied="bool_or(applied)",
-            )
+            F.max(time).alias("session_end"),
+            F.count_distinct("quote_ref").alias("quotes"),
+            F.count_distinct("brand").alias("brands"),
+            F.bool_or(filled("application_ref")).alias("applied"),
         )
     )
 
@@ -83,4 +86,4 @@ def sessions_of(events: DataFrame, pause: str) -> DataFrame:
 def _stretches(periods: DataFrame) -> DataFrame:
     """From rows of (customer, start, end), the one stretch of time that covers each customer's."""
     grouped = periods.toDF(*_CUSTOMER, "since", "until").groupBy(*_CUSTOMER)
-    return grouped.agg(*named(since="min(since)", until="max(until)"))
+    return grouped.agg(F.min("since").alias("since"), F.max("until").alias("until"))
