@@ -1,6 +1,5 @@
 """Customers by brand and over time."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, GroupedData
@@ -55,7 +54,7 @@ def detail_versions(staged: DataFrame) -> DataFrame:
     )
 
 
-def known_at(staged: DataFrame, report_dates: Sequence[date]) -> DataFrame:
+def known_at(staged: DataFrame, *report_dates: date) -> DataFrame:
     """Each customer as known from the rows loaded before each of the dates began.
 
     Rows are reduced under the first date that knew them, and only then passed on to later dates.

@@ -66,7 +66,7 @@ def customer_history(spark: SparkSession, dataset: str) -> DataFrame:
 
 def customers_as_of(spark: SparkSession, dataset: str, report_dates=REPORT_DATES) -> DataFrame:
     """What was known about each customer at past reporting dates."""
-    return customers.known_at(stored_quotes(spark, dataset), report_dates)
+    return customers.known_at(stored_quotes(spark, dataset), *report_dates)
 
 
 def quote_velocity(spark: SparkSession, dataset: str) -> DataFrame:

@@ -3,13 +3,16 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import functions as F
 
-from quotemill.models.catalog import MODELS
+from quotemill.feed import RAW_SCHEMA, STAGED_SCHEMA
+from quotemill.functions.times import utc_now
+from quotemill.models.catalog import STAGING
 from quotemill.operators.incremental import FLOOR
-from quotemill.plans import restaging
+from quotemill.plans import restaging, upkeep
 from quotemill.plans.build import Build
 from quotemill.plans.daily import DailyJob, refresh
 from quotemill.plans.reports import REPORTS, run_report
@@ -17,9 +20,12 @@ from quotemill.quality.checks import CheckReport, check_warehouse
 from quotemill.session import build_session
 from quotemill.settings import Settings
 from quotemill.sources.configured import load_sources, sources_from_settings
+from quotemill.storage.scratch import workspace
 from quotemill.storage.warehouse import Warehouse
-from quotemill.streaming.ingest import load_files
-from quotemill.streaming.runner import Streams, await_all
+from quotemill.streaming import activity, ingest, sessions
+from quotemill.streaming.runner import Streams, await_all, stream_table
+
+CUSTOMER_CHANGES = "reports.customer_detail_changes"
 
 _SHOWN_ROWS = 100
 _RESTAGING = {
@@ -28,6 +34,16 @@ _RESTAGING = {
     "merge": restaging.merge_corrections,
     "strict": restaging.stage_whole_loads,
 }
+# Each streaming job, and the schema of the rows that it follows.
+_LIVE_JOBS = {
+    "staged_quotes": (ingest.stage_distinct, RAW_SCHEMA),
+    "customers": (ingest.track_customers, RAW_SCHEMA),
+    "repeated_quotes": (ingest.watch_repeats, RAW_SCHEMA),
+    "hourly_volumes": (activity.count_hourly, STAGED_SCHEMA),
+    "pass_payouts": (activity.match_payouts, STAGED_SCHEMA),
+    "stalled_applications": (activity.list_stalled, STAGED_SCHEMA),
+    "quote_sessions": (sessions.track_sessions, STAGED_SCHEMA),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -36,32 +52,30 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("quotemill").setLevel(logging.INFO)
     settings = Settings.read(arguments.settings)
     warehouse = Warehouse(build_session(), settings.warehouse)
-    return 0 if arguments.command(warehouse, settings, arguments) else 1
+    with workspace(warehouse.spark):
+        return 0 if arguments.command(warehouse, settings, arguments) else 1
 
 
 def daily(warehouse: Warehouse, settings: Settings, arguments: Namespace) -> bool:
     """Finish any interrupted run, load the new files, update every model and run the checks."""
-    job = DailyJob(warehouse, arguments.inbound, settings.rules(warehouse.spark), settings.models())
-    reports = job.catch_up() if arguments.by_day else [job.run(arguments.load_time, arguments.reload)]
+    rules = settings.rules(warehouse.spark)
+    job = DailyJob(warehouse, arguments.inbound, rules, settings.all_models())
+    if not arguments.by_day:
+        return _verdict(job.run(arguments.load_time, arguments.reload))
+    reports = job.catch_up()
     return not reports or _verdict(reports[-1])
 
 
 def load(warehouse: Warehouse, settings: Settings, arguments: Namespace) -> bool:
     """Append the files of every configured source to its target table."""
-    report = load_sources(warehouse, sources_from_settings(settings.sources), arguments.load_time)
-    report.show(_SHOWN_ROWS, truncate=False)
-    return report.where(F.col("outcome") != "loaded").isEmpty()
-
-
-def watch(warehouse: Warehouse, settings: Settings, arguments: Namespace) -> bool:
-    """Append each file that arrives in a folder to the raw table, as a stream."""
-    await_all(load_files(Streams(warehouse, arguments.every), arguments.inbound, settings.raw_table))
-    return True
+    outcomes = load_sources(warehouse, sources_from_settings(settings.sources), arguments.load_time)
+    outcomes.show(_SHOWN_ROWS, truncate=False)
+    return outcomes.where(F.col("outcome") != "loaded").isEmpty()
 
 
 def run(warehouse: Warehouse, settings: Settings, arguments: Namespace) -> bool:
     """Update the selected models, or all of them, from the tables that they read."""
-    build = Build(warehouse, settings.models(), arguments.full_refresh, arguments.floor)
+    build = Build(warehouse, settings.all_models(), arguments.full_refresh, arguments.floor)
     for name in arguments.select:
         build.run(name)
     if not arguments.select:
@@ -71,7 +85,7 @@ def run(warehouse: Warehouse, settings: Settings, arguments: Namespace) -> bool:
 
 def rebuild(warehouse: Warehouse, settings: Settings, _: Namespace) -> bool:
     """Make a full refresh of every model from the raw table, and run the checks."""
-    return _verdict(refresh(warehouse, settings.rules(warehouse.spark), settings.models()))
+    return _verdict(refresh(warehouse, settings.rules(warehouse.spark), settings.all_models()))
 
 
 def restage(warehouse: Warehouse, settings: Settings, arguments: Namespace) -> bool:
@@ -80,15 +94,24 @@ def restage(warehouse: Warehouse, settings: Settings, arguments: Namespace) -> b
     return True
 
 
+def advance(warehouse: Warehouse, settings: Settings, _: Namespace) -> bool:
+    """Take new raw loads through to the customer report, and store the rows that changed."""
+    changes = upkeep.advance_customer_report(warehouse, settings.all_models())
+    warehouse.store(CUSTOMER_CHANGES, changes)
+    return True
+
+
 def check(warehouse: Warehouse, settings: Settings, _: Namespace) -> bool:
     """Run the data checks on the stored models and store the report."""
-    return _verdict(check_warehouse(warehouse, settings.rules(warehouse.spark), settings.models()))
+    rules = settings.rules(warehouse.spark)
+    return _verdict(check_warehouse(warehouse, rules, settings.all_models()))
 
 
 def report(warehouse: Warehouse, settings: Settings, arguments: Namespace) -> bool:
-    """Run reports and audits, and store each as the table reports.NAME."""
+    """Run reports, audits and fitted models, and store each as the table reports.NAME."""
+    rules = settings.rules(warehouse.spark)
     for name in arguments.names:
-        run_report(warehouse, name, settings.raw_table)
+        run_report(warehouse, name, arguments.day, rules, settings.raw_table)
     return True
 
 
@@ -99,6 +122,37 @@ def sql(warehouse: Warehouse, _: Settings, arguments: Namespace) -> bool:
     return True
 
 
+def watch(warehouse: Warehouse, settings: Settings, arguments: Namespace) -> bool:
+    """Append each CSV file that arrives in a folder to the raw table, as a stream."""
+    streams = Streams(warehouse, arguments.every)
+    await_all(ingest.load_files(streams, arguments.inbound, settings.raw_table))
+    return True
+
+
+def follow(warehouse: Warehouse, _: Settings, arguments: Namespace) -> bool:
+    """Keep the table live.NAME current from the Parquet files of rows that arrive in a folder."""
+    job, schema = _LIVE_JOBS[arguments.name]
+    if job is ingest.track_customers:
+        job = partial(job, stored=warehouse.read(STAGING))
+    rows = stream_table(warehouse.spark, arguments.arrivals, schema)
+    await_all(job(Streams(warehouse, arguments.every), rows))
+    return True
+
+
+def compact(warehouse: Warehouse, settings: Settings, _: Namespace) -> bool:
+    """Store the raw table's distinct records, with when and how often each came."""
+    upkeep.compact_raw(warehouse, warehouse.read(settings.raw_table))
+    return True
+
+
+def unused(warehouse: Warehouse, *_) -> bool:
+    """List the paths that no table needs any more, while no job is writing. It deletes nothing."""
+    for name in warehouse.table_names():
+        for path in warehouse.table(name).unused_paths():
+            print(path)
+    return True
+
+
 def _verdict(checks: CheckReport) -> bool:
     passed = checks.passed()
     if not passed:
@@ -120,9 +174,11 @@ def _parser() -> ArgumentParser:
 
     load_time = {
         "type": datetime.fromisoformat,
-        "default": datetime.now(UTC).replace(tzinfo=None),
+        "default": utc_now(),
         "help": "the load_timestamp of the new rows (default: now, in UTC)",
     }
+    every = {"help": "keep looking at this interval, such as '1 minute' (default: look once)"}
+
     options = add(daily)
     options.add_argument("inbound", help="the folder or file that senders deliver to")
     options.add_argument("--load-time", **load_time)
@@ -132,12 +188,8 @@ def _parser() -> ArgumentParser:
 
     add(load).add_argument("--load-time", **load_time)
 
-    options = add(watch)
-    options.add_argument("inbound", help="the folder that senders deliver to")
-    options.add_argument("--every", help="keep looking at this interval, such as '1 minute'")
-
     options = add(run)
-    options.add_argument("--select", nargs="+", choices=MODELS, default=[])
+    options.add_argument("--select", nargs="+", default=[], metavar="MODEL")
     options.add_argument("--full-refresh", action="store_true", help="discard the stored rows")
     options.add_argument(
         "--floor", action="store_const", const=FLOOR, help="let emptied tables fill again"
@@ -145,10 +197,26 @@ def _parser() -> ArgumentParser:
 
     add(rebuild)
     add(restage).add_argument("method", choices=_RESTAGING)
+    add(advance)
     add(check)
-    add(report).add_argument("names", nargs="+", choices=REPORTS, metavar="NAME", help="%(choices)s")
+
+    options = add(report)
+    options.add_argument("names", nargs="+", choices=REPORTS, metavar="NAME", help="%(choices)s")
+    options.add_argument("--day", type=date.fromisoformat, help="the report date (default: today)")
 
     options = add(sql)
     options.add_argument("query")
     options.add_argument("--rows", type=int, default=_SHOWN_ROWS)
+
+    options = add(watch)
+    options.add_argument("inbound", help="the folder that senders deliver to")
+    options.add_argument("--every", **every)
+
+    options = add(follow)
+    options.add_argument("name", choices=_LIVE_JOBS, metavar="NAME", help="%(choices)s")
+    options.add_argument("arrivals", help="a folder of raw rows (first three) or staged rows")
+    options.add_argument("--every", **every)
+
+    add(compact)
+    add(unused)
     return parser

@@ -6,6 +6,16 @@ from pyspark.sql import functions as F
 from quotemill.functions.conditions import filled
 from quotemill.operators.bloom import BloomFilter
 from quotemill.storage.table import Table
+from quotemill.storage.warehouse import Warehouse
+
+SUMMARY_TABLE = "summaries.staged_quotes"
+
+
+def screen_raw(warehouse: Warehouse, staged: DataFrame, raw: DataFrame) -> DataFrame:
+    """Store a new summary of staging for later loads, and screen the raw quotes with it."""
+    summary = warehouse.table(SUMMARY_TABLE)
+    summarize_quotes(summary, staged)
+    return screen_quotes(summary, raw)
 
 
 def summarize_quotes(summary: Table, staged: DataFrame) -> None:

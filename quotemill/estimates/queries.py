@@ -6,9 +6,6 @@ from quotemill.estimates import known_quotes, sketches
 from quotemill.sources.dataset import raw_quotes, stored_quotes
 from quotemill.storage.warehouse import Warehouse
 
-DAILY_CUSTOMERS = "summaries.daily_customers"
-STAGED_QUOTES = "summaries.staged_quotes"
-
 
 def approx_distinct_counts(spark: SparkSession, dataset: str) -> DataFrame:
     """Estimated distinct customers and applications per brand and month, per brand and overall."""
@@ -17,9 +14,7 @@ def approx_distinct_counts(spark: SparkSession, dataset: str) -> DataFrame:
 
 def approx_rolling_customers(spark: SparkSession, dataset: str) -> DataFrame:
     """Estimated active customers over 1, 7 and 30 days, from daily sketches that it stores."""
-    table = Warehouse.scratch(spark).table(DAILY_CUSTOMERS)
-    sketches.extend_daily_sketches(table, stored_quotes(spark, dataset))
-    return sketches.rolling_customers(table.read())
+    return sketches.active_customers(Warehouse.scratch(spark), stored_quotes(spark, dataset))
 
 
 def approx_value_quantiles(spark: SparkSession, dataset: str) -> DataFrame:
@@ -34,6 +29,5 @@ def approx_frequent_keys(spark: SparkSession, dataset: str) -> DataFrame:
 
 def approx_known_quotes(spark: SparkSession, dataset: str) -> DataFrame:
     """Which raw quotes staging may hold already, by a compact summary that it stores."""
-    summary = Warehouse.scratch(spark).table(STAGED_QUOTES)
-    known_quotes.summarize_quotes(summary, stored_quotes(spark, dataset))
-    return known_quotes.screen_quotes(summary, raw_quotes(spark, dataset))
+    staged, raw = stored_quotes(spark, dataset), raw_quotes(spark, dataset)
+    return known_quotes.screen_raw(Warehouse.scratch(spark), staged, raw)

@@ -9,6 +9,9 @@ from quotemill.functions.conditions import filled
 from quotemill.functions.times import month_of
 from quotemill.operators.joins import with_keys
 from quotemill.storage.table import Table
+from quotemill.storage.warehouse import Warehouse
+
+DAILY_SKETCHES = "summaries.daily_customers"
 
 # HyperLogLog with 2^14 registers: at most 16 kB, with a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -40,6 +43,13 @@ def distinct_counts(staged: DataFrame) -> DataFrame:
     )
 
 
+def active_customers(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """Extend the warehouse's daily sketches with these quotes, and give ``rolling_customers``."""
+    table = warehouse.table(DAILY_SKETCHES)
+    extend_daily_sketches(table, staged)
+    return rolling_customers(table.read())
+
+
 def extend_daily_sketches(table: Table, staged: DataFrame) -> None:
     """Merge quotes into the stored sketch of each brand and day. Repeating them does no harm."""
     sketches = (

@@ -13,6 +13,12 @@ WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
 FLAG = r"(?i)\A *(?:true|t|yes|y|1|false|f|no|n|0) *\z"
 DAY_FIRST_TIME = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4} [0-9]{2}:[0-9]{2}\z"
 
+# What text without a schema must look like to be given a type. A leading zero makes a value a code
+# rather than a number, which keeps phone numbers as text.
+_PLAIN_NUMBER = r"\A[+-]?(?!0[0-9])[0-9]+(?:\.[0-9]+)?\z"
+_TRUE_OR_FALSE = r"(?i)\A(?:true|false)\z"
+_TYPES = ["bigint", "double", "boolean", "timestamp", "string"]
+
 
 def as_whole_number(text: Column, sql_type: str = "int") -> Column:
     """An optionally signed run of ASCII digits that fits ``sql_type``, spaces around allowed."""
@@ -35,12 +41,32 @@ def as_day_first_time(text: Column) -> Column:
 
 
 def as_type(text: Column, sql_type: str) -> Column:
-    """The strict reading of ``text`` as one of the staged types."""
+    """The strict reading of ``text`` as a number, flag or time."""
     match sql_type:
         case "int" | "bigint":
             return as_whole_number(text, sql_type)
+        case "double":
+            return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(sql_type))
         case "boolean":
             return as_flag(text)
         case "timestamp_ntz":
             return as_day_first_time(text)
     raise ValueError(f"no strict reading for type {sql_type!r}")
+
+
+def narrowest_type(text: Column) -> Column:
+    """An aggregate: the first of 'bigint', 'double', 'boolean', 'timestamp' and 'string' that fits
+    all non-null values. Without any value it is 'string'.
+    """
+    bigint, double, boolean, timestamp, string = range(len(_TYPES))
+    is_whole = as_whole_number(text, "bigint").isNotNull()
+    own_type = (
+        F.when(text.rlike(_PLAIN_NUMBER), F.when(is_whole, bigint).otherwise(double))
+        .when(text.rlike(_TRUE_OR_FALSE), boolean)
+        .when(as_day_first_time(text).isNotNull(), timestamp)
+        .when(text.isNotNull(), string)
+    )
+    narrowest, widest = F.min(own_type), F.max(own_type)
+    # Whole numbers are doubles too; no other two types share a value.
+    agree = (narrowest == widest) | (widest == double)
+    return F.when(agree, F.get(F.lit(_TYPES), widest)).otherwise("string")

@@ -4,7 +4,7 @@
 wrong when its clocks change; these expressions do not.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 
+def utc_now() -> datetime:
+    """The present as a zoneless time in UTC, which never runs backwards for a change of clocks."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def time_literal(moment: date | str | None) -> Column:
     """A zoneless timestamp. ``lit`` alone would read a datetime in this machine's time zone."""
     return F.lit(None if moment is None else str(moment)).cast("timestamp_ntz")
@@ -41,6 +46,12 @@ def month_from_number(number: Column) -> Column:
     return F.make_date(year.cast("int"), month.cast("int"), F.lit(1))
 
 
+def every_day(first: Column, last: Column) -> Column:
+    """A generator of one row for each date from ``first`` to ``last``."""
+    day_numbers = F.sequence(F.unix_date(first), F.unix_date(last))
+    return F.explode(F.transform(day_numbers, F.date_from_unix_date))
+
+
 def elapsed(earlier: str, later: str, unit: timedelta) -> Column:
     """The time between two columns in ``unit``, unrounded."""
     return _whole_units(F.col(later) - F.col(earlier), MICROSECOND) / (unit / MICROSECOND)

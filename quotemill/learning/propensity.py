@@ -4,7 +4,9 @@ The fitted model is a small table of (feature, weight), which a person can read
 apply.
 """
 
+import logging
 import math
+from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -14,12 +16,34 @@ from pyspark.sql import functions as F
 from quotemill.feed import BRANDS, CHECK_RESULTS, DISBURSED, LOAN_TYPES, STAGED_COLUMNS
 from quotemill.functions.conditions import any_of, filled, has_status
 from quotemill.functions.ordering import earliest
+from quotemill.functions.times import time_literal
 from quotemill.operators.reshape import local_table
+from quotemill.storage.scratch import materialize
+from quotemill.storage.warehouse import Warehouse
+
+MODEL_TABLE = "learning.disbursal_weights"
+QUALITY_TABLE = "learning.disbursal_quality"
 
 _AMOUNTS = ("income", "mortgage", "bills", "loan_value", "loan_term")
 _INPUTS = (*_AMOUNTS, "brand", "loan_type", *CHECK_RESULTS)
 _ROC_THRESHOLDS = 10_000
 
+_log = logging.getLogger(__name__)
+
+
+def learn_and_score(warehouse: Warehouse, staged: DataFrame, learn_before: date) -> DataFrame:
+    """Learn from the applications opened before a date, and give the others their probability.
+
+    The model is stored and scored from storage; its quality on the result is stored and logged.
+    """
+    applications = materialize(examples(staged))
+    is_past = F.col("opened_at") < time_literal(learn_before)
+    model = warehouse.store(MODEL_TABLE, fit(applications.where(is_past)))
+    scored = score(model, applications.where(~is_past))
+    held_out = warehouse.store(QUALITY_TABLE, quality(scored))
+    _log.info("disbursal propensity on held-out applications: %s", held_out.first().asDict())
+    return scored.select("application_ref", "opened_at", "disbursed", "probability")
+
 
 def examples(staged: DataFrame) -> DataFrame:
     """Each application as its earliest row describes it, and whether it was ``disbursed``."""

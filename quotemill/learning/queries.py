@@ -1,40 +1,20 @@
 """The fitted models, each run on the stored_quotes of a dataset."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quotemill.functions.times import time_literal
 from quotemill.learning import forecast, outliers, propensity, regression, segments
-from quotemill.models.structured import customers
 from quotemill.sources.dataset import stored_quotes
-from quotemill.storage.scratch import materialize
 from quotemill.storage.warehouse import Warehouse
 
-PROPENSITY_MODEL = "learning.disbursal_weights"
-PROPENSITY_QUALITY = "learning.disbursal_quality"
-SEGMENT_MODEL = "learning.customer_segments"
-
-_log = logging.getLogger(__name__)
-
 
 def disbursal_propensity(
     spark: SparkSession, dataset: str, learn_before: date = date(2024, 7, 1)
 ) -> DataFrame:
-    """The chance of payout of each later application, learnt from those opened before a date.
-
-    The model is stored and scored from storage; its quality on the result is stored and logged.
-    """
-    warehouse = Warehouse.scratch(spark)
-    examples = materialize(propensity.examples(stored_quotes(spark, dataset)))
-    is_past = F.col("opened_at") < time_literal(learn_before)
-    model = warehouse.store(PROPENSITY_MODEL, propensity.fit(examples.where(is_past)))
-    scored = propensity.score(model, examples.where(~is_past))
-    quality = warehouse.store(PROPENSITY_QUALITY, propensity.quality(scored))
-    _log.info("disbursal propensity on held-out applications: %s", quality.first().asDict())
-    return scored.select("application_ref", "opened_at", "disbursed", "probability")
+    """The chance of payout of each later application, learnt from those opened before a date."""
+    staged = stored_quotes(spark, dataset)
+    return propensity.learn_and_score(Warehouse.scratch(spark), staged, learn_before)
 
 
 def loan_value_regression(spark: SparkSession, dataset: str) -> DataFrame:
@@ -44,9 +24,7 @@ def loan_value_regression(spark: SparkSession, dataset: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, dataset: str) -> DataFrame:
     """Each customer in one of five segments; the model is stored for assigning new customers."""
-    usable = materialize(segments.with_usable_amounts(customers(stored_quotes(spark, dataset))))
-    model = Warehouse.scratch(spark).store(SEGMENT_MODEL, segments.fit(usable))
-    return segments.assign(model, usable)
+    return segments.segment_customers(Warehouse.scratch(spark), stored_quotes(spark, dataset))
 
 
 def quote_volume_forecast(

@@ -10,13 +10,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.conditions import filled
+from quotemill.models import structured
 from quotemill.operators.reshape import local_table
+from quotemill.storage.scratch import materialize
+from quotemill.storage.warehouse import Warehouse
 
+MODEL_TABLE = "learning.customer_segments"
 AMOUNTS = ("income", "mortgage", "bills")
 
 _MODEL_SCHEMA = "segment int, centre array<double>, means array<double>, deviations array<double>"
 
 
+def segment_customers(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """Fit and store the model, and give each customer with usable amounts their ``segment``."""
+    usable = materialize(with_usable_amounts(structured.customers(staged)))
+    return assign(warehouse.store(MODEL_TABLE, fit(usable)), usable)
+
+
 def with_usable_amounts(customers: DataFrame) -> DataFrame:
     """The named customers whose three amounts are all given and not negative."""
     is_usable = filled("customer_ref", *AMOUNTS) & (F.least(*AMOUNTS) >= 0)

@@ -28,7 +28,9 @@ UNREADABLE_ROWS = "quarantine.unreadable_rows"
 class Model:
     """A table built from the tables ``inputs``; without an ``increment``, always as a whole.
 
-    ``narrow`` cuts the input down to what an increment needs, where Spark cannot do so itself.
+    Two hints spare an increment most of its first input. A model ``is_row_by_row`` if each of its
+    rows comes from one input row alone, so that files read before need not be read again.
+    ``narrow`` cuts the input down to the rows that matter, where Spark cannot do so itself.
     """
 
     table: str
@@ -36,6 +38,7 @@ class Model:
     build: Callable[..., DataFrame]
     key: str
     increment: Increment | None = None
+    is_row_by_row: bool = False
     narrow: Callable[[DataFrame, Column], DataFrame] | None = None
 
     @property
@@ -44,21 +47,31 @@ class Model:
 
     @property
     def name(self) -> str:
-        return self.table.partition(".")[2]
+        return short_name(self.table)
 
-    def batch(self, source: DataFrame, mark: str | None) -> DataFrame:
-        """The rows that an incremental run takes from ``source`` into a table with that mark."""
+    def batch(self, source: DataFrame, *others: DataFrame, mark: str | None) -> DataFrame:
+        """The rows that an incremental run takes from its inputs into a table with that mark."""
         is_new = self.increment.is_past(mark)
-        return self.build(self.narrow(source, is_new) if self.narrow else source).where(is_new)
+        needed = self.narrow(source, is_new) if self.narrow else source
+        return self.build(needed, *others).where(is_new)
+
+
+def short_name(table: str) -> str:
+    """The name of a table without its layer."""
+    return table.rpartition(".")[2]
 
 
 def define_models(brands: Sequence[str] = BRANDS, raw_table: str = RAW_TABLE) -> dict[str, Model]:
     """The six models by name, upstream first."""
-    by_load = Increment("load_timestamp")
+
+    def per_quote(table: str, source: str, build: Callable, mark_column: str) -> Model:
+        increment = Increment(mark_column)
+        return Model(table, (source,), build, "quote_ref", increment, is_row_by_row=True)
+
     models = (
-        Model(STAGING, (raw_table,), staging.stage, "quote_ref", Increment("event_timestamp")),
-        Model(QUOTES, (STAGING,), structured.quotes, "quote_ref", by_load),
-        Model(APPLICATIONS, (STAGING,), structured.applications, "quote_ref", by_load),
+        per_quote(STAGING, raw_table, staging.stage, "event_timestamp"),
+        per_quote(QUOTES, STAGING, structured.quotes, "load_timestamp"),
+        per_quote(APPLICATIONS, STAGING, structured.applications, "load_timestamp"),
         Model(
             CUSTOMERS,
             (STAGING,),
@@ -80,6 +93,27 @@ def define_models(brands: Sequence[str] = BRANDS, raw_table: str = RAW_TABLE) ->
     return {model.name: model for model in models}
 
 
+def sql_model(
+    table: str, inputs: Sequence[str], sql: str, key: str, incremental_by: str | None = None
+) -> Model:
+    """A further model in Spark SQL, where ``{fact_quote}`` stands for that one of the ``inputs``.
+
+    With ``incremental_by``, a run upserts only the rows past the stored maximum of that time.
+    """
+    layer = table.partition(".")[0]
+    if layer not in LAYERS:
+        raise ValueError(f"{table} must be in one of the layers {', '.join(LAYERS)}")
+    not_yet_built = LAYERS[LAYERS.index(layer) :]
+    if not inputs or any(name.partition(".")[0] in not_yet_built for name in inputs):
+        raise ValueError(f"{table} must be built from tables of earlier layers")
+
+    def build(*tables: DataFrame) -> DataFrame:
+        return tables[0].sparkSession.sql(sql, **dict(zip(map(short_name, inputs), tables)))
+
+    increment = Increment(incremental_by) if incremental_by else None
+    return Model(table, tuple(inputs), build, key, increment)
+
+
 MODELS = define_models()
 
 
@@ -92,5 +126,4 @@ def derive_model(name: str, staged: DataFrame, models: Mapping[str, Model] = MOD
     model = models[name]
     if model.table == STAGING:
         return staged
-    upstream = (table.partition(".")[2] for table in model.inputs)
-    return model.build(*(derive_model(input_name, staged, models) for input_name in upstream))
+    return model.build(*(derive_model(short_name(table), staged, models) for table in model.inputs))

@@ -3,11 +3,12 @@
 from quotemill.feed import BRANDS, CHECK_COLUMNS, CHECK_IDS, CHECK_RESULTS, LOAN_TYPES, RAW_FIELDS
 
 _AMOUNTS = ("income", "mortgage", "bills", "loan_value", "loan_term")
+_MARKED_REFERENCES = ("application_ref", "loan_ref", "previous_loan_ref")
 _NUMBER = "CASE WHEN regexp_full_match({0}, ' *[+-]?[0-9]+ *') THEN try_cast({0} AS {1}) END"
 _FLAG = """CASE WHEN lower(trim({0}, ' ')) IN ('true', 't', 'yes', 'y', '1') THEN true
     WHEN lower(trim({0}, ' ')) IN ('false', 'f', 'no', 'n', '0') THEN false END"""
 _PARSED_TIME = "try_strptime(event_time, '%d/%m/%Y %H:%M')"
-_TIME = f"""CASE WHEN strftime({_PARSED_TIME}, '%d/%m/%Y %H:%M') = event_time
+EVENT_TIME = f"""CASE WHEN strftime({_PARSED_TIME}, '%d/%m/%Y %H:%M') = event_time
     AND year({_PARSED_TIME}) > 0 THEN {_PARSED_TIME} END"""
 
 # Each typed field with its reading and the name of its type.
@@ -15,7 +16,7 @@ _READINGS = {
     **{name: (_NUMBER.format(name, "int"), "integer") for name in _AMOUNTS},
     **{name: (_NUMBER.format(name, "bigint"), "integer") for name in CHECK_IDS},
     **{name: (_FLAG.format(name), "boolean") for name in CHECK_RESULTS},
-    "event_time": (_TIME, "timestamp"),
+    "event_time": (EVENT_TIME, "timestamp"),
 }
 _UNREADABLE = {
     name: f"({name} IS NOT NULL AND {reading} IS NULL"
@@ -24,7 +25,7 @@ _UNREADABLE = {
 }
 _VALUES = {
     **{name: name for name in RAW_FIELDS},
-    **{ref: f"nullif({ref}, 'Null')" for ref in ("application_ref", "loan_ref", "previous_loan_ref")},
+    **{ref: f"nullif({ref}, 'Null')" for ref in _MARKED_REFERENCES},
     **{name: reading for name, (reading, _) in _READINGS.items()},
 }
 
@@ -126,5 +127,5 @@ NEXT_CUSTOMERS = UPSERTED.format(
     stored="{stored}",
     key="customer_ref",
     batch=f"""FROM {CUSTOMERS}
-        WHERE load_timestamp >= ifnull((SELECT max(load_timestamp) FROM {{stored}}), '1900-01-01')""",
+    WHERE load_timestamp >= ifnull((SELECT max(load_timestamp) FROM {{stored}}), '1900-01-01')""",
 )

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from quotemill.feed import FIELDS, NULL_MARKER, Field
 from quotemill.functions.casts import as_type
 from quotemill.functions.conditions import any_of, filled
-from quotemill.functions.text import null_if
-from quotemill.operators.reshape import spread, with_costly_column
+from quotemill.operators.reshape import with_costly_column
 
 # What a sender is told that a field of each type should have held.
 _EXPECTED = {
@@ -27,16 +26,13 @@ _EXPECTED = {
 
 def stage(raw: DataFrame) -> DataFrame:
     """The keyed, readable raw rows with null markers removed and every field typed."""
-    rules = _rules()
-    readable = _typed(spread(raw).where(filled("quote_ref"))).where(~rules.is_unreadable)
-    return readable.select(*rules.staged_values, "load_timestamp")
+    readable = _judged(raw).where(~F.col("is_unreadable"))
+    return readable.select(*_rules().staged_values, "load_timestamp")
 
 
 def unreadable_rows(raw: DataFrame) -> DataFrame:
     """The keyed raw rows that cannot be staged, whole, with the array of their ``problems``."""
-    rules = _rules()
-    unreadable = _typed(raw.where(filled("quote_ref"))).where(rules.is_unreadable)
-    return unreadable.withColumn("problems", rules.problems).drop("typed")
+    return _judged(raw).where("is_unreadable").select(*raw.columns, _rules().problems)
 
 
 def rejected_values(unreadable: DataFrame) -> DataFrame:
@@ -45,9 +41,9 @@ def rejected_values(unreadable: DataFrame) -> DataFrame:
 
 
 class _Rules(NamedTuple):
-    """``typed`` reads the raw text; the others look at the text and at the struct so made."""
+    """The ``readings`` type the raw text; the others look at both the text and its reading."""
 
-    typed: Column
+    readings: list[Column]
     staged_values: list[Column]
     is_unreadable: Column
     problems: Column
@@ -59,14 +55,19 @@ def _rules() -> _Rules:
     readings, values, faults, problems = [], [], [], []
     for field in FIELDS:
         text = F.col(field.name)
-        value = null_if(text, NULL_MARKER) if field.uses_null_marker else text
-        if field.type in _EXPECTED:
-            readings.append(as_type(text, field.type).alias(field.name))
-            is_given, value = value.isNotNull(), F.col(f"typed.{field.name}")
-            faults.append(value.isNull() & is_given)
-            problems.append(F.when(faults[-1], _problem(field)))
+        is_given = text != NULL_MARKER if field.uses_null_marker else text.isNotNull()
+        if field.type == "string":
+            value = F.when(is_given, text) if field.uses_null_marker else text
+        else:
+            reading = f"{field.name}_typed"
+            readings.append(F.when(is_given, as_type(text, field.type)).alias(reading))
+            value = F.col(reading)
+            fault = is_given & value.isNull()
+            faults.append(fault)
+            problems.append(F.when(fault, _problem(field)))
         values.append(value.alias(field.staged_name))
-    return _Rules(F.struct(*readings), values, any_of(faults), F.array_compact(F.array(*problems)))
+    listed = F.array_compact(F.array(*problems)).alias("problems")
+    return _Rules(readings, values, any_of(faults).eqNullSafe(True), listed)
 
 
 def _problem(field: Field) -> Column:
@@ -77,5 +78,7 @@ def _problem(field: Field) -> Column:
     )
 
 
-def _typed(raw: DataFrame) -> DataFrame:
-    return with_costly_column(raw, "typed", _rules().typed)
+def _judged(raw: DataFrame) -> DataFrame:
+    """The keyed rows with their readings, and whether one of those failed."""
+    typed = raw.where(filled("quote_ref")).select("*", *_rules().readings)
+    return with_costly_column(typed, "is_unreadable", _rules().is_unreadable)

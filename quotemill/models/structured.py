@@ -58,8 +58,8 @@ def latest_customer_quotes(staging: DataFrame) -> DataFrame:
 def rivals_of(staging: DataFrame, is_new: Column) -> DataFrame:
     """The new rows and all that could be later than one of them.
 
-    Only these decide whether a new row is its customer's latest, so a daily increment reads the
-    last days of staging instead of its whole history.
+    Only these decide whether a new row is its customer's latest, so a daily increment sorts and
+    shuffles the last days of staging instead of its whole history.
     """
     time = F.col("event_timestamp")
     new_times = staging.where(is_new).agg(F.min(time).cast("string"), F.bool_or(time.isNull()))

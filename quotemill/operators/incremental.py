@@ -35,7 +35,7 @@ class Increment:
         return high_water_mark(stored, self.column)
 
     def is_past(self, mark: str | None) -> Column:
-        """Whether a row is new. The mark is a literal, so Parquet can skip older row groups."""
+        """Whether a row is new to a table with that mark."""
         time, bound = F.col(self.column), time_literal(mark or self.floor)
         return time >= bound if self.inclusive else time > bound
 

@@ -102,7 +102,7 @@ class OrderedRows:
             fold.so_far(F.col(name), self._keys, "_range").alias(f"_far_{name}")
             for name, fold in folds.items()
         )
-        return summaries.coalesce(1).select(*self._keys, "_range", *far)
+        return summaries.repartition(1).select(*self._keys, "_range", *far)
 
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedRows:

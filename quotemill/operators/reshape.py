@@ -1,4 +1,4 @@
-"""Making, stacking, cutting and spreading tables."""
+"""Making, stacking and cutting tables."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -10,11 +10,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotemill.functions.times import time_literal
-from quotemill.storage.files import is_small
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows of settings or results. Through Arrow, Spark knows their size and needs no task."""
+    """A few rows of settings or results. Sent through Arrow, so that Spark knows their size."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, fields))
@@ -32,11 +31,6 @@ def earlier_and_later(rows: DataFrame, column: str) -> list[DataFrame]:
     return [rows.where(time.isNull() | (time <= cut)), rows.where(time > cut)]
 
 
-def spread(scanned: DataFrame) -> DataFrame:
-    """Deal a small input out to several tasks ahead of costly work; Spark would give it to one."""
-    return scanned.hint("rebalance") if is_small(scanned) else scanned
-
-
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row.
 

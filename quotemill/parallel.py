@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,7 +14,12 @@ JOBS_AT_ONCE = 8
 
 
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run the jobs under the caller's job group. If any fails, raise once all have ended."""
+    """Run the jobs in the caller's job group and workspace, and return their results in order.
+
+    If any fails, raise once all have ended.
+    """
     with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
     return [job.result() for job in running]

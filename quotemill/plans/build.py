@@ -5,9 +5,7 @@ from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
-
-from quotemill.models.catalog import LAYERS, MODELS, UNREADABLE_ROWS, Model, in_layer
+from quotemill.models.catalog import LAYERS, MODELS, STAGING, UNREADABLE_ROWS, Model, in_layer
 from quotemill.models.staging import unreadable_rows
 from quotemill.parallel import side_by_side
 from quotemill.storage.table import Step, Table, Version
@@ -21,6 +19,9 @@ class Build:
     A table that does not exist is built whole; one that exists, even empty, takes its increment.
     ``full_refresh`` builds whole regardless. ``floor`` stands in for the mark of an emptied table,
     which otherwise stays empty. With a ``step``, tables that have taken it are left alone.
+
+    Each write notes which version of its first input it has read, so that the next increment can
+    skip the files of that version. Spark cannot skip them by a filter on zoneless times.
     """
 
     warehouse: Warehouse
@@ -42,71 +43,41 @@ class Build:
         model = self.models[name]
         if self.floor and model.increment:
             model = replace(model, increment=replace(model.increment, floor=self.floor))
-        target = self.warehouse.table(model.table)
-        if model.layer == "staging":
-            self._stage(model, target)
-        elif not target.has_taken(self.step):
-            self._derive(model, target)
+        source, target = self.warehouse.table(model.inputs[0]), self.warehouse.table(model.table)
+        is_incremental = model.increment and not self.full_refresh and target.exists()
+        update = self._take_increment if is_incremental else self._build_whole
+        jobs = [] if target.has_taken(self.step) else [partial(update, model, source, target)]
+        if model.table == STAGING:
+            jobs.append(partial(self._quarantine, source))
+        side_by_side(self.warehouse.spark, jobs)
         return target
 
-    def _derive(self, model: Model, target: Table) -> None:
-        inputs = [self.warehouse.read(table) for table in model.inputs]
-        if self._is_incremental(model, target):
-            batch = model.batch(*inputs, mark=model.increment.mark(target.read()))
-            target.upsert(batch, [model.key], self.step)
-        else:
-            target.overwrite(model.build(*inputs), self.step)
-
-    def _stage(self, model: Model, target: Table) -> None:
-        """Update staging and its quarantine, each noting how far it has read the raw table."""
-        raw = _RawTable.current(self.warehouse.table(*model.inputs))
-        side_by_side(
-            self.warehouse.spark,
-            [partial(self._stage_rows, model, target, raw), partial(self._quarantine_rows, raw)],
-        )
+    def _build_whole(self, model: Model, source: Table, target: Table) -> None:
+        current = source.version()
+        inputs = [source.read(current), *map(self.warehouse.read, model.inputs[1:])]
+        target.overwrite(model.build(*inputs), self.step, {source.name: current.number})
 
-    def _stage_rows(self, model: Model, target: Table, raw: "_RawTable") -> None:
-        if not self._is_incremental(model, target):
-            target.overwrite(model.build(raw.rows()), self.step, raw.note())
-        elif not target.has_taken(self.step):
-            mark = model.increment.mark(target.read())
+    def _take_increment(self, model: Model, source: Table, target: Table) -> None:
+        unread = current = source.version()
+        mark, last_read = model.increment.mark(target.read()), _last_read(source, target)
+        if model.is_row_by_row and mark and last_read:
             # No row that the last run read can lie past the mark which that run left.
-            unread = raw.unread_by(target) if mark else None
-            batch = model.batch(raw.rows() if unread is None else unread, mark)
-            target.upsert(batch, [model.key], self.step, raw.note())
+            unread = current.written_since(last_read)
+        others = map(self.warehouse.read, model.inputs[1:])
+        batch = model.batch(source.read(unread), *others, mark=mark)
+        target.upsert(batch, [model.key], self.step, {source.name: current.number})
 
-    def _quarantine_rows(self, raw: "_RawTable") -> None:
+    def _quarantine(self, raw: Table) -> None:
         quarantine = self.warehouse.table(UNREADABLE_ROWS)
-        unread = None if self.full_refresh else raw.unread_by(quarantine)
-        if unread is None:
-            quarantine.overwrite(unreadable_rows(raw.rows()), self.step, raw.note())
+        current, last_read = raw.version(), _last_read(raw, quarantine)
+        if last_read and current.extends(last_read) and not self.full_refresh:
+            write, unread = quarantine.append, current.written_since(last_read)
         else:
-            quarantine.append(unreadable_rows(unread), self.step, raw.note())
-
-    def _is_incremental(self, model: Model, target: Table) -> bool:
-        return model.increment is not None and not self.full_refresh and target.exists()
-
-
-@dataclass(frozen=True)
-class _RawTable:
-    """One version of the raw table, so that a daily run need not type its whole history again."""
-
-    table: Table
-    version: Version
-
-    @classmethod
-    def current(cls, table: Table) -> "_RawTable":
-        return cls(table, table.version())
-
-    def rows(self) -> DataFrame:
-        return self.table.read(self.version)
+            write, unread = quarantine.overwrite, current
+        write(unreadable_rows(raw.read(unread)), self.step, {raw.name: current.number})
 
-    def note(self) -> dict:
-        return {self.table.name: self.version.number}
 
-    def unread_by(self, reader: Table) -> DataFrame | None:
-        """The rows appended since the reader's last write; None if that cannot be told."""
-        last_read = reader.version().note.get(self.table.name)
-        if last_read is None:
-            return None
-        return self.table.appended_between(self.table.version(last_read), self.version)
+def _last_read(source: Table, reader: Table) -> Version | None:
+    """The version of ``source`` behind the reader's last write, if a ``Build`` made that write."""
+    number = reader.version().note.get(source.name)
+    return source.version(number) if number else None

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotemill.models.catalog import (
     APPLICATION_REPORT,
@@ -35,7 +36,7 @@ def warehouse_from(spark: SparkSession, dataset: str) -> Warehouse:
     """A scratch warehouse with copies of raw_quotes as raw and of stored_quotes as staging."""
     warehouse = Warehouse.scratch(spark)
     for table, name in ((RAW_TABLE, "raw_quotes"), (STAGING, "stored_quotes")):
-        warehouse.table(table).start_from(table_path(dataset, name), SCHEMAS[name])
+        warehouse.table(table).attach(table_path(dataset, name), StructType.fromDDL(SCHEMAS[name]))
     return warehouse
 
 

@@ -1,21 +1,22 @@
-"""The reports and audits that can be run by name on a warehouse."""
+"""The reports, audits and fitted models that can be run by name on a warehouse."""
 
 from collections.abc import Callable
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from quotemill.analytics import applications, customers, identity, loan_book, series, volumes
-from quotemill.estimates import sketches
-from quotemill.learning import outliers, regression
-from quotemill.models.catalog import STAGING
-from quotemill.quality import increments, integrity, raw_audit
+from quotemill.estimates import known_quotes, sketches
+from quotemill.learning import forecast, outliers, propensity, regression, segments
+from quotemill.models.catalog import STAGING, in_layer
+from quotemill.quality import checks, increments, integrity, raw_audit
 from quotemill.sources.loader import RAW_TABLE
 from quotemill.storage.warehouse import Warehouse
 
 
 class Report(NamedTuple):
-    """A function, and whether it takes the staging table, the raw table or both."""
+    """A function, and which of the inputs that ``run_report`` knows it takes."""
 
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...] = ("staging",)
@@ -32,6 +33,7 @@ REPORTS = {
     "application_source_quote": Report(applications.source_quotes),
     "customer_brand_summary": Report(customers.brand_summary),
     "customer_history": Report(customers.detail_versions),
+    "customers_as_of": Report(customers.known_at, ("staging", "day")),
     "quote_velocity": Report(volumes.recent_quotes),
     "lending_rollup": Report(loan_book.lending_totals),
     "running_loans_by_month": Report(loan_book.monthly_book),
@@ -45,10 +47,17 @@ REPORTS = {
     "application_agg_true_series": Report(series.true_series_report),
     "loan_series_summary": Report(series.series_totals),
     "approx_distinct_counts": Report(sketches.distinct_counts),
+    "approx_rolling_customers": Report(sketches.active_customers, ("warehouse", "staging")),
     "approx_value_quantiles": Report(sketches.value_quantiles),
     "approx_frequent_keys": Report(sketches.frequent_values),
+    "approx_known_quotes": Report(known_quotes.screen_raw, ("warehouse", "staging", "raw")),
+    "disbursal_propensity": Report(propensity.learn_and_score, ("warehouse", "staging", "day")),
     "loan_value_regression": Report(regression.loan_value_fits),
+    "customer_segments": Report(segments.segment_customers, ("warehouse", "staging")),
+    "quote_volume_forecast": Report(forecast.forecast_volumes, ("staging", "day")),
     "unusual_applications": Report(outliers.rank_for_review),
+    "check_unique_failures": Report(checks.repeated_values, ("rules", "staging")),
+    "check_not_null_failures": Report(checks.rows_with_nulls, ("rules", "staging")),
     "unexpected_values": Report(integrity.unaccepted_values),
     "previous_loan_integrity": Report(integrity.broken_top_ups),
     "shared_reference_conflicts": Report(integrity.shared_references),
@@ -56,13 +65,32 @@ REPORTS = {
     "check_id_gaps": Report(integrity.serial_gaps),
     "daily_volume_anomalies": Report(integrity.volume_anomalies),
     "load_audit": Report(raw_audit.audit_loads, ("raw",)),
+    "load_freshness": Report(raw_audit.daily_freshness, ("raw",)),
     "column_profile": Report(raw_audit.profile_fields, ("raw",)),
     "watermark_losses": Report(increments.rows_behind_mark, ("staging", "raw")),
+    "increment_drift": Report(increments.drift, ("structured", "staging")),
+    "check_relationships": Report(increments.relationships, ("structured",)),
 }
 
 
-def run_report(warehouse: Warehouse, name: str, raw_table: str = RAW_TABLE) -> DataFrame:
-    """Replace the table ``reports.<name>`` with the report on the warehouse as it stands."""
-    tables = {"staging": STAGING, "raw": raw_table}
-    build, inputs = REPORTS[name]
-    return warehouse.store(f"reports.{name}", build(*(warehouse.read(tables[i]) for i in inputs)))
+def run_report(
+    warehouse: Warehouse,
+    name: str,
+    day: date | None = None,
+    rules: DataFrame | None = None,
+    raw_table: str = RAW_TABLE,
+) -> DataFrame:
+    """Replace the table ``reports.<name>`` with the report on the warehouse as it stands.
+
+    Reports that look back from a date, or ahead from one, take ``day``; by default today.
+    """
+    inputs = {
+        "warehouse": lambda: warehouse,
+        "raw": lambda: warehouse.read(raw_table),
+        "staging": lambda: warehouse.read(STAGING),
+        "structured": lambda: {m.name: warehouse.read(m.table) for m in in_layer("structured")},
+        "rules": lambda: checks.standard_rules(warehouse.spark) if rules is None else rules,
+        "day": lambda: day or date.today(),
+    }
+    report = REPORTS[name]
+    return warehouse.store(f"reports.{name}", report.build(*(inputs[i]() for i in report.inputs)))

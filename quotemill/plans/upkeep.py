@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.feed import RAW_FIELDS
-from quotemill.models.catalog import APPLICATIONS, CUSTOMERS, MODELS, QUOTES, Model, in_layer
+from quotemill.models.catalog import APPLICATIONS, CUSTOMERS, MODELS, QUOTES, Model, short_name
 from quotemill.operators.joins import with_keys
-from quotemill.operators.reshape import spread, union_all
+from quotemill.operators.reshape import union_all
 from quotemill.parallel import side_by_side
 from quotemill.plans.build import Build
 from quotemill.storage.scratch import materialize
@@ -32,7 +32,7 @@ def distinct_records(raw: DataFrame) -> DataFrame:
 
 def compact_raw(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Store ``distinct_records`` beside the raw table, and confirm that every row is counted."""
-    compacted = warehouse.store(COMPACTED_RAW, distinct_records(spread(raw)))
+    compacted = warehouse.store(COMPACTED_RAW, distinct_records(raw))
     copies, rows = compacted.agg(F.sum("copies")).first()[0] or 0, raw.count()
     if copies != rows:
         raise RuntimeError(f"{COMPACTED_RAW} accounts for {copies} rows, but raw has {rows}")
@@ -48,7 +48,7 @@ def advance_customer_report(
     the increments can touch are computed again: those with a new row, and the old and new owners
     of each replaced quote.
     """
-    build = Build(warehouse, models)
+    build, report = Build(warehouse, models), models["customer_detail"]
 
     def advance(model: Model) -> tuple[str, DataFrame]:
         mark = model.increment.mark(warehouse.read(model.table))
@@ -56,8 +56,8 @@ def advance_customer_report(
         return model.table, taken.select(model.key)
 
     old_quotes = warehouse.read(QUOTES)
-    build.run_layers(["staging"])
-    runs = [partial(advance, model) for model in in_layer("structured", models)]
+    build.run("stg_loans")
+    runs = [partial(advance, models[short_name(table)]) for table in report.inputs]
     new_keys = dict(side_by_side(warehouse.spark, runs))
 
     quotes = warehouse.read(QUOTES)
@@ -65,7 +65,6 @@ def advance_customer_report(
     owners = with_keys(old_quotes.unionByName(quotes), replaced, ["quote_ref"])
     touched = materialize(new_keys[CUSTOMERS].union(owners.select(*_CUSTOMER)).distinct())
 
-    report = models["customer_detail"]
     fresh = report.build(
         with_keys(warehouse.read(CUSTOMERS), touched, _CUSTOMER),
         warehouse.read(APPLICATIONS),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.conditions import any_of, filled
 from quotemill.functions.text import ascii_lower
 from quotemill.models.catalog import MODELS, Model
-from quotemill.operators.reshape import local_table, spread, union_all
+from quotemill.operators.reshape import local_table, union_all
 from quotemill.storage.table import Step
 from quotemill.storage.warehouse import Warehouse
 
@@ -113,7 +113,7 @@ def check_warehouse(
     return store_report(warehouse, evaluate(rules, tables), step)
 
 
-def repeated_values(rules: DataFrame, model_name: str, rows: DataFrame) -> DataFrame:
+def repeated_values(rules: DataFrame, rows: DataFrame, model_name: str = "stg_loans") -> DataFrame:
     """The values behind a model's failed unique rules on text columns.
 
     ``versions`` counts a value's distinct rows apart from their load time: 1 means plain copies.
@@ -121,7 +121,7 @@ def repeated_values(rules: DataFrame, model_name: str, rows: DataFrame) -> DataF
     rules = _rules_for(rules, model_name, UNIQUE)
     text_columns = [name for name, sql_type in rows.dtypes if sql_type == "string"]
     checked = [check.column_name for check in _runnable(rules, {model_name: rows})]
-    versions = spread(rows).groupBy(*rows.drop("load_timestamp").columns).count()
+    versions = rows.groupBy(*rows.drop("load_timestamp").columns).count()
     return (
         versions.unpivot("count", text_columns, "column_name", "failing_value")
         .where(F.col("column_name").isin(checked) & filled("failing_value"))
@@ -133,7 +133,7 @@ def repeated_values(rules: DataFrame, model_name: str, rows: DataFrame) -> DataF
     )
 
 
-def rows_with_nulls(rules: DataFrame, model_name: str, rows: DataFrame) -> DataFrame:
+def rows_with_nulls(rules: DataFrame, rows: DataFrame, model_name: str = "stg_loans") -> DataFrame:
     """The rows behind a model's failed not-null rules, once for each rule that they fail."""
     rules = _rules_for(rules, model_name, NOT_NULL)
     checked = [check.column_name for check in _runnable(rules, {model_name: rows})]
@@ -157,7 +157,7 @@ def _declared(rules: DataFrame) -> DataFrame:
 def _runnable(rules: DataFrame, tables: Mapping[str, DataFrame]) -> list[_Check]:
     """The distinct checks that can run: at most one of each kind per column of the tables."""
     names_a_column = any_of(
-        (F.col("model_name") == name) & F.col("column_name").isin(rows.columns)
+        (F.col("model_name") == name) & F.col("column_name").isin(*map(str.lower, rows.columns))
         for name, rows in tables.items()
     )
     wanted = _declared(rules).where(names_a_column & F.col("check_kind").isin(*KINDS))

@@ -1,17 +1,28 @@
 """What the incremental models get wrong by design, measured so that a team knows when to act."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.feed import STAGED_FIELDS
+from quotemill.functions.conditions import filled
 from quotemill.functions.times import time_literal
-from quotemill.models.catalog import Model
+from quotemill.models.catalog import MODELS, Model
 from quotemill.models.staging import stage
 from quotemill.operators.compare import count_copies
 from quotemill.operators.incremental import high_water_mark
 from quotemill.operators.joins import lookup, with_keys, without_keys
+from quotemill.operators.reshape import union_all
 from quotemill.storage.scratch import materialize
 
+# Each structured table, a column of it, and the table that should know every value of that column.
+RELATIONSHIPS = (
+    ("dim_applications", "quote_ref", "fact_quote"),
+    ("fact_quote", "customer_ref", "dim_customer"),
+    ("dim_customer", "customer_ref", "fact_quote"),
+)
+
 
 def rows_behind_mark(stored: DataFrame, raw: DataFrame) -> DataFrame:
     """The late rows and corrections in ``raw`` that staging's event-time filter leaves out.
@@ -28,18 +39,48 @@ def rows_behind_mark(stored: DataFrame, raw: DataFrame) -> DataFrame:
         .groupBy("quote_ref", time)
         .agg(F.count("*").alias("lost_rows"), F.min("load_timestamp").alias("first_load"))
     )
+    reason = F.when(time.isNull(), "no_time").when(time == mark, "tie").otherwise("late")
     return lookup(losses, known.groupBy("quote_ref").count(), ["quote_ref"]).select(
         "quote_ref",
         time,
-        F.when(time.isNull(), "no_time").when(time == mark, "tie").otherwise("late").alias("reason"),
+        reason.alias("reason"),
         F.isnotnull("count").alias("known_quote"),
         "lost_rows",
         "first_load",
     )
 
 
-def drift(model: Model, kept: DataFrame, staged: DataFrame) -> DataFrame:
-    """The keys on which a structured table, ``kept`` by increments, differs from a rebuild."""
+def drift(kept: Mapping[str, DataFrame], staged: DataFrame) -> DataFrame:
+    """The keys on which the structured tables, ``kept`` by increments, differ from a rebuild."""
+    return union_all(_drift_of(MODELS[name], rows, staged) for name, rows in kept.items())
+
+
+def relationships(kept: Mapping[str, DataFrame]) -> DataFrame:
+    """PASS or FAIL for each relationship, by the keys that one table has and the other lacks.
+
+    Each structured table follows a mark of its own, so they can fall out of step. The reports join
+    them, and would silently lose such keys.
+    """
+
+    def check(name: str, key: str, related: str) -> DataFrame:
+        keys = kept[name].where(filled(key)).groupBy(key).count()
+        known = kept[related].select(key).distinct().withColumn("is_known", F.lit(True))
+        is_orphan = F.isnull("is_known")
+        return keys.join(known, key, "left").agg(
+            F.lit(name).alias("model_name"),
+            F.lit(key).alias("field_name"),
+            F.lit(related).alias("related_model"),
+            F.count("*").alias("checked_keys"),
+            F.count_if(is_orphan).alias("orphaned_keys"),
+            F.zeroifnull(F.sum(F.when(is_orphan, F.col("count")))).alias("orphaned_rows"),
+            F.min(F.when(is_orphan, F.col(key))).alias("example"),
+            F.when(F.bool_or(is_orphan), "FAIL").otherwise("PASS").alias("outcome"),
+        )
+
+    return union_all(check(*relationship) for relationship in RELATIONSHIPS)
+
+
+def _drift_of(model: Model, kept: DataFrame, staged: DataFrame) -> DataFrame:
     kept_rows, rebuilt_rows = F.sum("left_copies"), F.sum("right_copies")
     finding = (
         F.when(kept_rows == 0, "missing")

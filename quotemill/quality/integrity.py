@@ -10,6 +10,7 @@ from quotemill.analytics.volumes import daily_quotes
 from quotemill.feed import BRANDS, CHECK_IDS, DISBURSED, LOAN_TYPES, NEW, REPEAT, STATUSES, TOP_UP
 from quotemill.functions.conditions import filled, has_status
 from quotemill.functions.text import normal_code
+from quotemill.functions.times import every_day
 from quotemill.operators.joins import lookup
 from quotemill.operators.ordered import in_order, total_before, with_previous
 
@@ -105,7 +106,7 @@ def shared_references(staged: DataFrame, owners: Mapping[str, str] = OWNERS) ->
 
 
 def contradictory_loan_types(staged: DataFrame) -> DataFrame:
-    """'New' loans of customers who had borrowed before; top-ups and repeats of those who had not."""
+    """'New' loans of customers who had borrowed before, and top-ups and repeats of the others."""
     loan = ("loan_ref", "customer_ref", "loan_type", "started_at")
     loans = disbursed_loans(staged).where(filled("customer_ref"))
     # Each loan first looks back and then counts, so loans that start together miss each other.
@@ -151,12 +152,8 @@ def volume_anomalies(
     ``weeks`` before: 'high' above ``factor`` times the median, 'low' below the median over it.
     """
     volumes = daily_quotes(staged, brands)
-    day_number = F.unix_date("event_day")
-    calendar = (
-        volumes.groupBy("brand")
-        .agg(F.explode(F.sequence(F.min(day_number), F.max(day_number))).alias("day_number"))
-        .select("brand", F.date_from_unix_date("day_number").alias("event_day"))
-    )
+    days = every_day(F.min("event_day"), F.max("event_day"))
+    calendar = volumes.groupBy("brand").agg(days.alias("event_day"))
     same_weekday = Window.partitionBy("brand", F.weekday("event_day")).orderBy("event_day")
     history, quotes, usual = F.col("history"), F.col("quotes"), F.col("usual_quotes")
     median = (history[(weeks - 1) // 2] + history[weeks // 2]) / 2

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.models.catalog import MODELS, Model, derive_model, in_layer
 from quotemill.operators.incremental import upserted
-from quotemill.operators.reshape import union_all
 from quotemill.parallel import side_by_side
 from quotemill.quality import checks, increments, integrity, raw_audit
 from quotemill.sources.dataset import raw_quotes, read_table, stored_quotes
@@ -23,20 +22,20 @@ def run_checks(spark: SparkSession, dataset: str) -> checks.CheckReport:
 
 
 def check_suite(spark: SparkSession, dataset: str) -> DataFrame:
-    """PASS, FAIL or ERROR for each declared check. ``run_checks`` also gives the overall verdict."""
+    """PASS, FAIL or ERROR for each declared check. ``run_checks`` also gives one verdict."""
     return run_checks(spark, dataset).rows
 
 
 def check_unique_failures(spark: SparkSession, dataset: str) -> DataFrame:
     """The values behind the failed unique checks on staging, and whether their rows differ."""
     rules = read_table(spark, dataset, "check_rules")
-    return checks.repeated_values(rules, "stg_loans", stored_quotes(spark, dataset))
+    return checks.repeated_values(rules, stored_quotes(spark, dataset))
 
 
 def check_not_null_failures(spark: SparkSession, dataset: str) -> DataFrame:
     """The rows behind the failed not-null checks on staging."""
     rules = read_table(spark, dataset, "check_rules")
-    return checks.rows_with_nulls(rules, "stg_loans", stored_quotes(spark, dataset))
+    return checks.rows_with_nulls(rules, stored_quotes(spark, dataset))
 
 
 def load_audit(spark: SparkSession, dataset: str) -> DataFrame:
@@ -44,6 +43,11 @@ def load_audit(spark: SparkSession, dataset: str) -> DataFrame:
     return raw_audit.audit_loads(raw_quotes(spark, dataset))
 
 
+def load_freshness(spark: SparkSession, dataset: str) -> DataFrame:
+    """For every day, whether a load came and whether it brought any event newer than before."""
+    return raw_audit.daily_freshness(raw_quotes(spark, dataset))
+
+
 def column_profile(spark: SparkSession, dataset: str) -> DataFrame:
     """A profile of each field of the raw feed."""
     return raw_audit.profile_fields(raw_quotes(spark, dataset))
@@ -56,13 +60,13 @@ def watermark_losses(spark: SparkSession, dataset: str) -> DataFrame:
 
 def increment_drift(spark: SparkSession, dataset: str) -> DataFrame:
     """Where the structured tables will differ from a rebuild once they have taken the raw loads."""
-    stored = stored_quotes(spark, dataset)
-    staged = _after_next_run(MODELS["stg_loans"], stored, raw_quotes(spark, dataset))
+    return increments.drift(*_after_raw_loads(spark, dataset))
 
-    def drift(model: Model) -> DataFrame:
-        return increments.drift(model, _after_next_run(model, model.build(stored), staged), staged)
 
-    return union_all(side_by_side(spark, [partial(drift, m) for m in in_layer("structured")]))
+def check_relationships(spark: SparkSession, dataset: str) -> DataFrame:
+    """Whether the structured tables will still know each other's keys after the raw loads."""
+    structured, _ = _after_raw_loads(spark, dataset)
+    return increments.relationships(structured)
 
 
 def unexpected_values(spark: SparkSession, dataset: str) -> DataFrame:
@@ -95,6 +99,17 @@ def daily_volume_anomalies(spark: SparkSession, dataset: str) -> DataFrame:
     return integrity.volume_anomalies(stored_quotes(spark, dataset))
 
 
+def _after_raw_loads(spark: SparkSession, dataset: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The structured tables by name, and staging, as the next increments will leave them."""
+    stored = stored_quotes(spark, dataset)
+    staged = _after_next_run(MODELS["stg_loans"], stored, raw_quotes(spark, dataset))
+    runs = {
+        model.name: partial(_after_next_run, model, model.build(stored), staged)
+        for model in in_layer("structured")
+    }
+    return dict(zip(runs, side_by_side(spark, runs.values()))), staged
+
+
 def _after_next_run(model: Model, stored: DataFrame, source: DataFrame) -> DataFrame:
-    batch = materialize(model.batch(source, model.increment.mark(stored)))
+    batch = materialize(model.batch(source, mark=model.increment.mark(stored)))
     return upserted(stored, batch, [model.key])

@@ -1,12 +1,14 @@
 """Audits of the raw table: what each load brought, and what each field holds."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.feed import NULL_MARKER, RAW_FIELDS
+from quotemill.functions.casts import as_day_first_time
 from quotemill.functions.conditions import filled
 from quotemill.functions.text import null_if
-from quotemill.operators.reshape import local_table, spread
+from quotemill.functions.times import every_day
+from quotemill.operators.reshape import local_table
 
 _LOAD = "load_timestamp"
 
@@ -49,9 +51,38 @@ def audit_loads(raw: DataFrame) -> DataFrame:
     )
 
 
+def daily_freshness(raw: DataFrame) -> DataFrame:
+    """Every day from the first load to the last, as 'fresh', 'stale' or 'missing'.
+
+    A day is stale if its loads bring no event later than all earlier days did, as when a sender's
+    export has stopped and the old file is loaded again. Events dated after their load are counted
+    as ``future_rows`` and prove nothing. The window below sees one row per day.
+    """
+    time, newest = F.col("event_timestamp"), F.col("newest_event")
+    keyed_time = F.when(filled("quote_ref"), as_day_first_time(F.col("event_time")))
+    loaded = (
+        raw.withColumn("event_timestamp", keyed_time)
+        .groupBy(F.to_date(_LOAD).alias("load_day"))
+        .agg(
+            F.count_distinct(_LOAD).alias("loads"),
+            F.count("quote_ref").alias("keyed_rows"),
+            F.count_if(time > F.col(_LOAD)).alias("future_rows"),
+            F.max(F.when(time <= F.col(_LOAD), time)).alias("newest_event"),
+        )
+    )
+    calendar = loaded.agg(every_day(F.min("load_day"), F.max("load_day")).alias("load_day"))
+    earlier_days = Window.orderBy("load_day").rowsBetween(Window.unboundedPreceding, -1)
+    finding = (
+        F.when(F.isnull("loads"), "missing")
+        .when(newest.isNull() | (newest <= F.max(newest).over(earlier_days)), "stale")
+        .otherwise("fresh")
+    )
+    return calendar.join(loaded, "load_day", "left").withColumn("finding", finding).fillna(0)
+
+
 def profile_fields(raw: DataFrame) -> DataFrame:
     """Per feed field: nulls, null markers, and the variety, lengths and mode of its values."""
-    cells = spread(raw).select(F.posexplode(F.array(*RAW_FIELDS)).alias("field_no", "text"))
+    cells = raw.select(F.posexplode(F.array(*RAW_FIELDS)).alias("field_no", "text"))
     # These rows count nothing; they give every field its line even if the table is empty.
     every_field = local_table(
         raw.sparkSession,

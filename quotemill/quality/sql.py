@@ -14,11 +14,16 @@ _MODEL_CELLS = " UNION ALL ".join(
     f"SELECT '{name}' AS model_name, column_name, cell FROM {_CELLS.format(rows)}"
     for name, rows in plans.FIRST_BUILDS.items()
 )
+_MODEL_COLUMNS = " UNION ALL ".join(
+    f"SELECT '{name}' AS model_name, column_name FROM (DESCRIBE FROM {rows})"
+    for name, rows in plans.FIRST_BUILDS.items()
+)
 CHECK_SUITE = f"""
-WITH per_column AS (
+WITH cells AS (SELECT *, count(*) AS n FROM ({_MODEL_CELLS}) GROUP BY ALL),
+per_column AS (
     SELECT model_name, column_name, ifnull(sum(n) FILTER (cell IS NULL), 0) AS null_rows,
         count(cell) FILTER (n > 1) AS repeated
-    FROM (SELECT *, count(*) AS n FROM ({_MODEL_CELLS}) GROUP BY ALL) GROUP BY ALL)
+    FROM ({_MODEL_COLUMNS}) LEFT JOIN cells USING (model_name, column_name) GROUP BY ALL)
 SELECT rule.*,
     (CASE check_kind WHEN 'not_null' THEN null_rows WHEN 'unique' THEN repeated END)::bigint
         AS failures,
@@ -182,3 +187,40 @@ FROM calendar LEFT JOIN volumes USING (brand, event_day)
 WINDOW w AS (
     PARTITION BY brand, dayofweek(event_day) ORDER BY event_day
     ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)"""
+
+CHECK_RELATIONSHIPS = f"""
+WITH fact_quote AS {plans.FACT_QUOTE_INCREMENT},
+    dim_applications AS {plans.DIM_APPLICATIONS_INCREMENT},
+    dim_customer AS {plans.DIM_CUSTOMER_INCREMENT}
+""" + " UNION ALL ".join(
+    f"""SELECT '{name}' AS model_name, '{key}' AS field_name, '{related}' AS related_model,
+        (SELECT count(DISTINCT {key}) FROM {name}) AS checked_keys,
+        count(DISTINCT {key}) AS orphaned_keys, count({key}) AS orphaned_rows,
+        min({key}) AS example, if(orphaned_keys = 0, 'PASS', 'FAIL') AS outcome
+    FROM {name} ANTI JOIN {related} USING ({key})"""
+    for name, key, related in (
+        ("dim_applications", "quote_ref", "fact_quote"),
+        ("fact_quote", "customer_ref", "dim_customer"),
+        ("dim_customer", "customer_ref", "fact_quote"),
+    )
+)
+
+LOAD_FRESHNESS = f"""
+WITH timed AS (
+    SELECT load_timestamp, load_timestamp::date AS load_day, quote_ref,
+        if(quote_ref IS NOT NULL, {model.EVENT_TIME}, NULL) AS happened
+    FROM raw_quotes),
+calendar AS (
+    SELECT unnest(generate_series(min(load_day), max(load_day), INTERVAL 1 DAY))::date AS load_day
+    FROM timed),
+days AS (
+    SELECT load_day, count(DISTINCT load_timestamp) AS loads, count(quote_ref) AS keyed_rows,
+        count(*) FILTER (happened > load_timestamp) AS future_rows,
+        max(happened) FILTER (happened <= load_timestamp) AS newest_event
+    FROM calendar LEFT JOIN timed USING (load_day) GROUP BY load_day)
+SELECT *, CASE WHEN loads = 0 THEN 'missing'
+    WHEN newest_event > (
+        SELECT ifnull(max(newest_event), '-infinity') FROM days AS earlier
+        WHERE earlier.load_day < days.load_day) THEN 'fresh'
+    ELSE 'stale' END AS finding
+FROM days"""

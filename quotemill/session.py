@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # A daily run compiles more than the 100 generated classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds artifacts. Without a class loader per session, streams share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,19 +7,20 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.feed import BRANDS
-from quotemill.models.catalog import Model, define_models
+from quotemill.models.catalog import Model, define_models, sql_model
 from quotemill.quality.checks import declare_rules, standard_rules
 from quotemill.sources.loader import RAW_TABLE
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Where the warehouse is, what is loaded into it, and what is checked."""
+    """Where the warehouse is, what is loaded into it, what is built and what is checked."""
 
     warehouse: str
     raw_table: str = RAW_TABLE
     brands: Sequence[str] = BRANDS
     sources: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    models: Sequence[Mapping] = ()
     checks: Mapping[str, Mapping[str, Sequence[str]]] | None = None
 
     @classmethod
@@ -32,9 +33,16 @@ class Settings:
         except TypeError as error:
             raise ValueError(f"{path} has a missing or unknown setting: {error}") from error
 
-    def models(self) -> dict[str, Model]:
-        return define_models(self.brands, self.raw_table)
+    def all_models(self) -> dict[str, Model]:
+        """The six built-in models and the SQL models that the file adds, by name."""
+        models = define_models(self.brands, self.raw_table)
+        for model in (sql_model(**definition) for definition in self.models):
+            if models.setdefault(model.name, model) is not model:
+                raise ValueError(f"there are two models called {model.name}")
+        return models
 
     def rules(self, spark: SparkSession) -> DataFrame:
         """The declared checks, or the standard ones if the file declares none."""
-        return standard_rules(spark) if self.checks is None else declare_rules(spark, self.checks)
+        if self.checks is None:
+            return standard_rules(spark, self.all_models())
+        return declare_rules(spark, self.checks)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.reshape import local_table
 from quotemill.parallel import side_by_side
+from quotemill.sources.any_csv import ANY_CSV, load_any_csv
 from quotemill.sources.delivery import read_delivery
 from quotemill.sources.landing import Landing
 from quotemill.sources.layouts import AGREED_CSV, BY_FORMAT
@@ -29,7 +30,11 @@ _REPORT_SCHEMA = (
 
 
 class Source(NamedTuple):
-    """A folder or single file, and its target. A ``file_format`` has columns matched by name."""
+    """A folder or single file, and its target.
+
+    Without a ``file_format``, files must have the agreed layout of the feed. With 'csv', 'tsv' or
+    'jsonl' the feed's columns are found by name, and 'any_csv' takes data other than the feed.
+    """
 
     source_name: str
     folder: str | None
@@ -46,7 +51,7 @@ class Source(NamedTuple):
         return (
             self.folder is not None
             and all(re.fullmatch(NAME_PART, name or "") for name in names)
-            and self.file_format in (None, *BY_FORMAT)
+            and self.file_format in (None, ANY_CSV, *BY_FORMAT)
         )
 
 
@@ -112,11 +117,19 @@ def _load_target(
 def _load_source(warehouse: Warehouse, source: Source, load_time: datetime | None) -> _Outcome:
     if not FileSystem(warehouse.spark, source.folder).exists(source.folder):
         return _Outcome("no_files")
+    if source.file_format == ANY_CSV:
+        files, rows = load_any_csv(warehouse, source.folder, source.target, load_time)
+    else:
+        files, rows = _load_feed(warehouse, source, load_time)
+    return _Outcome("loaded", files, rows) if files else _Outcome("no_files")
+
+
+def _load_feed(warehouse: Warehouse, source: Source, load_time: datetime | None) -> tuple[int, int]:
+    """Load the source if it has an accepted file; return the files and records accepted."""
     landing = Landing(warehouse.spark, source.folder)
     layout = BY_FORMAT.get(source.file_format, AGREED_CSV)
     delivery = read_delivery(landing, materialize(stamp(landing.files(), load_time)), layout)
-    files, rows = delivery.account().agg(F.count_if("accepted"), F.sum("rows_loaded")).first()
-    if not files:
-        return _Outcome("no_files")
-    Loader(warehouse, source.target).load(delivery, add_columns=layout is not AGREED_CSV)
-    return _Outcome("loaded", files, rows)
+    if not delivery.has_accepted_file():
+        return 0, 0
+    stored = Loader(warehouse, source.target).load(delivery, add_columns=layout is not AGREED_CSV)
+    return stored.account().agg(F.count_if("accepted"), F.sum("rows_loaded")).first()

@@ -1,8 +1,8 @@
 """Reading delivered files into accepted records, rejected lines and an account of each file.
 
-Most files are small: each is judged by its header and cut into lines within one task, without a
-shuffle. Large files are read in splits, so that one huge extract spreads over the cluster; line
-numbers and the verdict on the header then reach the lines through a summary of each split.
+Most files are small: each is judged by its header and cut into lines within one task. Large files
+are read in splits, so that one huge extract spreads over the cluster; line numbers and the verdict
+on the header then reach the lines through a summary of each split.
 """
 
 from dataclasses import dataclass
@@ -13,37 +13,63 @@ from pyspark.sql import functions as F
 from quotemill.functions.conditions import filled
 from quotemill.sources.landing import Landing, Period
 from quotemill.sources.layouts import AGREED_CSV, Layout
+from quotemill.storage.files import FileSystem, escape_glob
 from quotemill.storage.scratch import materialize
 
 _FILE = ("file_id", "file_path", "load_timestamp")
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """Every line of some files, with ``is_record`` and, if it is rejected, its ``problem``."""
+    """The first and all non-empty lines of some files.
+
+    A line that ``is_loaded`` has its ``record``, and one that is rejected its ``problem``. The
+    others are the headers of accepted files.
+    """
 
     lines: DataFrame
 
     def records(self) -> DataFrame:
         """The accepted records as untrimmed text, with their load time and where they came from."""
-        loaded = self.lines.where(_is_loaded())
+        loaded = self.lines.where("is_loaded")
         return loaded.select("record.*", "load_timestamp", "file_id", "line_no")
 
     def rejected(self) -> DataFrame:
         """Each rejected record, and each line of a rejected file, as it was sent."""
-        return self.lines.where(filled("problem")).select(*_FILE, "line_no", "line", "problem")
+        rejected = self.lines.where(~F.col("is_loaded") & filled("problem"))
+        return rejected.select(*_FILE, "line_no", "line", "problem")
 
     def account(self) -> DataFrame:
         """One row per file: whether it was accepted, and what became of its records."""
-        is_accepted, is_loaded = F.isnull("file_problem"), _is_loaded()
+        is_accepted = F.isnull("file_problem")
         return self.lines.groupBy(*_FILE, "file_problem").agg(
             is_accepted.alias("accepted"),
-            F.count_if(is_loaded).alias("rows_loaded"),
-            F.count_if(is_loaded & filled("record.quote_ref")).alias("keyed_rows"),
+            F.count_if("is_loaded").alias("rows_loaded"),
+            F.count("record.quote_ref").alias("keyed_rows"),
             F.count_if(is_accepted & filled("problem")).alias("rows_rejected"),
         )
 
+    def has_accepted_file(self) -> bool:
+        return not self.lines.where(F.isnull("file_problem")).isEmpty()
+
+    def store(self, folder: str) -> tuple["Delivery", str]:
+        """Write the lines to a new folder as Parquet, so that the files are read only once.
+
+        Returns the stored delivery, and the subfolder that holds exactly its ``records``.
+        """
+        spark = self.lines.sparkSession
+        rejected_line = F.when(filled("problem"), F.col("line")).alias("line")
+        findings = ("line_no", rejected_line, "file_problem", "problem", "is_loaded")
+        flat = self.lines.select("record.*", *_FILE, *findings)
+        flat.write.partitionBy("is_loaded").parquet(folder)
+        records = f"{folder}/is_loaded=true"
+        FileSystem(spark, folder).make_folder(records)
+
+        fields = self.lines.schema["record"].dataType.names
+        stored = spark.read.schema(flat.schema).parquet(escape_glob(folder))
+        return Delivery(stored.withColumn("record", F.struct(*fields)).drop(*fields)), records
+
 
 def read_delivery(landing: Landing, files: DataFrame, layout: Layout = AGREED_CSV) -> Delivery:
     """Read ``files``: rows of the landing's ``files`` or ``arrivals``, with a load_timestamp."""
@@ -68,7 +94,8 @@ def read_texts(files: DataFrame, layout: Layout = AGREED_CSV) -> Delivery:
 
 def first_line(file_text: Column) -> Column:
     """A file's first line, without byte order mark or line end."""
-    return F.regexp_replace(F.substring_index(file_text, "\n", 1), rf"\A{_BYTE_ORDER_MARK}|\r\z", "")
+    line = F.substring_index(file_text, "\n", 1)
+    return F.regexp_replace(line, rf"\A{_BYTE_ORDER_MARK}|\r\z", "")
 
 
 def _lines_of_texts(files: DataFrame, layout: Layout) -> DataFrame:
@@ -102,11 +129,12 @@ def _lines_of_splits(files: DataFrame, split_lines: DataFrame, layout: Layout) -
 
 
 def _judged(lines: DataFrame, layout: Layout) -> Delivery:
-    is_record = (F.col("line_no") > layout.header_lines) & (F.col("line") != "")
+    line_no, has_text = F.col("line_no"), F.col("line") != ""
+    is_record = (line_no > layout.header_lines) & has_text
     problem = F.coalesce("file_problem", F.when(is_record, F.col("record_problem")))
-    read = layout.read_lines(lines)
-    return Delivery(read.withColumns({"is_record": is_record, "problem": problem}))
-
-
-def _is_loaded() -> Column:
-    return F.col("is_record") & F.isnull("problem")
+    return Delivery(
+        layout.read_lines(lines.where(has_text | (line_no == 1)))
+        .withColumn("problem", problem)
+        .withColumn("is_loaded", is_record & F.isnull("problem"))
+        .withColumn("record", F.when(F.col("is_loaded"), F.col("record")))
+    )

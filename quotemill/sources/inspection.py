@@ -1,18 +1,14 @@
-"""Looking at delivered files before they are loaded: their layout and their column types."""
+"""Looking at delivered files without loading them: their layout, column types and faults."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.casts import as_day_first_time, as_whole_number
+from quotemill.functions.casts import narrowest_type
 from quotemill.functions.conditions import filled
 from quotemill.functions.text import normal_header, null_if
 from quotemill.sources.delivery import Delivery, first_line
 from quotemill.sources.layouts import NORMAL_HEADERS, SEPARATORS
 
-# A leading zero makes a value a code rather than a number, which keeps phone numbers as text.
-_NUMBER = r"\A[+-]?(?!0[0-9])[0-9]+(?:\.[0-9]+)?\z"
-_TRUE_OR_FALSE = r"(?i)\A(?:true|false)\z"
-
 
 def layout_drift(archive: DataFrame) -> DataFrame:
     """The headers that each archived delimited file has 'repeated', 'added', 'missing' or 'moved'.
@@ -46,31 +42,36 @@ def layout_drift(archive: DataFrame) -> DataFrame:
 
 def column_types(delivery: Delivery) -> DataFrame:
     """The narrowest type that fits all values of each column of each accepted delimited file."""
-    is_record, index, value = F.col("is_record"), F.col("column_index"), F.col("value")
-    inferred = F.when(F.count(value) == 0, "string")
-    for type_name, fits in _type_tests(value).items():
-        inferred = inferred.when(F.count_if(fits) == F.count(value), type_name)
+    is_loaded, index, value = F.col("is_loaded"), F.col("column_index"), F.col("value")
     # The header line takes part without values, so that a file of no records keeps its columns.
     return (
-        delivery.lines.where(F.isnull("problem") & (is_record | (F.col("line_no") == 1)))
+        delivery.lines.where(F.isnull("problem"))
         .select("*", F.posexplode("cells").alias("column_index", "cell"))
         .select(
             "file_id",
             (index + 1).alias("column_no"),
             F.get("headers", index).alias("header"),
-            F.when(is_record, F.trim(null_if(F.col("cell"), ""))).alias("value"),
+            F.when(is_loaded, F.trim(null_if(F.col("cell"), ""))).alias("value"),
         )
         .groupBy("file_id", "column_no", "header")
-        .agg(F.count(value).alias("filled"), inferred.otherwise("string").alias("inferred_type"))
+        .agg(F.count(value).alias("filled"), narrowest_type(value).alias("inferred_type"))
     )
 
 
-def _type_tests(value: Column) -> dict[str, Column]:
-    """The types that a column can be given, narrowest first, each with its test of a value."""
-    is_number = value.rlike(_NUMBER)
-    return {
-        "bigint": is_number & as_whole_number(value, "bigint").isNotNull(),
-        "double": is_number,
-        "boolean": value.rlike(_TRUE_OR_FALSE),
-        "timestamp": as_day_first_time(value).isNotNull(),
-    }
+def rejection_summary(rejected: DataFrame) -> DataFrame:
+    """From rejected lines, as in a raw table's quarantine, what to take up with the senders.
+
+    One row per day and problem: how many files and lines have it, and where to see an example.
+    """
+    example = F.min(F.struct("file_id", "line_no"))
+    return (
+        rejected.groupBy(F.to_date("load_timestamp").alias("load_day"), "problem", "file_id")
+        .agg(F.count("*").alias("lines"), F.min("line_no").alias("line_no"))
+        .groupBy("load_day", "problem")
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("lines").alias("lines"),
+            example["file_id"].alias("example_file_id"),
+            example["line_no"].alias("example_line_no"),
+        )
+    )

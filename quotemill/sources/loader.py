@@ -5,7 +5,6 @@ log, with one row per file.
 """
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,23 +40,31 @@ class Loader:
     def has_loaded(self, step: Step) -> bool:
         return all(table.has_taken(step) for table in (self.raw, self.quarantine, self.log))
 
-    def load(self, delivery: Delivery, step: Step | None = None, add_columns: bool = False):
-        """Append the records, quarantine the rest and log the files.
+    def load(
+        self, delivery: Delivery, step: Step | None = None, add_columns: bool = False
+    ) -> Delivery:
+        """Append the records, quarantine the rest and log the files; return what was stored.
 
         With a ``step``, a load that was interrupted can simply be repeated. With ``add_columns``,
         an unknown header such as Channel becomes the column added_channel, null in older rows.
         """
-        records = delivery.records()
-        if add_columns:
-            records = self._with_added_columns(records)
+        stored, records_folder = delivery.store(self.raw.new_folder())
+
+        def append_records() -> None:
+            if add_columns:
+                self.raw.append(self._with_added_columns(stored.records()), step)
+            else:
+                self.raw.attach(records_folder, stored.records().schema, step)
+
         side_by_side(
             self._spark,
             [
-                partial(self.raw.append, records, step),
-                partial(self.quarantine.append, delivery.rejected(), step),
-                partial(self.log.append, delivery.account(), step),
+                append_records,
+                lambda: self.quarantine.append(stored.rejected(), step),
+                lambda: self.log.append(stored.account(), step),
             ],
         )
+        return stored
 
     def _with_added_columns(self, records: DataFrame) -> DataFrame:
         stored = self.raw.read().columns if self.raw.exists() else []

@@ -12,7 +12,7 @@ from quotemill.sources.archive import read_archived, subfolder, unpack
 from quotemill.sources.configured import load_sources, sources_from_table
 from quotemill.sources.dataset import read_table
 from quotemill.sources.delivery import read_delivery
-from quotemill.sources.inspection import column_types, layout_drift
+from quotemill.sources.inspection import column_types, layout_drift, rejection_summary
 from quotemill.sources.landing import Landing
 from quotemill.sources.layouts import AGREED_CSV, BY_FORMAT, Layout
 from quotemill.sources.loader import Loader, describe_extras, stamp
@@ -76,6 +76,12 @@ def infer_column_types(spark: SparkSession, dataset: str) -> DataFrame:
     return column_types(read_archived(archive, BY_FORMAT["csv"]))
 
 
+def rejected_deliveries(spark: SparkSession, dataset: str) -> DataFrame:
+    """Per day and reason, the inbound files and lines that a load would reject."""
+    delivery = read_archived(read_table(spark, dataset, "inbound_files"), AGREED_CSV)
+    return rejection_summary(delivery.rejected())
+
+
 def _deliver_variant_files(spark: SparkSession, dataset: str, formats: list[str]) -> Landing:
     folder = new_folder(spark, "landing")
     archive = read_table(spark, dataset, "variant_files")

@@ -1,20 +1,13 @@
 """The few file operations that tables need, on any file system that Spark can reach."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Below this size, a pass over the data costs less than the Spark job that would avoid it.
-SMALL_BYTES = 16 * 2**20
-
-
-def is_small(scanned: DataFrame) -> bool:
-    """Whether a batch scan covers fewer than ``SMALL_BYTES`` of files. It runs no job."""
-    if scanned.isStreaming:
-        return False
-    return scanned._jdf.queryExecution().analyzed().stats().sizeInBytes() < SMALL_BYTES
-
 
 def input_files(scanned: DataFrame) -> list[str]:
     """``inputFiles()`` in one call to the JVM, instead of two calls for every file."""
@@ -50,6 +43,9 @@ class FileSystem:
         """The names in ``folder``, in order; none if it does not exist."""
         return sorted(entry.getPath().getName() for entry in self._entries(folder))
 
+    def paths(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self.names(folder)]
+
     def count(self, folder: str) -> int:
         """The number of ``names``, without fetching them from the JVM."""
         return len(self._entries(folder))
@@ -73,5 +69,15 @@ class FileSystem:
         if self._system.exists(target) or not self._system.rename(self._path(draft), target):
             raise FileExistsError(f"another writer has published {path}")
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """A new folder under the root, removed after the block. Nothing else is ever removed."""
+        folder = f"{self.root}/work-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
     def _entries(self, folder: str):
         return self._system.listStatus(self._path(folder)) if self.exists(folder) else []

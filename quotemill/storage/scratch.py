@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.storage.files import FileSystem
+
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -19,8 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/quotemill/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder; within a ``workspace``, in that."""
+    parent = _workspace.get() or f"{shared_folder(spark)}/quotemill"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,3 +41,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Put the block's intermediate results in a new folder, and remove that folder afterwards.
+
+    For jobs that store their results in a warehouse. A DataFrame that is to be used after the
+    block must not depend on anything materialized within it.
+    """
+    with FileSystem(spark, f"{shared_folder(spark)}/quotemill").temporary_folder() as folder:
+        outer = _workspace.set(folder)
+        try:
+            yield
+        finally:
+            _workspace.reset(outer)

@@ -13,12 +13,19 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemill.operators.joins import with_keys, without_keys
-from quotemill.storage.files import FileSystem, escape_glob, input_files, is_small, plain_path
+from quotemill.operators.joins import lookup, with_keys, without_keys
+from quotemill.storage.files import FileSystem, escape_glob, input_files, plain_path
 from quotemill.storage.scratch import materialize
 
+# Rewriting this many files is one wave of tasks, and sooner done than finding those that need it.
+FEW_FILES = 32
+# Replaced keys of up to this many bytes are broadcast, so that the rows that stay are not shuffled.
+BROADCAST_KEY_BYTES = 128 * 2**20
+_OVERHEAD_PER_KEY = 64
+
 
 class Step(NamedTuple):
     """The ``number``-th write of a job. A table takes it once, however often it is retried."""
@@ -47,6 +54,16 @@ class Version(NamedTuple):
     def includes(self, step: Step | None) -> bool:
         return step is not None and self.steps.get(step.job, -1) >= step.number
 
+    def extends(self, earlier: "Version") -> bool:
+        """Whether rows have only been appended since ``earlier``."""
+        return set(earlier.paths) <= set(self.paths)
+
+    def written_since(self, earlier: "Version") -> "Version":
+        """Only the files that ``earlier`` lacks: all new rows, and old ones that were rewritten."""
+        old = set(earlier.paths)
+        new = [path for path in self.paths if old.isdisjoint((path, posixpath.dirname(path)))]
+        return self._replace(paths=new)
+
 
 _UNWRITTEN = Version(0, StructType().jsonValue(), [], {}, {})
 
@@ -80,11 +97,11 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table was ever written, even if it has no rows."""
-        return self.version().number > 0
+        return self._files.exists(self._version_file(1))
 
     def has_taken(self, step: Step | None) -> bool:
         """Whether the write of that step is already part of the table."""
-        return self.version().includes(step)
+        return step is not None and self.version().includes(step)
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later writes do not affect them."""
@@ -93,21 +110,9 @@ class Table:
             raise MissingTableError(f"table {self.name} does not exist")
         return self._scan(StructType.fromJson(version.schema), version.paths)
 
-    def appended_between(self, earlier: Version, later: Version) -> DataFrame | None:
-        """The rows that ``later`` adds to ``earlier``; None if any were replaced in between."""
-        if not set(earlier.paths) <= set(later.paths):
-            return None
-        added = sorted(set(later.paths) - set(earlier.paths))
-        return self.read(later._replace(paths=added))
-
-    def start_from(self, path: str, schema: str) -> None:
-        """Make the table a copy of existing Parquet data, sharing its files until they change."""
-        source = FileSystem(self._spark, path).root
-        self._publish(self.version(), StructType.fromDDL(schema), [source], None, None)
-
     def clear(self, schema: StructType) -> None:
         """Leave the table existing, with these columns and no rows."""
-        self._publish(self.version(), schema, [], None, None)
+        self._publish(self.version(), schema, [])
 
     def overwrite(self, rows: DataFrame, step: Step | None = None, note: dict | None = None):
         """Replace all rows and the schema."""
@@ -122,6 +127,13 @@ class Table:
             schema = self._widened(current, rows.schema)
             self._publish(current, schema, [*current.paths, self._write(rows)], step, note)
 
+    def attach(self, path: str, schema: StructType, step: Step | None = None) -> None:
+        """Append these columns of existing Parquet data without copying or ever changing it."""
+        current = self.version()
+        if not current.includes(step):
+            paths = [*current.paths, FileSystem(self._spark, path).root]
+            self._publish(current, self._widened(current, schema), paths, step)
+
     def upsert(
         self,
         rows: DataFrame,
@@ -135,8 +147,8 @@ class Table:
         """Drop the stored rows whose keys occur in ``rows`` or ``remove``, then add ``rows``.
 
         Repeated keys within ``rows`` all stay. Only the files that hold a dropped row are
-        rewritten; of the others, only the key columns are read. A small table is rewritten whole,
-        which also merges its small files.
+        rewritten; of the others, only the key columns are read. A table of few files is rewritten
+        whole, which also merges its small files.
         """
         current = self.version()
         if current.includes(step):
@@ -146,29 +158,46 @@ class Table:
         dropped = self._scan(schema, [added]).select(*keys)
         if remove is not None:
             dropped = dropped.union(remove.select(*keys))
-        kept = self._paths_without(schema, current.paths, dropped, match_nulls)
+        kept = current.paths and self._paths_without(schema, current.paths, dropped, match_nulls)
         self._publish(current, schema, [*kept, added], step, note)
 
+    def new_folder(self) -> str:
+        """An unused path among the table's data, for files that are to be attached."""
+        return f"{self._folder}/data/{uuid.uuid4().hex}"
+
+    def unused_paths(self) -> list[str]:
+        """The data that only older versions or interrupted writes have, for a retention policy."""
+        used = set(self.version().paths)
+        partly_used = set(map(posixpath.dirname, used))
+        paths = []
+        for folder in self._files.paths(f"{self._folder}/data"):
+            paths += self._files.paths(folder) if folder in partly_used else [folder]
+        return [path for path in paths if path not in used]
+
     def _paths_without(
         self, schema: StructType, paths: list[str], dropped: DataFrame, match_nulls: bool
     ) -> list[str]:
-        if not paths:
-            return paths
+        """Paths that hold the rows of ``paths`` whose keys are not among the ``dropped``."""
         keys = dropped.columns
         stored = self._scan(schema, paths)
-        if is_small(stored):
-            return [self._write(without_keys(stored, dropped, keys, match_nulls).hint("rebalance"))]
+        files = set(map(plain_path, input_files(stored)))
+        if len(files) <= FEW_FILES:
+            return [self._write(without_keys(stored, dropped, keys, match_nulls))]
+
+        # Most keys of a batch are new, so the ones that hit a stored row are far fewer.
         located = stored.select(*keys, "_metadata.file_path")
-        # Most keys of a batch are new, so the few that hit can often be broadcast to the rewrite.
         hits = materialize(with_keys(located, dropped, keys, match_nulls))
-        touched = {plain_path(uri) for (uri,) in hits.select("file_path").distinct().collect()}
+        touched = _key_bytes_by_file(hits, keys)
         if not touched:
             return paths
-        files = set(map(plain_path, input_files(stored)))
-        if not touched <= files:
-            raise RuntimeError(f"files of {self.name} changed during an upsert: {touched - files}")
-        survivors = without_keys(self._scan(schema, sorted(touched)), hits, keys, match_nulls)
-        return [*_untouched(paths, files, touched), self._write(survivors)]
+        if not files.issuperset(touched):
+            raise RuntimeError(f"the files of {self.name} changed during an upsert")
+        replaced = hits.select(*keys).distinct()
+        if sum(touched.values()) <= BROADCAST_KEY_BYTES:
+            replaced = F.broadcast(replaced)
+        rewritten = self._scan(schema, sorted(touched))
+        survivors = lookup(rewritten, replaced, keys, "left_anti", match_nulls)
+        return [*_untouched(paths, files, set(touched)), self._write(survivors)]
 
     def _widened(self, current: Version, incoming: StructType) -> StructType:
         fields = {field.name: field for field in StructType.fromJson(current.schema)}
@@ -183,7 +212,7 @@ class Table:
         return self._spark.read.schema(schema).parquet(*map(escape_glob, paths))
 
     def _write(self, rows: DataFrame) -> str:
-        path = f"{self._folder}/data/{uuid.uuid4().hex}"
+        path = self.new_folder()
         rows.write.parquet(path)
         return path
 
@@ -192,8 +221,8 @@ class Table:
         current: Version,
         schema: StructType,
         paths: list[str],
-        step: Step | None,
-        note: dict | None,
+        step: Step | None = None,
+        note: dict | None = None,
     ) -> None:
         steps = current.steps | ({step.job: step.number} if step else {})
         version = Version(current.number + 1, schema.jsonValue(), paths, steps, note or {})
@@ -209,9 +238,18 @@ class Table:
         return f"{self._folder}/versions/{number:010d}.json"
 
 
+def _key_bytes_by_file(hits: DataFrame, keys: Sequence[str]) -> dict[str, int]:
+    """About how much memory the keys found in each file would take in a broadcast."""
+    as_text = F.concat_ws("", *(F.col(key).cast("string") for key in keys))
+    sizes = hits.groupBy("file_path").agg(F.sum(F.octet_length(as_text) + _OVERHEAD_PER_KEY))
+    return {plain_path(uri): size for uri, size in sizes.collect()}
+
+
 def _untouched(paths: Sequence[str], files: set[str], touched: set[str]) -> list[str]:
     """``paths`` without the ``touched`` files. A folder that has none of them stays one entry."""
-    whole = set(paths) - set(map(posixpath.dirname, touched))
-    return sorted(
-        {folder if (folder := posixpath.dirname(f)) in whole else f for f in files - touched}
-    )
+    whole_folders = set(paths) - set(map(posixpath.dirname, touched))
+    entries = set()
+    for file in files - touched:
+        folder = posixpath.dirname(file)
+        entries.add(folder if folder in whole_folders else file)
+    return sorted(entries)

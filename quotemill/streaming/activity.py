@@ -15,6 +15,7 @@ from quotemill.operators.joins import without_keys
 from quotemill.operators.keyed import latest_per_key
 from quotemill.storage.scratch import materialize
 from quotemill.storage.table import Step
+from quotemill.streaming.copies import first_copies
 from quotemill.streaming.runner import Streams
 
 HOURLY_VOLUMES = "live.hourly_volumes"
@@ -41,9 +42,7 @@ def count_hourly(streams: Streams, staged: DataFrame) -> list[StreamingQuery]:
     table = streams.warehouse.table(HOURLY_VOLUMES)
     is_payout = has_status(DISBURSED) & filled("loan_ref")
     volumes = (
-        staged.where(filled("event_timestamp"))
-        .select(*VOLUME_COLUMNS)
-        .distinct()
+        first_copies(staged.where(filled("event_timestamp")).select(*VOLUME_COLUMNS))
         .groupBy(hour_of("event_timestamp").alias("hour_start"), "brand")
         .agg(
             F.count("*").alias("quote_events"),
@@ -70,8 +69,8 @@ def match_payouts(
     period = period_number("event_timestamp", within)
 
     def events(status: str, periods: Column) -> DataFrame:
-        rows = staged.where(filled(*PAYOUT_COLUMNS) & has_status(status))
-        return rows.select(*PAYOUT_COLUMNS).drop("status").distinct().withColumn("period", periods)
+        rows = staged.where(filled(*PAYOUT_COLUMNS) & has_status(status)).select(*PAYOUT_COLUMNS)
+        return first_copies(rows.drop("status")).withColumn("period", periods)
 
     passes = events(PASS, F.explode(F.array(period, period + 1))).withColumnsRenamed(
         {"quote_ref": "pass_quote_ref", "event_timestamp": "passed_at"}
@@ -109,7 +108,8 @@ def list_stalled(
         before = stalled.version().note.get("clock")
         clock = max(filter(None, [before, high_water_mark(changed, "waiting_since")]), default=None)
         just_overdue = waiting.read().where(is_overdue(clock) & ~is_overdue(before))
-        listed = without_keys(just_overdue, changed, key).union(now_waiting.where(is_overdue(clock)))
+        arrived_overdue = now_waiting.where(is_overdue(clock))
+        listed = without_keys(just_overdue, changed, key).union(arrived_overdue)
         stalled.upsert(listed, key, step, {"clock": clock}, remove=changed)
 
     events = staged.where(filled("event_timestamp")).select(*STATE_COLUMNS)

@@ -17,6 +17,7 @@ from quotemill.sources.landing import LARGEST_WHOLE_FILE, Landing
 from quotemill.sources.loader import RAW_TABLE, Loader, stamp
 from quotemill.storage.scratch import materialize
 from quotemill.storage.table import Step
+from quotemill.streaming.copies import first_copies
 from quotemill.streaming.runner import BYTES_PER_BATCH, Streams
 
 DISTINCT_QUOTES = "live.staged_quotes"
@@ -52,7 +53,7 @@ def stage_distinct(streams: Streams, raw: DataFrame) -> list[StreamingQuery]:
     """
     records = stage(raw).withColumn("fingerprint", fingerprint(*STAGED_FIELDS))
     outputs = {
-        DISTINCT_QUOTES: records.dropDuplicates(["fingerprint"]).drop("fingerprint"),
+        DISTINCT_QUOTES: first_copies(records, ["fingerprint"]).drop("fingerprint"),
         LIVE_QUARANTINE: unreadable_rows(raw.select(*RAW_COLUMNS)),
     }
     return [

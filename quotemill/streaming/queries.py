@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.operators.reshape import earlier_and_later
+from quotemill.operators.reshape import earlier_and_later, local_table
 from quotemill.sources.archive import unpack
 from quotemill.sources.dataset import raw_quotes, read_table, stored_quotes
 from quotemill.sources.loader import Loader
@@ -21,6 +21,10 @@ from quotemill.streaming.runner import Streams, await_all, stream_table
 
 Job = Callable[[Streams, DataFrame], list[StreamingQuery]]
 
+_FILE_OUTCOME = (
+    "file_id bigint, accepted boolean, rows_loaded bigint, keyed_rows bigint, rows_rejected bigint"
+)
+
 
 def stream_load_files(spark: SparkSession, dataset: str) -> DataFrame:
     """The load log after each arriving inbound file has been appended to raw exactly once."""
@@ -29,8 +33,8 @@ def stream_load_files(spark: SparkSession, dataset: str) -> DataFrame:
     for files in earlier_and_later(read_table(spark, dataset, "inbound_files"), "received_at"):
         unpack(files, inbound, label="folder")
         await_all(ingest.load_files(streams, inbound))
-    log = Loader(streams.warehouse).log.read()
-    return log.select("file_id", "accepted", "rows_loaded", "keyed_rows", "rows_rejected")
+    log, no_files = Loader(streams.warehouse).log, local_table(spark, [], _FILE_OUTCOME)
+    return log.read().select(*no_files.columns) if log.exists() else no_files
 
 
 def stream_stage_quotes(spark: SparkSession, dataset: str) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quotemill.storage.files import escape_glob
+from quotemill.storage.scratch import workspace
 from quotemill.storage.table import Step
 from quotemill.storage.warehouse import Warehouse
 
-# A backlog is taken in batches of this size, which also bounds what one key can bring to one task.
+# A backlog is taken in batches of this size, so that a failure costs little work.
 BYTES_PER_BATCH = 8 * 2**30
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -62,9 +63,14 @@ class Streams:
     ) -> StreamingQuery:
         """Pass each batch to ``write`` with its step, by which tables ignore a repeated batch."""
         spark = rows.sparkSession
+
+        def write_batch(batch: DataFrame, number: int) -> None:
+            with workspace(spark):
+                write(batch, Step(name, number))
+
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = (
-            rows.writeStream.foreachBatch(lambda batch, number: write(batch, Step(name, number)))
+            rows.writeStream.foreachBatch(write_batch)
             .outputMode(output_mode)
             .option("checkpointLocation", f"{self.warehouse.root}/stream-progress/{name}")
             .trigger(**trigger)

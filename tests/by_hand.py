@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tests.made_up import HEADERS
+from tests.made_up import BYTE_ORDER_MARK, HEADERS
 
 SEPARATORS = {"csv": ",", "tsv": "\t"}
 
@@ -25,7 +25,7 @@ FEED_NAMES = list(map(normal, HEADERS))
 
 
 def lines_of(text: str) -> list[str]:
-    return text.removeprefix("﻿").replace("\r\n", "\n").split("\n")
+    return text.removeprefix(BYTE_ORDER_MARK).replace("\r\n", "\n").split("\n")
 
 
 def fields_of(line: str, separator: str = ",") -> list[str]:
@@ -59,6 +59,16 @@ def read_agreed(text: str) -> tuple[bool, list[list[str | None]], int]:
     return True, records, len(candidates) - len(records)
 
 
+def line_problems(text: str) -> dict[int, str]:
+    """Why each rejected line of a CSV file is rejected, by line number."""
+    lines = {no: line for no, line in enumerate(lines_of(text), 1) if line or no == 1}
+    if not read_agreed(text)[0]:
+        return dict.fromkeys(lines, "wrong_header")
+    widths = {no: len(fields_of(line)) for no, line in lines.items()}
+    wrong = {no: width for no, width in widths.items() if width != len(HEADERS)}
+    return {no: "wrong_field_count" if width else "broken_quoting" for no, width in wrong.items()}
+
+
 def raw_rows(files: list[dict]) -> list[tuple]:
     return [
         (*record, file["received_at"])

@@ -16,6 +16,7 @@ from quotemill.feed import CHECK_IDS, CHECK_RESULTS, FIELDS, RAW_FIELDS, STAGED_
 from quotemill.models.catalog import MODELS
 from quotemill.sources.dataset import SCHEMAS
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 HEADERS = [field.header for field in FIELDS]
 LAST_STORED_LOAD = datetime(2025, 1, 1, 6)
 
@@ -129,7 +130,7 @@ def csv_text(records: list[dict]) -> str:
     """A file as the main sender writes it: byte order mark, padded headers, CRLF, no last end."""
     header = (f" {name}" if name in ("income", "mortgage", "bills") else name for name in HEADERS)
     lines = (delimited(map(record.get, RAW_FIELDS)) for record in records)
-    return "﻿" + "\r\n".join([delimited(header), *lines])
+    return BYTE_ORDER_MARK + "\r\n".join([delimited(header), *lines])
 
 
 def _staged_row(random: Random, days_later: int = 0) -> dict:
@@ -195,14 +196,14 @@ def _file_text(random: Random, lines: list[str], separator: str) -> str:
     ]
     body = [random.choice(damages)(x) if random.random() < 0.12 else x for x in lines[1:]]
     end = random.choice(["\n", "\r\n"])
-    return random.choice(["", "﻿"]) + end.join(lines[:1] + body) + random.choice(["", end])
+    return random.choice(["", BYTE_ORDER_MARK]) + end.join(lines[:1] + body) + random.choice(["", end])
 
 
 def _inbound_file(random: Random, number: int) -> dict:
     day = number % 3
     header = random.choice([delimited(HEADERS), " , ".join(HEADERS).upper()])
     lines = [delimited(record.values()) for record in _records(random, 20, 200 * day)]
-    broken = ["", "﻿", "\n", "\n".join(lines), "ERROR: export failed", header + ",Extra\n"]
+    broken = ["", BYTE_ORDER_MARK, "\n", "\n".join(lines), "ERROR: export failed", header + ",Extra\n"]
     is_broken = number < len(broken)
     lines = [] if number == len(broken) else lines
     return {

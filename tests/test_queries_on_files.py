@@ -1,6 +1,6 @@
 """The queries that read delivered files return what reading them by hand gives."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import groupby
 
 import duckdb
@@ -68,6 +68,15 @@ def load_log(dataset):
         yield file["file_id"], accepted, len(records), keyed, rejected
 
 
+def rejections(dataset):
+    places = defaultdict(list)
+    for file in table_rows(dataset, "inbound_files"):
+        for line_no, problem in by_hand.line_problems(file["file_text"]).items():
+            places[file["received_at"].date(), problem].append((file["file_id"], line_no))
+    for day_and_problem, lines in places.items():
+        yield *day_and_problem, len({file_id for file_id, _ in lines}), len(lines), *min(lines)
+
+
 def source_outcomes(dataset):
     files, rows = Counter(), Counter()
     for file in table_rows(dataset, "inbound_files"):
@@ -134,6 +143,7 @@ EXPECTED = {
     sources.load_other_formats: other_format_rows,
     sources.layout_drift_report: drift_findings,
     sources.infer_column_types: column_types,
+    sources.rejected_deliveries: rejections,
     streaming.stream_load_files: load_log,
 }
 
