@@ -42,7 +42,10 @@ def fit(customers: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     if None not in means:
         point = array_to_vector(F.array(*_coordinates(means, deviations)))
         points = customers.groupBy(*AMOUNTS).count().withColumn("features", point)
-        method = KMeans(k=segments, weightCol="count", maxIter=100, tol=2e-3, seed=seed)
+        # The default solver fails if there are fewer distinct points than segments.
+        method = KMeans(
+            k=segments, weightCol="count", solver="row", maxIter=100, tol=2e-3, seed=seed
+        )
         centres = sorted(centre.tolist() for centre in method.fit(points).clusterCenters())
     rows = [(number, centre, means, deviations) for number, centre in enumerate(centres)]
     return local_table(customers.sparkSession, rows, _MODEL_SCHEMA)

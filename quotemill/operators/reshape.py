@@ -14,9 +14,9 @@ from quotemill.functions.times import time_literal
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of settings or results. Sent through Arrow, so that Spark knows their size."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

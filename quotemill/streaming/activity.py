@@ -55,7 +55,7 @@ def count_hourly(streams: Streams, staged: DataFrame) -> list[StreamingQuery]:
     def write(changed: DataFrame, step: Step) -> None:
         table.upsert(changed, ["hour_start", "brand"], step, match_nulls=True)
 
-    return [streams.start(HOURLY_VOLUMES, volumes, write, "update")]
+    return [streams.start(table, volumes, write, "update")]
 
 
 def match_payouts(
@@ -80,7 +80,7 @@ def match_payouts(
     )
     in_time = F.col("paid_at").between(F.col("passed_at"), F.col("passed_at") + within)
     matches = passes.join(payouts, ["application_ref", "period"]).where(in_time).drop("period")
-    return [streams.start(PASS_PAYOUTS, matches, streams.warehouse.table(PASS_PAYOUTS).append)]
+    return [streams.start(streams.warehouse.table(PASS_PAYOUTS), matches)]
 
 
 def list_stalled(
@@ -114,4 +114,4 @@ def list_stalled(
 
     events = staged.where(filled("event_timestamp")).select(*STATE_COLUMNS)
     states = latest_per_key(events, key, RECENCY)
-    return [streams.start(STALLED_APPLICATIONS, states, write, "update")]
+    return [streams.start(stalled, states, write, "update")]

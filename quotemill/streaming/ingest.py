@@ -43,7 +43,7 @@ def load_files(
         loader.load(read_delivery(landing, files), step)
 
     arrivals = current_landing().arrivals(BYTES_PER_BATCH)
-    return [streams.start(f"load_files.{target}", arrivals, write)]
+    return [streams.start(loader.log, arrivals, write)]
 
 
 def stage_distinct(streams: Streams, raw: DataFrame) -> list[StreamingQuery]:
@@ -56,10 +56,7 @@ def stage_distinct(streams: Streams, raw: DataFrame) -> list[StreamingQuery]:
         DISTINCT_QUOTES: first_copies(records, ["fingerprint"]).drop("fingerprint"),
         LIVE_QUARANTINE: unreadable_rows(raw.select(*RAW_COLUMNS)),
     }
-    return [
-        streams.start(table, rows, streams.warehouse.table(table).append)
-        for table, rows in outputs.items()
-    ]
+    return [streams.start(streams.warehouse.table(name), rows) for name, rows in outputs.items()]
 
 
 def track_customers(streams: Streams, raw: DataFrame, stored: DataFrame) -> list[StreamingQuery]:
@@ -77,7 +74,7 @@ def track_customers(streams: Streams, raw: DataFrame, stored: DataFrame) -> list
         standing = with_keys(table.read(), arrived, ["customer_ref"])
         table.upsert(latest_customer_quotes(standing.unionByName(arrived)), ["customer_ref"], step)
 
-    return [streams.start(LIVE_CUSTOMERS, stage(raw).where(filled("customer_ref")), write)]
+    return [streams.start(table, stage(raw).where(filled("customer_ref")), write)]
 
 
 def watch_repeats(streams: Streams, raw: DataFrame) -> list[StreamingQuery]:
@@ -99,4 +96,4 @@ def watch_repeats(streams: Streams, raw: DataFrame) -> list[StreamingQuery]:
     def write(changed: DataFrame, step: Step) -> None:
         table.upsert(changed, ["quote_ref"], step)
 
-    return [streams.start(REPEATED_QUOTES, repeats, write, "update")]
+    return [streams.start(table, repeats, write, "update")]

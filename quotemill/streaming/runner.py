@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from quotemill.storage.files import escape_glob
 from quotemill.storage.scratch import workspace
-from quotemill.storage.table import Step
+from quotemill.storage.table import Step, Table
 from quotemill.storage.warehouse import Warehouse
 
 # A backlog is taken in batches of this size, so that a failure costs little work.
@@ -56,23 +56,30 @@ class Streams:
 
     def start(
         self,
-        name: str,
+        table: Table,
         rows: DataFrame,
-        write: Callable[[DataFrame, Step], None],
+        write: Callable[[DataFrame, Step], None] | None = None,
         output_mode: str = "append",
     ) -> StreamingQuery:
-        """Pass each batch to ``write`` with its step, by which tables ignore a repeated batch."""
+        """Keep ``table`` up to date by appending each batch of ``rows``, or through ``write``.
+
+        A batch comes with its step, by which tables ignore it if it is repeated after a crash.
+        """
         spark = rows.sparkSession
 
         def write_batch(batch: DataFrame, number: int) -> None:
+            step = Step(f"stream.{table.name}", number)
+            if table.has_taken(step):
+                # The table will not read this batch again, but the stream's state still needs it.
+                batch.write.format("noop").mode("append").save()
             with workspace(spark):
-                write(batch, Step(name, number))
+                (write or table.append)(batch, step)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = (
             rows.writeStream.foreachBatch(write_batch)
             .outputMode(output_mode)
-            .option("checkpointLocation", f"{self.warehouse.root}/stream-progress/{name}")
+            .option("checkpointLocation", f"{self.warehouse.root}/stream-progress/{table.name}")
             .trigger(**trigger)
         )
         # The number of state partitions is fixed for good at the first start, never adapted.

@@ -52,7 +52,7 @@ def track_sessions(
         sessions.upsert(fresh, _SESSION, step, remove=reopened)
 
     quotes = staged.where(filled("customer_ref", "event_timestamp")).select(*SESSION_COLUMNS)
-    return [streams.start(SESSIONS, quotes, write)]
+    return [streams.start(sessions, quotes, write)]
 
 
 def sessions_of(events: DataFrame, pause: timedelta) -> DataFrame:

@@ -6,8 +6,8 @@ import pytest
 
 from quotemill.session import build_session
 from quotemill.storage.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests import made_up
+from tests.support import sample_dataset
 
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -41,15 +41,20 @@ def split_spark(spark):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    """An empty warehouse, whose path has characters that readers must not take for a pattern."""
+    return Warehouse(spark, str(tmp_path / "ware house [1]"))
+
+
+@pytest.fixture
+def inbound(tmp_path):
+    folder = tmp_path / "inbound"
+    folder.mkdir()
+    return folder
 
 
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory):
     """Dataset folders by name: realistic rows, made-up awkward rows, and no rows at all."""
-    from tests import made_up
-    from tests.support import sample_dataset
-
     return {
         "sample": sample_dataset("sf0.01"),
         "awkward": made_up.write_dataset(tmp_path_factory.mktemp("awkward"), made_up.tables(1)),
@@ -68,10 +73,12 @@ def result_of(request, spark, datasets):
         for item in request.session.items
         if item.module is request.module and "result_of" in item.fixturenames
     ]
+
+    def run(query, dataset):
+        return query(spark, datasets[dataset]).toArrow()
+
     with ThreadPoolExecutor(6) as pool:
-        running = {
-            (query, dataset): pool.submit(lambda q, d: q(spark, datasets[d]).toArrow(), query, dataset)
-            for query, dataset in dict.fromkeys((p["query"], p["dataset"]) for p in chosen)
-        }
+        cases = dict.fromkeys((params["query"], params["dataset"]) for params in chosen)
+        running = {case: pool.submit(run, *case) for case in cases}
         yield lambda query, dataset: running[query, dataset].result()
         pool.shutdown(cancel_futures=True)

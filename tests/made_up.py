@@ -39,6 +39,7 @@ _MOMENTS = [
 _GAPS = [timedelta(minutes=m) for m in (0, 0, 1, 30, 31, 60, 1440, 1441, 10080, 20160, 43200)]
 
 _AMOUNTS = [None, 0, -5, 1000, 1000, 2500, 30000, 30000, 45000, 2**31 - 1, -(2**31)]
+_STATUSES = [None, "Null", "Pass", "Pass", "Refer", "Fail", *["Disbursed"] * 4, "Cancelled", "PASS"]
 _CHOICES = {
     "loan_type": [None, "New", "New", "TopUp", "TopUp", "Repeat", "top up", "Néw"],
     "income": _AMOUNTS,
@@ -49,7 +50,7 @@ _CHOICES = {
     "brand": [None, "Amber", "Amber", "Amber", "Cobalt", "Cobalt", "Cobalt", " amber", ""],
     "loan_value": _AMOUNTS,
     "loan_term": [None, 0, -1, 1, 2, 12, 12, 2**31 - 1],
-    "status": [None, "Null", "Pass", "Pass", "Refer", "Fail", *["Disbursed"] * 4, "Cancelled", "PASS"],
+    "status": _STATUSES,
     **dict.fromkeys(CHECK_RESULTS, [None, True, True, False]),
 }
 _ODD_TEXT = {
@@ -69,6 +70,25 @@ _ODD_TEXT = {
     "string": ["Null", "NULL", " Null", "#1", "Q1 "],
 }
 
+# One customer borrows, tops up, fails a second top-up and changes brand; another only looks.
+_STORY_FIELDS = (*RAW_FIELDS[:7], "brand", "status", "event_time")
+_STORY_DETAILS = dict(mortgage="0", bills="400", postcode="ZZ1 1ZZ", phone_number="07700900001")
+STORY = [
+    dict(zip(_STORY_FIELDS, line.split(","))) | _STORY_DETAILS if line else {}
+    for line in (
+        "Q01,C1,Null,Null,New,Null,30000,Cobalt,Null,01/06/2024 12:00",
+        "Q02,C1,A1,Null,New,Null,30000,Amber,Fail,01/06/2024 12:00",
+        "Q03,C1,A1,Null,New,Null,30000,Amber,Pass,01/06/2024 12:00",
+        "Q04,C1,A1,L1,New,Null,30000,Amber,Disbursed,02/06/2024 09:00",
+        "",
+        "Q05,C2,Null,Null,New,Null,30000,Amber,Null,03/06/2024 09:00",
+        "Q06,C1,A2,L2,TopUp,L1,30000,Amber,Disbursed,01/09/2024 10:00",
+        "Q07,C1,A2,Null,TopUp,L2,30000,Amber,Fail,01/10/2024 10:00",
+        "Q08,C1,A3,L3,Repeat,Null,32000,Cobalt,Cancelled,01/12/2024 16:00",
+        "Q09,C1,A4,L4,Repeat,Null,31000,Cobalt,Disbursed,01/12/2024 16:00",
+    )
+]
+
 
 def arrow_table(rows: list[dict], schema: str) -> pa.Table:
     fields = [(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(", "))]
@@ -177,10 +197,12 @@ def _records(random: Random, count: int, days_later: int) -> list[dict]:
 def _raw_rows(random: Random, stored: list[dict]) -> list[dict]:
     rows = []
     for load in range(12):
-        records = _records(random, random.choice([1, 3, 60]), random.choice([0, 300, 600]) + 40 * load)
+        count, days_later = random.choice([1, 3, 60]), random.choice([0, 300, 600]) + 40 * load
+        records = _records(random, count, days_later)
         records += [_as_record(random, row, dirt=0) for row in random.choices(stored, k=8)]
         records += random.choices(rows, k=8) if rows else []
-        rows += [record | {"load_timestamp": LAST_STORED_LOAD + timedelta(load)} for record in records]
+        loaded = {"load_timestamp": LAST_STORED_LOAD + timedelta(load)}
+        rows += [record | loaded for record in records]
     return [*rows, {"load_timestamp": LAST_STORED_LOAD + timedelta(50)}]
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 
 from quotemill.sources.dataset import SCHEMAS
 
+DATASETS = ("sample", "awkward", "empty")
+
 
 def sample_dataset(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)

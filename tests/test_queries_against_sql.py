@@ -4,7 +4,7 @@ from importlib import import_module
 
 import pytest
 
-from tests.support import assert_same_rows, connect
+from tests.support import DATASETS, assert_same_rows, connect
 
 
 def stated_queries():
@@ -16,7 +16,7 @@ def stated_queries():
                 yield pytest.param(getattr(queries, name.lower()), sql, id=name.lower())
 
 
-@pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("query, sql", list(stated_queries()))
 def test_query_matches_its_sql(result_of, datasets, query, sql, dataset):
     expected = connect(datasets[dataset]).sql(sql).to_arrow_table()

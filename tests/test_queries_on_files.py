@@ -14,7 +14,7 @@ from quotemill.streaming import queries as streaming
 from tests import by_hand
 from tests.by_hand import FEED_NAMES, SEPARATORS, table_rows
 from tests.made_up import arrow_table
-from tests.support import assert_same_rows
+from tests.support import DATASETS, assert_same_rows
 
 _INPUTS = {
     "raw": "raw",
@@ -148,7 +148,7 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("dataset", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("query", EXPECTED)
 def test_query_matches_reading_by_hand(result_of, datasets, query, dataset):
     expected = list(EXPECTED[query](datasets[dataset]))
