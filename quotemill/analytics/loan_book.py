@@ -136,6 +136,7 @@ def return_cohorts(staged: DataFrame) -> DataFrame:
     """Per month of first borrowing, the customers who take a second loan after each delay."""
     loans = disbursed_loans(staged).where(filled("customer_ref"))
     month = month_number("started_at")
+    months_to_second_loan = F.when(F.count("*") == 2, F.max(month) - F.min(month))
     cohort = Window.partitionBy("cohort_month")
     returners = F.when(filled("months_after"), F.col("customers"))
     returned_so_far = F.sum(returners).over(cohort.orderBy("months_after"))
@@ -144,7 +145,7 @@ def return_cohorts(staged: DataFrame) -> DataFrame:
         .groupBy("customer_ref")
         .agg(
             month_of(F.min("started_at")).alias("cohort_month"),
-            F.when(F.count("*") == 2, F.max(month) - F.min(month)).cast("int").alias("months_after"),
+            months_to_second_loan.cast("int").alias("months_after"),
         )
         .groupBy("cohort_month", "months_after")
         .agg(F.count("*").alias("customers"))

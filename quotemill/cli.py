@@ -115,6 +115,16 @@ def report(warehouse: Warehouse, settings: Settings, arguments: Namespace) -> bo
     return True
 
 
+def status(warehouse: Warehouse, settings: Settings, _: Namespace) -> bool:
+    """List every table with its version and its rows, and each model with what it is built from."""
+    inputs = {model.table: model.inputs for model in settings.all_models().values()}
+    for name in warehouse.table_names():
+        table = warehouse.table(name)
+        lineage = f", from {', '.join(inputs[name])}" if name in inputs else ""
+        print(f"{name}: version {table.version().number}, {table.read().count():,} rows{lineage}")
+    return True
+
+
 def sql(warehouse: Warehouse, _: Settings, arguments: Namespace) -> bool:
     """Show the first rows of a Spark SQL query, in which layer.table is the view layer_table."""
     warehouse.create_views()
@@ -145,6 +155,13 @@ def compact(warehouse: Warehouse, settings: Settings, _: Namespace) -> bool:
     return True
 
 
+def repack(warehouse: Warehouse, _: Settings, arguments: Namespace) -> bool:
+    """Merge the many small files that appends and streams leave in a table, keeping its rows."""
+    for name in arguments.tables:
+        warehouse.store(name, warehouse.read(name))
+    return True
+
+
 def unused(warehouse: Warehouse, *_) -> bool:
     """List the paths that no table needs any more, while no job is writing. It deletes nothing."""
     for name in warehouse.table_names():
@@ -204,6 +221,8 @@ def _parser() -> ArgumentParser:
     options.add_argument("names", nargs="+", choices=REPORTS, metavar="NAME", help="%(choices)s")
     options.add_argument("--day", type=date.fromisoformat, help="the report date (default: today)")
 
+    add(status)
+
     options = add(sql)
     options.add_argument("query")
     options.add_argument("--rows", type=int, default=_SHOWN_ROWS)
@@ -218,5 +237,6 @@ def _parser() -> ArgumentParser:
     options.add_argument("--every", **every)
 
     add(compact)
+    add(repack).add_argument("tables", nargs="+", metavar="LAYER.TABLE")
     add(unused)
     return parser

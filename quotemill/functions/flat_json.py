@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 # The tokens of JSON (RFC 8259).
 _SPACE = r"[ \t\r\n]*+"
-_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
-_NUMBER_OR_FLAG = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
-_MEMBER = f'("{_CHARACTERS}"){_SPACE}:{_SPACE}(?:"({_CHARACTERS})"|({_NUMBER_OR_FLAG})|null)'
+_MEMBER = f"{_STRING}{_SPACE}:{_SPACE}(?:{_STRING}|{_NUMBER}|true|false|null)"
 _MEMBERS = f"{_MEMBER}{_SPACE}(?:,{_SPACE}{_MEMBER}{_SPACE})*+"
 _OBJECT = rf"\A{_SPACE}\{{{_SPACE}(?:{_MEMBERS})?\}}{_SPACE}\z"
 
+_UP_TO_A_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})'
+# Only fractions, exponents and minus zero can be spelled in more than one way.
+_MAY_HOLD_UNUSUAL_NUMBER = f":{_SPACE}(?:-0|-?[0-9]++[.eE])"
+
 
 def is_flat_object(line: Column) -> Column:
     """True for exactly one valid object without nested values.
@@ -22,9 +26,10 @@ def is_flat_object(line: Column) -> Column:
 
 
 def object_members(line: Column) -> Column:
-    """The (key, value) pairs of a flat object as text, repeated keys included; null gives ''.
+    """The (key, value) pairs of a flat object as text, repeated keys included.
 
-    Bare values are put in quotes first, because ``from_json`` would turn 1.50 into 1.5.
+    Numbers are put in quotes first, because ``from_json`` would turn 1.50 into 1.5.
     """
-    all_text = F.regexp_replace(line, _MEMBER, '$1:"$2$3"')
-    return F.map_entries(F.from_json(all_text, "map<string, string>"))
+    numbers_quoted = F.regexp_replace(line, _UP_TO_A_NUMBER, '$1"$2"')
+    safe = F.when(line.rlike(_MAY_HOLD_UNUSUAL_NUMBER), numbers_quoted).otherwise(line)
+    return F.map_entries(F.from_json(safe, "map<string, string>"))

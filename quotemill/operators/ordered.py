@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.operators.joins import lookup
+from quotemill.storage.files import input_files
 from quotemill.storage.scratch import materialize
 
-# monotonically_increasing_id() counts a partition's rows in its lowest 33 bits.
-_ROWS_PER_RANGE = 2**33
+# monotonically_increasing_id() gives a partition's first row the partition's number times this.
+_IDS_PER_RANGE = 2**33
 
 
 class Fold(NamedTuple):
@@ -66,17 +67,22 @@ def first_after(value: Column) -> Fold:
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows laid out by ``in_order``. Any number of scans share that layout and one shuffle."""
+    """Rows laid out by ``in_order``. Any number of scans share that layout and one shuffle.
+
+    ``_by_range`` has the same rows as ``_rows``, with each range in a task of its own.
+    """
 
     _rows: DataFrame
     _keys: tuple[str, ...]
     _range_openers: DataFrame
+    _by_range: DataFrame
 
     def rows(self) -> DataFrame:
         return self._rows.drop("_range", "_position")
 
     def where(self, condition: Column) -> "OrderedRows":
-        return replace(self, _rows=self._rows.where(condition))
+        kept = self._by_range.where(condition)
+        return replace(self, _rows=kept, _by_range=kept)
 
     def scan(self, **folds: Fold) -> "OrderedRows":
         """Add one column per fold, named by its keyword."""
@@ -86,8 +92,9 @@ class OrderedRows:
             near[f"_near_{name}"] = fold.so_far(fold.value, part, "_position")
             merged.append(fold.merge(F.col(f"_near_{name}"), F.col(f"_far_{name}")).alias(name))
         far = F.broadcast(self._inherited(folds))
-        both = lookup(self._rows.withColumns(near), far, part, match_nulls=True)
-        return replace(self, _rows=both.select(*self._rows.columns, *merged))
+        both = lookup(self._by_range.withColumns(near), far, part, match_nulls=True)
+        scanned = both.select(*self._rows.columns, *merged)
+        return replace(self, _rows=scanned, _by_range=scanned)
 
     def _inherited(self, folds: dict[str, Fold]) -> DataFrame:
         """What each range gets from the other ranges of its key: two rows per range at most."""
@@ -102,7 +109,7 @@ class OrderedRows:
             fold.so_far(F.col(name), self._keys, "_range").alias(f"_far_{name}")
             for name, fold in folds.items()
         )
-        return summaries.repartition(1).select(*self._keys, "_range", *far)
+        return summaries.select(*self._keys, "_range", *far)
 
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedRows:
@@ -117,8 +124,10 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
         .withColumn("_range", F.spark_partition_id())
         .withColumn("_position", F.monotonically_increasing_id())
     )
-    openers = laid_out.where(F.col("_position") % _ROWS_PER_RANGE == 0)
-    return OrderedRows(laid_out, tuple(keys), openers)
+    openers = laid_out.where(F.col("_position") == F.col("_range") * _IDS_PER_RANGE)
+    # Hashing would pile several ranges onto some tasks, and cut the others into tiny blocks.
+    by_range = laid_out.repartitionById(len(input_files(laid_out)), "_range")
+    return OrderedRows(laid_out, tuple(keys), openers, by_range)
 
 
 def with_previous(

@@ -5,6 +5,8 @@ from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from quotemill.models.catalog import LAYERS, MODELS, STAGING, UNREADABLE_ROWS, Model, in_layer
 from quotemill.models.staging import unreadable_rows
 from quotemill.parallel import side_by_side
@@ -36,36 +38,56 @@ class Build:
             jobs = [partial(self.run, model.name) for model in in_layer(layer, self.models)]
             side_by_side(self.warehouse.spark, jobs)
 
-    def run(self, name: str) -> Table:
+    def run(self, name: str) -> DataFrame:
         """Run one model from its stored inputs, and neither those nor what follows from it."""
+        model = self._model(name)
+        source = self.warehouse.table(model.inputs[0])
+        jobs = [partial(self._follow, model, source)]
+        if model.table == STAGING:
+            jobs.append(partial(self._quarantine, source))
+        side_by_side(self.warehouse.spark, jobs)
+        return self.warehouse.read(model.table)
+
+    def run_on(self, name: str, *inputs: DataFrame) -> DataFrame:
+        """Run one model from inputs that are not in the warehouse."""
+        model = self._model(name)
+        self._write(model, inputs, self._mark(model))
+        return self.warehouse.read(model.table)
+
+    def _model(self, name: str) -> Model:
+        """The model as this run treats it: without an increment if it is to be built whole."""
         if name not in self.models:
             raise ValueError(f"unknown model {name!r}; choose from {', '.join(self.models)}")
         model = self.models[name]
+        if self.full_refresh or not self.warehouse.table(model.table).exists():
+            return replace(model, increment=None)
         if self.floor and model.increment:
-            model = replace(model, increment=replace(model.increment, floor=self.floor))
-        source, target = self.warehouse.table(model.inputs[0]), self.warehouse.table(model.table)
-        is_incremental = model.increment and not self.full_refresh and target.exists()
-        update = self._take_increment if is_incremental else self._build_whole
-        jobs = [] if target.has_taken(self.step) else [partial(update, model, source, target)]
-        if model.table == STAGING:
-            jobs.append(partial(self._quarantine, source))
-        side_by_side(self.warehouse.spark, jobs)
-        return target
+            return replace(model, increment=replace(model.increment, floor=self.floor))
+        return model
 
-    def _build_whole(self, model: Model, source: Table, target: Table) -> None:
-        current = source.version()
-        inputs = [source.read(current), *map(self.warehouse.read, model.inputs[1:])]
-        target.overwrite(model.build(*inputs), self.step, {source.name: current.number})
+    def _mark(self, model: Model) -> str | None:
+        return model.increment.mark(self.warehouse.read(model.table)) if model.increment else None
 
-    def _take_increment(self, model: Model, source: Table, target: Table) -> None:
+    def _follow(self, model: Model, source: Table) -> None:
+        target = self.warehouse.table(model.table)
+        if target.has_taken(self.step):
+            return
         unread = current = source.version()
-        mark, last_read = model.increment.mark(target.read()), _last_read(source, target)
+        mark, last_read = self._mark(model), _last_read(source, target)
         if model.is_row_by_row and mark and last_read:
             # No row that the last run read can lie past the mark which that run left.
             unread = current.written_since(last_read)
-        others = map(self.warehouse.read, model.inputs[1:])
-        batch = model.batch(source.read(unread), *others, mark=mark)
-        target.upsert(batch, [model.key], self.step, {source.name: current.number})
+        inputs = [source.read(unread), *map(self.warehouse.read, model.inputs[1:])]
+        self._write(model, inputs, mark, {source.name: current.number})
+
+    def _write(
+        self, model: Model, inputs: Sequence[DataFrame], mark: str | None, note: dict | None = None
+    ) -> None:
+        target = self.warehouse.table(model.table)
+        if model.increment:
+            target.upsert(model.batch(*inputs, mark=mark), [model.key], self.step, note)
+        else:
+            target.overwrite(model.build(*inputs), self.step, note)
 
     def _quarantine(self, raw: Table) -> None:
         quarantine = self.warehouse.table(UNREADABLE_ROWS)

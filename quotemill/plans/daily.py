@@ -11,7 +11,7 @@ from quotemill.operators.joins import without_keys
 from quotemill.plans.build import Build
 from quotemill.quality.checks import CHECK_REPORTS, CheckReport, check_warehouse
 from quotemill.sources.delivery import read_delivery
-from quotemill.sources.landing import Landing
+from quotemill.sources.landing import FILE_KEY, Landing
 from quotemill.sources.loader import Loader, stamp
 from quotemill.storage.scratch import materialize
 from quotemill.storage.table import Step
@@ -90,7 +90,7 @@ class DailyJob:
     def _waiting(self, landing: Landing) -> DataFrame:
         if not self._run_files.exists():
             return landing.files()
-        return without_keys(landing.files(), self._run_files.read(), ["file_id"])
+        return without_keys(landing.files(), self._run_files.read(), FILE_KEY)
 
 
 def delivery_days(files: DataFrame) -> list[date]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotemill.functions.times import utc_now
 from quotemill.models.catalog import (
     APPLICATION_REPORT,
     CUSTOMER_REPORT,
@@ -17,6 +18,7 @@ from quotemill.models.catalog import (
     Model,
     derive_model,
 )
+from quotemill.models.preview import next_run, next_staging
 from quotemill.models.staging import rejected_values, unreadable_rows
 from quotemill.operators.incremental import FLOOR
 from quotemill.operators.reshape import union_all
@@ -45,7 +47,7 @@ def daily_run(spark: SparkSession, dataset: str) -> DataFrame:
     warehouse, inbound, rules = _daily_setup(spark, dataset)
     job = DailyJob(warehouse, inbound, rules)
     if not job.catch_up():
-        job.run(datetime.now())
+        job.run(utc_now())
     return warehouse.read(CUSTOMER_REPORT)
 
 
@@ -59,7 +61,7 @@ def daily_run_restart(spark: SparkSession, dataset: str) -> DataFrame:
         drills.interrupt(warehouse, inbound, rules, QUOTES, "written")
     job = DailyJob(warehouse, inbound, rules)
     if not job.resume():
-        job.run(datetime.now())
+        job.run(utc_now())
     return warehouse.read(APPLICATION_REPORT)
 
 
@@ -92,12 +94,12 @@ def run_selected_model(
 def stage_quotes(spark: SparkSession, dataset: str) -> DataFrame:
     """The first build of staging: the keyed, readable raw rows, typed."""
     build = Build(warehouse_from(spark, dataset), full_refresh=True)
-    return build.run("stg_loans").read()
+    return build.run("stg_loans")
 
 
 def stage_quotes_increment(spark: SparkSession, dataset: str) -> DataFrame:
     """Staging after the raw rows later than its newest event have been upserted by quote."""
-    return Build(warehouse_from(spark, dataset)).run("stg_loans").read()
+    return Build(warehouse_from(spark, dataset)).run("stg_loans")
 
 
 def fact_quote(spark: SparkSession, dataset: str) -> DataFrame:
@@ -142,15 +144,19 @@ def customer_detail(spark: SparkSession, dataset: str) -> DataFrame:
 
 def customer_detail_changes(spark: SparkSession, dataset: str) -> DataFrame:
     """The rows of the stored customer report that the raw loads insert or update."""
-    warehouse = warehouse_from(spark, dataset)
-    build = Build(warehouse)
-    build.run_layers(["structured"])
-    build.run("customer_detail")
-    return upkeep.advance_customer_report(warehouse)
+    warehouse, stored = Warehouse.scratch(spark), stored_quotes(spark, dataset)
+    _, changes = side_by_side(
+        spark,
+        [
+            lambda: warehouse.store(CUSTOMER_REPORT, derive_model("customer_detail", stored)),
+            lambda: next_run(stored, raw_quotes(spark, dataset)),
+        ],
+    )
+    return upkeep.update_customer_report(warehouse, changes)
 
 
 def reload_emptied_tables(spark: SparkSession, dataset: str) -> DataFrame:
-    """The rows that each incremental model takes into its emptied table, without and with floor."""
+    """How many rows each incremental model takes into its emptied table, floor or no floor."""
     runs = [
         partial(_reload, spark, dataset, model, floor)
         for model in MODELS.values()
@@ -212,17 +218,22 @@ def _first_build(spark: SparkSession, dataset: str, name: str) -> DataFrame:
 
 
 def _first_build_and_increment(spark: SparkSession, dataset: str, name: str) -> DataFrame:
-    build = Build(warehouse_from(spark, dataset))
-    first_build = derive_model(name, build.warehouse.read(STAGING))
-    store_first_build = partial(build.warehouse.store, MODELS[name].table, first_build)
-    side_by_side(spark, [store_first_build, partial(build.run, "stg_loans")])
-    return build.run(name).read()
+    build, stored = Build(Warehouse.scratch(spark)), stored_quotes(spark, dataset)
+    needed = derive_model(name, stored).columns
+    _, advanced = side_by_side(
+        spark,
+        [
+            partial(build.run_on, name, stored),
+            partial(next_staging, stored, raw_quotes(spark, dataset), needed),
+        ],
+    )
+    return build.run_on(name, advanced)
 
 
 def _reload(spark: SparkSession, dataset: str, model: Model, floor: datetime | None) -> DataFrame:
     warehouse = warehouse_from(spark, dataset)
     warehouse.table(model.table).clear(derive_model(model.name, warehouse.read(STAGING)).schema)
-    reloaded = Build(warehouse, floor=floor).run(model.name).read()
+    reloaded = Build(warehouse, floor=floor).run(model.name)
     return reloaded.agg(
         F.lit(model.name).alias("model_name"),
         F.lit(floor is not None).alias("floor_on"),

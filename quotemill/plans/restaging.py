@@ -108,8 +108,9 @@ def stage_whole_loads(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 def _changes(standing: DataFrame, incoming: DataFrame) -> DataFrame:
     is_known = F.isnotnull("before")
     differing = (F.when(~F.equal_null(name, f"before.{name}"), name) for name in STAGED_FIELDS)
+    earlier = standing.select(*_KEY, F.struct(*STAGED_FIELDS).alias("before"))
     return (
-        incoming.join(standing.select(*_KEY, F.struct(*STAGED_FIELDS).alias("before")), _KEY, "left")
+        incoming.join(earlier, _KEY, "left")
         .where(~F.equal_null("before", F.struct(*STAGED_FIELDS)))
         .select(
             *STAGED_COLUMNS,

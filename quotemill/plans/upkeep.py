@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.feed import RAW_FIELDS
-from quotemill.models.catalog import APPLICATIONS, CUSTOMERS, MODELS, QUOTES, Model, short_name
+from quotemill.models.catalog import MODELS, Model, short_name
+from quotemill.models.preview import Change
 from quotemill.operators.joins import with_keys
 from quotemill.operators.reshape import union_all
 from quotemill.parallel import side_by_side
@@ -42,33 +43,36 @@ def compact_raw(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 def advance_customer_report(
     warehouse: Warehouse, models: Mapping[str, Model] = MODELS
 ) -> DataFrame:
-    """Take new raw loads through to the stored customer report; return the rows that changed.
+    """Take new raw loads through to the stored customer report; return the rows that changed."""
+    build = Build(warehouse, models)
 
-    The report must be up to date with the structured tables beforehand. Only the customers whom
-    the increments can touch are computed again: those with a new row, and the old and new owners
-    of each replaced quote.
-    """
-    build, report = Build(warehouse, models), models["customer_detail"]
-
-    def advance(model: Model) -> tuple[str, DataFrame]:
-        mark = model.increment.mark(warehouse.read(model.table))
-        taken = build.run(model.name).read().where(model.increment.is_past(mark))
-        return model.table, taken.select(model.key)
+    def advance(name: str) -> tuple[str, Change]:
+        increment, before = models[name].increment, warehouse.read(models[name].table)
+        after = build.run(name)
+        return name, Change(before, after.where(increment.is_past(increment.mark(before))), after)
 
-    old_quotes = warehouse.read(QUOTES)
     build.run("stg_loans")
-    runs = [partial(advance, models[short_name(table)]) for table in report.inputs]
-    new_keys = dict(side_by_side(warehouse.spark, runs))
+    runs = [partial(advance, short_name(table)) for table in models["customer_detail"].inputs]
+    return update_customer_report(warehouse, dict(side_by_side(warehouse.spark, runs)), models)
 
-    quotes = warehouse.read(QUOTES)
-    replaced = new_keys[QUOTES].union(new_keys[APPLICATIONS])
-    owners = with_keys(old_quotes.unionByName(quotes), replaced, ["quote_ref"])
-    touched = materialize(new_keys[CUSTOMERS].union(owners.select(*_CUSTOMER)).distinct())
 
+def update_customer_report(
+    warehouse: Warehouse, structured: Mapping[str, Change], models: Mapping[str, Model] = MODELS
+) -> DataFrame:
+    """Upsert into the stored customer report the rows that these changes alter, and return them.
+
+    The report must have been up to date before the changes. Only the customers whom they can touch
+    are computed again: those with a new row, and the old and new owners of each replaced quote.
+    """
+    report = models["customer_detail"]
+    customers, applications, quotes = (structured[short_name(table)] for table in report.inputs)
+    replaced = quotes.batch.select("quote_ref").union(applications.batch.select("quote_ref"))
+    concerned = (customers.batch, quotes.batch, with_keys(quotes.before, replaced, ["quote_ref"]))
+    touched = materialize(union_all(rows.select(*_CUSTOMER) for rows in concerned).distinct())
     fresh = report.build(
-        with_keys(warehouse.read(CUSTOMERS), touched, _CUSTOMER),
-        warehouse.read(APPLICATIONS),
-        with_keys(quotes, touched, _CUSTOMER),
+        with_keys(customers.after, touched, _CUSTOMER),
+        applications.after,
+        with_keys(quotes.after, touched, _CUSTOMER),
     )
     changes = materialize(_changed_rows(warehouse.read(report.table), fresh))
     warehouse.table(report.table).upsert(changes.drop("change_kind"), _CUSTOMER)

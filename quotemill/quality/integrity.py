@@ -13,6 +13,7 @@ from quotemill.functions.text import normal_code
 from quotemill.functions.times import every_day
 from quotemill.operators.joins import lookup
 from quotemill.operators.ordered import in_order, total_before, with_previous
+from quotemill.storage.scratch import materialize
 
 ACCEPTED_VALUES = {"brand": BRANDS, "loan_type": LOAN_TYPES, "status": STATUSES}
 
@@ -23,6 +24,9 @@ OWNERS = {
     **dict.fromkeys(CHECK_IDS, "quote_ref"),
 }
 
+# A block holds at most 65,536 consecutive serial numbers.
+_BLOCK_BITS = 16
+
 
 def unaccepted_values(
     staged: DataFrame, accepted: Mapping[str, Sequence[str]] = ACCEPTED_VALUES
@@ -123,7 +127,11 @@ def contradictory_loan_types(staged: DataFrame) -> DataFrame:
 
 
 def serial_gaps(staged: DataFrame, series: Sequence[str] = CHECK_IDS) -> DataFrame:
-    """The runs of numbers missing from each series, with the event times on either side."""
+    """The runs of numbers missing from each series, with the event times on either side.
+
+    Most numbers have both neighbours. A window over blocks of numbers sets those aside, so that
+    only the ends of runs have to be put in order across a whole series.
+    """
     time = F.col("event_timestamp")
     seen = (
         staged.unpivot(time, list(series), "field_name", "id")
@@ -131,14 +139,20 @@ def serial_gaps(staged: DataFrame, series: Sequence[str] = CHECK_IDS) -> DataFra
         .groupBy("field_name", "id")
         .agg(F.min(time).alias("first_seen"), F.max(time).alias("last_seen"))
     )
-    next_expected = F.col("previous.id") + 1
+    block = Window.partitionBy("field_name", F.shiftright("id", _BLOCK_BITS)).orderBy("id")
+    number, next_expected = F.col("id"), F.col("previous.id") + 1
+    run_ends = materialize(
+        seen.withColumn("opens_run", ~(number - F.lag(number).over(block)).eqNullSafe(1))
+        .withColumn("closes_run", ~(F.lead(number).over(block) - number).eqNullSafe(1))
+        .where(F.col("opens_run") | F.col("closes_run"))
+    )
     return (
-        with_previous(seen, ["field_name"], ["id"], ["id", "last_seen"])
-        .where(F.col("id") > next_expected)
+        with_previous(run_ends, ["field_name"], ["id"], ["id", "last_seen"])
+        .where(F.col("opens_run") & (number > next_expected))
         .select(
             "field_name",
             next_expected.alias("gap_start"),
-            (F.col("id") - 1).alias("gap_end"),
+            (number - 1).alias("gap_end"),
             F.col("previous.last_seen").alias("seen_before"),
             F.col("first_seen").alias("seen_after"),
         )

@@ -1,15 +1,11 @@
 """The checks and audits, each run on a dataset."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.models.catalog import MODELS, Model, derive_model, in_layer
-from quotemill.operators.incremental import upserted
-from quotemill.parallel import side_by_side
+from quotemill.models.catalog import MODELS, derive_model
+from quotemill.models.preview import next_run
 from quotemill.quality import checks, increments, integrity, raw_audit
 from quotemill.sources.dataset import raw_quotes, read_table, stored_quotes
-from quotemill.storage.scratch import materialize
 from quotemill.storage.warehouse import Warehouse
 
 
@@ -101,15 +97,6 @@ def daily_volume_anomalies(spark: SparkSession, dataset: str) -> DataFrame:
 
 def _after_raw_loads(spark: SparkSession, dataset: str) -> tuple[dict[str, DataFrame], DataFrame]:
     """The structured tables by name, and staging, as the next increments will leave them."""
-    stored = stored_quotes(spark, dataset)
-    staged = _after_next_run(MODELS["stg_loans"], stored, raw_quotes(spark, dataset))
-    runs = {
-        model.name: partial(_after_next_run, model, model.build(stored), staged)
-        for model in in_layer("structured")
-    }
-    return dict(zip(runs, side_by_side(spark, runs.values()))), staged
-
-
-def _after_next_run(model: Model, stored: DataFrame, source: DataFrame) -> DataFrame:
-    batch = materialize(model.batch(source, mark=model.increment.mark(stored)))
-    return upserted(stored, batch, [model.key])
+    changes = next_run(stored_quotes(spark, dataset), raw_quotes(spark, dataset))
+    staging = changes.pop("stg_loans")
+    return {name: change.after for name, change in changes.items()}, staging.after

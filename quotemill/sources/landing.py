@@ -20,6 +20,9 @@ from quotemill.storage.files import escape_glob, input_files
 # A file of up to this many bytes is read as one value; a larger one in splits, by many tasks.
 LARGEST_WHOLE_FILE = 16 * 2**20
 
+# What tells deliveries apart. Senders choose their own ids, and may overwrite a path.
+FILE_KEY = ("file_id", "file_path")
+
 _STAMPED_NAME = r"^(\d{4}-\d\d-\d\d)T(\d\d)-(\d\d)-(\d\d(?:\.\d{1,6})?)_(-?\d+)\..*"
 _COMPRESSED = r"\.(gz|bz2|deflate)$"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"

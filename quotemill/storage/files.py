@@ -33,6 +33,10 @@ class FileSystem:
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self.root = self._system.makeQualified(self._path(root)).toString()
 
+    def size(self) -> int:
+        """The bytes of all files at or under the root."""
+        return self._system.getContentSummary(self._path(self.root)).getLength()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

@@ -10,6 +10,7 @@ import json
 import posixpath
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,8 @@ from quotemill.operators.joins import lookup, with_keys, without_keys
 from quotemill.storage.files import FileSystem, escape_glob, input_files, plain_path
 from quotemill.storage.scratch import materialize
 
-# Rewriting this many files is one wave of tasks, and sooner done than finding those that need it.
-FEW_FILES = 32
+# A table of up to this size is sooner rewritten whole than searched for the files that need it.
+SMALL_TABLE_BYTES = 64 * 2**20
 # Replaced keys of up to this many bytes are broadcast, so that the rows that stay are not shuffled.
 BROADCAST_KEY_BYTES = 128 * 2**20
 _OVERHEAD_PER_KEY = 64
@@ -147,8 +148,8 @@ class Table:
         """Drop the stored rows whose keys occur in ``rows`` or ``remove``, then add ``rows``.
 
         Repeated keys within ``rows`` all stay. Only the files that hold a dropped row are
-        rewritten; of the others, only the key columns are read. A table of few files is rewritten
-        whole, which also merges its small files.
+        rewritten; of the others, only the key columns are read. A small table is rewritten whole,
+        which also merges its small files.
         """
         current = self.version()
         if current.includes(step):
@@ -180,8 +181,7 @@ class Table:
         """Paths that hold the rows of ``paths`` whose keys are not among the ``dropped``."""
         keys = dropped.columns
         stored = self._scan(schema, paths)
-        files = set(map(plain_path, input_files(stored)))
-        if len(files) <= FEW_FILES:
+        if self._is_small(paths):
             return [self._write(without_keys(stored, dropped, keys, match_nulls))]
 
         # Most keys of a batch are new, so the ones that hit a stored row are far fewer.
@@ -190,6 +190,7 @@ class Table:
         touched = _key_bytes_by_file(hits, keys)
         if not touched:
             return paths
+        files = set(map(plain_path, input_files(stored)))
         if not files.issuperset(touched):
             raise RuntimeError(f"the files of {self.name} changed during an upsert")
         replaced = hits.select(*keys).distinct()
@@ -199,6 +200,10 @@ class Table:
         survivors = lookup(rewritten, replaced, keys, "left_anti", match_nulls)
         return [*_untouched(paths, files, set(touched)), self._write(survivors)]
 
+    def _is_small(self, paths: list[str]) -> bool:
+        sizes = (FileSystem(self._spark, path).size() for path in paths)
+        return all(total <= SMALL_TABLE_BYTES for total in accumulate(sizes))
+
     def _widened(self, current: Version, incoming: StructType) -> StructType:
         fields = {field.name: field for field in StructType.fromJson(current.schema)}
         for field in incoming:

@@ -13,7 +13,7 @@ from quotemill.models.staging import stage, unreadable_rows
 from quotemill.models.structured import latest_customer_quotes
 from quotemill.operators.joins import with_keys, without_keys
 from quotemill.sources.delivery import read_delivery
-from quotemill.sources.landing import LARGEST_WHOLE_FILE, Landing
+from quotemill.sources.landing import FILE_KEY, LARGEST_WHOLE_FILE, Landing
 from quotemill.sources.loader import RAW_TABLE, Loader, stamp
 from quotemill.storage.scratch import materialize
 from quotemill.storage.table import Step
@@ -38,7 +38,7 @@ def load_files(
         # An empty file brings no row into the batch, so it is found by listing.
         empty = landing.files().where(F.col("file_size") == 0).withColumn("file_text", F.lit(""))
         if loader.log.exists():
-            empty = without_keys(empty, loader.log.read().where(~F.col("accepted")), ["file_id"])
+            empty = without_keys(empty, loader.log.read().where(~F.col("accepted")), FILE_KEY)
         files = materialize(stamp(empty.unionByName(arrived)))
         loader.load(read_delivery(landing, files), step)
 

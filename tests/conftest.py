@@ -5,12 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from quotemill.session import build_session
+from quotemill.storage.scratch import workspace
 from quotemill.storage.warehouse import Warehouse
 from tests import made_up
 from tests.support import sample_dataset
 
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.leafNodeDefaultParallelism": "3",
     "spark.driver.memory": "4g",
     "spark.ui.showConsoleProgress": "false",
     # A zone whose clocks change, on days that the test data covers; no result may depend on it.
@@ -62,23 +64,20 @@ def datasets(tmp_path_factory):
     }
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session", autouse=True)
 def result_of(request, spark, datasets):
-    """The result of each (query, dataset) that the module's selected tests name, as Arrow.
+    """The result, as Arrow, of each ``query`` and ``dataset`` that a selected test is given.
 
-    The queries run several at a time, because each leaves most cores idle on data this small.
+    A small query leaves most cores idle, so they all run in the background from the start.
     """
-    chosen = [
-        item.callspec.params
-        for item in request.session.items
-        if item.module is request.module and "result_of" in item.fixturenames
-    ]
 
     def run(query, dataset):
-        return query(spark, datasets[dataset]).toArrow()
+        with workspace(spark):
+            return query(spark, datasets[dataset]).toArrow()
 
-    with ThreadPoolExecutor(6) as pool:
-        cases = dict.fromkeys((params["query"], params["dataset"]) for params in chosen)
+    chosen = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    cases = dict.fromkeys((case["query"], case["dataset"]) for case in chosen if "query" in case)
+    with ThreadPoolExecutor(4) as pool:
         running = {case: pool.submit(run, *case) for case in cases}
         yield lambda query, dataset: running[query, dataset].result()
         pool.shutdown(cancel_futures=True)

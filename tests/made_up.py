@@ -218,21 +218,23 @@ def _file_text(random: Random, lines: list[str], separator: str) -> str:
     ]
     body = [random.choice(damages)(x) if random.random() < 0.12 else x for x in lines[1:]]
     end = random.choice(["\n", "\r\n"])
-    return random.choice(["", BYTE_ORDER_MARK]) + end.join(lines[:1] + body) + random.choice(["", end])
+    start = random.choice(["", BYTE_ORDER_MARK])
+    return start + end.join(lines[:1] + body) + random.choice(["", end])
 
 
 def _inbound_file(random: Random, number: int) -> dict:
-    day = number % 3
+    day, microseconds = number % 3, 120 * (number % 2)
     header = random.choice([delimited(HEADERS), " , ".join(HEADERS).upper()])
     lines = [delimited(record.values()) for record in _records(random, 20, 200 * day)]
-    broken = ["", BYTE_ORDER_MARK, "\n", "\n".join(lines), "ERROR: export failed", header + ",Extra\n"]
+    blank = ["", BYTE_ORDER_MARK, "\n"]
+    broken = [*blank, "\n".join(lines), "ERROR: export failed", header + ",Extra\n"]
     is_broken = number < len(broken)
     lines = [] if number == len(broken) else lines
     return {
         "file_id": number - 2,
         "folder": "in/broken" if is_broken else random.choice(["in/a", "../b *", "unlisted"]),
         "file_name": random.choice(["_same name.csv", "../up.csv"]),
-        "received_at": datetime(2025, 3, 29 + day, 1, random.choice([0, 30]), 0, 120 * (number % 2)),
+        "received_at": datetime(2025, 3, 29 + day, 1, random.choice([0, 30]), 0, microseconds),
         "file_text": broken[number] if is_broken else _file_text(random, [header, *lines], ","),
     }
 
@@ -265,7 +267,8 @@ def _variant_file(random: Random, number: int) -> dict:
 
 
 def _json_line(random: Random, keys: list[str], values: list[str | None]) -> str:
-    bare = ["1.50", "-0", "1E+3", "true", "null", '""', '"a\\":1,\\u00e9\\/"', "[]", '{"a":1}', "01"]
+    bare = ["1.50", "-0", "1E+3", "true", "null", '""', '"a\\":1,\\u00e9\\/"']
+    bare += ["[]", '{"a":1}', "01"]
     members = (
         f"{json.dumps(key)}{random.choice([':', ' : '])}"
         + (random.choice(bare) if random.random() < 0.04 else json.dumps(value, ensure_ascii=False))

@@ -11,6 +11,7 @@ from quotemill.plans.reports import REPORTS
 from quotemill.plans.upkeep import COMPACTED_RAW
 from quotemill.settings import Settings
 from quotemill.sources.configured import sources_from_settings
+from quotemill.sources.loader import RAW_TABLE
 from quotemill.streaming.activity import PASS_PAYOUTS
 from tests.made_up import STORY, csv_text
 from tests.support import assert_same_rows
@@ -56,6 +57,8 @@ def test_daily_runs_and_reports(quotemill, warehouse, inbound, capsys):
     capsys.readouterr()
     quotemill("sql", "SELECT max(cobalt_first_loan_ref) FROM presentation_customer_detail")
     assert "L3" in capsys.readouterr().out
+    quotemill("status")
+    assert f"{STAGING}: version 2, 9 rows, from {RAW_TABLE}" in capsys.readouterr().out
 
 
 def test_a_doubled_load_fails_the_checks_until_staging_is_merged(quotemill, warehouse, inbound):
@@ -68,6 +71,8 @@ def test_a_doubled_load_fails_the_checks_until_staging_is_merged(quotemill, ware
     quotemill("run", "--full-refresh", "--select", *downstream)
     assert quotemill("check") == 0
 
+    quotemill("repack", RAW_TABLE)
+    assert len(warehouse.table(RAW_TABLE).version().paths) == 1
     quotemill("compact")
     assert_same_rows(warehouse.read(COMPACTED_RAW).select("copies"), [(2,)] * len(STORY))
 

@@ -67,7 +67,7 @@ def test_a_run_that_is_stopped_at_every_step_ends_like_an_undisturbed_one(
     spark, warehouse, inbound, job
 ):
     (inbound / "2025-01-02T05-00-00_1.csv").write_text(csv_text(DAY_ONE))
-    (inbound / "2025-01-03T05-00-00_2.csv").write_text(csv_text(DAY_TWO) + "\r\ncut,short")
+    (inbound / "2025-01-03T05-00-00_1.csv").write_text(csv_text(DAY_TWO) + "\r\ncut,short")
     job.catch_up(before=date(2025, 1, 3))
     loader = Loader(warehouse)
 

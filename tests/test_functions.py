@@ -64,15 +64,17 @@ def test_every_short_line_splits_as_it_does_by_hand(spark):
 def test_very_long_fields_are_read_whole(spark):
     note = 'say "hi", ' * 50_000
     line = 'a,"' + note.replace('"', '""') + '",b'
-    assert results(spark, lambda v: delimited.split_fields(v, ","), [line])[line] == ["a", note, "b"]
+    fields = results(spark, lambda value: delimited.split_fields(value, ","), [line])[line]
+    assert fields == ["a", note, "b"]
     member = '{"note": "' + note.replace('"', '\\"') + '"}'
     assert results(spark, flat_json.is_flat_object, [member])[member]
 
 
-def test_json_values_keep_their_spelling(spark):
-    line = '{"a": 1.50, "b": true, "c": null, "\\u0064": "x\\": 1"}'
+@pytest.mark.parametrize("number", ["1.50", "-0", "1E+3", "-12", "1" * 30])
+def test_json_values_keep_their_spelling(spark, number):
+    line = '{"a": ' + number + ', "b": true, "c": null, "\\u0064": "x\\": 1"}'
     members = results(spark, flat_json.object_members, [line])[line]
-    expected = [("a", "1.50"), ("b", "true"), ("c", ""), ("d", 'x": 1')]
+    expected = [("a", number), ("b", "true"), ("c", None), ("d", 'x": 1')]
     assert [(member["key"], member["value"]) for member in members] == expected
 
 

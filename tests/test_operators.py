@@ -13,7 +13,7 @@ from quotemill.operators.bloom import BloomFilter
 from quotemill.operators.compare import count_changes
 from quotemill.operators.ranks import exact_percentiles
 from quotemill.operators.reshape import local_table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 SCHEMA = "key string, turn int, value int"
 
@@ -116,7 +116,7 @@ def test_spark_can_split_the_hot_key_of_a_lookup(spark):
     joined = joins.lookup(rows, rows.groupBy("key").count(), ["key"])
     totals = joined.groupBy("key").agg(F.sum(F.col("id") / F.col("count")))
     totals.collect()
-    assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(totals)
 
 
 def test_changes_count_every_copy(spark):

@@ -48,7 +48,8 @@ def test_upsert_keeps_repeats_of_the_batch_and_never_matches_null(table, pairs):
 @pytest.mark.parametrize("broadcast_bytes", [0, tables.BROADCAST_KEY_BYTES])
 def test_upsert_rewrites_only_the_files_it_must(spark, table, pairs, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(tables, "BROADCAST_KEY_BYTES", broadcast_bytes)
-    file_count = tables.FEW_FILES + 2
+    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
+    file_count = 34
     numbers = spark.range(0, 2 * file_count, 1, file_count)
     table.overwrite(numbers.selectExpr("string(id) AS key", "0 AS value"))
     first, before = table.version(), local_files(table.read())
