@@ -1,4 +1,4 @@
-"""Making, stacking and cutting tables."""
+"""Making, stacking, cutting and spreading tables."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -10,6 +10,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotemill.functions.times import time_literal
+from quotemill.storage.files import fit_within, input_files, plain_path
+
+_SMALL_INPUT_BYTES = 8 * 2**20
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -31,6 +34,13 @@ def earlier_and_later(rows: DataFrame, column: str) -> list[DataFrame]:
     return [rows.where(time.isNull() | (time <= cut)), rows.where(time > cut)]
 
 
+def spread(scanned: DataFrame) -> DataFrame:
+    """Deal a small input out evenly ahead of costly work; its one row group would be one task."""
+    files = map(plain_path, input_files(scanned))
+    is_small = fit_within(scanned.sparkSession, files, _SMALL_INPUT_BYTES)
+    return scanned.hint("rebalance") if is_small else scanned
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row.
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from quotemill.models.catalog import LAYERS, MODELS, STAGING, UNREADABLE_ROWS, Model, in_layer
 from quotemill.models.staging import unreadable_rows
+from quotemill.operators.reshape import spread
 from quotemill.parallel import side_by_side
 from quotemill.storage.table import Step, Table, Version
 from quotemill.storage.warehouse import Warehouse
@@ -77,7 +78,8 @@ class Build:
         if model.is_row_by_row and mark and last_read:
             # No row that the last run read can lie past the mark which that run left.
             unread = current.written_since(last_read)
-        inputs = [source.read(unread), *map(self.warehouse.read, model.inputs[1:])]
+        rows = spread(source.read(unread)) if model.table == STAGING else source.read(unread)
+        inputs = [rows, *map(self.warehouse.read, model.inputs[1:])]
         self._write(model, inputs, mark, {source.name: current.number})
 
     def _write(

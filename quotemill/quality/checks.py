@@ -84,11 +84,19 @@ def evaluate(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     not_null counts rows; unique counts the values that occur more than once. A rule that names an
     unknown model, column or kind is an error, and the others still run.
     """
-    counted = _count_failures(rules.sparkSession, _runnable(rules, tables), tables)
-    failures = F.col("failures")
+    checks = _runnable(rules, tables)
+    schema = "check_no int, model_name string, column_name string, check_kind string"
+    numbers = local_table(rules.sparkSession, [(no, *c) for no, c in enumerate(checks)], schema)
+    counted = _count_failures(rules.sparkSession, checks, tables)
+    failures = F.when(filled("check_no"), F.zeroifnull("failures"))
     outcome = F.when(failures == 0, "PASS").when(failures > 0, "FAIL").otherwise("ERROR")
-    checked = _declared(rules).join(counted, list(_Check._fields), "left")
-    return checked.select(*_RULE, failures, outcome.alias("outcome"))
+    # Both broadcasts have at most two rows for each column of the tables.
+    return (
+        _declared(rules)
+        .join(F.broadcast(numbers), list(_Check._fields), "left")
+        .join(F.broadcast(counted), "check_no", "left")
+        .select(*_RULE, failures.alias("failures"), outcome.alias("outcome"))
+    )
 
 
 def store_report(
@@ -167,26 +175,23 @@ def _runnable(rules: DataFrame, tables: Mapping[str, DataFrame]) -> list[_Check]
 def _count_failures(
     spark: SparkSession, checks: list[_Check], tables: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Each check with its ``failures``. All checks share one aggregation, by their number."""
-    schema = "check_no int, model_name string, column_name string, check_kind string"
-    numbered = local_table(spark, [(no, *check) for no, check in enumerate(checks)], schema)
+    """The ``failures`` by ``check_no``, from one aggregation that all checks share."""
     suspects = []
     for name, rows in tables.items():
         own = [_suspect(no, check) for no, check in enumerate(checks) if check.model_name == name]
         if own:
-            suspects.append(rows.select(F.inline(F.array(*own))).where(filled("check_no")))
+            suspects.append(rows.select(F.inline(F.array(*own))))
     if not suspects:
-        return numbered.withColumn("failures", F.lit(0).cast("bigint"))
+        return local_table(spark, [], "check_no int, failures bigint")
     count = F.col("count")
-    found = (
+    return (
         union_all(suspects)
+        .where(filled("check_no"))
         .groupBy("check_no", "value")
         .count()
         .groupBy("check_no")
         .agg(F.sum(F.when(F.isnull("value"), count).when(count > 1, 1)).alias("failures"))
     )
-    # One row per check at most.
-    return numbered.join(F.broadcast(found), "check_no", "left").fillna({"failures": 0})
 
 
 def _suspect(number: int, check: _Check) -> Column:

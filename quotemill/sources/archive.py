@@ -38,8 +38,9 @@ def unpack(archive: DataFrame, landing: str, label: str) -> None:
     def write(batches):
         system, root = pyarrow.fs.FileSystem.from_uri(location)
         for batch in batches:
-            for folder, name, content in zip(*batch.columns):
+            for folder in batch["folder"].unique():
                 system.create_dir(f"{root}/{folder}")
+            for folder, name, content in zip(*batch.columns):
                 draft = f"{root}/{folder}/.{uuid.uuid4().hex}"
                 with system.open_output_stream(draft) as stream:
                     stream.write(content.as_buffer())

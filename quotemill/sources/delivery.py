@@ -25,10 +25,12 @@ class Delivery:
     """The first and all non-empty lines of some files.
 
     A line that ``is_loaded`` has its ``record``, and one that is rejected its ``problem``. The
-    others are the headers of accepted files.
+    others are the headers of accepted files. Once a delivery is stored, ``records_folder`` holds
+    exactly its ``records``.
     """
 
     lines: DataFrame
+    records_folder: str | None = None
 
     def records(self) -> DataFrame:
         """The accepted records as untrimmed text, with their load time and where they came from."""
@@ -53,11 +55,8 @@ class Delivery:
     def has_accepted_file(self) -> bool:
         return not self.lines.where(F.isnull("file_problem")).isEmpty()
 
-    def store(self, folder: str) -> tuple["Delivery", str]:
-        """Write the lines to a new folder as Parquet, so that the files are read only once.
-
-        Returns the stored delivery, and the subfolder that holds exactly its ``records``.
-        """
+    def store(self, folder: str) -> "Delivery":
+        """Write the lines to a new folder as Parquet, so that the files are read only once."""
         spark = self.lines.sparkSession
         rejected_line = F.when(filled("problem"), F.col("line")).alias("line")
         findings = ("line_no", rejected_line, "file_problem", "problem", "is_loaded")
@@ -68,7 +67,7 @@ class Delivery:
 
         fields = self.lines.schema["record"].dataType.names
         stored = spark.read.schema(flat.schema).parquet(escape_glob(folder))
-        return Delivery(stored.withColumn("record", F.struct(*fields)).drop(*fields)), records
+        return Delivery(stored.withColumn("record", F.struct(*fields)).drop(*fields), records)
 
 
 def read_delivery(landing: Landing, files: DataFrame, layout: Layout = AGREED_CSV) -> Delivery:

@@ -61,7 +61,7 @@ class Landing:
         uris = [(uri,) for uri in input_files(self._contents)]
         listed = local_table(self._spark, uris, "uri string").select(_file_path("uri"))
         scanned = self._contents.select(_file_path(), "length", "modificationTime")
-        return listed.join(scanned, "file_path", "left").select(*_file_columns())
+        return listed.join(scanned, "file_path", "left").select(*_file_columns()).hint("rebalance")
 
     def with_text(self, files: DataFrame, period: Period) -> DataFrame:
         """Those of the files that are read whole, with their ``file_text``."""

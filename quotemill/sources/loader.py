@@ -40,6 +40,10 @@ class Loader:
     def has_loaded(self, step: Step) -> bool:
         return all(table.has_taken(step) for table in (self.raw, self.quarantine, self.log))
 
+    def prepare(self, delivery: Delivery) -> Delivery:
+        """Do the costly part of ``load``. It changes no table, so several may run at once."""
+        return delivery if delivery.records_folder else delivery.store(self.raw.new_folder())
+
     def load(
         self, delivery: Delivery, step: Step | None = None, add_columns: bool = False
     ) -> Delivery:
@@ -48,13 +52,13 @@ class Loader:
         With a ``step``, a load that was interrupted can simply be repeated. With ``add_columns``,
         an unknown header such as Channel becomes the column added_channel, null in older rows.
         """
-        stored, records_folder = delivery.store(self.raw.new_folder())
+        stored = self.prepare(delivery)
 
         def append_records() -> None:
             if add_columns:
                 self.raw.append(self._with_added_columns(stored.records()), step)
             else:
-                self.raw.attach(records_folder, stored.records().schema, step)
+                self.raw.attach(stored.records_folder, stored.records().schema, step)
 
         side_by_side(
             self._spark,

@@ -11,7 +11,7 @@ from quotemill.parallel import side_by_side
 from quotemill.sources.archive import read_archived, subfolder, unpack
 from quotemill.sources.configured import load_sources, sources_from_table
 from quotemill.sources.dataset import read_table
-from quotemill.sources.delivery import read_delivery
+from quotemill.sources.delivery import Delivery, read_delivery
 from quotemill.sources.inspection import column_types, layout_drift, rejection_summary
 from quotemill.sources.landing import Landing
 from quotemill.sources.layouts import AGREED_CSV, BY_FORMAT, Layout
@@ -101,7 +101,10 @@ def _load_in_turn(
     add_columns: bool = False,
 ) -> DataFrame:
     loader = Loader(Warehouse.scratch(spark))
-    reads = [partial(read_delivery, landing, files, layout) for files, layout in deliveries]
-    for delivery in side_by_side(spark, reads):
+
+    def prepare(files: DataFrame, layout: Layout) -> Delivery:
+        return loader.prepare(read_delivery(landing, files, layout))
+
+    for delivery in side_by_side(spark, [partial(prepare, *delivery) for delivery in deliveries]):
         loader.load(delivery, add_columns=add_columns)
     return loader.raw.read()

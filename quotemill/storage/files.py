@@ -2,8 +2,9 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,12 @@ def input_files(scanned: DataFrame) -> list[str]:
     return strings.join("\r\n", scanned._jdf.inputFiles()).splitlines()
 
 
+def fit_within(spark: SparkSession, paths: Iterable[str], most_bytes: int) -> bool:
+    """Whether the files and folders are that small together. It stops looking once they are not."""
+    sizes = (FileSystem(spark, path).size() for path in paths)
+    return all(total <= most_bytes for total in accumulate(sizes))
+
+
 def plain_path(uri: str) -> str:
     """One spelling for the URIs of ``inputFiles()`` and ``_metadata.file_path``, which differ."""
     return re.sub(r"^(\w+):///", r"\1:/", unquote(uri))

@@ -10,7 +10,6 @@ import json
 import posixpath
 import uuid
 from collections.abc import Callable, Sequence
-from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.operators.joins import lookup, with_keys, without_keys
-from quotemill.storage.files import FileSystem, escape_glob, input_files, plain_path
+from quotemill.storage.files import FileSystem, escape_glob, fit_within, input_files, plain_path
 from quotemill.storage.scratch import materialize
 
 # A table of up to this size is sooner rewritten whole than searched for the files that need it.
@@ -181,7 +180,7 @@ class Table:
         """Paths that hold the rows of ``paths`` whose keys are not among the ``dropped``."""
         keys = dropped.columns
         stored = self._scan(schema, paths)
-        if self._is_small(paths):
+        if fit_within(self._spark, paths, SMALL_TABLE_BYTES):
             return [self._write(without_keys(stored, dropped, keys, match_nulls))]
 
         # Most keys of a batch are new, so the ones that hit a stored row are far fewer.
@@ -200,10 +199,6 @@ class Table:
         survivors = lookup(rewritten, replaced, keys, "left_anti", match_nulls)
         return [*_untouched(paths, files, set(touched)), self._write(survivors)]
 
-    def _is_small(self, paths: list[str]) -> bool:
-        sizes = (FileSystem(self._spark, path).size() for path in paths)
-        return all(total <= SMALL_TABLE_BYTES for total in accumulate(sizes))
-
     def _widened(self, current: Version, incoming: StructType) -> StructType:
         fields = {field.name: field for field in StructType.fromJson(current.schema)}
         for field in incoming:

@@ -28,6 +28,13 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a local disk, the default manager starts several shell processes for every file it commits.
+_PROGRESS_ON_LOCAL_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
 
 _starting = threading.Lock()
 
@@ -84,7 +91,8 @@ class Streams:
         )
         # The number of state partitions is fixed for good at the first start, never adapted.
         one_per_core = {_SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
-        with _starting, _defaults(spark, _STATE_ON_DISK | one_per_core):
+        progress = _PROGRESS_ON_LOCAL_DISK if self.warehouse.root.startswith("file:") else {}
+        with _starting, _defaults(spark, _STATE_ON_DISK | one_per_core | progress):
             return writer.start()
 
 
