@@ -158,7 +158,7 @@ def compact(warehouse: Warehouse, settings: Settings, _: Namespace) -> bool:
 def repack(warehouse: Warehouse, _: Settings, arguments: Namespace) -> bool:
     """Merge the many small files that appends and streams leave in a table, keeping its rows."""
     for name in arguments.tables:
-        warehouse.store(name, warehouse.read(name))
+        warehouse.table(name).repack()
     return True
 
 

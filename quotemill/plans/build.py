@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 
 from quotemill.models.catalog import LAYERS, MODELS, STAGING, UNREADABLE_ROWS, Model, in_layer
 from quotemill.models.staging import unreadable_rows
-from quotemill.operators.reshape import spread
 from quotemill.parallel import side_by_side
+from quotemill.storage.files import fit_within
 from quotemill.storage.table import Step, Table, Version
 from quotemill.storage.warehouse import Warehouse
 
+# A load this small may be one row group, which would leave all of its typing to one task.
+_SMALL_LOAD_BYTES = 8 * 2**20
+
 
 @dataclass(frozen=True)
 class Build:
@@ -78,7 +81,9 @@ class Build:
         if model.is_row_by_row and mark and last_read:
             # No row that the last run read can lie past the mark which that run left.
             unread = current.written_since(last_read)
-        rows = spread(source.read(unread)) if model.table == STAGING else source.read(unread)
+        rows, spark = source.read(unread), self.warehouse.spark
+        if model.table == STAGING and fit_within(spark, unread.paths, _SMALL_LOAD_BYTES):
+            rows = rows.hint("rebalance")
         inputs = [rows, *map(self.warehouse.read, model.inputs[1:])]
         self._write(model, inputs, mark, {source.name: current.number})
 

@@ -9,7 +9,8 @@ Nothing is ever changed or deleted. A table has one writer at a time.
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from pathlib import PurePosixPath
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,7 +94,9 @@ class Table:
         number = number or self._files.count(f"{self._folder}/versions")
         if not number:
             return _UNWRITTEN
-        return Version(**json.loads(self._files.read_text(self._version_file(number))))
+        saved = Version(**json.loads(self._files.read_text(self._version_file(number))))
+        paths = [path if ":/" in path else f"{self._folder}/{path}" for path in saved.paths]
+        return saved._replace(paths=paths)
 
     def exists(self) -> bool:
         """Whether the table was ever written, even if it has no rows."""
@@ -161,6 +164,12 @@ class Table:
         kept = current.paths and self._paths_without(schema, current.paths, dropped, match_nulls)
         self._publish(current, schema, [*kept, added], step, note)
 
+    def repack(self) -> None:
+        """Write the same rows again, which merges the small files that many appends leave."""
+        current = self.version()
+        rows = self.read(current)
+        self._publish(current, rows.schema, [self._write(rows)], note=current.note)
+
     def new_folder(self) -> str:
         """An unused path among the table's data, for files that are to be attached."""
         return f"{self._folder}/data/{uuid.uuid4().hex}"
@@ -168,11 +177,16 @@ class Table:
     def unused_paths(self) -> list[str]:
         """The data that only older versions or interrupted writes have, for a retention policy."""
         used = set(self.version().paths)
-        partly_used = set(map(posixpath.dirname, used))
-        paths = []
-        for folder in self._files.paths(f"{self._folder}/data"):
-            paths += self._files.paths(folder) if folder in partly_used else [folder]
-        return [path for path in paths if path not in used]
+        partly_used = {parent for path in used for parent in PurePosixPath(path).parents}
+
+        def unused_in(folder: str) -> Iterator[str]:
+            for path in self._files.paths(folder):
+                if PurePosixPath(path) in partly_used:
+                    yield from unused_in(path)
+                elif path not in used:
+                    yield path
+
+        return list(unused_in(f"{self._folder}/data"))
 
     def _paths_without(
         self, schema: StructType, paths: list[str], dropped: DataFrame, match_nulls: bool
@@ -225,6 +239,8 @@ class Table:
         note: dict | None = None,
     ) -> None:
         steps = current.steps | ({step.job: step.number} if step else {})
+        # The table's own paths are saved relative to it, so that a warehouse can be moved.
+        paths = [path.removeprefix(f"{self._folder}/") for path in paths]
         version = Version(current.number + 1, schema.jsonValue(), paths, steps, note or {})
         self._on_write(WriteEvent(self.name, "written", step))
         self._files.publish_text(

@@ -1,5 +1,6 @@
 """Tables change all at once or not at all, and scratch space is shared and cleaned up."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -57,7 +58,10 @@ def test_upsert_rewrites_only_the_files_it_must(spark, table, pairs, monkeypatch
     table.upsert(pairs(("0", 1)), ["key"], remove=pairs(("5", None)))
     table.upsert(pairs(("new", 1)), ["key"])
 
-    assert len(before - local_files(table.read())) == 2
+    replaced = before - local_files(table.read())
+    unused = {Path(path.removeprefix("file:")) for path in table.unused_paths()}
+    assert len(replaced) == 2
+    assert {path for path in unused if path.name != "_SUCCESS"} == replaced
     changed = [("0", 1), ("new", 1)]
     others = [(str(key), 0) for key in range(2 * file_count) if key not in (0, 5)]
     assert_same_rows(table.read(), changed + others)
@@ -110,6 +114,25 @@ def test_only_replaced_data_is_listed_as_unused(table, pairs):
     assert table.unused_paths() == replaced
 
 
+def test_a_copied_warehouse_uses_its_own_files(spark, warehouse, table, pairs, tmp_path):
+    table.append(pairs(("a", 1)))
+    elsewhere = shutil.copytree(warehouse.root.removeprefix("file:"), tmp_path / "elsewhere")
+    copy = Warehouse(spark, str(elsewhere)).table(table.name)
+    assert all(file.is_relative_to(elsewhere) for file in local_files(copy.read()))
+    assert copy.unused_paths() == []
+    assert_same_rows(copy.read(), [("a", 1)])
+
+
+def test_repacking_keeps_rows_steps_and_note(table, pairs):
+    table.append(pairs(("a", 1)))
+    table.append(pairs(("b", 2)), Step("load", 3), {"clock": "noon"})
+    table.repack()
+    repacked = table.version()
+    assert (len(repacked.paths), repacked.note) == (1, {"clock": "noon"})
+    assert repacked.includes(Step("load", 3))
+    assert_same_rows(table.read(), [("a", 1), ("b", 2)])
+
+
 @pytest.mark.parametrize("name", ["plain", "raw.Quotes", "raw../up", "raw.a/b", ""])
 def test_table_names_cannot_leave_the_warehouse(warehouse, name):
     with pytest.raises(ValueError):
