@@ -3,33 +3,80 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.llm import sentence_pieces
 from quotemill.llm.columns import in_fold
 from quotemill.llm.corpus import read_corpus_table
+from quotemill.llm.decontamination import find_leaks
+from quotemill.llm.html_extraction import extract_main_text
+from quotemill.llm.language_id import fit_languages, identify_languages
+from quotemill.llm.licences import scan_licences
 from quotemill.llm.line_dedup import remove_repeated_chunks
 from quotemill.llm.lm_scoring import score_texts
 from quotemill.llm.quality_rules import assess_quality
 from quotemill.llm.simhash import near_duplicate_groups
+from quotemill.llm.toxicity import fit_toxicity, score_toxicity
+from quotemill.operators.joins import lookup
 
 
 def line_dedup(spark: SparkSession, dataset: str) -> DataFrame:
     """Every document's text without the chunks of lines that occur earlier in the corpus."""
-    docs = read_corpus_table(spark, dataset, "documents")
-    cut = remove_repeated_chunks(docs.select("doc_id", "text"))
+    cut = remove_repeated_chunks(_texts(spark, dataset))
     return cut.withColumn("changed", F.col("n_removed_lines") > 0)
 
 
+def toxicity(spark: SparkSession, dataset: str) -> DataFrame:
+    """Every document's chance of being toxic, learnt from the labels of four in five of them."""
+    held_out = in_fold("doc_id", 5, 0)
+    texts = _texts(spark, dataset)
+    model = fit_toxicity(texts, read_corpus_table(spark, dataset, "labels").where(~held_out))
+    return score_toxicity(texts.withColumn("held_out", held_out), model).drop("text")
+
+
+def licence_scan(spark: SparkSession, dataset: str) -> DataFrame:
+    """The licence tags and notices of every document, and how much they restrict its reuse."""
+    return scan_licences(_texts(spark, dataset)).drop("text")
+
+
 def lm_scoring(spark: SparkSession, dataset: str) -> DataFrame:
     """Every document's log probability under a trigram model learnt from six in seven of them."""
-    docs = read_corpus_table(spark, dataset, "documents")
-    return score_texts(docs, is_training=~in_fold("doc_id", 7, 2))
+    return score_texts(_texts(spark, dataset), is_training=~in_fold("doc_id", 7, 2))
 
 
 def simhash_dedup(spark: SparkSession, dataset: str) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the least id of its group of near copies."""
-    groups = near_duplicate_groups(read_corpus_table(spark, dataset, "documents"))
+    groups = near_duplicate_groups(_texts(spark, dataset))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def decontamination(spark: SparkSession, dataset: str) -> DataFrame:
+    """Every document with the benchmark items of which it holds a copy, edited or not."""
+    texts = _texts(spark, dataset)
+    leaks = find_leaks(texts, read_corpus_table(spark, dataset, "benchmark"))
+    by_document = leaks.groupBy("doc_id").agg(
+        F.max("similarity").alias("similarity"),
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    )
+    return lookup(texts.select("doc_id"), by_document, ["doc_id"], match_nulls=True).select(
+        "doc_id",
+        F.isnotnull("similarity").alias("contaminated"),
+        F.coalesce("similarity", F.lit(0.0)).alias("similarity"),
+        F.concat_ws(",", F.col("item_ids").cast("array<string>")).alias("items"),
+    )
+
+
+def sentencepiece_tokens(spark: SparkSession, dataset: str) -> DataFrame:
+    """Every document as SentencePiece ids, and whether they decode to its text."""
+    return sentence_pieces.encode(_texts(spark, dataset), sentence_pieces.load_model()).drop("text")
+
+
+def language_id(spark: SparkSession, dataset: str) -> DataFrame:
+    """Every document's language and where it switches, learnt from three in four of them."""
+    held_out = in_fold("doc_id", 4, 2)
+    model = fit_languages(read_corpus_table(spark, dataset, "documents").where(~held_out))
+    texts = _texts(spark, dataset).withColumn("held_out", held_out)
+    return identify_languages(texts, model).drop("text")
+
+
 def quality_rules(spark: SparkSession, dataset: str) -> DataFrame:
     """Every document's quality counts, and whether it is usual for its language and source."""
     return assess_quality(read_corpus_table(spark, dataset, "documents")).select(
@@ -43,3 +90,12 @@ def quality_rules(spark: SparkSession, dataset: str) -> DataFrame:
         "kept",
         "failed_rules",
     )
+
+
+def html_extraction(spark: SparkSession, dataset: str) -> DataFrame:
+    """The main text of every page, from the place that the pages of its host agree on."""
+    return extract_main_text(read_corpus_table(spark, dataset, "pages"))
+
+
+def _texts(spark: SparkSession, dataset: str) -> DataFrame:
+    return read_corpus_table(spark, dataset, "documents").select("doc_id", "text")
