@@ -8,7 +8,23 @@ form or a badly named wrapper surrounds the whole page.
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
+
+# One piece of a page. Every branch consumes what it looks at, so broken markup takes linear time.
+_TOKEN = re.compile(
+    r"""
+      <!--.*?(?:-->|\Z)
+    | <(?P<raw>script|style|title|textarea)(?=[\s>])(?![^>]*/>).*?(?:</(?P=raw)[^>]*+>?|\Z)
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)
+      (?P<attributes>(?:=\s*+"[^"]*+"?|=\s*+'[^']*+'?|[^>=]++|=)*+)>?
+    | <[!?/][^>]*+>?
+    | (?P<text>.[^<]*+)
+    """,
+    re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses to read a number of thousands of digits; eight already make it no character.
+_DECIMAL_REFERENCE = re.compile(r"(&#)0*([0-9]{1,8})[0-9]*")
 
 # HTML elements by the part they play in a page.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -67,32 +83,37 @@ class _Element:
 
 def outline(html: str) -> tuple[list[tuple], list[tuple]]:
     """The blocks (zone, text) in page order, and containers (path, score, zone, first, count)."""
-    # Python refuses to read a number of thousands of digits, which is no character anyway.
-    html = re.sub(r"&#0*([0-9]{1,8})([0-9]*)", lambda found: f"&#{found[1]}", html)
-    parser = _Outliner()
-    parser.feed(html)
-    parser.close()
-    return parser.blocks, parser.containers
+    page = _Page()
+    for _, is_end, tag, attributes, text in _TOKEN.findall(html):
+        if text:
+            page.add_text(unescape(_DECIMAL_REFERENCE.sub(r"\1\2", text)) if "&" in text else text)
+        elif tag and not is_end:
+            page.start_tag(tag.lower(), attributes)
+        if is_end or attributes[-2:] in ("/", " /", '"/', "'/"):
+            page.end_tag(tag.lower())
+    page.close()
+    return page.blocks, page.containers
+
 
+class _Page:
+    """A page as far as it has been read."""
 
-class _Outliner(HTMLParser):
     def __init__(self):
-        super().__init__()
         self.blocks, self.containers = [], []
         self._open, self._open_tags = [_Element("")], Counter()
         self._open_containers = self._open[:]
         self._pending = []
         self._zones = self._characters = self._linked = self._links = self._headings = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             self._end_implied(tag)
         elif tag == "a" and self._open_tags[tag]:
-            self.handle_endtag(tag)
+            self.end_tag(tag)
         if tag in _VOID:
             return
         parent = self._open[-1]
-        names, words, is_hidden = _read_attributes(attrs) if attrs else ((), frozenset(), False)
+        names, words, is_hidden = _read_attributes(attributes) if attributes else ((), (), False)
         is_content = tag in ("article", "main") or not _CONTENT_WORDS.isdisjoint(words)
         is_furniture = tag in _FURNITURE or (
             tag not in ("html", "body", "main") and not _FURNITURE_WORDS.isdisjoint(words)
@@ -110,7 +131,7 @@ class _Outliner(HTMLParser):
         self._open.append(element)
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag in ("p", "br"):
             self._end_block()
         while self._open_tags[tag] and tag not in ("html", "body"):
@@ -120,12 +141,12 @@ class _Outliner(HTMLParser):
             if self._end_element() == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         element = self._open[-1]
         if element.is_unread:
             return
-        self._pending.append(data)
-        size, is_link = len(data.strip()), self._open_tags["a"] > 0
+        self._pending.append(text)
+        size, is_link = len(text.strip()), self._open_tags["a"] > 0
         if not element.zone:
             self._characters += size
             self._linked += size * is_link
@@ -133,7 +154,6 @@ class _Outliner(HTMLParser):
             self._open_containers[-1].weight += size
 
     def close(self) -> None:
-        super().close()
         self._end_block()
         while self._open:
             self._end_element()
@@ -202,9 +222,9 @@ class _Outliner(HTMLParser):
         self.containers.append((path, score, container.zone, first, len(self.blocks) - first))
 
 
-def _read_attributes(attrs: list[tuple[str, str | None]]) -> tuple[tuple[str, ...], set[str], bool]:
-    """An element's names without their numbers, the words in its names, and whether it is hidden."""
-    values = {name: value or "" for name, value in attrs}
+def _read_attributes(attributes: str) -> tuple[tuple[str, ...], set[str], bool]:
+    """An element's names without their numbers, the words in them, and whether it is hidden."""
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = [f".{name}" for name in values.get("class", "").split()]
     names += [f"#{name}" for name in values.get("id", "").split()]
     names = [name for name in names if not _INCIDENTAL_NAME.match(name, 1)]
@@ -215,4 +235,5 @@ def _read_attributes(attrs: list[tuple[str, str | None]]) -> tuple[tuple[str, ..
         or _HIDING_STYLE.search(values.get("style", "")) is not None
     )
     general = sorted({re.sub(r"\d.*", "", name) for name in names})
-    return tuple(general), {word.lower() for word in _NAME_WORD.findall(described)}, is_hidden
+    words = _NAME_WORD.findall(f"{described} {described.lower()}")
+    return tuple(general), set(map(str.lower, words)), is_hidden
