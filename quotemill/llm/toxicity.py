@@ -35,6 +35,7 @@ _ORDINARY_DICTIONARY_BYTES, _TOXIC_DICTIONARY_BYTES = 128 << 10, 16 << 10
 # ratio against chance.
 _LEAST_RATIO, _LEAST_EVIDENCE = 8, 6
 _FOLDS = 4
+_STRETCH_WINDOWS = 20
 _THRESHOLDS = range(1, 17)
 # This strategy stores unmatched bytes as they are, so a saving is not blurred by entropy coding.
 _COMPRESSION = {
@@ -206,12 +207,18 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 def _evidence(savings: np.ndarray, offsets: np.ndarray, threshold: int) -> np.ndarray:
-    """Per text: a constant, how many windows are flagged, their share, and the mean saving."""
-    windows = np.diff(offsets) + 1
-    flagged = run_sums(savings >= threshold, offsets)
-    saved = run_sums(savings.clip(0, threshold), offsets) / threshold
-    columns = [np.ones(len(windows)), np.log1p(flagged), np.sqrt(flagged / windows), saved / windows]
-    return np.column_stack(columns)
+    """Per text: a constant, the most flags in one stretch, their share, and the mean saving.
+
+    None of them grows with the length of a text, as the number of chance flags does.
+    """
+    windows, flags = np.diff(offsets) + 1, np.flatnonzero(savings >= threshold)
+    owners = np.searchsorted(offsets, flags, "right") - 1
+    stretch_ends = np.minimum(flags + _STRETCH_WINDOWS, offsets[owners + 1])
+    densest = np.zeros(len(windows))
+    np.maximum.at(densest, owners, np.searchsorted(flags, stretch_ends) - np.arange(len(flags)))
+    share = np.bincount(owners, minlength=len(windows)) / windows
+    saved = run_sums(savings.clip(0, threshold), offsets) / threshold / windows
+    return np.column_stack([np.ones(len(windows)), np.log1p(densest), np.sqrt(share), saved])
 
 
 def _fit_logistic(
