@@ -133,18 +133,21 @@ def _suspect_bytes(marked: DataFrame, key: str, text_col: str, suspects: str) ->
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (rows for batch in batches for rows in slices(batch)):
-            texts, spans = rows[text_col].cast(pa.binary()).to_pylist(), rows[suspects]
+            texts, spans = rows["text"].to_pylist(), rows["spans"]
             chunks = [
                 text[slice(*divmod(span, _SPAN_UNIT))]
                 for text, own_spans in zip(texts, spans.to_pylist())
                 for span in own_spans
             ]
-            keys = rows[key].take(spans.value_parent_indices())
+            keys = rows["key"].take(spans.value_parent_indices())
             yield pa.record_batch({"key": keys, "span": spans.flatten(), "bytes": chunks})
 
     schema = StructType().add("key", marked.schema[key].dataType)
     schema = schema.add("span", "long").add("bytes", "binary")
-    return marked.where(F.isnotnull(suspects)).mapInArrow(cut_out, schema)
+    text = F.col(text_col).cast("string").cast("binary")
+    others = F.struct("*").dropFields(text_col, suspects)
+    rows = marked.where(F.isnotnull(suspects)).select(key, text, suspects, others)
+    return rows.toDF("key", "text", "spans", "others").mapInArrow(cut_out, schema)
 
 
 def _first_spans(chunks: DataFrame) -> DataFrame:
