@@ -4,11 +4,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from quotemill.feed import BRANDS
 from quotemill.models import presentation, staging, structured
-from quotemill.operators.incremental import FLOOR, Increment
+from quotemill.operators.incremental import FLOOR, History, Increment
 from quotemill.sources.loader import RAW_TABLE
 
 # Each layer is built from the one before it.
@@ -30,7 +30,7 @@ class Model:
 
     Two hints spare an increment most of its first input. A model ``is_row_by_row`` if each of its
     rows comes from one input row alone, so that files read before need not be read again.
-    ``narrow`` cuts the input down to the rows that matter, where Spark cannot do so itself.
+    ``narrow`` cuts the input down to the rows that matter beside its new ones.
     """
 
     table: str
@@ -39,7 +39,7 @@ class Model:
     key: str
     increment: Increment | None = None
     is_row_by_row: bool = False
-    narrow: Callable[[DataFrame, Column], DataFrame] | None = None
+    narrow: Callable[[History, DataFrame], DataFrame] | None = None
 
     @property
     def layer(self) -> str:
@@ -49,10 +49,12 @@ class Model:
     def name(self) -> str:
         return short_name(self.table)
 
-    def batch(self, source: DataFrame, *others: DataFrame, mark: str | None) -> DataFrame:
+    def batch(self, source: History, *others: DataFrame, mark: str | None) -> DataFrame:
         """The rows that an incremental run takes from its inputs into a table with that mark."""
         is_new = self.increment.is_past(mark)
-        needed = self.narrow(source, is_new) if self.narrow else source
+        needed = source.rows
+        if self.narrow:
+            needed = self.narrow(source, source.reaching(self.increment.column, mark).where(is_new))
         return self.build(needed, *others).where(is_new)
 
 

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from quotemill.models.catalog import MODELS, Model, in_layer
-from quotemill.operators.incremental import upserted
+from quotemill.operators.incremental import History, upserted
 from quotemill.operators.joins import lookup, with_keys
 from quotemill.parallel import side_by_side
 from quotemill.storage.scratch import materialize
@@ -46,7 +46,7 @@ def next_run(stored: DataFrame, raw: DataFrame) -> dict[str, Change]:
 
 
 def _next_batch(model: Model, before: DataFrame, source: DataFrame) -> DataFrame:
-    return model.batch(source, mark=model.increment.mark(before))
+    return model.batch(History(source), mark=model.increment.mark(before))
 
 
 def _change(model: Model, before: DataFrame, source: DataFrame) -> Change:

@@ -1,11 +1,13 @@
 """The structured layer: staging split into quotes, applications and customers."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.feed import CHECK_COLUMNS, CUSTOMER_DETAILS
 from quotemill.functions.conditions import filled
 from quotemill.functions.times import time_literal
+from quotemill.operators.incremental import History
+from quotemill.operators.joins import with_keys
 from quotemill.operators.keyed import latest_per_key
 
 _TIMES = ("event_timestamp", "load_timestamp")
@@ -55,13 +57,19 @@ def latest_customer_quotes(staging: DataFrame) -> DataFrame:
     return latest_per_key(details, ["customer_ref"], RECENCY)
 
 
-def rivals_of(staging: DataFrame, is_new: Column) -> DataFrame:
+def rivals_of(staging: History, new: DataFrame) -> DataFrame:
     """The new rows and all that could be later than one of them.
 
     Only these decide whether a new row is its customer's latest, so a daily increment sorts and
-    shuffles the last days of staging instead of its whole history.
+    shuffles the last days of staging instead of its whole history. Any row is later than one
+    without a time, so such a row brings in the history of its own customer.
     """
     time = F.col("event_timestamp")
-    new_times = staging.where(is_new).agg(F.min(time).cast("string"), F.bool_or(time.isNull()))
-    since, any_untimed = new_times.first()
-    return staging if any_untimed else staging.where(time >= time_literal(since))
+    since, untimed = new.agg(F.min(time).cast("string"), F.count_if(time.isNull())).first()
+    is_recent = time >= time_literal(since)
+    recent = staging.reaching("event_timestamp", since).where(is_recent)
+    if not untimed:
+        return recent
+    earlier = staging.rows.where(~is_recent.eqNullSafe(True))
+    theirs = with_keys(earlier, new.where(time.isNull()), ["customer_ref"], match_nulls=True)
+    return recent.unionByName(theirs)

@@ -40,6 +40,17 @@ class Increment:
         return time >= bound if self.inclusive else time > bound
 
 
+@dataclass(frozen=True)
+class History:
+    """The input of an increment."""
+
+    rows: DataFrame
+
+    def reaching(self, column: str, time: str | None) -> DataFrame:
+        """At least the rows whose ``column`` is at or after ``time``."""
+        return self.rows
+
+
 def upserted(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``stored`` as an upsert of ``batch`` would leave it. A null key matches nothing."""
     return without_keys(stored, batch, keys).unionByName(batch)

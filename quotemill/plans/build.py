@@ -5,10 +5,12 @@ from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from quotemill.models.catalog import LAYERS, MODELS, STAGING, UNREADABLE_ROWS, Model, in_layer
 from quotemill.models.staging import unreadable_rows
+from quotemill.operators.incremental import History, Increment
 from quotemill.parallel import side_by_side
 from quotemill.storage.files import fit_within
 from quotemill.storage.table import Step, Table, Version
@@ -16,6 +18,10 @@ from quotemill.storage.warehouse import Warehouse
 
 # A load this small may be one row group, which would leave all of its typing to one task.
 _SMALL_LOAD_BYTES = 8 * 2**20
+# The entry of a version's note with a time, per column, that no row of the table is later than.
+_LATEST = "latest"
+
+type _Times = dict[str, str | None]
 
 
 @dataclass(frozen=True)
@@ -26,8 +32,9 @@ class Build:
     ``full_refresh`` builds whole regardless. ``floor`` stands in for the mark of an emptied table,
     which otherwise stays empty. With a ``step``, tables that have taken it are left alone.
 
-    Each write notes which version of its first input it has read, so that the next increment can
-    skip the files of that version. Spark cannot skip them by a filter on zoneless times.
+    Each write notes which version of its first input it has read, and the table's latest times. So
+    the next increment knows its mark without a scan, and skips the files that cannot reach it.
+    Spark cannot skip them by a filter on zoneless times.
     """
 
     warehouse: Warehouse
@@ -55,7 +62,7 @@ class Build:
     def run_on(self, name: str, *inputs: DataFrame) -> DataFrame:
         """Run one model from inputs that are not in the warehouse."""
         model = self._model(name)
-        self._write(model, inputs, self._mark(model))
+        self._write(model, History(inputs[0]), inputs[1:], self._latest_times(model), {})
         return self.warehouse.read(model.table)
 
     def _model(self, name: str) -> Model:
@@ -69,32 +76,47 @@ class Build:
             return replace(model, increment=replace(model.increment, floor=self.floor))
         return model
 
-    def _mark(self, model: Model) -> str | None:
-        return model.increment.mark(self.warehouse.read(model.table)) if model.increment else None
+    def _latest_times(self, model: Model) -> _Times:
+        """Those of the rows that the run keeps; they are scanned if another job wrote last."""
+        if not model.increment:
+            return {}
+        table = self.warehouse.table(model.table)
+        noted = table.version().note.get(_LATEST, {})
+        if model.increment.column in noted:
+            return noted
+        rows = table.read()
+        return rows.agg(*_time_maxima(model.increment, rows)).first().asDict()
 
     def _follow(self, model: Model, source: Table) -> None:
         target = self.warehouse.table(model.table)
         if target.has_taken(self.step):
             return
         unread = current = source.version()
-        mark, last_read = self._mark(model), _last_read(source, target)
-        if model.is_row_by_row and mark and last_read:
+        latest, last_read = self._latest_times(model), _last_read(source, target)
+        if model.is_row_by_row and last_read and latest and latest[model.increment.column]:
             # No row that the last run read can lie past the mark which that run left.
             unread = current.written_since(last_read)
         rows, spark = source.read(unread), self.warehouse.spark
         if model.table == STAGING and fit_within(spark, unread.paths, _SMALL_LOAD_BYTES):
             rows = rows.hint("rebalance")
-        inputs = [rows, *map(self.warehouse.read, model.inputs[1:])]
-        self._write(model, inputs, mark, {source.name: current.number})
+        others = [self.warehouse.read(name) for name in model.inputs[1:]]
+        history = _StoredHistory(rows, source, current)
+        self._write(model, history, others, latest, {source.name: current.number})
 
     def _write(
-        self, model: Model, inputs: Sequence[DataFrame], mark: str | None, note: dict | None = None
+        self, model: Model, source: History, others: Sequence[DataFrame], latest: _Times, note: dict
     ) -> None:
-        target = self.warehouse.table(model.table)
+        target, increment = self.warehouse.table(model.table), self.models[model.name].increment
         if model.increment:
-            target.upsert(model.batch(*inputs, mark=mark), [model.key], self.step, note)
+            rows = model.batch(source, *others, mark=latest[increment.column])
+            write = partial(target.upsert, keys=[model.key])
         else:
-            target.overwrite(model.build(*inputs), self.step, note)
+            rows, write = model.build(source.rows, *others), target.overwrite
+        if increment:
+            written = Observation()
+            rows = rows.observe(written, *_time_maxima(increment, rows))
+            note = partial(_with_latest_times, note, latest, written)
+        write(rows, step=self.step, note=note)
 
     def _quarantine(self, raw: Table) -> None:
         quarantine = self.warehouse.table(UNREADABLE_ROWS)
@@ -106,6 +128,33 @@ class Build:
         write(unreadable_rows(raw.read(unread)), self.step, {raw.name: current.number})
 
 
+@dataclass(frozen=True)
+class _StoredHistory(History):
+    """A version of a table, whose earlier versions tell which files hold only older rows."""
+
+    table: Table
+    version: Version
+
+    def reaching(self, column: str, time: str | None) -> DataFrame:
+        for number in range(self.version.number if time else 0, 0, -1):
+            earlier = self.table.version(number)
+            if (earlier.note.get(_LATEST, {}).get(column) or time) < time:
+                return self.table.read(self.version.written_since(earlier))
+        return self.rows
+
+
+def _time_maxima(increment: Increment, rows: DataFrame) -> list[Column]:
+    """As text, which sorts like the times and which no time zone can touch on the way."""
+    times = [name for name, sql_type in rows.dtypes if sql_type == "timestamp_ntz"]
+    names = dict.fromkeys([increment.column, *times])
+    return [F.max(name).cast("string").alias(name) for name in names]
+
+
+def _with_latest_times(note: dict, kept: _Times, written: Observation) -> dict:
+    times = {name: filter(None, [time, kept.get(name)]) for name, time in written.get.items()}
+    return note | {_LATEST: {name: max(own, default=None) for name, own in times.items()}}
+
+
 def _last_read(source: Table, reader: Table) -> Version | None:
     """The version of ``source`` behind the reader's last write, if a ``Build`` made that write."""
     number = reader.version().note.get(source.name)

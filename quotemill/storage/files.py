@@ -9,6 +9,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+# By default a stream skips a new file that is a week older than the newest one, as a backlog is.
+ANY_FILE_AGE = {"maxFileAge": "3650000d"}
+
 
 def input_files(scanned: DataFrame) -> list[str]:
     """``inputFiles()`` in one call to the JVM, instead of two calls for every file."""
@@ -16,6 +19,15 @@ def input_files(scanned: DataFrame) -> list[str]:
     return strings.join("\r\n", scanned._jdf.inputFiles()).splitlines()
 
 
+def input_file_table(scanned: DataFrame) -> DataFrame:
+    """``inputFiles()`` as a table with the column ``uri``, without bringing them into Python."""
+    spark, jvm = scanned.sparkSession, scanned.sparkSession._jvm
+    sequences = getattr(jvm, "scala.collection.immutable.ArraySeq")
+    uris = sequences.unsafeWrapArray(scanned._jdf.inputFiles())
+    strings = getattr(jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
 def fit_within(spark: SparkSession, paths: Iterable[str], most_bytes: int) -> bool:
     """Whether the files and folders are that small together. It stops looking once they are not."""
     sizes = (FileSystem(spark, path).size() for path in paths)
@@ -57,6 +69,11 @@ class FileSystem:
     def paths(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in self.names(folder)]
 
+    def folders_with(self, name: str) -> list[str]:
+        """The names of the root's folders that hold a file of this name."""
+        found = self._system.globStatus(self._path(f"{escape_glob(self.root)}/*/{name}")) or []
+        return sorted(entry.getPath().getParent().getName() for entry in found)
+
     def count(self, folder: str) -> int:
         """The number of ``names``, without fetching them from the JVM."""
         return len(self._entries(folder))

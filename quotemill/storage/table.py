@@ -9,23 +9,27 @@ Nothing is ever changed or deleted. A table has one writer at a time.
 import json
 import posixpath
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
+from itertools import count
 from pathlib import PurePosixPath
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemill.operators.joins import lookup, with_keys, without_keys
-from quotemill.storage.files import FileSystem, escape_glob, fit_within, input_files, plain_path
+from quotemill.operators.joins import lookup
+from quotemill.storage.files import FileSystem, escape_glob, input_files, plain_path
 from quotemill.storage.scratch import materialize
 
-# A table of up to this size is sooner rewritten whole than searched for the files that need it.
-SMALL_TABLE_BYTES = 64 * 2**20
-# Replaced keys of up to this many bytes are broadcast, so that the rows that stay are not shuffled.
+# Keys of up to this many bytes are broadcast, so that the stored rows are not shuffled.
 BROADCAST_KEY_BYTES = 128 * 2**20
 _OVERHEAD_PER_KEY = 64
+_SKIPPABLE_TYPES = ("string", "int", "bigint", "date")
+
+# What a writer stores with a version. A function is called once the rows have been written.
+Note = dict | Callable[[], dict] | None
 
 
 class Step(NamedTuple):
@@ -91,7 +95,7 @@ class Table:
 
     def version(self, number: int | None = None) -> Version:
         """The given version, or else the current one; number 0 if there is none yet."""
-        number = number or self._files.count(f"{self._folder}/versions")
+        number = number or self._last_number()
         if not number:
             return _UNWRITTEN
         saved = Version(**json.loads(self._files.read_text(self._version_file(number))))
@@ -117,13 +121,13 @@ class Table:
         """Leave the table existing, with these columns and no rows."""
         self._publish(self.version(), schema, [])
 
-    def overwrite(self, rows: DataFrame, step: Step | None = None, note: dict | None = None):
+    def overwrite(self, rows: DataFrame, step: Step | None = None, note: Note = None):
         """Replace all rows and the schema."""
         current = self.version()
         if not current.includes(step):
             self._publish(current, rows.schema, [self._write(rows)], step, note)
 
-    def append(self, rows: DataFrame, step: Step | None = None, note: dict | None = None):
+    def append(self, rows: DataFrame, step: Step | None = None, note: Note = None):
         """Add rows, matching columns by name. A column that either side lacks is null there."""
         current = self.version()
         if not current.includes(step):
@@ -142,7 +146,7 @@ class Table:
         rows: DataFrame,
         keys: Sequence[str],
         step: Step | None = None,
-        note: dict | None = None,
+        note: Note = None,
         *,
         remove: DataFrame | None = None,
         match_nulls: bool = False,
@@ -150,8 +154,8 @@ class Table:
         """Drop the stored rows whose keys occur in ``rows`` or ``remove``, then add ``rows``.
 
         Repeated keys within ``rows`` all stay. Only the files that hold a dropped row are
-        rewritten; of the others, only the key columns are read. A small table is rewritten whole,
-        which also merges its small files.
+        rewritten. Of the others only the key columns are read, and only where Parquet's statistics
+        overlap the range of the batch's keys: a batch of new, rising keys reads no stored row.
         """
         current = self.version()
         if current.includes(step):
@@ -194,25 +198,33 @@ class Table:
         """Paths that hold the rows of ``paths`` whose keys are not among the ``dropped``."""
         keys = dropped.columns
         stored = self._scan(schema, paths)
-        if fit_within(self._spark, paths, SMALL_TABLE_BYTES):
-            return [self._write(without_keys(stored, dropped, keys, match_nulls))]
-
-        # Most keys of a batch are new, so the ones that hit a stored row are far fewer.
-        located = stored.select(*keys, "_metadata.file_path")
-        hits = materialize(with_keys(located, dropped, keys, match_nulls))
+        in_range, key_bytes = _extent(dropped)
+        located = stored.where(in_range).select(*keys, "_metadata.file_path")
+        hits = lookup(located, _joinable(dropped, key_bytes), keys, "left_semi", match_nulls)
+        if key_bytes > BROADCAST_KEY_BYTES:
+            # Most keys of a batch are new, so the ones that hit a stored row may yet be few enough.
+            hits = materialize(hits)
+            dropped = hits.select(*keys)
         touched = _key_bytes_by_file(hits, keys)
         if not touched:
             return paths
         files = set(map(plain_path, input_files(stored)))
         if not files.issuperset(touched):
             raise RuntimeError(f"the files of {self.name} changed during an upsert")
-        replaced = hits.select(*keys).distinct()
-        if sum(touched.values()) <= BROADCAST_KEY_BYTES:
-            replaced = F.broadcast(replaced)
+        replaced = _joinable(dropped, min(key_bytes, sum(touched.values())))
         rewritten = self._scan(schema, sorted(touched))
         survivors = lookup(rewritten, replaced, keys, "left_anti", match_nulls)
         return [*_untouched(paths, files, set(touched)), self._write(survivors)]
 
+    def _last_number(self) -> int:
+        """Versions are numbered without gaps, so a binary search finds the last without a list."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._version_file(number))
+
+        beyond = next(filter(is_missing, (2**power for power in count())))
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
     def _widened(self, current: Version, incoming: StructType) -> StructType:
         fields = {field.name: field for field in StructType.fromJson(current.schema)}
         for field in incoming:
@@ -236,12 +248,13 @@ class Table:
         schema: StructType,
         paths: list[str],
         step: Step | None = None,
-        note: dict | None = None,
+        note: Note = None,
     ) -> None:
         steps = current.steps | ({step.job: step.number} if step else {})
         # The table's own paths are saved relative to it, so that a warehouse can be moved.
         paths = [path.removeprefix(f"{self._folder}/") for path in paths]
-        version = Version(current.number + 1, schema.jsonValue(), paths, steps, note or {})
+        note = note() if callable(note) else note or {}
+        version = Version(current.number + 1, schema.jsonValue(), paths, steps, note)
         self._on_write(WriteEvent(self.name, "written", step))
         self._files.publish_text(
             self._version_file(version.number),
@@ -254,10 +267,31 @@ class Table:
         return f"{self._folder}/versions/{number:010d}.json"
 
 
-def _key_bytes_by_file(hits: DataFrame, keys: Sequence[str]) -> dict[str, int]:
-    """About how much memory the keys found in each file would take in a broadcast."""
+def _extent(keys: DataFrame) -> tuple[Column, int]:
+    """A condition that holds for all these keys and that Parquet can skip by, and their size."""
+    ranged = [name for name, sql_type in keys.dtypes if sql_type in _SKIPPABLE_TYPES]
+    ends = (F.struct(F.min(name), F.max(name), F.count_if(F.isnull(name))) for name in ranged)
+    key_bytes, *ranges = keys.agg(_key_bytes(keys.columns), *ends).first()
+    in_range = F.lit(key_bytes is not None)
+    for name, (least, greatest, nulls) in zip(ranged, ranges):
+        # Bytes that are no valid text do not survive the way here, and would move the bound.
+        if not nulls and "\N{REPLACEMENT CHARACTER}" not in f"{least}{greatest}":
+            in_range &= F.col(name).between(least, greatest)
+    return in_range, key_bytes or 0
+
+
+def _joinable(keys: DataFrame, key_bytes: int) -> DataFrame:
+    return F.broadcast(keys) if key_bytes <= BROADCAST_KEY_BYTES else keys.distinct()
+
+
+def _key_bytes(keys: Sequence[str]) -> Column:
+    """An aggregate: about how much memory the keys would take in a broadcast."""
     as_text = F.concat_ws("", *(F.col(key).cast("string") for key in keys))
-    sizes = hits.groupBy("file_path").agg(F.sum(F.octet_length(as_text) + _OVERHEAD_PER_KEY))
+    return F.sum(F.octet_length(as_text) + _OVERHEAD_PER_KEY)
+
+
+def _key_bytes_by_file(hits: DataFrame, keys: Sequence[str]) -> dict[str, int]:
+    sizes = hits.groupBy("file_path").agg(_key_bytes(keys))
     return {plain_path(uri): size for uri, size in sizes.collect()}
 
 

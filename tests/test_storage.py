@@ -49,7 +49,6 @@ def test_upsert_keeps_repeats_of_the_batch_and_never_matches_null(table, pairs):
 @pytest.mark.parametrize("broadcast_bytes", [0, tables.BROADCAST_KEY_BYTES])
 def test_upsert_rewrites_only_the_files_it_must(spark, table, pairs, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(tables, "BROADCAST_KEY_BYTES", broadcast_bytes)
-    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
     file_count = 34
     numbers = spark.range(0, 2 * file_count, 1, file_count)
     table.overwrite(numbers.selectExpr("string(id) AS key", "0 AS value"))
@@ -69,6 +68,12 @@ def test_upsert_rewrites_only_the_files_it_must(spark, table, pairs, monkeypatch
     assert_same_rows(table.read(table.version().written_since(first)), changed + rewritten)
 
 
+def test_the_current_version_is_the_last_of_any_number(table, pairs):
+    for number in range(1, 20):
+        table.clear(pairs().schema)
+        assert table.version().number == number
+
+
 def test_a_reader_keeps_its_rows_while_the_table_is_rewritten_from_them(table, pairs):
     table.overwrite(pairs(("a", 1)))
     earlier = table.read()
