@@ -8,46 +8,68 @@ from pyspark.sql import functions as F
 
 from quotemill.analytics.volumes import daily_quotes
 from quotemill.feed import BRANDS
-from quotemill.functions.times import time_literal
+from quotemill.functions.times import every_day
 from quotemill.operators.reshape import local_table
+from quotemill.storage.scratch import materialize
 
-_HISTORY_WEEKS = 12
-_LEVEL_WEEKS = 4
 # A steeper weekly trend than this share of the level is taken for a passing one.
 _STEEPEST_TREND = 0.015
+# Medians take whole numbers as weights: this many for the present, and one at least.
+_VOTES_OF_A_NEW_WEEK = 10_000
 
 
 def forecast_volumes(
-    staged: DataFrame, start: date, weeks: int = 4, brands: Sequence[str] = BRANDS
+    staged: DataFrame,
+    start: date,
+    weeks: int = 4,
+    brands: Sequence[str] = BRANDS,
+    level_half_life: float = 2,
+    shape_half_life: float = 13,
 ) -> DataFrame:
-    """The forecast for each day from ``start`` on, made from the days before it, and the actual.
+    """The forecast for each day from ``start`` on, made from all days before it, and the actual.
 
-    A day's forecast is its weekday's factor times the recent weekly level, carried on along its
-    trend. Factors and levels are medians, so campaign days do not raise them. A brand too quiet
-    to have a level gets the recent mean of the weekday.
+    A day's forecast is its weekday's factor times the weekly level, carried on along its trend.
+    A past week counts half as much for the level with every ``level_half_life`` weeks of its age,
+    and for the factors and the trend with every ``shape_half_life``. Factors and each week's level
+    are medians, so campaign days do not raise them. A brand too quiet to have a level gets the
+    weighted mean of the weekday.
     """
     quotes, week, level = F.col("quotes"), F.col("week"), F.col("level")
 
+    def weight(half_life: float) -> Column:
+        return F.when(week < 0, F.pow(2, week / half_life))
+
     def past_median(value: Column, within: str) -> Column:
-        return F.median(F.when(week < 0, value)).over(Window.partitionBy("brand", within))
+        votes = F.zeroifnull(F.floor(_VOTES_OF_A_NEW_WEEK * weight(shape_half_life)) + 1)
+        return F.percentile(value, 0.5, votes).over(Window.partitionBy("brand", within))
+
+    def past_mean(value: Column, half_life: float, *within: str) -> Column:
+        weights = F.when(value.isNotNull(), weight(half_life))
+        days = Window.partitionBy("brand", *within)
+        return F.try_divide(F.sum(weights * value).over(days), F.sum(weights).over(days))
 
-    def recent_mean(value: Column, *within: str) -> Column:
-        recent = F.when(week.between(-_LEVEL_WEEKS, -1), value)
-        return F.avg(recent).over(Window.partitionBy("brand", *within))
+    def spread_with_week(value: Column) -> Column:
+        terms = (F.when(level > 0, term) for term in (value * week, value, week))
+        both, own, of_week = (past_mean(term, shape_half_life) for term in terms)
+        return both - own * of_week
 
     recent_level = F.col("recent_level")
-    slope = F.regr_slope(F.nullifzero(level), week).over(Window.partitionBy("brand"))
     steepest = _STEEPEST_TREND * recent_level
     trend = F.greatest(-steepest, F.least(steepest, F.zeroifnull("slope")))
-    weeks_ahead = week + (_LEVEL_WEEKS + 1) / 2
-    projected = F.when(recent_level > 0, F.col("factor") * (recent_level + trend * weeks_ahead))
+    ahead = recent_level + trend * (week - F.col("recent_week"))
+    projected = F.when(recent_level > 0, F.col("factor") * ahead)
+    summaries = {
+        "recent_level": past_mean(level, level_half_life),
+        "recent_week": past_mean(week, level_half_life),
+        "slope": F.try_divide(spread_with_week(level), spread_with_week(week)),
+        "plain_mean": past_mean(quotes, level_half_life, "weekday"),
+    }
     return (
         _calendar(staged, start, weeks, brands)
         .withColumn("typical", past_median(quotes, "week"))
         .withColumn("factor", past_median(F.try_divide(quotes, "typical"), "weekday"))
         .withColumn("level", past_median(F.try_divide(quotes, "factor"), "week"))
-        .withColumns({"recent_level": recent_mean(level), "slope": slope})
-        .withColumn("plain_mean", recent_mean(quotes, "weekday"))
+        .withColumns(summaries)
         .where(week >= 0)
         .select(
             "brand",
@@ -59,14 +81,13 @@ def forecast_volumes(
 
 
 def _calendar(staged: DataFrame, start: date, weeks: int, brands: Sequence[str]) -> DataFrame:
-    """Each brand's quotes on every day of the history (negative weeks) and of the forecast."""
-    offsets = range(-7 * _HISTORY_WEEKS, 7 * weeks)
-    days = local_table(
-        staged.sparkSession,
-        [(brand, start + timedelta(day), *divmod(day, 7)) for brand in brands for day in offsets],
-        "brand string, event_day date, week int, weekday int",
-    )
-    since, until = (time_literal(start + timedelta(day)) for day in (offsets.start, offsets.stop))
-    volumes = daily_quotes(staged.where(F.col("event_timestamp").between(since, until)), brands)
-    # One shuffle of this short calendar serves all the windows over it.
+    """Each brand's quotes on every day since its first (negative weeks) and of the forecast."""
+    volumes = materialize(daily_quotes(staged, brands))
+    beginnings = volumes.groupBy("brand").agg(F.min("event_day").alias("first_day"))
+    named = local_table(staged.sparkSession, [(brand,) for brand in brands], "brand string")
+    span = F.least("first_day", F.lit(start)), F.lit(start + timedelta(weeks=weeks, days=-1))
+    days = named.join(beginnings, "brand", "left").withColumn("event_day", every_day(*span))
+    offset = F.date_diff("event_day", F.lit(start))
+    days = days.withColumns({"week": F.floor(offset / 7), "weekday": F.pmod(offset, 7)})
+    # One shuffle of this calendar serves all the windows over it.
     return days.join(volumes, ["brand", "event_day"], "left").fillna(0).repartition("brand")
