@@ -34,8 +34,10 @@ def likely_duplicates(staged: DataFrame, customers_per_tile: int = 1000) -> Data
     )
     pairs = _with_members(_with_members(_matching_contacts(contacts), "a", members), "b", members)
     mistyped = F.col("contact_a.phone") != F.col("contact_b.phone")
+    # A pair of tiles is small until it is exploded, so Spark must not choose the number by size.
+    tasks = int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        pairs.repartition(staged.sparkSession.sparkContext.defaultParallelism)
+        pairs.repartition(tasks)
         .withColumn("a", F.explode("customers_a"))
         .withColumn("b", F.explode("customers_b"))
         .where(mistyped | (F.col("a") < F.col("b")))

@@ -58,12 +58,18 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def daily(warehouse: Warehouse, settings: Settings, arguments: Namespace) -> bool:
     """Finish any interrupted run, load the new files, update every model and run the checks."""
+    sources = [] if arguments.inbound else sources_from_settings(settings.sources)
+    invalid = [source.source_name for source in sources if not source.is_valid()]
+    if invalid:
+        print(f"These sources are invalid and are not loaded: {', '.join(invalid)}.")
     rules = settings.rules(warehouse.spark)
-    job = DailyJob(warehouse, arguments.inbound, rules, settings.all_models())
-    if not arguments.by_day:
-        return _verdict(job.run(arguments.load_time, arguments.reload))
-    reports = job.catch_up()
-    return not reports or _verdict(reports[-1])
+    job = DailyJob(warehouse, arguments.inbound or sources, rules, settings.all_models())
+    if arguments.by_day:
+        return all(map(_verdict, job.catch_up()[-1:])) and not invalid
+    if checks := job.run(arguments.load_time, arguments.reload):
+        return _verdict(checks) and not invalid
+    print(f"No source has loaded {settings.raw_table} yet, so no model was built.")
+    return False
 
 
 def load(warehouse: Warehouse, settings: Settings, arguments: Namespace) -> bool:
@@ -134,18 +140,18 @@ def sql(warehouse: Warehouse, _: Settings, arguments: Namespace) -> bool:
 
 def watch(warehouse: Warehouse, settings: Settings, arguments: Namespace) -> bool:
     """Append each CSV file that arrives in a folder to the raw table, as a stream."""
-    streams = Streams(warehouse, arguments.every)
+    streams = Streams(warehouse, arguments.every, settings.state_partitions)
     await_all(ingest.load_files(streams, arguments.inbound, settings.raw_table))
     return True
 
 
-def follow(warehouse: Warehouse, _: Settings, arguments: Namespace) -> bool:
+def follow(warehouse: Warehouse, settings: Settings, arguments: Namespace) -> bool:
     """Keep the table live.NAME current from the Parquet files of rows that arrive in a folder."""
     job, schema = _LIVE_JOBS[arguments.name]
     if job is ingest.track_customers:
         job = partial(job, stored=warehouse.read(STAGING))
     rows = stream_table(warehouse.spark, arguments.arrivals, schema)
-    await_all(job(Streams(warehouse, arguments.every), rows))
+    await_all(job(Streams(warehouse, arguments.every, settings.state_partitions), rows))
     return True
 
 
@@ -197,7 +203,7 @@ def _parser() -> ArgumentParser:
     every = {"help": "keep looking at this interval, such as '1 minute' (default: look once)"}
 
     options = add(daily)
-    options.add_argument("inbound", help="the folder or file that senders deliver to")
+    options.add_argument("inbound", nargs="?", help="the feed's folder (default: all sources)")
     options.add_argument("--load-time", **load_time)
     modes = options.add_mutually_exclusive_group()
     modes.add_argument("--reload", action="store_true", help="also take files loaded before")

@@ -17,7 +17,8 @@ DAY_FIRST_TIME = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4} [0-9]{2}:[0-9]{2}\z"
 # rather than a number, which keeps phone numbers as text.
 _PLAIN_NUMBER = r"\A[+-]?(?!0[0-9])[0-9]+(?:\.[0-9]+)?\z"
 _TRUE_OR_FALSE = r"(?i)\A(?:true|false)\z"
-_TYPES = ["bigint", "double", "boolean", "timestamp", "string"]
+_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_ISO_TIME = rf"{_ISO_DATE} [0-9]{{2}}:[0-9]{{2}}:[0-5][0-9]"
 
 
 def as_whole_number(text: Column, sql_type: str = "int") -> Column:
@@ -54,19 +55,33 @@ def as_type(text: Column, sql_type: str) -> Column:
     raise ValueError(f"no strict reading for type {sql_type!r}")
 
 
-def narrowest_type(text: Column) -> Column:
-    """An aggregate: the first of 'bigint', 'double', 'boolean', 'timestamp' and 'string' that fits
-    all non-null values. Without any value it is 'string'.
+def own_type(text: Column, iso_dates: bool = False) -> Column:
+    """The first of 'bigint', 'double', 'boolean', 'timestamp' and 'string' that fits a value.
+
+    With ``iso_dates``, yyyy-MM-dd HH:mm:ss is a 'timestamp' too, and yyyy-MM-dd a 'date'.
     """
-    bigint, double, boolean, timestamp, string = range(len(_TYPES))
     is_whole = as_whole_number(text, "bigint").isNotNull()
-    own_type = (
-        F.when(text.rlike(_PLAIN_NUMBER), F.when(is_whole, bigint).otherwise(double))
-        .when(text.rlike(_TRUE_OR_FALSE), boolean)
-        .when(as_day_first_time(text).isNotNull(), timestamp)
-        .when(text.isNotNull(), string)
+    found = (
+        F.when(text.rlike(_PLAIN_NUMBER), F.when(is_whole, "bigint").otherwise("double"))
+        .when(text.rlike(_TRUE_OR_FALSE), "boolean")
+        .when(as_day_first_time(text).isNotNull(), "timestamp")
     )
-    narrowest, widest = F.min(own_type), F.max(own_type)
-    # Whole numbers are doubles too; no other two types share a value.
-    agree = (narrowest == widest) | (widest == double)
-    return F.when(agree, F.get(F.lit(_TYPES), widest)).otherwise("string")
+    if iso_dates:
+        is_real = text.try_cast("timestamp_ntz").isNotNull()
+        found = found.when(text.rlike(rf"{_ISO_TIME}\z") & is_real, "timestamp")
+        found = found.when(text.rlike(rf"{_ISO_DATE}\z") & is_real, "date")
+    return found.when(text.isNotNull(), "string")
+
+
+def narrowest_type(own_types: Column) -> Column:
+    """An aggregate: the first type that fits values of all these types; 'string' without any."""
+    types = F.collect_set(own_types)
+    widest = F.array_max(types)
+    common = F.when(F.forall(types, lambda own: fits(own, widest)), widest)
+    return F.coalesce(common, F.lit("string"))
+
+
+def fits(value_type: Column, column_type: Column) -> Column:
+    """Any value is a string, and whole numbers are doubles too; no other types share a value."""
+    is_widened = (value_type == "bigint") & (column_type == "double")
+    return (column_type == "string") | (value_type == column_type) | is_widened

@@ -2,8 +2,8 @@
 
 A field in double quotes may hold separators and doubled quotes. Backslashes, and quotes inside an
 unquoted field, are ordinary characters. Spark's CSV reader silently repairs lines that break
-these rules, so they are checked here first. All patterns are possessive: they take linear time
-and no stack, however long a field is.
+these rules, and loses fields after NUL or U+FFFF, so it is not used. All patterns are possessive:
+they take linear time and no stack, however long a field is.
 """
 
 from pyspark.sql import Column
@@ -33,7 +33,7 @@ def record_problem(line: Column, separator: str, expected_fields: Column | int)
 
 
 def split_fields(line: Column, separator: str) -> Column:
-    """The unquoted, untrimmed fields of a well-quoted line, for layouts of unknown width."""
+    """The unquoted, untrimmed fields of a well-quoted line."""
     unquoted = F.transform(_written_fields(line, separator), _unquote)
     return F.when(line.contains(_QUOTE), unquoted).otherwise(F.split(line, separator))
 

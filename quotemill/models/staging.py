@@ -30,6 +30,11 @@ def stage(raw: DataFrame) -> DataFrame:
     return readable.select(*_rules().staged_values, "load_timestamp")
 
 
+def judge(raw: DataFrame, *carried: str) -> DataFrame:
+    """All keyed raw rows, typed as far as they can be, with ``is_unreadable`` and more columns."""
+    return _judged(raw).select(*_rules().staged_values, "load_timestamp", "is_unreadable", *carried)
+
+
 def unreadable_rows(raw: DataFrame) -> DataFrame:
     """The keyed raw rows that cannot be staged, whole, with the array of their ``problems``."""
     return _judged(raw).where("is_unreadable").select(*raw.columns, _rules().problems)

@@ -1,18 +1,23 @@
 """The daily job: load the new files, bring every model up to date, and check the results."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.models.catalog import MODELS, Model
-from quotemill.operators.joins import without_keys
+from quotemill.operators.reshape import local_table, union_all
 from quotemill.plans.build import Build
 from quotemill.quality.checks import CHECK_REPORTS, CheckReport, check_warehouse
+from quotemill.sources.configured import Source, load_delivery, per_source
 from quotemill.sources.delivery import read_delivery
-from quotemill.sources.landing import FILE_KEY, Landing
+from quotemill.sources.inbox import Inbox
+from quotemill.sources.landing import Landing, delivery_days
 from quotemill.sources.loader import Loader, stamp
+from quotemill.storage.files import FileSystem
 from quotemill.storage.scratch import materialize
 from quotemill.storage.table import Step
 from quotemill.storage.warehouse import Warehouse
@@ -20,83 +25,124 @@ from quotemill.storage.warehouse import Warehouse
 JOB = "daily"
 RUN_FILES = "control.daily_run_files"
 
+_FILE_LIST = (
+    "file_id bigint, file_path string, received_at timestamp_ntz, file_size bigint,"
+    " source_name string"
+)
+
+
+class _Look(NamedTuple):
+    """The waiting files of all sources, and each source's landing and closed folders."""
+
+    waiting: DataFrame
+    landings: dict[str, Landing]
+    closed: dict[str, list[str]]
+
 
 class DailyJob:
-    """Takes the CSV files under ``inbound`` through raw, the three model layers and the checks.
+    """Takes delivered files through raw, the three model layers and the checks.
+
+    ``sources`` is either one folder of CSV files for the raw table that staging reads, or the
+    sources of a configuration. Of those, invalid ones are passed over, a target exists from its
+    first accepted file on, and models and checks wait until that raw table exists.
 
     A run begins by storing which files it takes, and every table records the run's number along
-    with its rows. So a run that stopped anywhere is finished by the next call, and no step is
-    applied twice. An error stops the later steps; failed checks stop and undo nothing.
+    with its rows, per source. So a run that stopped anywhere is finished by the next call, and no
+    step is applied twice. An error stops the later steps; failed checks stop and undo nothing.
     """
 
     def __init__(
         self,
         warehouse: Warehouse,
-        inbound: str,
+        sources: str | Iterable[Source],
         rules: DataFrame,
         models: Mapping[str, Model] = MODELS,
     ):
         self._warehouse = warehouse
-        self._inbound = inbound
         self._rules = rules
         self._models = models
         self._run_files = warehouse.table(RUN_FILES)
-        self._loader = Loader(warehouse, *models["stg_loans"].inputs)
+        self._raw = warehouse.table(*models["stg_loans"].inputs)
+        self._is_one_folder = isinstance(sources, str)
+        if self._is_one_folder:
+            sources = [Source("inbound", sources, *self._raw.name.split(".", 1))]
+        self._sources = list(filter(Source.is_valid, sources))
 
-    def run(self, load_time: datetime, reload: bool = False) -> CheckReport:
+    def run(self, load_time: datetime, reload: bool = False) -> CheckReport | None:
         """One run over the files that no run has taken yet, or with ``reload`` over all files."""
         self.resume()
-        landing = self._landing()
-        files = landing.files() if reload else self._waiting(landing)
-        return self._begin(landing, stamp(files, load_time))
+        look = self._look(reload)
+        return self._begin(look, stamp(look.waiting, load_time))
+
+    def run_for(self, day: date) -> CheckReport | None:
+        """One run over the waiting files received up to that day, each loaded as of its receipt."""
+        self.resume()
+        look = self._look()
+        return self._begin(look, stamp(look.waiting).where(F.to_date("received_at") <= day))
 
     def catch_up(self, before: date = date.max) -> list[CheckReport]:
         """One run per day with waiting files, oldest first, loading each file as of its receipt."""
         resumed = self.resume()
-        landing = self._landing()
-        waiting = materialize(stamp(self._waiting(landing)))
+        look = self._look()
+        waiting = materialize(stamp(look.waiting))
         reports = [
-            self._begin(landing, waiting.where(F.to_date("received_at") == day))
+            self._begin(look, waiting.where(F.to_date("received_at") == day))
             for day in delivery_days(waiting)
             if day < before
         ]
-        return [resumed, *reports] if resumed else reports
+        return list(filter(None, [resumed, *reports]))
 
     def resume(self) -> CheckReport | None:
         """Finish the last run, if it was interrupted."""
         step = self._last_step()
         if not step.number or self._warehouse.table(CHECK_REPORTS).has_taken(step):
             return None
-        return self._finish(self._landing(), step)
-
-    def _begin(self, landing: Landing, files: DataFrame) -> CheckReport:
+        return self._finish({}, step)
+
+    def _look(self, reload: bool = False) -> _Look:
+        spark, last = self._warehouse.spark, self._run_files.version()
+        waiting, landings, closed = [local_table(spark, [], _FILE_LIST)], {}, {}
+        for name, folder, *_ in self._sources:
+            if not (self._is_one_folder or FileSystem(spark, folder).exists(folder)):
+                continue
+            if reload or not last.number:
+                inbox = Inbox(spark, folder, taken=None)
+            else:
+                taken = self._run_files.read(last).where(F.col("source_name") == name)
+                inbox = Inbox(spark, folder, taken, last.note.get(name, ()))
+            waiting.append(inbox.waiting.withColumn("source_name", F.lit(name)))
+            landings[name], closed[name] = inbox.landing, inbox.closed
+        return _Look(union_all(waiting), landings, last.note | closed)
+
+    def _begin(self, look: _Look, files: DataFrame) -> CheckReport | None:
         step = Step(JOB, self._last_step().number + 1)
-        self._run_files.append(files.withColumn("run_no", F.lit(step.number)), step)
-        return self._finish(landing, step)
+        self._run_files.append(files.withColumn("run_no", F.lit(step.number)), step, look.closed)
+        return self._finish(look.landings, step)
 
-    def _finish(self, landing: Landing, step: Step) -> CheckReport:
-        if not self._loader.has_loaded(step):
-            files = self._run_files.read().where(F.col("run_no") == step.number)
-            self._loader.load(read_delivery(landing, files), step)
+    def _finish(self, landings: Mapping[str, Landing], step: Step) -> CheckReport | None:
+        per_source(self._warehouse, self._sources, partial(self._load, landings, step))
+        if not self._raw.exists():
+            return None
         Build(self._warehouse, self._models, step=step).run_layers()
         return check_warehouse(self._warehouse, self._rules, self._models, step)
 
+    def _load(self, landings: Mapping[str, Landing], run: Step, source: Source) -> None:
+        name, loader = source.source_name, Loader(self._warehouse, source.target)
+        is_own = (F.col("run_no") == run.number) & (F.col("source_name") == name)
+        files = self._run_files.read().where(is_own)
+        if loader.has_loaded(source.step(run)) or (not self._is_one_folder and files.isEmpty()):
+            return
+        closed = self._run_files.version().note.get(name, ())
+        landing = landings.get(name) or Landing(self._warehouse.spark, source.folder, closed=closed)
+        delivery = read_delivery(landing, files, source.layout)
+        if self._is_one_folder or loader.raw.exists() or delivery.has_accepted_file():
+            load_delivery(self._warehouse, source, delivery, run)
+        else:
+            loader.account_for(delivery, source.step(run))
+
     def _last_step(self) -> Step:
         return Step(JOB, self._run_files.version().steps.get(JOB, 0))
 
-    def _landing(self) -> Landing:
-        return Landing(self._warehouse.spark, self._inbound)
-
-    def _waiting(self, landing: Landing) -> DataFrame:
-        if not self._run_files.exists():
-            return landing.files()
-        return without_keys(landing.files(), self._run_files.read(), FILE_KEY)
-
-
-def delivery_days(files: DataFrame) -> list[date]:
-    """The calendar days on which files were received, oldest first."""
-    return sorted(day for (day,) in files.select(F.to_date("received_at")).distinct().collect())
-
 
 def refresh(
     warehouse: Warehouse, rules: DataFrame, models: Mapping[str, Model] = MODELS

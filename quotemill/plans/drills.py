@@ -1,7 +1,8 @@
 """Rehearsals that show how the daily job bears up to crashes and repeats."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from contextlib import suppress
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from quotemill.models.catalog import MODELS
 from quotemill.operators.compare import count_changes
 from quotemill.operators.reshape import union_all
-from quotemill.plans.daily import DailyJob
+from quotemill.plans.daily import JOB, RUN_FILES, DailyJob
+from quotemill.sources.configured import Source
 from quotemill.sources.loader import RAW_TABLE
 from quotemill.storage.table import WriteEvent
 from quotemill.storage.warehouse import Warehouse
@@ -37,6 +39,22 @@ def interrupt(warehouse: Warehouse, inbound: str, rules: DataFrame, table: str,
     return False
 
 
+def stop_after_one_source(
+    warehouse: Warehouse, sources: Sequence[Source], rules: DataFrame, day: date
+) -> None:
+    """Start the run for a day, let the first source that writes finish, and stop all else."""
+    writers = []
+
+    def stop(event: WriteEvent) -> None:
+        if event.table != RUN_FILES:
+            writers.append(event.step)
+            if event.step != writers[0] or event.step.job == JOB:
+                raise _Interrupted
+
+    with suppress(_Interrupted):
+        DailyJob(Warehouse(warehouse.spark, warehouse.root, stop), sources, rules).run_for(day)
+
+
 def run_twice(
     warehouse: Warehouse, inbound: str, rules: DataFrame, load_times: Sequence[datetime]
 ) -> DataFrame:

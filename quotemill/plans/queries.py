@@ -21,14 +21,18 @@ from quotemill.models.catalog import (
 from quotemill.models.preview import next_run, next_staging
 from quotemill.models.staging import rejected_values, unreadable_rows
 from quotemill.operators.incremental import FLOOR
-from quotemill.operators.reshape import union_all
+from quotemill.operators.reshape import local_table, union_all
 from quotemill.parallel import side_by_side
 from quotemill.plans import drills, restaging, upkeep
 from quotemill.plans.build import Build
-from quotemill.plans.daily import DailyJob, delivery_days, refresh
+from quotemill.plans.daily import DailyJob, refresh
+from quotemill.plans.lineage import LINEAGE, trace_lines
 from quotemill.sources.dataset import SCHEMAS, raw_quotes, read_table, stored_quotes, table_path
-from quotemill.sources.loader import RAW_TABLE
-from quotemill.sources.queries import deliver_inbound_files
+from quotemill.sources.delivery import read_delivery
+from quotemill.sources.landing import Landing, delivery_days
+from quotemill.sources.loader import RAW_TABLE, stamp
+from quotemill.sources.queries import deliver_inbound_files, deliver_to_sources
+from quotemill.storage.scratch import materialize, new_folder
 from quotemill.storage.warehouse import Warehouse
 
 REPLAY_TIMES = (datetime(2025, 4, 2, 6), datetime(2025, 4, 3, 6))
@@ -70,6 +74,35 @@ def daily_run_replay(spark: SparkSession, dataset: str, load_times=REPLAY_TIMES)
     return drills.run_twice(*_daily_setup(spark, dataset), load_times)
 
 
+def daily_run_all_sources(spark: SparkSession, dataset: str) -> DataFrame:
+    """The size of every table after each daily run over all of load_sources.
+
+    The last run is stopped between two sources, and finished by a job that knows only the tables.
+    """
+    warehouse, sources = Warehouse.scratch(spark), deliver_to_sources(spark, dataset)
+    rules = read_table(spark, dataset, "check_rules")
+    targets = [source.target for source in sources if source.is_valid()]
+    days = delivery_days(read_table(spark, dataset, "inbound_files"))
+    summaries = [local_table(spark, [], f"run_date date, {upkeep.SUMMARY_SCHEMA}")]
+    for day in days:
+        if day < days[-1]:
+            checks = DailyJob(warehouse, sources, rules).run_for(day)
+        else:
+            drills.stop_after_one_source(warehouse, sources, rules, day)
+            checks = DailyJob(warehouse, sources, rules).resume()
+        summary = upkeep.run_summary(warehouse, targets, checks)
+        summaries.append(summary.withColumn("run_date", F.lit(day)))
+    return union_all(summaries)
+
+
+def delivery_lineage(spark: SparkSession, dataset: str) -> DataFrame:
+    """Store and return where the daily job drops or replaces each line, and what rests on it."""
+    landing = Landing(spark, deliver_inbound_files(spark, dataset))
+    delivery = read_delivery(landing, materialize(stamp(landing.files())))
+    traced = trace_lines(delivery.store(new_folder(spark, "delivery")))
+    return Warehouse.scratch(spark).store(LINEAGE, traced)
+
+
 def full_refresh(spark: SparkSession, dataset: str) -> DataFrame:
     """The customer report after all six models have been rebuilt from raw alone, and checked."""
     warehouse = warehouse_from(spark, dataset)

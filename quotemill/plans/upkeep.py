@@ -1,6 +1,6 @@
 """Keeping a warehouse lean and its customer report fresh between daily runs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,13 +10,15 @@ from quotemill.feed import RAW_FIELDS
 from quotemill.models.catalog import MODELS, Model, short_name
 from quotemill.models.preview import Change
 from quotemill.operators.joins import with_keys
-from quotemill.operators.reshape import union_all
+from quotemill.operators.reshape import local_table, union_all
 from quotemill.parallel import side_by_side
 from quotemill.plans.build import Build
+from quotemill.quality.checks import CheckReport
 from quotemill.storage.scratch import materialize
 from quotemill.storage.warehouse import Warehouse
 
 COMPACTED_RAW = "raw.quotes_compacted"
+SUMMARY_SCHEMA = "table_name string, row_count bigint, key_count bigint, check_failures bigint"
 
 _CUSTOMER = ["customer_ref"]
 
@@ -92,6 +94,28 @@ def model_sizes(warehouse: Warehouse, models: Mapping[str, Model] = MODELS) -> D
     )
 
 
+def run_summary(
+    warehouse: Warehouse,
+    targets: Iterable[str],
+    checks: CheckReport | None,
+    models: Mapping[str, Model] = MODELS,
+) -> DataFrame:
+    """The rows and distinct keys of each existing raw target and model at the time of the call.
+
+    A model also has the sum of the failures of its rules in ``checks``.
+    """
+    summaries = [local_table(warehouse.spark, [], SUMMARY_SCHEMA)]
+    for table in map(warehouse.table, sorted(set(targets))):
+        if table.exists():
+            counts = F.count("*"), F.count_distinct("quote_ref"), F.lit(None)
+            summaries.append(table.read().agg(F.lit(table.name), *counts))
+    if checks:
+        failures = checks.rows.groupBy("model_name").agg(F.sum("failures").alias("failures"))
+        sizes = model_sizes(warehouse, models).drop("layer")
+        summaries.append(sizes.join(failures, "model_name", "left").fillna(0))
+    return union_all(summary.toDF(*summaries[0].columns) for summary in summaries)
+
+
 def _changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     whole_row, before = F.struct(*new.columns), F.col("before")
     change_kind = F.when(before.isNull(), "insert").otherwise("update")

@@ -19,6 +19,7 @@ class Settings:
     warehouse: str
     raw_table: str = RAW_TABLE
     brands: Sequence[str] = BRANDS
+    state_partitions: int | None = None
     sources: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     models: Sequence[Mapping] = ()
     checks: Mapping[str, Mapping[str, Sequence[str]]] | None = None

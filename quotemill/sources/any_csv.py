@@ -1,68 +1,140 @@
-"""Loading CSV files that come without a schema, such as a list of branches or brokers."""
+"""Loading CSV files that come without a schema, such as a list of branches or brokers.
 
-import re
-from datetime import datetime
+Each delivered name becomes one typed column. Three more say where a row came from: ``_file_id``,
+``_line_no`` and ``_load_timestamp``. A delivered name that starts with an underscore gets another,
+so the two kinds cannot clash.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.casts import as_type, narrowest_type
-from quotemill.functions.times import time_literal, utc_now
-from quotemill.storage.files import escape_glob, input_files
-from quotemill.storage.warehouse import Warehouse
+from quotemill.functions.casts import as_day_first_time, fits, narrowest_type, own_type
+from quotemill.functions.text import null_if
+from quotemill.operators.reshape import local_table, union_all, with_costly_column
+from quotemill.parallel import side_by_side
+from quotemill.sources.delivery import Delivery
+from quotemill.sources.loader import Loader
+from quotemill.storage.scratch import new_folder
+from quotemill.storage.table import Step
 
-ANY_CSV = "any_csv"
-
-# Files whose headers disagree, and records of the wrong width, fail the load.
-_STRICT_READING = {
-    "header": True,
-    "enforceSchema": False,
-    "mode": "FAILFAST",
-    "escape": '"',
-    "recursiveFileLookup": True,
+_ORIGIN = ("file_id", "line_no", "load_timestamp")
+# The types that a column can be given, and what Spark stores them as.
+_STORED_AS = {
+    "bigint": "bigint",
+    "double": "double",
+    "boolean": "boolean",
+    "date": "date",
+    "timestamp": "timestamp_ntz",
+    "string": "string",
 }
 
+CELL_SCHEMA = ", ".join(
+    [
+        "file_id bigint, line_no bigint, column_name string, column_type string",
+        *(f"{name}_value {sql_type}" for name, sql_type in _STORED_AS.items()),
+        "load_timestamp timestamp_ntz",
+    ]
+)
+
 
-def load_any_csv(
-    warehouse: Warehouse, path: str, target: str, load_time: datetime | None = None
-) -> tuple[int, int]:
-    """Append the CSV files at ``path`` to ``target`` with a load_timestamp; count files and rows.
+def load_typed(loader: Loader, delivery: Delivery, step: Step | None = None) -> Delivery:
+    """Append a delivery in the layout ``ANY_COLUMNS`` by column name; return it as it was judged.
 
-    Headers become column names in snake case and are matched by name. A new column gets the
-    narrowest type that fits all of its values. A stored one keeps its type, and a value that does
-    not fit that type fails the whole load.
+    A new column gets the narrowest type that fits all its values in the delivery, and is null in
+    older rows. A stored column keeps its type for good: a record with a value that does not fit
+    goes to the quarantine, like one of the wrong width. Empty fields are null, and spaces around
+    a value matter only in text.
     """
-    files = input_files(warehouse.spark.read.text(escape_glob(path), recursiveFileLookup=True))
-    texts = warehouse.spark.read.csv(escape_glob(path), **_STRICT_READING) if files else None
-    if texts is None or not texts.columns:
-        return 0, 0
-    texts = texts.toDF(*map(column_name, texts.columns))
-    table = warehouse.table(target)
-    before = table.version()
-    stored_types = dict(table.read(before).dtypes) if before.number else {}
-    types = stored_types | _infer_types(texts.drop(*stored_types))
-    load_timestamp = time_literal(load_time or utc_now())
-    typed = (_typed(name, types[name]).alias(name) for name in texts.columns)
-    table.append(texts.select(*typed, load_timestamp.alias("load_timestamp")))
-    return len(files), table.read(table.version().written_since(before)).count()
-
-
-def column_name(header: str) -> str:
-    """The header in snake case: ' Branch Code' becomes branch_code."""
-    return re.sub(r"\W+", "_", header.strip()).lower()
-
-
-def _infer_types(texts: DataFrame) -> dict[str, str]:
-    if not texts.columns:
-        return {}
-    found = texts.agg(*(narrowest_type(F.trim(name)) for name in texts.columns)).first()
-    zoneless = ("timestamp_ntz" if name == "timestamp" else name for name in found)
-    return dict(zip(texts.columns, zoneless))
-
-
-def _typed(name: str, sql_type: str) -> Column:
-    text = F.col(name)
-    if sql_type == "string":
-        return text
-    refusal = F.raise_error(F.format_string(f"{name} holds {sql_type} values, not '%s'", text))
-    return F.when(text.isNotNull(), F.coalesce(as_type(F.trim(text), sql_type), refusal))
+    spark = delivery.lines.sparkSession
+    stored_types = column_types(loader.raw.read()) if loader.raw.exists() else {}
+    judged = _without_misfits(delivery, stored_types)
+    new_types, judged = side_by_side(
+        spark,
+        [
+            lambda: _infer_types(delivery, stored_types),
+            lambda: judged.store(new_folder(spark, "delivery")),
+        ],
+    )
+    rows = _typed_rows(judged.records(), stored_types | new_types)
+    writes = [lambda: loader.raw.append(rows, step), lambda: loader.account_for(judged, step)]
+    side_by_side(spark, writes)
+    return judged
+
+
+def column_types(table: DataFrame) -> dict[str, str]:
+    """The delivered columns of a loaded table, by the names that they were delivered under."""
+    type_names = {sql_type: name for name, sql_type in _STORED_AS.items()}
+    delivered = table.dtypes[len(_ORIGIN) :]
+    return {name.removeprefix("_"): type_names[sql_type] for name, sql_type in delivered}
+
+
+def cells_of(table: DataFrame) -> DataFrame:
+    """A loaded table with one row per record and column, in which tables of any shape compare."""
+    types = column_types(table)
+    places = {name: f"column_{number}" for number, name in enumerate(types)}
+    plain = table.toDF(*_ORIGIN, *places.values())
+    no_cells = local_table(table.sparkSession, [], CELL_SCHEMA)
+
+    def of_type(column_type: str) -> DataFrame:
+        names = [name for name in types if types[name] == column_type]
+        cells = F.arrays_zip(
+            F.lit(names).alias("column_name"),
+            F.array(*(places[name] for name in names)).alias(f"{column_type}_value"),
+        )
+        own = plain.select(*_ORIGIN, F.lit(column_type).alias("column_type"), F.inline(cells))
+        return no_cells.unionByName(own, allowMissingColumns=True)
+
+    return union_all([no_cells, *map(of_type, dict.fromkeys(types.values()))])
+
+
+def _infer_types(delivery: Delivery, stored_types: dict[str, str]) -> dict[str, str]:
+    """The types of the new columns, in the order of the headers."""
+    # The header line takes part without values, so that a file of no records brings its columns.
+    named = F.arrays_zip(
+        F.coalesce("record.names", "added_names").alias("name"),
+        F.coalesce("record.cells", F.array()).alias("cell"),
+    )
+    cells = delivery.lines.where(F.isnull("problem")).select(F.posexplode(named))
+    found = (
+        cells.select("pos", "col.*")
+        .where(~F.col("name").isin(list(stored_types)))
+        .groupBy("name")
+        .agg(F.min("pos"), narrowest_type(_type_of(F.col("cell"))))
+    )
+    in_order = sorted((place, name, column_type) for name, place, column_type in found.collect())
+    return {name: column_type for _, name, column_type in in_order}
+
+
+def _without_misfits(delivery: Delivery, stored_types: dict[str, str]) -> Delivery:
+    """Reject the records with a value that does not fit the stored type of its column."""
+    strict = {name: own for name, own in stored_types.items() if own != "string"}
+    if not strict:
+        return delivery
+    types = F.map_from_arrays(F.lit(list(strict)), F.lit(list(strict.values())))
+    own_types = F.transform("record.cells", _type_of)
+    verdicts = F.zip_with(own_types, "record.names", lambda own, name: fits(own, types[name]))
+    is_misfit = F.array_contains(verdicts, False).eqNullSafe(True)
+    findings = {
+        "problem": F.when(F.col("is_misfit"), "value_of_another_type").otherwise(F.col("problem")),
+        "is_loaded": F.col("is_loaded") & ~F.col("is_misfit"),
+    }
+    checked = with_costly_column(delivery.lines, "is_misfit", is_misfit)
+    return Delivery(checked.withColumns(findings))
+
+
+def _type_of(cell: Column) -> Column:
+    return F.when(cell != "", own_type(F.trim(cell), iso_dates=True))
+
+
+def _typed_rows(records: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Every value is known to fit its column by now, so plain casts will do."""
+
+    def typed(name: str) -> Column:
+        text = null_if(F.col("cells")[name], "")
+        value = text.try_cast(_STORED_AS[types[name]])
+        if types[name] == "timestamp":
+            value = F.coalesce(as_day_first_time(F.trim(text)), value)
+        return value.alias(f"_{name}" if name.startswith("_") else name)
+
+    by_name = records.withColumn("cells", F.map_from_arrays("names", "cells"))
+    return by_name.select(*(F.col(name).alias(f"_{name}") for name in _ORIGIN), *map(typed, types))

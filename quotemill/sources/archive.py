@@ -29,11 +29,15 @@ def unpack(archive: DataFrame, landing: str, label: str) -> None:
     """Deliver archived files again, byte for byte, to one ``subfolder`` per value of ``label``.
 
     The executors write the files. Each appears whole under its final name, so a task that runs
-    twice does no harm.
+    twice does no harm. Spark has no writer for exact bytes, so they go through PyArrow, which has
+    credentials of its own; a folder that it cannot see is refused before any task starts.
     """
     target = FileSystem(archive.sparkSession, landing)
     target.make_folder(target.root)
     location = re.sub("^s3a:", "s3:", target.root.removeprefix("file:"))
+    system, root = pyarrow.fs.FileSystem.from_uri(location)
+    if system.get_file_info(root).type != pyarrow.fs.FileType.Directory:
+        raise OSError(f"PyArrow cannot see {target.root}; give it the access that Spark has")
 
     def write(batches):
         system, root = pyarrow.fs.FileSystem.from_uri(location)

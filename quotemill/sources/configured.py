@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.reshape import local_table
 from quotemill.parallel import side_by_side
-from quotemill.sources.any_csv import ANY_CSV, load_any_csv
-from quotemill.sources.delivery import read_delivery
+from quotemill.sources.any_csv import load_typed
+from quotemill.sources.delivery import Delivery, read_delivery
 from quotemill.sources.landing import Landing
-from quotemill.sources.layouts import AGREED_CSV, BY_FORMAT
+from quotemill.sources.layouts import AGREED_CSV, ANY_COLUMNS, BY_FORMAT, Layout
 from quotemill.sources.loader import Loader, stamp
 from quotemill.storage.files import FileSystem
 from quotemill.storage.scratch import materialize
+from quotemill.storage.table import Step
 from quotemill.storage.warehouse import NAME_PART, Warehouse
 
-MOST_SOURCES = 10_000
+ANY_CSV = "any_csv"
+LOAD_REPORTS = "control.source_loads"
 
+_LAYOUTS = {None: AGREED_CSV, ANY_CSV: ANY_COLUMNS, **BY_FORMAT}
 _REPORT_SCHEMA = (
     "source_name string, target_schema string, target_table string, outcome string,"
     " files_loaded bigint, rows_loaded bigint, target_rows bigint"
@@ -46,12 +49,20 @@ class Source(NamedTuple):
     def target(self) -> str:
         return f"{self.target_schema}.{self.target_table}"
 
+    @property
+    def layout(self) -> Layout:
+        return _LAYOUTS[self.file_format]
+
+    def step(self, run: Step) -> Step:
+        """This source's part of a run. Each has its own, since sources may share a target."""
+        return Step(f"{run.job}.{self.source_name}", run.number)
+
     def is_valid(self) -> bool:
         names = (self.target_schema, self.target_table)
         return (
             self.folder is not None
             and all(re.fullmatch(NAME_PART, name or "") for name in names)
-            and self.file_format in (None, ANY_CSV, *BY_FORMAT)
+            and self.file_format in _LAYOUTS
         )
 
 
@@ -73,12 +84,9 @@ def sources_from_settings(settings: Mapping[str, Mapping[str, str]]) -> list[Sou
     return sources
 
 
-def sources_from_table(table: DataFrame) -> list[Source]:
-    """Sources from a configuration table. Each is a job of its own, so they cannot be countless."""
-    rows = table.take(MOST_SOURCES + 1)
-    if len(rows) > MOST_SOURCES:
-        raise ValueError(f"a configuration may name at most {MOST_SOURCES} sources")
-    return [Source(**row.asDict()) for row in rows]
+def sources_from_table(table: DataFrame) -> Iterator[Source]:
+    """Sources from a configuration table."""
+    return (Source(**row.asDict()) for row in table.toLocalIterator())
 
 
 def load_sources(
@@ -86,50 +94,62 @@ def load_sources(
 ) -> DataFrame:
     """Append each source's files to its target and report 'loaded', 'no_files' or 'invalid'.
 
-    Nothing is written for a source that is invalid or has no accepted file. Different targets are
-    loaded at the same time, the sources of one target in turn.
+    Nothing is written for a source that is invalid or has no accepted file. A load counts as done
+    once its report is stored; until then, calling again passes over what has been appended.
     """
-    outcomes, by_target = {}, defaultdict(list)
-    for source in sources:
-        if source.is_valid():
-            by_target[source.target].append(source)
-        else:
-            outcomes[source] = _Outcome("invalid")
-    jobs = [partial(_load_target, warehouse, group, load_time) for group in by_target.values()]
-    for of_target in side_by_side(warehouse.spark, jobs):
-        outcomes |= of_target
-    report = (
-        (source.source_name, source.target_schema, source.target_table, *outcome)
-        for source, outcome in outcomes.items()
-    )
-    return local_table(warehouse.spark, report, _REPORT_SCHEMA)
-
-
-def _load_target(
-    warehouse: Warehouse, sources: list[Source], load_time: datetime | None
-) -> dict[Source, _Outcome]:
-    outcomes = {source: _load_source(warehouse, source, load_time) for source in sources}
-    loaded = [source for source in sources if outcomes[source].files_loaded]
-    rows = warehouse.read(sources[0].target).count() if loaded else None
-    return outcomes | {source: outcomes[source]._replace(target_rows=rows) for source in loaded}
-
-
-def _load_source(warehouse: Warehouse, source: Source, load_time: datetime | None) -> _Outcome:
-    if not FileSystem(warehouse.spark, source.folder).exists(source.folder):
-        return _Outcome("no_files")
+    sources, reports = list(sources), warehouse.table(LOAD_REPORTS)
+    run = Step("load", reports.version().steps.get("load", 0) + 1)
+    counts = per_source(warehouse, sources, partial(_load_folder, warehouse, load_time, run))
+    targets = list({source.target for source, (files, _) in counts.items() if files})
+    sizes = side_by_side(warehouse.spark, [warehouse.read(target).count for target in targets])
+    target_rows = dict(zip(targets, sizes))
+
+    def outcome(source: Source) -> _Outcome:
+        if source not in counts:
+            return _Outcome("invalid")
+        if not counts[source][0]:
+            return _Outcome("no_files")
+        return _Outcome("loaded", *counts[source], target_rows[source.target])
+
+    rows = [(s.source_name, s.target_schema, s.target_table, *outcome(s)) for s in sources]
+    report = local_table(warehouse.spark, rows, _REPORT_SCHEMA)
+    if targets:
+        reports.append(report.withColumn("load_no", F.lit(run.number)).coalesce(1), run)
+    return report
+
+
+def per_source[Result](
+    warehouse: Warehouse, sources: Iterable[Source], job: Callable[[Source], Result]
+) -> dict[Source, Result]:
+    """Run a job for each valid source: different targets at once, the sources of one in turn."""
+    by_target = defaultdict(list)
+    for source in filter(Source.is_valid, sources):
+        by_target[source.target].append(source)
+
+    def in_turn(group: list[Source]) -> list[tuple[Source, Result]]:
+        return [(source, job(source)) for source in group]
+
+    done = side_by_side(warehouse.spark, [partial(in_turn, group) for group in by_target.values()])
+    return dict(result for of_target in done for result in of_target)
+
+
+def load_delivery(warehouse: Warehouse, source: Source, delivery: Delivery, run: Step) -> Delivery:
+    """Append a delivery of the source to its target, once for this run."""
+    loader, step = Loader(warehouse, source.target), source.step(run)
     if source.file_format == ANY_CSV:
-        files, rows = load_any_csv(warehouse, source.folder, source.target, load_time)
-    else:
-        files, rows = _load_feed(warehouse, source, load_time)
-    return _Outcome("loaded", files, rows) if files else _Outcome("no_files")
+        return load_typed(loader, delivery, step)
+    return loader.load(delivery, step, add_columns=source.file_format is not None)
 
 
-def _load_feed(warehouse: Warehouse, source: Source, load_time: datetime | None) -> tuple[int, int]:
+def _load_folder(
+    warehouse: Warehouse, load_time: datetime | None, run: Step, source: Source
+) -> tuple[int, int]:
     """Load the source if it has an accepted file; return the files and records accepted."""
+    if not FileSystem(warehouse.spark, source.folder).exists(source.folder):
+        return 0, 0
     landing = Landing(warehouse.spark, source.folder)
-    layout = BY_FORMAT.get(source.file_format, AGREED_CSV)
-    delivery = read_delivery(landing, materialize(stamp(landing.files(), load_time)), layout)
+    delivery = read_delivery(landing, materialize(stamp(landing.files(), load_time)), source.layout)
     if not delivery.has_accepted_file():
         return 0, 0
-    stored = Loader(warehouse, source.target).load(delivery, add_columns=layout is not AGREED_CSV)
+    stored = load_delivery(warehouse, source, delivery, run)
     return stored.account().agg(F.count_if("accepted"), F.sum("rows_loaded")).first()

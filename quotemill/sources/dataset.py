@@ -14,6 +14,7 @@ SCHEMAS = {
     "stored_quotes": STAGED_SCHEMA,
     "raw_quotes": RAW_SCHEMA,
     "inbound_files": f"{_ARCHIVED_FILE}, folder string",
+    "other_files": f"{_ARCHIVED_FILE}, folder string",
     "variant_files": f"{_ARCHIVED_FILE}, file_format string",
     "load_sources": "source_name string, folder string, target_schema string, target_table string",
     "check_rules": "rule_id bigint, model_name string, field_name string, check_kind string",

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.conditions import filled
-from quotemill.sources.landing import Landing, Period
+from quotemill.sources.landing import Landing
 from quotemill.sources.layouts import AGREED_CSV, Layout
 from quotemill.storage.files import FileSystem, escape_glob
 from quotemill.storage.scratch import materialize
@@ -45,13 +45,19 @@ class Delivery:
     def account(self) -> DataFrame:
         """One row per file: whether it was accepted, and what became of its records."""
         is_accepted = F.isnull("file_problem")
+        is_feed = "quote_ref" in self.lines.schema["record"].dataType.names
         return self.lines.groupBy(*_FILE, "file_problem").agg(
             is_accepted.alias("accepted"),
             F.count_if("is_loaded").alias("rows_loaded"),
-            F.count("record.quote_ref").alias("keyed_rows"),
+            F.count("record.quote_ref" if is_feed else F.lit(None)).alias("keyed_rows"),
             F.count_if(is_accepted & filled("problem")).alias("rows_rejected"),
         )
 
+    def added_columns(self) -> list[str]:
+        """The names outside the feed in accepted headers, or among the keys of accepted objects."""
+        names = self.lines.select(F.explode("added_names")).distinct()
+        return sorted(name for (name,) in names.collect())
+
     def has_accepted_file(self) -> bool:
         return not self.lines.where(F.isnull("file_problem")).isEmpty()
 
@@ -59,7 +65,7 @@ class Delivery:
         """Write the lines to a new folder as Parquet, so that the files are read only once."""
         spark = self.lines.sparkSession
         rejected_line = F.when(filled("problem"), F.col("line")).alias("line")
-        findings = ("line_no", rejected_line, "file_problem", "problem", "is_loaded")
+        findings = ("line_no", rejected_line, "file_problem", "problem", "added_names", "is_loaded")
         flat = self.lines.select("record.*", *_FILE, *findings)
         flat.write.partitionBy("is_loaded").parquet(folder)
         records = f"{folder}/is_loaded=true"
@@ -72,17 +78,12 @@ class Delivery:
 
 def read_delivery(landing: Landing, files: DataFrame, layout: Layout = AGREED_CSV) -> Delivery:
     """Read ``files``: rows of the landing's ``files`` or ``arrivals``, with a load_timestamp."""
-    since, until, any_split = files.agg(
-        F.min("received_at").cast("string"),
-        F.max("received_at").cast("string"),
-        F.bool_or(~landing.is_read_whole),
-    ).first()
-    period = Period(since, until)
-    whole = files if "file_text" in files.columns else landing.with_text(files, period)
+    chosen = landing.select(files)
+    whole = files if "file_text" in files.columns else landing.with_text(chosen)
     lines = _lines_of_texts(whole.where(landing.is_read_whole), layout)
-    if any_split:
+    if chosen.any_split:
         large = files.where(~landing.is_read_whole)
-        lines = lines.unionByName(_lines_of_splits(large, landing.split_lines(period), layout))
+        lines = lines.unionByName(_lines_of_splits(large, landing.split_lines(chosen), layout))
     return _judged(lines, layout)
 
 
@@ -94,7 +95,12 @@ def read_texts(files: DataFrame, layout: Layout = AGREED_CSV) -> Delivery:
 def first_line(file_text: Column) -> Column:
     """A file's first line, without byte order mark or line end."""
     line = F.substring_index(file_text, "\n", 1)
-    return F.regexp_replace(line, rf"\A{_BYTE_ORDER_MARK}|\r\z", "")
+    return F.regexp_replace(_without_return(line), rf"\A{_BYTE_ORDER_MARK}", "")
+
+
+def _without_return(line: Column) -> Column:
+    """The one rule for line ends: text is cut at each LF, and a line then loses one final CR."""
+    return F.when(line.endswith("\r"), F.substr(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def _lines_of_texts(files: DataFrame, layout: Layout) -> DataFrame:
@@ -102,7 +108,8 @@ def _lines_of_texts(files: DataFrame, layout: Layout) -> DataFrame:
     unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     return (
         layout.inspect_files(files.select(*_FILE, text, first_line(text).alias("first_line")))
-        .select("*", F.posexplode(F.split(unmarked, r"\r?\n")).alias("line_index", "line"))
+        .select("*", F.posexplode(F.split(unmarked, "\n")).alias("line_index", "line"))
+        .withColumn("line", _without_return(F.col("line")))
         .withColumn("line_no", F.col("line_index").cast("bigint") + 1)
         .drop("file_text", "first_line", "line_index")
     )
@@ -111,7 +118,8 @@ def _lines_of_texts(files: DataFrame, layout: Layout) -> DataFrame:
 def _lines_of_splits(files: DataFrame, split_lines: DataFrame, layout: Layout) -> DataFrame:
     """The lines are stored first, because a second scan could split the files differently."""
     split = ["file_path", "split_start"]
-    lines = materialize(split_lines.withColumn("position", F.monotonically_increasing_id()))
+    numbered = {"line": _without_return(F.col("line")), "position": F.monotonically_increasing_id()}
+    lines = materialize(split_lines.withColumns(numbered))
     so_far = Window.partitionBy("file_path").orderBy("split_start")
     lines_before = F.sum(F.count("*")).over(so_far) - F.count("*")
     splits = lines.groupBy(*split).agg(
@@ -131,9 +139,11 @@ def _judged(lines: DataFrame, layout: Layout) -> Delivery:
     line_no, has_text = F.col("line_no"), F.col("line") != ""
     is_record = (line_no > layout.header_lines) & has_text
     problem = F.coalesce("file_problem", F.when(is_record, F.col("record_problem")))
+    names_columns = F.isnull("problem") & (line_no == 1 if layout.header_lines else is_record)
     return Delivery(
         layout.read_lines(lines.where(has_text | (line_no == 1)))
         .withColumn("problem", problem)
+        .withColumn("added_names", F.when(names_columns, F.col("added_names")))
         .withColumn("is_loaded", is_record & F.isnull("problem"))
         .withColumn("record", F.when(F.col("is_loaded"), F.col("record")))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.casts import narrowest_type
+from quotemill.functions.casts import narrowest_type, own_type
 from quotemill.functions.conditions import filled
 from quotemill.functions.text import normal_header, null_if
 from quotemill.sources.delivery import Delivery, first_line
@@ -54,7 +54,7 @@ def column_types(delivery: Delivery) -> DataFrame:
             F.when(is_loaded, F.trim(null_if(F.col("cell"), ""))).alias("value"),
         )
         .groupBy("file_id", "column_no", "header")
-        .agg(F.count(value).alias("filled"), narrowest_type(value).alias("inferred_type"))
+        .agg(F.count(value).alias("filled"), narrowest_type(own_type(value)).alias("inferred_type"))
     )
 
 

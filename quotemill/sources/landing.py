@@ -4,9 +4,13 @@ A file named like ``2025-03-30T05-10-00_17.csv`` carries its time of receipt and
 file counts as received when it was last modified (in UTC), and is a new delivery each time it is
 overwritten. Names that start with a dot or an underscore are ignored, so senders can upload under
 such a name and rename the finished file.
+
+Senders may deliver to one folder per day, and seal it with a file ``_SUCCESS`` when it is complete.
+Once a job has taken all files of a sealed folder, that folder is closed and is not listed again.
 """
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 from functools import cache, cached_property
 from typing import NamedTuple
 
@@ -14,8 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import MICROSECOND, time_literal
-from quotemill.operators.reshape import local_table
-from quotemill.storage.files import escape_glob, input_files
+from quotemill.storage.files import ANY_FILE_AGE, FileSystem, escape_glob, input_file_table
 
 # A file of up to this many bytes is read as one value; a larger one in splits, by many tasks.
 LARGEST_WHOLE_FILE = 16 * 2**20
@@ -23,17 +26,26 @@ LARGEST_WHOLE_FILE = 16 * 2**20
 # What tells deliveries apart. Senders choose their own ids, and may overwrite a path.
 FILE_KEY = ("file_id", "file_path")
 
+SEAL = "_SUCCESS"
+
+# A list of files of up to this size is broadcast, so that their texts are not shuffled to meet it.
+_BROADCAST_LIST_BYTES = 256 * 2**20
+_BYTES_PER_ENTRY = 100
+
 _STAMPED_NAME = r"^(\d{4}-\d\d-\d\d)T(\d\d)-(\d\d)-(\d\d(?:\.\d{1,6})?)_(-?\d+)\..*"
 _COMPRESSED = r"\.(gz|bz2|deflate)$"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _ALL_LEVELS = {"recursiveFileLookup": "true"}
 
 
-class Period(NamedTuple):
-    """The first and last time of receipt of some files."""
+class Selection(NamedTuple):
+    """Some files: their first and last time of receipt, and the memory that their list takes."""
 
+    files: DataFrame
     since: str | None
     until: str | None
+    list_bytes: int
+    any_split: bool
 
 
 def stamped_name(received_at: Column, file_id: Column, extension: Column) -> Column:
@@ -42,13 +54,25 @@ def stamped_name(received_at: Column, file_id: Column, extension: Column) -> Col
     return F.format_string("%s_%s.%s", stamp, file_id, extension)
 
 
-class Landing:
-    """The files at or under ``folder``, as they are when first asked for."""
+def delivery_days(files: DataFrame) -> list[date]:
+    """The calendar days on which files were received, oldest first."""
+    return sorted(day for (day,) in files.select(F.to_date("received_at")).distinct().collect())
+
 
-    def __init__(self, spark: SparkSession, folder: str, largest_whole: int = LARGEST_WHOLE_FILE):
+class Landing:
+    """The files at or under ``folder`` but not in its ``closed`` folders, as first asked for."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        largest_whole: int = LARGEST_WHOLE_FILE,
+        closed: Collection[str] = (),
+    ):
         self._spark = spark
-        self._pattern = escape_glob(folder)
+        self._system = FileSystem(spark, folder)
         self._largest_whole = largest_whole
+        self._closed = set(closed)
 
     @cached_property
     def is_read_whole(self) -> Column:
@@ -58,45 +82,76 @@ class Landing:
     def files(self) -> DataFrame:
         """One row per file: file_id, file_path, received_at and file_size. No file is opened."""
         # Scans skip files of no bytes; only the list of inputs names them.
-        uris = [(uri,) for uri in input_files(self._contents)]
-        listed = local_table(self._spark, uris, "uri string").select(_file_path("uri"))
+        listed = input_file_table(self._contents).select(_file_path("uri"))
         scanned = self._contents.select(_file_path(), "length", "modificationTime")
         return listed.join(scanned, "file_path", "left").select(*_file_columns()).hint("rebalance")
 
-    def with_text(self, files: DataFrame, period: Period) -> DataFrame:
+    def sealed_folders(self) -> set[str]:
+        """The names of the folders that are complete, but not closed."""
+        return set(self._system.folders_with(SEAL)) - self._closed
+
+    def folder_name(self) -> Column:
+        """The name of the landing's own folder, or file, that a row of ``files`` is in."""
+        path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+        return F.substring_index(F.substr(path, F.lit(len(self._system.root) + 2)), "/", 1)
+
+    def select(self, files: DataFrame) -> Selection:
+        """Measure some rows of ``files``, to read them."""
+        measures = files.agg(
+            F.min("received_at").cast("string"),
+            F.max("received_at").cast("string"),
+            F.zeroifnull(F.sum(F.octet_length("file_path") + _BYTES_PER_ENTRY)),
+            F.count_if(~self.is_read_whole) > 0,
+        )
+        return Selection(files, *measures.first())
+
+    def with_text(self, chosen: Selection) -> DataFrame:
         """Those of the files that are read whole, with their ``file_text``."""
-        texts = self._opened(self._contents, period, whole=True).select(_file_path(), _file_text())
+        texts = self._opened(self._contents, chosen, whole=True).select(_file_path(), _file_text())
+        files = chosen.files
         empty = files.where(F.col("file_size") == 0).where(self.is_read_whole)
+        if chosen.list_bytes <= _BROADCAST_LIST_BYTES:
+            files = F.broadcast(files)
         return texts.join(files, "file_path").unionByName(empty.withColumn("file_text", F.lit("")))
 
-    def split_lines(self, period: Period) -> DataFrame:
-        """The (file_path, split_start, line) of the period's files that are not read whole."""
-        text = self._spark.read.options(**_ALL_LEVELS).text(self._pattern, lineSep="\n")
-        return self._opened(text, period, whole=False).select(
+    def split_lines(self, chosen: Selection) -> DataFrame:
+        """The (file_path, split_start, line) of the large files received in the same period."""
+        text = self._spark.read.options(**_ALL_LEVELS).text(self._patterns, lineSep="\n")
+        return self._opened(text, chosen, whole=False).select(
             _file_path(),
             F.col("_metadata.file_block_start").alias("split_start"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
+            F.col("value").alias("line"),
         )
 
     def arrivals(self, bytes_per_batch: int) -> DataFrame:
         """A stream of the ``files`` that have any bytes; those read whole have a ``file_text``."""
         reader = self._spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        arrived = reader.load(self._pattern, maxBytesPerTrigger=bytes_per_batch, **_ALL_LEVELS)
+        options = {"maxBytesPerTrigger": bytes_per_batch} | ANY_FILE_AGE | _ALL_LEVELS
+        arrived = reader.load(escape_glob(self._system.root), **options)
         files = arrived.withColumn("file_path", _file_path()).select(*_file_columns(), _file_text())
         others = files.where(~self.is_read_whole).drop("file_text")
         return files.where(self.is_read_whole).unionByName(others, allowMissingColumns=True)
 
+    @cached_property
+    def _patterns(self) -> list[str]:
+        root = self._system.root
+        if not self._closed:
+            return [escape_glob(root)]
+        names = set(self._system.names(root)) - self._closed
+        return [escape_glob(f"{root}/{name}") for name in sorted(names) if name[0] not in "._"]
+
     @cached_property
     def _contents(self) -> DataFrame:
-        return self._spark.read.format("binaryFile").load(self._pattern, **_ALL_LEVELS)
+        return self._spark.read.format("binaryFile").load(self._patterns, **_ALL_LEVELS)
 
     def _fits_whole(self, name: Column, size: Column) -> Column:
         return (size <= self._largest_whole) & ~name.rlike(_COMPRESSED)
 
-    def _opened(self, scan: DataFrame, period: Period, whole: bool) -> DataFrame:
+    def _opened(self, scan: DataFrame, chosen: Selection, whole: bool) -> DataFrame:
         """Conditions on file metadata keep Spark from opening any other file of the folder."""
         name, modified = F.col("_metadata.file_name"), F.col("_metadata.file_modification_time")
-        is_due = _received_at(name, modified).between(*map(time_literal, period))
+        period = map(time_literal, (chosen.since, chosen.until))
+        is_due = _received_at(name, modified).between(*period)
         return scan.where(is_due & (self._fits_whole(name, F.col("_metadata.file_size")) == whole))
 
 

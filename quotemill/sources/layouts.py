@@ -1,13 +1,14 @@
-"""The layouts in which senders deliver the feed, and how each turns lines into raw records."""
+"""The layouts in which senders deliver files, and how each turns lines into raw records."""
 
 import re
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.feed import FIELDS, RAW_FIELDS, RECORD_SCHEMA
+from quotemill.feed import FIELDS, RAW_FIELDS
 from quotemill.functions.delimited import field_count, record_problem, split_fields
 from quotemill.functions.flat_json import is_flat_object, object_members
 from quotemill.functions.text import normal_header, null_if
@@ -28,7 +29,10 @@ class Layout(ABC):
 
     @abstractmethod
     def read_lines(self, lines: DataFrame) -> DataFrame:
-        """From ``line``, add ``record_problem`` and the struct ``record``, null where empty."""
+        """From ``line``, add ``record_problem`` and the struct ``record``, null where empty.
+
+        After both steps, ``added_names`` lists the line's columns that the feed does not have.
+        """
 
 
 class AgreedCsv(Layout):
@@ -41,12 +45,9 @@ class AgreedCsv(Layout):
         return files.withColumn("file_problem", F.when(~is_agreed, "wrong_header"))
 
     def read_lines(self, lines: DataFrame) -> DataFrame:
-        return lines.withColumns(
-            {
-                "record_problem": record_problem(F.col("line"), ",", len(FIELDS)),
-                "record": F.from_csv("line", RECORD_SCHEMA, {"escape": '"'}),
-            }
-        )
+        split = _split(lines, ",", len(FIELDS))
+        no_names = F.lit(None).cast("array<string>")
+        return split.withColumns({"record": _agreed_record(), "added_names": no_names})
 
 
 @dataclass(frozen=True)
@@ -72,10 +73,28 @@ class NamedColumns(Layout):
         )
 
     def read_lines(self, lines: DataFrame) -> DataFrame:
-        line = F.col("line")
-        problem = record_problem(line, self.separator, F.size("names"))
-        cells = split_fields(line, self.separator)
-        return _pick_fields(lines.withColumns({"record_problem": problem, "cells": cells}))
+        return _pick_fields(_split(lines, self.separator, F.size("names")))
+
+
+class AnyColumns(Layout):
+    """CSV that is not the feed. A record is its ``cells`` and their ``names``.
+
+    The names are the headers in lower case, without outer spaces.
+    """
+
+    def inspect_files(self, files: DataFrame) -> DataFrame:
+        header = F.col("first_line")
+        names = F.transform(split_fields(header, ","), lambda name: F.lower(F.trim(name)))
+        problem = (
+            F.when(field_count(header, ",") == 0, "wrong_header")
+            .when(F.array_contains("added_names", ""), "unnamed_column")
+            .when(_has_repeats("added_names"), "repeated_column")
+        )
+        return files.withColumn("added_names", names).withColumn("file_problem", problem)
+
+    def read_lines(self, lines: DataFrame) -> DataFrame:
+        record = F.struct(F.col("added_names").alias("names"), "cells")
+        return _split(lines, ",", F.size("added_names")).withColumn("record", record)
 
 
 class JsonLines(Layout):
@@ -100,12 +119,26 @@ class JsonLines(Layout):
 
 
 AGREED_CSV = AgreedCsv()
+ANY_COLUMNS = AnyColumns()
 BY_FORMAT: dict[str, Layout] = {
     **{name: NamedColumns(separator) for name, separator in SEPARATORS.items()},
     "jsonl": JsonLines(),
 }
 
 
+def _split(lines: DataFrame, separator: str, expected_fields: Column | int) -> DataFrame:
+    """Add ``record_problem`` and ``cells``, which both come from the same grammar."""
+    line = F.col("line")
+    problem = record_problem(line, separator, expected_fields)
+    return lines.withColumns({"record_problem": problem, "cells": split_fields(line, separator)})
+
+
+@cache
+def _agreed_record() -> Column:
+    values = (null_if(F.get("cells", index), "") for index in range(len(RAW_FIELDS)))
+    return F.struct(*(value.alias(name) for value, name in zip(values, RAW_FIELDS)))
+
+
 def _has_repeats(names: str) -> Column:
     return F.size(F.array_distinct(names)) < F.size(names)
 
@@ -120,6 +153,7 @@ def _locate_fields(rows: DataFrame) -> DataFrame:
     unknown = F.sort_array(F.array_except("names", known))
     return rows.withColumns(
         {
+            "added_names": unknown,
             "field_indexes": F.transform(known, index_of),
             "extra_indexes": F.transform(unknown, index_of),
         }

@@ -5,6 +5,7 @@ log, with one row per file.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,6 @@ from quotemill.storage.warehouse import Warehouse
 
 RAW_TABLE = "raw.quotes_daily"
 
-# Unknown headers become raw columns up to this many; the ``extras`` map always holds them all.
-MOST_ADDED_COLUMNS = 200
 _ADDED = "added_"
 
 
@@ -37,6 +36,9 @@ class Loader:
         self.quarantine = warehouse.table(f"quarantine.{target}")
         self.log = warehouse.table(f"load_log.{target}")
 
+    def has_begun(self, step: Step) -> bool:
+        return any(table.has_taken(step) for table in (self.raw, self.quarantine, self.log))
+
     def has_loaded(self, step: Step) -> bool:
         return all(table.has_taken(step) for table in (self.raw, self.quarantine, self.log))
 
@@ -50,34 +52,24 @@ class Loader:
         """Append the records, quarantine the rest and log the files; return what was stored.
 
         With a ``step``, a load that was interrupted can simply be repeated. With ``add_columns``,
-        an unknown header such as Channel becomes the column added_channel, null in older rows.
+        every unknown header such as Channel becomes a column added_channel, null in older rows.
         """
         stored = self.prepare(delivery)
 
         def append_records() -> None:
             if add_columns:
-                self.raw.append(self._with_added_columns(stored.records()), step)
+                added = {_ADDED + name: F.col("extras")[name] for name in stored.added_columns()}
+                self.raw.append(stored.records().withColumns(added), step)
             else:
                 self.raw.attach(stored.records_folder, stored.records().schema, step)
 
-        side_by_side(
-            self._spark,
-            [
-                append_records,
-                lambda: self.quarantine.append(stored.rejected(), step),
-                lambda: self.log.append(stored.account(), step),
-            ],
-        )
+        side_by_side(self._spark, [append_records, partial(self.account_for, stored, step)])
         return stored
 
-    def _with_added_columns(self, records: DataFrame) -> DataFrame:
-        stored = self.raw.read().columns if self.raw.exists() else []
-        known = [name.removeprefix(_ADDED) for name in stored if name.startswith(_ADDED)]
-        sent = records.select(F.explode(F.map_keys("extras")).alias("name")).distinct()
-        new = sent.where(sent["name"].rlike(r"\A[a-z0-9]+\z") & ~sent["name"].isin(known))
-        room = MOST_ADDED_COLUMNS - len(known)
-        names = [*known, *(name for (name,) in new.orderBy("name").take(room))]
-        return records.withColumns({_ADDED + name: F.col("extras")[name] for name in names})
+    def account_for(self, delivery: Delivery, step: Step | None = None) -> None:
+        """Quarantine what is rejected and log the files, but leave the raw table alone."""
+        writes = [(self.quarantine, delivery.rejected()), (self.log, delivery.account())]
+        side_by_side(self._spark, [partial(table.append, rows, step) for table, rows in writes])
 
 
 def describe_extras(extras: Column | str) -> Column:

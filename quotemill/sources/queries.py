@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.feed import RAW_COLUMNS, RAW_FIELDS
-from quotemill.operators.reshape import earlier_and_later
+from quotemill.operators.reshape import earlier_and_later, local_table, union_all
 from quotemill.parallel import side_by_side
+from quotemill.sources.any_csv import CELL_SCHEMA, cells_of, load_typed
 from quotemill.sources.archive import read_archived, subfolder, unpack
-from quotemill.sources.configured import load_sources, sources_from_table
+from quotemill.sources.configured import Source, load_sources, sources_from_table
 from quotemill.sources.dataset import read_table
 from quotemill.sources.delivery import Delivery, read_delivery
 from quotemill.sources.inspection import column_types, layout_drift, rejection_summary
-from quotemill.sources.landing import Landing
-from quotemill.sources.layouts import AGREED_CSV, BY_FORMAT, Layout
+from quotemill.sources.landing import Landing, delivery_days
+from quotemill.sources.layouts import AGREED_CSV, ANY_COLUMNS, BY_FORMAT, Layout
 from quotemill.sources.loader import Loader, describe_extras, stamp
 from quotemill.storage.scratch import materialize, new_folder
 from quotemill.storage.warehouse import Warehouse
@@ -27,6 +28,15 @@ def deliver_inbound_files(spark: SparkSession, dataset: str) -> str:
     return folder
 
 
+def deliver_to_sources(spark: SparkSession, dataset: str) -> list[Source]:
+    """Unpack the dataset's inbound_files, and point each of its load_sources at its folder."""
+    landing = deliver_inbound_files(spark, dataset)
+    return [
+        source._replace(folder=None if source.folder is None else subfolder(landing, source.folder))
+        for source in sources_from_table(read_table(spark, dataset, "load_sources"))
+    ]
+
+
 def load_inbound_files(spark: SparkSession, dataset: str) -> DataFrame:
     """The raw table after the earlier CSV files have created it and the later ones extended it."""
     landing = Landing(spark, deliver_inbound_files(spark, dataset))
@@ -37,12 +47,27 @@ def load_inbound_files(spark: SparkSession, dataset: str) -> DataFrame:
 
 def load_configured_sources(spark: SparkSession, dataset: str) -> DataFrame:
     """Load the folder of each row of load_sources into its target, and report on each source."""
-    landing = deliver_inbound_files(spark, dataset)
-    sources = []
-    for source in sources_from_table(read_table(spark, dataset, "load_sources")):
-        folder = None if source.folder is None else subfolder(landing, source.folder)
-        sources.append(source._replace(folder=folder))
-    return load_sources(Warehouse.scratch(spark), sources)
+    return load_sources(Warehouse.scratch(spark), deliver_to_sources(spark, dataset))
+
+
+def load_any_csv(spark: SparkSession, dataset: str) -> DataFrame:
+    """Load each folder of other_files into a typed table, day by day, and list every value."""
+    archive, warehouse = read_table(spark, dataset, "other_files"), Warehouse.scratch(spark)
+    inbound = new_folder(spark, "landing")
+    unpack(archive, inbound, label="folder")
+
+    def load_folder(number: int, folder: str) -> DataFrame:
+        landing = Landing(spark, subfolder(inbound, folder))
+        loader, files = Loader(warehouse, f"raw.folder_{number}"), _listed(landing)
+        for day in delivery_days(files):
+            of_day = files.where(F.to_date("received_at") == day)
+            load_typed(loader, read_delivery(landing, of_day, ANY_COLUMNS))
+        return cells_of(loader.raw.read()).withColumn("folder", F.lit(folder))
+
+    folders = archive.select("folder").distinct().toLocalIterator()
+    loads = [partial(load_folder, number, folder) for number, (folder,) in enumerate(folders)]
+    no_cells = local_table(spark, [], f"folder string, {CELL_SCHEMA}")
+    return union_all([no_cells, *side_by_side(spark, loads)])
 
 
 def load_changed_layouts(spark: SparkSession, dataset: str) -> DataFrame:

@@ -59,12 +59,14 @@ def count_hourly(streams: Streams, staged: DataFrame) -> list[StreamingQuery]:
 
 
 def match_payouts(
-    streams: Streams, staged: DataFrame, within: timedelta = timedelta(weeks=1)
+    streams: Streams, staged: DataFrame, within: timedelta = timedelta(weeks=1), lanes: int = 8
 ) -> list[StreamingQuery]:
     """Append each pair of a pass and a payout of its application that follows ``within`` a time.
 
     Time is cut into periods of that length, which are part of the join key. A pass waits in its
-    own period and the next, so it meets only payouts near it, whichever arrives first.
+    own period and the next, so it meets only payouts near it, whichever arrives first. The passes
+    of a period are dealt into ``lanes``, each of which sees all its payouts, so that one busy
+    application spreads over as many tasks. A stream must keep its number of lanes.
     """
     period = period_number("event_timestamp", within)
 
@@ -78,9 +80,11 @@ def match_payouts(
     payouts = events(DISBURSED, period).withColumnsRenamed(
         {"quote_ref": "payout_quote_ref", "event_timestamp": "paid_at"}
     )
+    passes = passes.withColumn("lane", F.pmod(F.hash("pass_quote_ref", "passed_at"), F.lit(lanes)))
+    payouts = payouts.withColumn("lane", F.explode(F.lit(list(range(lanes)))))
     in_time = F.col("paid_at").between(F.col("passed_at"), F.col("passed_at") + within)
-    matches = passes.join(payouts, ["application_ref", "period"]).where(in_time).drop("period")
-    return [streams.start(streams.warehouse.table(PASS_PAYOUTS), matches)]
+    matches = passes.join(payouts, ["application_ref", "period", "lane"]).where(in_time)
+    return [streams.start(streams.warehouse.table(PASS_PAYOUTS), matches.drop("period", "lane"))]
 
 
 def list_stalled(

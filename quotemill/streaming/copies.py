@@ -1,24 +1,18 @@
 """Dropping repeated rows from a stream, where one row may come in any number of copies."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_copies(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """One row for each value of ``keys``, by default all columns, in the batch it first comes in.
 
     On a stream, ``dropDuplicates`` does not combine before its shuffle, so all copies of a row
-    would go to one task. Each task therefore thins out its own rows first.
+    would go to one task. An aggregate would combine, but without a watermark no other stateful
+    step may follow one. So the copies from each input partition are first thinned to one.
     """
     keys = list(keys or rows.columns)
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
-
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(keys)
+    thinned = rows.withColumn("_origin", F.spark_partition_id()).dropDuplicates([*keys, "_origin"])
+    return thinned.drop("_origin").dropDuplicates(keys)

@@ -1,7 +1,5 @@
 """Streams from delivered files to raw, and from raw to staging and the customer table."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +11,7 @@ from quotemill.models.staging import stage, unreadable_rows
 from quotemill.models.structured import latest_customer_quotes
 from quotemill.operators.joins import with_keys, without_keys
 from quotemill.sources.delivery import read_delivery
+from quotemill.sources.inbox import Inbox
 from quotemill.sources.landing import FILE_KEY, LARGEST_WHOLE_FILE, Landing
 from quotemill.sources.loader import RAW_TABLE, Loader, stamp
 from quotemill.storage.scratch import materialize
@@ -29,21 +28,43 @@ REPEATED_QUOTES = "live.repeated_quotes"
 def load_files(
     streams: Streams, inbound: str, target: str = RAW_TABLE, largest_whole: int = LARGEST_WHOLE_FILE
 ) -> list[StreamingQuery]:
-    """Append each CSV file that arrives under ``inbound`` to the raw table exactly once."""
-    current_landing = partial(Landing, streams.warehouse.spark, inbound, largest_whole)
-    loader = Loader(streams.warehouse, target)
-
-    def write(arrived: DataFrame, step: Step) -> None:
-        landing = current_landing()
-        # An empty file brings no row into the batch, so it is found by listing.
-        empty = landing.files().where(F.col("file_size") == 0).withColumn("file_text", F.lit(""))
-        if loader.log.exists():
-            empty = without_keys(empty, loader.log.read().where(~F.col("accepted")), FILE_KEY)
-        files = materialize(stamp(empty.unionByName(arrived)))
-        loader.load(read_delivery(landing, files), step)
-
-    arrivals = current_landing().arrivals(BYTES_PER_BATCH)
-    return [streams.start(loader.log, arrivals, write)]
+    """Append each CSV file that arrives under ``inbound`` to the raw table exactly once.
+
+    Spark's stream of files gives no row for an empty file, and none for a path that it has seen
+    before. So each batch also looks through the open folders for empty and overwritten files, and
+    stores what it found first, so that a batch that is repeated takes the same.
+    """
+    spark, loader = streams.warehouse.spark, Loader(streams.warehouse, target)
+    found = streams.warehouse.table(f"control.found_files.{target}")
+
+    def look(step: Step) -> Landing:
+        logged = loader.log.read() if loader.log.exists() else None
+        closed = found.version().note.get("closed", [])
+        inbox = Inbox(spark, inbound, logged, closed, largest_whole)
+        is_empty = F.col("file_size") == 0
+        files = inbox.waiting.where(is_empty)
+        if logged is not None:
+            files = files.union(with_keys(inbox.waiting.where(~is_empty), logged, ["file_path"]))
+        if not loader.has_begun(step) and (inbox.closed != closed or not files.isEmpty()):
+            numbered = files.withColumn("batch_no", F.lit(step.number))
+            found.append(numbered, step, {"closed": inbox.closed})
+        return inbox.landing
+
+    def write(batch: DataFrame, step: Step) -> None:
+        landing, files = look(step), batch.where(filled("file_path"))
+        if found.exists():
+            own = found.read().where(F.col("batch_no") == step.number)
+            files = without_keys(files, found.read(), FILE_KEY)
+            for more in (landing.with_text(landing.select(own)), own.where(~landing.is_read_whole)):
+                files = files.unionByName(more, allowMissingColumns=True)
+        files = materialize(stamp(files))
+        if not files.isEmpty():
+            loader.load(read_delivery(landing, files), step)
+
+    arrivals = Landing(spark, inbound, largest_whole).arrivals(BYTES_PER_BATCH)
+    # A tick starts a batch even if no new path has appeared.
+    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return [streams.start(loader.log, arrivals.unionByName(ticks, allowMissingColumns=True), write)]
 
 
 def stage_distinct(streams: Streams, raw: DataFrame) -> list[StreamingQuery]:

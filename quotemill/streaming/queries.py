@@ -79,7 +79,7 @@ def stream_quote_sessions(spark: SparkSession, dataset: str) -> DataFrame:
     """Each customer's shopping sessions, and whether they reached an application."""
     history = stored_quotes(spark, dataset)
     warehouse = _replay(history, sessions.track_sessions, sessions.SESSION_COLUMNS)
-    return warehouse.read(sessions.SESSIONS)
+    return warehouse.read(sessions.SESSIONS).drop("end_day")
 
 
 def _replay(history: DataFrame, job: Job, columns: Sequence[str] = ("*",)) -> Warehouse:

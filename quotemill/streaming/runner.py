@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from quotemill.storage.files import escape_glob
+from quotemill.storage.files import ANY_FILE_AGE, escape_glob
 from quotemill.storage.scratch import workspace
 from quotemill.storage.table import Step, Table
 from quotemill.storage.warehouse import Warehouse
@@ -47,7 +47,7 @@ def stream_table(
 ) -> DataFrame:
     """The rows of the Parquet files that are in ``folder`` or arrive there."""
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(escape_glob(folder))
+    return reader.options(**ANY_FILE_AGE).parquet(escape_glob(folder))
 
 
 @dataclass(frozen=True)
@@ -56,10 +56,15 @@ class Streams:
 
     ``every`` is an interval such as '1 minute'. Without it, a stream takes what is there and stops;
     started again, it goes on from its stored progress.
+
+    ``state_partitions`` is fixed for good at a stream's first start, so it should suit the state
+    of years. By default it is the session's number of shuffle partitions; a local session that
+    names none gets one per core.
     """
 
     warehouse: Warehouse
     every: str | None = None
+    state_partitions: int | None = None
 
     def start(
         self,
@@ -89,11 +94,17 @@ class Streams:
             .option("checkpointLocation", f"{self.warehouse.root}/stream-progress/{table.name}")
             .trigger(**trigger)
         )
-        # The number of state partitions is fixed for good at the first start, never adapted.
-        one_per_core = {_SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
-        progress = _PROGRESS_ON_LOCAL_DISK if self.warehouse.root.startswith("file:") else {}
-        with _starting, _defaults(spark, _STATE_ON_DISK | one_per_core | progress):
-            return writer.start()
+        defaults = dict(_STATE_ON_DISK)
+        if self.warehouse.root.startswith("file:"):
+            defaults |= _PROGRESS_ON_LOCAL_DISK
+        if spark.sparkContext.master.startswith("local"):
+            defaults[_SHUFFLE_PARTITIONS] = spark.sparkContext.defaultParallelism
+        with _starting:
+            settings = {k: v for k, v in defaults.items() if spark.conf.get(k, None) is None}
+            if self.state_partitions:
+                settings[_SHUFFLE_PARTITIONS] = self.state_partitions
+            with _applied(spark, settings):
+                return writer.start()
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -107,13 +118,16 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]):
-    """Apply the settings that the session leaves open, just while a stream takes its copy."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _applied(spark: SparkSession, settings: dict):
+    """Apply the settings just while a stream takes its copy of the session."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -2,7 +2,8 @@
 
 Spark's session windows need a watermark or else emit all sessions with every batch, and they give
 all of a customer's events to one task. So the events are kept in a table instead, and each batch
-works out again only the stretch of each customer's time that it can have changed.
+works out again only the stretch of each customer's time that it can have changed. Both tables
+also hold dates, by which Parquet skips the days outside the batch; it cannot by zoneless times.
 """
 
 from datetime import timedelta
@@ -25,6 +26,7 @@ SESSION_COLUMNS = ("customer_ref", "event_timestamp", "quote_ref", "brand", "app
 
 _CUSTOMER = ["customer_ref"]
 _SESSION = ["customer_ref", "session_start"]
+_STORED_KEY = [*_SESSION, "end_day"]
 
 
 def track_sessions(
@@ -36,20 +38,21 @@ def track_sessions(
     time, since, until = F.col("event_timestamp"), F.col("since"), F.col("until")
 
     def write(arrived: DataFrame, step: Step) -> None:
-        events.append(arrived, step)
+        events.append(arrived.withColumn("event_day", F.to_date(time)), step)
         if not sessions.exists():
-            sessions.overwrite(sessions_of(events.read(), pause), step)
+            sessions.overwrite(_with_end_day(sessions_of(events.read(), pause)), step)
             return
         news = materialize(_stretches(arrived.select(*_CUSTOMER, time, time)))
+        (first_day,) = news.agg(F.to_date(F.min(since) - pause)).first()
         reopened = materialize(
-            lookup(sessions.read(), news, _CUSTOMER, "inner")
+            lookup(sessions.read().where(F.col("end_day") >= first_day), news, _CUSTOMER, "inner")
             .where(F.col("session_start") <= until + pause)
             .where(F.col("session_end") >= since - pause)
             .select(*_SESSION, "session_end")
         )
-        redone = lookup(events.read(), _stretches(news.union(reopened)), _CUSTOMER, "inner")
-        fresh = sessions_of(redone.where(time.between(since, until)), pause)
-        sessions.upsert(fresh, _SESSION, step, remove=reopened)
+        redone = events_within(events.read(), _stretches(news.union(reopened)))
+        fresh = _with_end_day(sessions_of(redone, pause))
+        sessions.upsert(fresh, _STORED_KEY, step, remove=_with_end_day(reopened))
 
     quotes = staged.where(filled("customer_ref", "event_timestamp")).select(*SESSION_COLUMNS)
     return [streams.start(sessions, quotes, write)]
@@ -83,6 +86,17 @@ def sessions_of(events: DataFrame, pause: timedelta) -> DataFrame:
     )
 
 
+def events_within(events: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The stored events in each (customer_ref, since, until); other days are not read."""
+    days = stretches.agg(F.to_date(F.min("since")), F.to_date(F.max("until"))).first()
+    nearby = lookup(events.where(F.col("event_day").between(*days)), stretches, _CUSTOMER, "inner")
+    return nearby.where(F.col("event_timestamp").between(F.col("since"), F.col("until")))
+
+
+def _with_end_day(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumn("end_day", F.to_date("session_end"))
+
+
 def _stretches(periods: DataFrame) -> DataFrame:
     """From rows of (customer, start, end), the one stretch of time that covers each customer's."""
     grouped = periods.toDF(*_CUSTOMER, "since", "until").groupBy(*_CUSTOMER)

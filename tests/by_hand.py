@@ -3,6 +3,7 @@
 import json
 import re
 from collections import Counter
+from contextlib import suppress
 from datetime import datetime
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 from tests.made_up import BYTE_ORDER_MARK, HEADERS
 
 SEPARATORS = {"csv": ",", "tsv": "\t"}
+_NUMBERS = {"bigint": int, "double": float}
 
 
 def table_rows(dataset: str, name: str) -> list[dict]:
@@ -25,7 +27,7 @@ FEED_NAMES = list(map(normal, HEADERS))
 
 
 def lines_of(text: str) -> list[str]:
-    return text.removeprefix(BYTE_ORDER_MARK).replace("\r\n", "\n").split("\n")
+    return [line.removesuffix("\r") for line in text.removeprefix(BYTE_ORDER_MARK).split("\n")]
 
 
 def fields_of(line: str, separator: str = ",") -> list[str]:
@@ -121,6 +123,28 @@ def narrowest_type(values: list[str]) -> str:
     return next((k for k in kinds if values and all(k in types for types in fitting)), "string")
 
 
+def read_any(text: str) -> tuple[list[str], dict[int, dict[str, str]]]:
+    """The column names of an accepted CSV file that is not the feed, and its records by line."""
+    first, *lines = lines_of(text)
+    names = [name.strip(" ").lower() for name in fields_of(first)]
+    if not names or "" in names or len(set(names)) < len(names):
+        return [], {}
+    records = {no: fields_of(line) for no, line in enumerate(lines, 2) if line}
+    return names, {no: dict(zip(names, r)) for no, r in records.items() if len(r) == len(names)}
+
+
+def readings(text: str) -> dict[str, object]:
+    """A non-empty value of a file without a schema, in each type that it fits."""
+    value, found = text.strip(" "), {"string": text}
+    for kind in _types_of(value) - {"timestamp"}:
+        found[kind] = value.lower() == "true" if kind == "boolean" else _NUMBERS[kind](value)
+    for pattern in ("%d/%m/%Y %H:%M", "%Y-%m-%d %H:%M:%S", "%Y-%m-%d"):
+        with suppress(ValueError):
+            if f"{(moment := datetime.strptime(value, pattern)):{pattern}}" == value:
+                found |= {"timestamp": moment} if "%H" in pattern else {"date": moment.date()}
+    return found
+
+
 def _types_of(value: str) -> set[str]:
     if re.fullmatch(r"[+-]?(0|[1-9][0-9]*)(\.[0-9]+)?", value):
         is_whole = "." not in value and -(2**63) <= int(value) < 2**63

@@ -65,7 +65,7 @@ def datasets(tmp_path_factory):
 
 
 @pytest.fixture(scope="session", autouse=True)
-def result_of(request, spark, datasets):
+def result_of(request):
     """The result, as Arrow, of each ``query`` and ``dataset`` that a selected test is given.
 
     A small query leaves most cores idle, so they all run in the background from the start.
@@ -77,6 +77,7 @@ def result_of(request, spark, datasets):
 
     chosen = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
     cases = dict.fromkeys((case["query"], case["dataset"]) for case in chosen if "query" in case)
+    spark, datasets = map(request.getfixturevalue, ("spark", "datasets")) if cases else (None, None)
     with ThreadPoolExecutor(4) as pool:
         running = {case: pool.submit(run, *case) for case in cases}
         yield lambda query, dataset: running[query, dataset].result()

@@ -71,6 +71,18 @@ _ODD_TEXT = {
 }
 
 # One customer borrows, tops up, fails a second top-up and changes brand; another only looks.
+_OTHER_VALUES = {
+    "file_id": ["1", " -7 ", "+0", "9223372036854775807"],
+    "apr%": ["1.5", "2", "9223372036854775808", " -0.25"],
+    "opened on": ["2024-02-29", " 2025-03-30 ", "1500-01-01"],
+    "e-mail.`sent`": ["2025-03-30 01:30:00", " 30/03/2025 01:30"],
+    "_line_no": ["TRUE", " false"],
+    "région": ["007", " ", 'a,"b"', "2023-02-29", "2025-01-01 24:00:00", "yes", "1e3"],
+    "unfilled": [],
+    "later number": ["1", "20"],
+    "later flag": ["true"],
+    "later date": ["2025-01-01"],
+}
 _STORY_FIELDS = (*RAW_FIELDS[:7], "brand", "status", "event_time")
 _STORY_DETAILS = dict(mortgage="0", bills="400", postcode="ZZ1 1ZZ", phone_number="07700900001")
 STORY = [
@@ -110,6 +122,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "raw_quotes": _raw_rows(random, stored),
         "inbound_files": [_inbound_file(random, number) for number in range(24)],
         "variant_files": [_variant_file(random, number) for number in range(60)],
+        "other_files": [_other_file(random, number) for number in range(40)],
     }
 
 
@@ -266,6 +279,29 @@ def _variant_file(random: Random, number: int) -> dict:
     }
 
 
+def _other_file(random: Random, number: int) -> dict:
+    day = number % 3
+    names = random.sample(list(_OTHER_VALUES)[: 6 + 2 * day], random.randint(1, 6))
+    strays = [value for values in _OTHER_VALUES.values() for value in values]
+
+    def value(name: str) -> str:
+        is_stray = day and random.random() < 0.05
+        return random.choice(strays if is_stray else ["", *_OTHER_VALUES[name]])
+
+    headers = [random.choice([name, f" {name.upper()} "]) for name in names]
+    headers += random.choice([[""], names[:1], *[[]] * 12])
+    lines = [delimited(map(value, names)) for _ in range(random.choice([0, 8, 8]))]
+    lines = [delimited(headers), *lines]
+    text = _file_text(random, lines, ",") if day else "\n".join(lines)
+    return {
+        "file_id": number,
+        "folder": random.choice(["branches", "Branches"]) if number else "only an empty file",
+        "file_name": "same.csv",
+        "received_at": datetime(2025, 3, 29 + day, 1, 30),
+        "file_text": text if number else "",
+    }
+
+
 def _json_line(random: Random, keys: list[str], values: list[str | None]) -> str:
     bare = ["1.50", "-0", "1E+3", "true", "null", '""', '"a\\":1,\\u00e9\\/"']
     bare += ["[]", '{"a":1}', "01"]

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.sources.dataset import SCHEMAS
 
@@ -35,6 +35,16 @@ def plan_of(table: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_read_by(spark: SparkSession, job_group: str) -> int:
+    """How many rows the jobs of a group have read from files."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(n).inputRecords() for n in stages if tracker.getStageInfo(n))
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     return list(zip(*(column.to_pylist() for column in table.columns)))

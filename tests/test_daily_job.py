@@ -14,6 +14,7 @@ from quotemill.models.catalog import (
 from quotemill.plans import drills
 from quotemill.plans.daily import RUN_FILES, DailyJob
 from quotemill.quality.checks import CHECK_REPORTS, standard_rules
+from quotemill.sources.configured import Source
 from quotemill.sources.loader import RAW_TABLE, Loader
 from tests.made_up import STORY, csv_text
 from tests.support import assert_same_rows
@@ -98,3 +99,27 @@ def test_failed_checks_are_stored_and_undo_nothing(warehouse, inbound, job):
     assert not report.passed()
     assert_same_rows(report.problems().select("model_name", "check_kind", "failures"), expected)
     assert_story_is_reported(warehouse)
+
+
+def test_a_run_stopped_between_two_sources_is_finished_without_doubling(spark, warehouse, inbound):
+    for name, text in zip("abcd", [csv_text(DAY_ONE), csv_text(DAY_TWO), "Branch\n1", "ERROR"]):
+        (inbound / name).mkdir()
+        (inbound / name / "2025-01-02T05-00-00_1.csv").write_text(text)
+    sources = [
+        Source("first", f"{inbound}/a", "raw", "quotes_daily"),
+        Source("second", f"{inbound}/b", "raw", "quotes_daily"),
+    ]
+    drills.stop_after_one_source(warehouse, sources, standard_rules(spark), date(2025, 1, 2))
+    assert warehouse.read(RAW_TABLE).count() == len(DAY_ONE)
+    assert not warehouse.table(STAGING).exists()
+
+    sources += [
+        Source("branches", f"{inbound}/c", "raw", "branches", "any_csv"),
+        Source("broken", f"{inbound}/d", "raw", "broken"),
+    ]
+    assert DailyJob(warehouse, sources, standard_rules(spark)).run(datetime(2025, 1, 3)).passed()
+    assert warehouse.read(RAW_TABLE).count() == len(STORY)
+    assert_story_is_reported(warehouse)
+    assert_same_rows(warehouse.read("raw.branches").select("branch"), [(1,)])
+    assert_same_rows(warehouse.read("quarantine.raw.broken").select("line"), [("ERROR",)])
+    assert not warehouse.table("raw.broken").exists()

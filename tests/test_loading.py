@@ -1,12 +1,12 @@
 """Loading files from a landing folder. Their content is made up, and corrupted on purpose."""
 
 import gzip
-from datetime import datetime
+from datetime import date, datetime
+from random import Random
 
 import pytest
 
 from quotemill.feed import RAW_FIELDS
-from quotemill.sources.any_csv import load_any_csv
 from quotemill.sources.configured import Source, load_sources, sources_from_settings
 from quotemill.sources.delivery import read_delivery
 from quotemill.sources.landing import Landing
@@ -14,7 +14,7 @@ from quotemill.sources.layouts import AGREED_CSV, BY_FORMAT
 from quotemill.sources.loader import Loader, stamp
 from quotemill.storage.warehouse import Warehouse
 from tests import by_hand
-from tests.made_up import STORY, csv_text
+from tests.made_up import HEADERS, STORY, csv_text, delimited
 from tests.support import assert_same_rows
 
 LOAD_TIME = datetime(2025, 1, 2, 6)
@@ -27,11 +27,22 @@ def deliver(warehouse, path, layout=AGREED_CSV, **landing_options) -> Loader:
     return loader
 
 
+def random_text(random: Random) -> str:
+    """Records of control characters, quotes and commas, some of them written without quoting."""
+    characters = '",\x00\uffff\ufeff\r\t\x1a\x85\\ aé#'
+    lines = [delimited(HEADERS)]
+    for _ in range(12):
+        fields = ["".join(random.choices(characters, k=random.randrange(3))) for _ in HEADERS]
+        lines.append(random.choice([delimited, delimited, ",".join])(fields))
+    return random.choice(["\n", "\r\n"]).join(lines) + random.choice(["", "\r", "\n", "\r\n"])
+
+
 @pytest.mark.parametrize("largest_whole", [0, 2**20], ids=["in_splits", "whole"])
 def test_files_load_alike_whole_and_in_splits(spark, warehouse, inbound, datasets, largest_whole):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
     texts = [file["file_text"] for file in by_hand.table_rows(datasets["awkward"], "inbound_files")]
+    texts += [random_text(Random(seed)) for seed in range(20)]
     for number, text in enumerate(texts):
         (inbound / f"2025-01-02T05-00-00_{number}.csv").write_text(text)
 
@@ -68,6 +79,29 @@ def test_the_raw_table_gains_columns_that_are_null_in_older_rows(warehouse, inbo
     assert_same_rows(raw.select("quote_ref", "brand", "added_channel"), expected)
 
 
+def test_every_new_header_becomes_a_column_however_many_odd_or_empty(warehouse, inbound):
+    names = ["E-Mail", "APR%", "Région", "a.`b`", *(f"c{number}" for number in range(205))]
+    (inbound / "wide.csv").write_text(f"QuoteRef,{','.join(names)},Unused\nQ1,{','.join(names)},")
+    (inbound / "no records.csv").write_text("QuoteRef,Announced")
+    [row] = deliver(warehouse, inbound, BY_FORMAT["csv"]).raw.read().toArrow().to_pylist()
+    added = {name[6:]: value for name, value in row.items() if name.startswith("added_")}
+    assert added == {name.lower(): name for name in names} | {"unused": None, "announced": None}
+
+
+def test_a_load_that_failed_between_two_sources_doubles_nothing_when_retried(warehouse, inbound):
+    (inbound / "extract.csv").write_text(csv_text(STORY))
+    sources = [Source(name, str(inbound), "raw", "quotes") for name in ("first", "second")]
+
+    def crash(event) -> None:
+        if event.step.job.endswith("second"):
+            raise RuntimeError("crash made up for the test")
+
+    with pytest.raises(RuntimeError, match="crash made up"):
+        load_sources(Warehouse(warehouse.spark, warehouse.root, crash), sources)
+    report = load_sources(warehouse, sources).select("rows_loaded", "target_rows")
+    assert_same_rows(report, [(len(STORY), 2 * len(STORY))] * 2)
+
+
 def test_nothing_is_written_for_a_source_that_is_invalid_or_has_no_files(warehouse, inbound):
     (inbound / "error.csv").write_text("ERROR: export failed")
     (inbound / "vacant").mkdir()
@@ -91,17 +125,18 @@ def test_a_source_with_a_missing_setting_is_refused():
 def test_any_csv_is_typed_from_its_values_and_appended_by_name(warehouse, inbound):
     def load(name: str, text: str) -> tuple[int, int]:
         (inbound / name).write_text(text)
-        return load_any_csv(warehouse, str(inbound / name), "raw.branches", LOAD_TIME)
+        source = Source("branches", str(inbound / name), "raw", "branches", "any_csv")
+        return load_sources(warehouse, [source], LOAD_TIME).first()[4:6]
 
     first = " Branch No,Phone,Rate,Open,Since\n1,0770,1.5,TRUE,31/03/2024 01:30\n2,771,2,false,"
     assert load("first.csv", first) == (1, 2)
-    assert load("second.csv", "phone,branch_no\n9, 3 ") == (1, 1)
-    with pytest.raises(Exception, match="branch_no holds bigint values, not 'four'"):
-        load("third.csv", "branch_no\nfour")
+    assert load("second.csv", "phone,branch no,due\n9, 3 ,2024-02-29\n8,four,\ncut") == (1, 1)
 
     expected = [
-        (1, "0770", 1.5, True, datetime(2024, 3, 31, 1, 30), LOAD_TIME),
-        (2, "771", 2.0, False, None, LOAD_TIME),
-        (3, "9", None, None, None, LOAD_TIME),
+        (LOAD_TIME, 1, "0770", 1.5, True, datetime(2024, 3, 31, 1, 30), None),
+        (LOAD_TIME, 2, "771", 2.0, False, None, None),
+        (LOAD_TIME, 3, "9", None, None, None, date(2024, 2, 29)),
     ]
-    assert_same_rows(warehouse.read("raw.branches"), expected)
+    assert_same_rows(warehouse.read("raw.branches").drop("_file_id", "_line_no"), expected)
+    rejected = warehouse.read("quarantine.raw.branches").select("line", "problem")
+    assert_same_rows(rejected, [("8,four,", "value_of_another_type"), ("cut", "wrong_field_count")])

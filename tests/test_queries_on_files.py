@@ -1,20 +1,30 @@
 """The queries that read delivered files return what reading them by hand gives."""
 
 from collections import Counter, defaultdict
-from itertools import groupby
+from datetime import date, datetime
+from itertools import groupby, product
+from random import Random
 
 import duckdb
+import pyarrow as pa
 import pytest
 
-from quotemill.feed import RAW_COLUMNS, RAW_SCHEMA
+from quotemill.feed import CUSTOMER_DETAILS, RAW_COLUMNS, RAW_SCHEMA
 from quotemill.models import sql
+from quotemill.operators.incremental import FLOOR
 from quotemill.plans import queries as plans
+from quotemill.plans.lineage import trace_lines
+from quotemill.quality.checks import KINDS
 from quotemill.sources import queries as sources
+from quotemill.sources.archive import read_archived
+from quotemill.sources.dataset import SCHEMAS
+from quotemill.sources.layouts import AGREED_CSV
+from quotemill.sources.loader import RAW_TABLE
 from quotemill.streaming import queries as streaming
 from tests import by_hand
 from tests.by_hand import FEED_NAMES, SEPARATORS, table_rows
-from tests.made_up import arrow_table
-from tests.support import DATASETS, assert_same_rows
+from tests.made_up import arrow_table, csv_text
+from tests.support import DATASETS, assert_same_rows, rows_of
 
 _INPUTS = {
     "raw": "raw",
@@ -33,7 +43,7 @@ _FIRST_AND_LATER_RUNS = {
 }
 
 
-def tables_after_each_run(deliveries: list[list[dict]]) -> list[dict[str, list[tuple]]]:
+def tables_after_each_run(deliveries: list[list[dict]]) -> list[dict[str, pa.Table]]:
     database, raw, states = duckdb.connect(), [], []
     for files in deliveries:
         raw += [dict(zip(RAW_COLUMNS, row)) for row in by_hand.raw_rows(files)]
@@ -42,14 +52,18 @@ def tables_after_each_run(deliveries: list[list[dict]]) -> list[dict[str, list[t
             query = (later if states else first).format(stored=name, **_INPUTS)
             database.register(name, database.sql(query).to_arrow_table())
         names = ("raw", *_FIRST_AND_LATER_RUNS)
-        states.append({name: database.sql(f"FROM {name}").fetchall() for name in names})
+        states.append({name: database.sql(f"FROM {name}").to_arrow_table() for name in names})
     return states
 
 
-def after_daily_runs(dataset: str) -> dict[str, list[tuple]]:
-    files = sorted(table_rows(dataset, "inbound_files"), key=lambda file: file["received_at"])
-    days = [list(day) for _, day in groupby(files, lambda file: file["received_at"].date())]
-    return tables_after_each_run(days or [[]])[-1]
+def by_day(files: list[dict]) -> dict[date, list[dict]]:
+    in_order = sorted(files, key=lambda file: file["received_at"])
+    return {day: list(own) for day, own in groupby(in_order, lambda f: f["received_at"].date())}
+
+
+def after_daily_runs(dataset: str, name: str) -> list[tuple]:
+    days = by_day(table_rows(dataset, "inbound_files"))
+    return rows_of(tables_after_each_run(list(days.values()) or [[]])[-1][name])
 
 
 def replay_changes(dataset):
@@ -57,7 +71,7 @@ def replay_changes(dataset):
     runs = [[file | {"received_at": time} for file in files] for time in plans.REPLAY_TIMES]
     first, second = tables_after_each_run(runs)
     for name in first:
-        before, after = Counter(first[name]), Counter(second[name])
+        before, after = Counter(rows_of(first[name])), Counter(rows_of(second[name]))
         yield name, *(rows.total() for rows in (before, after, after - before, before - after))
 
 
@@ -98,6 +112,125 @@ def source_outcomes(dataset):
             yield name, *target, "loaded", files[folder], rows[folder], target_rows
 
 
+def failures(rules: list[dict], model: str, table: pa.Table) -> int:
+    total = 0
+    for rule in rules:
+        column, kind = (rule["field_name"] or "").lower(), rule["check_kind"]
+        if rule["model_name"] == model and column in table.schema.names and kind in KINDS:
+            values = Counter(table[column].to_pylist())
+            nulls = values.pop(None, 0)
+            total += sum(count > 1 for count in values.values()) if kind == "unique" else nulls
+    return total
+
+
+def sizes_after_each_run(dataset):
+    folders = {row["source_name"]: row["folder"] for row in table_rows(dataset, "load_sources")}
+    sources = [
+        (folders[name], f"{schema}.{table}")
+        for name, schema, table, outcome, *_ in source_outcomes(dataset)
+        if outcome == "loaded"
+    ]
+    rules, loaded, deliveries = table_rows(dataset, "check_rules"), defaultdict(list), []
+    for day, files in by_day(table_rows(dataset, "inbound_files")).items():
+        accepted = [file for file in files if by_hand.read_agreed(file["file_text"])[0]]
+        sent = [(to, f) for folder, to in sources for f in accepted if f["folder"] == folder]
+        for target, file in sent:
+            loaded[target] += by_hand.raw_rows([file])
+        for target, rows in loaded.items():
+            yield day, target, len(rows), len({row[0] for row in rows} - {None}), None
+        if RAW_TABLE in loaded:
+            deliveries.append([file for target, file in sent if target == RAW_TABLE])
+            tables = tables_after_each_run(deliveries)[-1]
+            for name in _FIRST_AND_LATER_RUNS:
+                keys = set(tables[name].column(0).to_pylist()) - {None}
+                yield day, name, len(tables[name]), len(keys), failures(rules, name, tables[name])
+
+
+def typed_lines(files: list[dict]) -> tuple[dict[tuple, tuple], list[dict]]:
+    """The quote and fate of each line as far as reading decides it, and the readable rows."""
+    fates, raw, origins = {}, [], []
+    for file in files:
+        is_accepted = by_hand.read_agreed(file["file_text"])[0]
+        for number, line in list(enumerate(by_hand.lines_of(file["file_text"]), 1))[is_accepted:]:
+            place, fields = (file["file_id"], number), [v or None for v in by_hand.fields_of(line)]
+            if is_accepted and len(fields) == len(FEED_NAMES):
+                fates[place] = fields[0], "unreadable" if fields[0] else "keyless"
+                # Typing passes the load time on untouched, so here it carries the row's number.
+                raw.append(dict(zip(RAW_COLUMNS, [*fields, len(raw)])))
+                origins.append({"place": place, "load_timestamp": file["received_at"]})
+            elif line:
+                fates[place] = None, "record_rejected" if is_accepted else "file_rejected"
+    database = duckdb.connect().register("raw", arrow_table(raw, RAW_SCHEMA))
+    typed = database.sql(sql.STAGED.format(raw="raw")).to_arrow_table()
+    numbers = typed["load_timestamp"].cast(pa.int64()).to_pylist()
+    return fates, [row | origins[number] for row, number in zip(typed.to_pylist(), numbers)]
+
+
+def later_rows(rows: list[dict], stored: list[dict], column: str) -> list[dict]:
+    mark = max(filter(None, (row[column] for row in stored)), default=None)
+    return [row for row in rows if mark and row[column] and row[column] > mark]
+
+
+def upserted(stored: list[dict], batch: list[dict], key: str) -> list[dict]:
+    replaced = {row[key] for row in batch} - {None}
+    return [row for row in stored if row[key] not in replaced] + batch
+
+
+def latest_of_each_customer(staging: list[dict]) -> list[dict]:
+    order = ("event_timestamp", "quote_ref", "load_timestamp", *CUSTOMER_DETAILS)
+    ranks, best = [[(row[c] is not None, row[c]) for c in order] for row in staging], {}
+    for row, rank in zip(staging, ranks):
+        best[row["customer_ref"]] = max(rank, best.get(row["customer_ref"], rank))
+    return [row for row, rank in zip(staging, ranks) if rank == best[row["customer_ref"]]]
+
+
+def replayed_lineage(files: list[dict]):
+    """Every run in turn, on rows that remember their line."""
+    fates, replaced_on, staging, applications, customers = {}, {}, [], [], []
+    for run, (day, own_files) in enumerate(by_day(files).items()):
+        read, typed = typed_lines(own_files)
+        fates |= read | {row["place"]: (row["quote_ref"], "filtered") for row in typed}
+        before = {row["place"] for row in staging}
+        batch = later_rows(typed, staging, "event_timestamp") if run else typed
+        staging = upserted(staging, batch, "quote_ref")
+        replaced_on |= dict.fromkeys(before - {row["place"] for row in staging}, day)
+
+        applied = [row for row in staging if row["application_ref"] is not None]
+        batch = later_rows(applied, applications, "load_timestamp") if run else applied
+        applications = upserted(applications, batch, "quote_ref")
+        mark = max((row["load_timestamp"] for row in customers), default=FLOOR)
+        batch = [row for row in latest_of_each_customer(staging) if row["load_timestamp"] >= mark]
+        customers = upserted(customers, batch, "customer_ref")
+
+    staged, *used = ({row["place"] for row in rows} for rows in (staging, applications, customers))
+    for place, (quote, fate) in fates.items():
+        fate = "staged" if place in staged else "replaced" if place in replaced_on else fate
+        yield *place, quote, fate, replaced_on.get(place), *(place in own for own in used)
+
+
+def typed_cells(dataset):
+    kinds = ("bigint", "double", "boolean", "date", "timestamp", "string")
+    files = table_rows(dataset, "other_files")
+    for folder in {file["folder"] for file in files}:
+        types, stored = {}, []
+        for load in by_day([file for file in files if file["folder"] == folder]).values():
+            names, rows = set(), []
+            for file in load:
+                own_names, records = by_hand.read_any(file["file_text"])
+                names.update(own_names)
+                for number, record in records.items():
+                    values = {name: by_hand.readings(text) for name, text in record.items() if text}
+                    rows.append((file, number, values))
+            for name in names - set(types):
+                given = [values[name] for _, _, values in rows if name in values]
+                fitting = (kind for kind in kinds if given and all(kind in own for own in given))
+                types[name] = next(fitting, "string")
+            stored += [row for row in rows if all(types[n] in own for n, own in row[2].items())]
+        for (file, number, values), (name, own) in product(stored, types.items()):
+            cells = (values.get(name, {}).get(kind) if kind == own else None for kind in kinds)
+            yield folder, file["file_id"], number, name, own, *cells, file["received_at"]
+
+
 def variant_files(dataset, *formats):
     return [file for file in table_rows(dataset, "variant_files") if file["file_format"] in formats]
 
@@ -134,9 +267,12 @@ def column_types(dataset):
 
 
 EXPECTED = {
-    plans.daily_run: lambda dataset: after_daily_runs(dataset)["customer_detail"],
-    plans.daily_run_restart: lambda dataset: after_daily_runs(dataset)["application_agg"],
+    plans.daily_run: lambda dataset: after_daily_runs(dataset, "customer_detail"),
+    plans.daily_run_restart: lambda dataset: after_daily_runs(dataset, "application_agg"),
     plans.daily_run_replay: replay_changes,
+    plans.daily_run_all_sources: sizes_after_each_run,
+    plans.delivery_lineage: lambda dataset: replayed_lineage(table_rows(dataset, "inbound_files")),
+    sources.load_any_csv: typed_cells,
     sources.load_inbound_files: lambda d: by_hand.raw_rows(table_rows(d, "inbound_files")),
     sources.load_configured_sources: source_outcomes,
     sources.load_changed_layouts: changed_layout_rows,
@@ -154,3 +290,35 @@ def test_query_matches_reading_by_hand(result_of, datasets, query, dataset):
     expected = list(EXPECTED[query](datasets[dataset]))
     assert expected or dataset == "empty"
     assert_same_rows(result_of(query, dataset), expected)
+
+
+@pytest.mark.parametrize(
+    "seed, lacking_at_first",
+    [(1, None), (2, None), (3, "event_time"), (4, "application_ref"), (5, "quote_ref")],
+)
+def test_lineage_equals_replaying_many_days_of_corrections(spark, seed, lacking_at_first):
+    """Made-up quotes that keep changing their customer and application."""
+    random = Random(seed)
+
+    def record(day: int) -> dict:
+        values = {
+            "quote_ref": f"Q{random.randrange(14)}",
+            "customer_ref": random.choice([None, None, *"ABCDEFGHIJKL"]),
+            "application_ref": random.choice(["Null", "A1"]),
+            "income": random.choice([1, 2]),
+            "event_time": f"{random.randint(day, day + 3):02}/01/2025 10:00",
+        }
+        return values | ({lacking_at_first: None} if day == 1 else {})
+
+    files = [
+        {
+            "file_id": 10 * day + hour,
+            "file_name": "extract.csv",
+            "received_at": datetime(2025, 1, day, hour),
+            "file_text": csv_text([record(day) for _ in range(day % 5)] * random.choice([1, 2])),
+        }
+        for day, hour in product(range(1, 24), (5, 6, 7))
+    ]
+    schema = SCHEMAS["inbound_files"]
+    archive = spark.createDataFrame(arrow_table(files, schema), schema)
+    assert_same_rows(trace_lines(read_archived(archive, AGREED_CSV)), list(replayed_lineage(files)))

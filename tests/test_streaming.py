@@ -1,5 +1,9 @@
 """The live tables end the same however their rows arrive and wherever their jobs crash."""
 
+import os
+import shutil
+import time
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 from random import Random
@@ -28,8 +32,16 @@ def crashing(warehouse: Warehouse, table: str, phase: str) -> Streams:
     return Streams(Warehouse(warehouse.spark, warehouse.root, crash))
 
 
+def backdate(file: Path, days: int) -> None:
+    modified = time.time() - timedelta(days).total_seconds()
+    os.utime(file, (modified, modified))
+
+
 class ShuffledRun(NamedTuple):
-    """A job fed in random portions. It crashes after its second write and during its third."""
+    """A job fed in random portions, each in a file that is a month older than the one before.
+
+    It crashes after its second write and during its third.
+    """
 
     job: object
     source: str
@@ -47,6 +59,7 @@ class ShuffledRun(NamedTuple):
 
         def deliver(portion: int) -> None:
             pq.write_table(history.take(order[portion::PORTIONS]), arrivals / f"{portion}.parquet")
+            backdate(arrivals / f"{portion}.parquet", 30 * portion)
 
         deliver(0)
         await_all(job(Streams(warehouse), rows))
@@ -97,3 +110,27 @@ def test_each_arriving_file_is_loaded_once_across_a_crash(warehouse, inbound):
     expected = [(True, len(STORY)), (True, 2 * len(STORY)), (False, 0)]
     assert_same_rows(loader.log.read().select("accepted", "rows_loaded"), expected)
     assert loader.raw.read().count() == 3 * len(STORY)
+
+
+def test_a_backlog_and_an_overwritten_file_are_loaded_once_each(warehouse, inbound):
+    def watch() -> None:
+        await_all(ingest.load_files(Streams(warehouse), str(inbound)))
+
+    (inbound / "extract.csv").write_text(csv_text(STORY[:1]))
+    watch()
+    (inbound / "backlog.csv").write_text(csv_text(STORY[:2]))
+    backdate(inbound / "backlog.csv", 30)
+    watch()
+    (inbound / "extract.csv").write_text(csv_text(STORY[:3]))
+    watch()
+    watch()
+    assert_same_rows(Loader(warehouse).log.read().select("rows_loaded"), [(1,), (2,), (3,)])
+    assert Loader(warehouse).raw.read().count() == 6
+
+
+def test_a_stream_spreads_its_state_as_it_is_told(spark, warehouse, datasets, inbound):
+    shutil.copy(table_path(datasets["awkward"], "raw_quotes"), inbound)
+    rows = stream_table(spark, str(inbound), SCHEMAS["raw_quotes"])
+    await_all(ingest.watch_repeats(Streams(warehouse, state_partitions=3), rows))
+    progress = Path(warehouse.root.removeprefix("file:"), "stream-progress", ingest.REPEATED_QUOTES)
+    assert sorted(folder.name for folder in progress.glob("state/0/[0-9]*")) == ["0", "1", "2"]
