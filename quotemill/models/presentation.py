@@ -12,6 +12,7 @@ from quotemill.functions.ordering import earliest
 from quotemill.models.structured import APPLICATION_COLUMNS, RECENCY
 from quotemill.operators.joins import lookup
 from quotemill.operators.keyed import earliest_per_key, latest_per_key
+from quotemill.storage.scratch import materialize
 
 APPLICATION_REPORT_COLUMNS = (
     "quote_ref",
@@ -45,6 +46,7 @@ def application_report(applications: DataFrame, quotes: DataFrame) -> DataFrame:
     """
     key, order = ["application_ref"], ["event_timestamp", "quote_ref", "previous_loan_ref"]
     states = application_states(applications, quotes)
+    states = materialize(states.drop("loan_ref", "load_timestamp"))
     openings = earliest_per_key(states.select(*key, *order), key, order).select(
         *key, F.col("previous_loan_ref").alias("first_loan_ref_in_series")
     )

@@ -4,6 +4,7 @@ Rules are rows of (rule_id, model_name, field_name, check_kind). A field matches
 its case. However many rules there are, each model is scanned once.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -13,8 +14,12 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.conditions import any_of, filled
 from quotemill.functions.text import ascii_lower
+from quotemill.models import presentation, structured
 from quotemill.models.catalog import MODELS, Model
+from quotemill.operators.joins import lookup
 from quotemill.operators.reshape import local_table, union_all
+from quotemill.parallel import side_by_side
+from quotemill.storage.scratch import materialize
 from quotemill.storage.table import Step
 from quotemill.storage.warehouse import Warehouse
 
@@ -31,6 +36,7 @@ _ALSO_NOT_NULL = {
 }
 
 _RULE = ("rule_id", "model_name", "field_name", "check_kind")
+_REPEATED_VALUE_SCHEMA = "rule_id bigint, failing_value string, occurrences bigint, versions bigint"
 
 
 class _Check(NamedTuple):
@@ -41,6 +47,14 @@ class _Check(NamedTuple):
     check_kind: str
 
 
+class Excerpt(NamedTuple):
+    """A model that is some columns and rows of another table, and is checked in the same scan."""
+
+    table: DataFrame
+    columns: Sequence[str]
+    holds_row: Column | bool = True
+
+
 @dataclass(frozen=True)
 class CheckReport:
     """The stored outcome of every rule."""
@@ -78,7 +92,7 @@ def standard_rules(spark: SparkSession, models: Mapping[str, Model] = MODELS) ->
     return declare_rules(spark, checks)
 
 
-def evaluate(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def evaluate(rules: DataFrame, tables: Mapping[str, DataFrame | Excerpt]) -> DataFrame:
     """Each rule with its ``failures`` and an ``outcome`` of 'PASS', 'FAIL' or 'ERROR'.
 
     not_null counts rows; unique counts the values that occur more than once. A rule that names an
@@ -99,6 +113,26 @@ def evaluate(rules: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def first_builds(staged: DataFrame) -> dict[str, DataFrame | Excerpt]:
+    """The six models as built from a staging table, for ``evaluate``, with no work done twice."""
+    applications, quotes = structured.applications(staged), structured.quotes(staged)
+    customers, application_report = side_by_side(
+        staged.sparkSession,
+        [
+            lambda: materialize(structured.customers(staged)),
+            lambda: presentation.application_report(applications, quotes),
+        ],
+    )
+    return {
+        "stg_loans": staged,
+        "fact_quote": Excerpt(staged, quotes.columns),
+        "dim_applications": Excerpt(staged, applications.columns, filled("application_ref")),
+        "dim_customer": customers,
+        "application_agg": application_report,
+        "customer_detail": presentation.customer_report(customers, applications, quotes),
+    }
+
+
 def store_report(
     warehouse: Warehouse, outcomes: DataFrame, step: Step | None = None
 ) -> CheckReport:
@@ -129,13 +163,21 @@ def repeated_values(rules: DataFrame, rows: DataFrame, model_name: str = "stg_lo
     rules = _rules_for(rules, model_name, UNIQUE)
     text_columns = [name for name, sql_type in rows.dtypes if sql_type == "string"]
     checked = [check.column_name for check in _runnable(rules, {model_name: rows})]
-    versions = rows.groupBy(*rows.drop("load_timestamp").columns).count()
+    checked = [name for name in checked if name in text_columns]
+    if not checked:
+        return local_table(rows.sparkSession, [], _REPEATED_VALUE_SCHEMA)
+    value = ["column_name", "failing_value"]
+    values = F.map_from_arrays(F.lit(checked), F.array(*checked))
+    version = F.struct(*rows.drop("load_timestamp").columns).alias("version")
+    cells = rows.select(F.explode(values).alias(*value), version).where(filled("failing_value"))
+    # Counting reads only the checked columns, so whole rows are compared for few values.
+    repeated = materialize(cells.groupBy(*value).count().where(F.col("count") > 1).drop("count"))
     return (
-        versions.unpivot("count", text_columns, "column_name", "failing_value")
-        .where(F.col("column_name").isin(checked) & filled("failing_value"))
-        .groupBy("failing_value", "column_name")
+        lookup(cells, repeated, value, "left_semi")
+        .groupBy(*value, "version")
+        .count()
+        .groupBy(*value)
         .agg(F.sum("count").alias("occurrences"), F.count("*").alias("versions"))
-        .where(F.col("occurrences") > 1)
         .join(_declared(rules), "column_name")
         .select("rule_id", "failing_value", "occurrences", "versions")
     )
@@ -162,7 +204,7 @@ def _declared(rules: DataFrame) -> DataFrame:
     return rules.select(*_RULE, ascii_lower("field_name").alias("column_name"))
 
 
-def _runnable(rules: DataFrame, tables: Mapping[str, DataFrame]) -> list[_Check]:
+def _runnable(rules: DataFrame, tables: Mapping[str, DataFrame | Excerpt]) -> list[_Check]:
     """The distinct checks that can run: at most one of each kind per column of the tables."""
     names_a_column = any_of(
         (F.col("model_name") == name) & F.col("column_name").isin(*map(str.lower, rows.columns))
@@ -173,14 +215,15 @@ def _runnable(rules: DataFrame, tables: Mapping[str, DataFrame]) -> list[_Check]
 
 
 def _count_failures(
-    spark: SparkSession, checks: list[_Check], tables: Mapping[str, DataFrame]
+    spark: SparkSession, checks: list[_Check], tables: Mapping[str, DataFrame | Excerpt]
 ) -> DataFrame:
     """The ``failures`` by ``check_no``, from one aggregation that all checks share."""
-    suspects = []
-    for name, rows in tables.items():
-        own = [_suspect(no, check) for no, check in enumerate(checks) if check.model_name == name]
-        if own:
-            suspects.append(rows.select(F.inline(F.array(*own))))
+    by_table = defaultdict(list)
+    for number, check in enumerate(checks):
+        model = tables[check.model_name]
+        table, _, holds_row = model if isinstance(model, Excerpt) else Excerpt(model, model.columns)
+        by_table[table].append(_suspect(number, check, holds_row))
+    suspects = [table.select(F.inline(F.array(*own))) for table, own in by_table.items()]
     if not suspects:
         return local_table(spark, [], "check_no int, failures bigint")
     count = F.col("count")
@@ -194,9 +237,9 @@ def _count_failures(
     )
 
 
-def _suspect(number: int, check: _Check) -> Column:
+def _suspect(number: int, check: _Check, holds_row: Column | bool) -> Column:
     """What a row adds to a check: its value if that must be unique, a null if that is forbidden."""
     value = F.col(check.column_name)
     counts = value.isNotNull() if check.check_kind == UNIQUE else value.isNull()
     entry = F.struct(F.lit(number).alias("check_no"), value.cast("string").alias("value"))
-    return F.when(counts, entry)
+    return F.when(counts & holds_row, entry)

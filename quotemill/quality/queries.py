@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.models.catalog import MODELS, derive_model
 from quotemill.models.preview import next_run
 from quotemill.quality import checks, increments, integrity, raw_audit
 from quotemill.sources.dataset import raw_quotes, read_table, stored_quotes
@@ -11,8 +10,7 @@ from quotemill.storage.warehouse import Warehouse
 
 def run_checks(spark: SparkSession, dataset: str) -> checks.CheckReport:
     """Check the six models, as built from stored_quotes, against check_rules; store the report."""
-    staged = stored_quotes(spark, dataset)
-    tables = {name: derive_model(name, staged) for name in MODELS}
+    tables = checks.first_builds(stored_quotes(spark, dataset))
     outcomes = checks.evaluate(read_table(spark, dataset, "check_rules"), tables)
     return checks.store_report(Warehouse.scratch(spark), outcomes)
 

@@ -6,10 +6,18 @@ import pytest
 
 from quotemill.analytics import loan_book
 from quotemill.models.catalog import MODELS, derive_model
+from quotemill.models.presentation import application_states
 from quotemill.models.staging import stage
+from quotemill.models.structured import applications, quotes
+from quotemill.quality.checks import evaluate, first_builds, standard_rules
 from quotemill.sources.archive import read_archived
 from quotemill.sources.dataset import raw_quotes, read_table, stored_quotes
+from quotemill.sources.delivery import read_delivery
+from quotemill.sources.landing import Landing
 from quotemill.sources.layouts import AGREED_CSV
+from quotemill.sources.loader import stamp
+from quotemill.storage.scratch import materialize
+from tests.made_up import STORY, csv_text
 from tests.support import plan_of
 
 
@@ -18,6 +26,10 @@ def stored(split_spark, datasets):
     return stored_quotes(split_spark, datasets["sample"])
 
 
+def scans_of_staging(plan: str) -> int:
+    return len(re.findall(r"Location: .*stored_quotes", plan))
+
+
 def test_staging_types_each_field_once_and_shuffles_nothing(split_spark, datasets):
     plan = plan_of(stage(raw_quotes(split_spark, datasets["sample"])))
     assert "Exchange" not in plan
@@ -29,7 +41,26 @@ def test_a_delivered_line_is_parsed_once(split_spark, datasets):
     archive = read_table(split_spark, datasets["sample"], "inbound_files")
     plan = plan_of(read_archived(archive, AGREED_CSV).lines.select("record.*", "problem"))
     assert "Exchange" not in plan
-    assert plan.count("from_csv") == 1
+    assert len(re.findall(r"split\(line#\d+, ,", plan)) == 1
+
+
+def test_the_texts_of_delivered_files_are_not_shuffled(split_spark, inbound):
+    (inbound / "extract.csv").write_text(csv_text(STORY))
+    landing = Landing(split_spark, str(inbound))
+    plan = plan_of(read_delivery(landing, materialize(stamp(landing.files()))).lines)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_the_application_report_joins_the_quotes_once(stored):
+    states = plan_of(application_states(applications(stored), quotes(stored)))
+    assert scans_of_staging(states) == 2 and states.count("Join type") == 1
+    assert scans_of_staging(plan_of(derive_model("application_agg", stored))) == 0
+
+
+def test_the_three_row_by_row_models_are_checked_in_one_scan(split_spark, stored):
+    plan = plan_of(evaluate(standard_rules(split_spark), first_builds(stored)))
+    assert scans_of_staging(plan) == 1
+    assert plan.count("hashpartitioning") <= 5
 
 
 @pytest.mark.parametrize("name", MODELS)
