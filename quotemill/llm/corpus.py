@@ -14,7 +14,8 @@ SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, dataset: str, name: str) -> DataFrame:
-    """The declared columns of one table, in their declared types."""
+    """Those declared columns that the table has, in their declared types."""
     stored = spark.read.parquet(escape_glob(table_path(dataset, name)))
-    declared = (column.split() for column in SCHEMAS[name].split(", "))
-    return stored.select([stored[column].cast(kind) for column, kind in declared])
+    declared = dict(column.split() for column in SCHEMAS[name].split(", "))
+    present = (column for column in declared if column in stored.columns)
+    return stored.select([stored[column].cast(declared[column]) for column in present])

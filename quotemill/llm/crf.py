@@ -1,5 +1,6 @@
 """A linear-chain conditional random field, computed for many sequences at once."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,10 +29,11 @@ class Chains:
         places = first_items[ranges(np.zeros_like(widths), widths)] + steps
         return cls(places, offsets_of(widths)[:-1].tolist(), widths.tolist())
 
-    def links(self) -> list[tuple[slice, slice]]:
+    def links(self, backwards: bool = False) -> Iterator[tuple[slice, slice]]:
         """For each step but the first, the places before it and its own."""
-        steps = zip(self.starts, self.starts[1:], self.widths[1:])
-        return [(slice(last, last + width), slice(own, own + width)) for last, own, width in steps]
+        for step in range(1, len(self.starts))[:: -1 if backwards else 1]:
+            before, own, width = self.starts[step - 1], self.starts[step], self.widths[step]
+            yield slice(before, before + width), slice(own, own + width)
 
 
 def potentials(scores: np.ndarray) -> np.ndarray:
@@ -67,11 +69,11 @@ def _forward_backward(
     # Multiplying by ones puts a row's sum in each of its cells, far faster than a sum by rows.
     ones = np.ones_like(moves)
     emitted = emissions.take(chains.places, axis=0)
-    forward, backward, links = emitted.copy(), np.ones_like(emitted), chains.links()
-    for before, own in links:
+    forward, backward = emitted.copy(), np.ones_like(emitted)
+    for before, own in chains.links():
         reached = forward[before].dot(moves)
         forward[own] *= reached / reached.dot(ones)
-    for before, own in reversed(links):
+    for before, own in chains.links(backwards=True):
         ahead = (emitted[own] * backward[own]).dot(moves.T)
         backward[before] = ahead / ahead.dot(ones)
     return forward, backward, emitted

@@ -72,7 +72,8 @@ def find_leaks(
     Rows equal in id and text count once, and ids may be null.
     """
     leaks = _leaks(docs, benchmark, rules, id_col, text_col)
-    best = F.max_by(F.struct("score", "similarity", "last_word"), F.struct("score", -F.col("last_word"), "similarity"))
+    rank = F.struct("score", -F.col("last_word"), "similarity")
+    best = F.max_by(F.struct("score", "similarity", "last_word"), rank)
     by_pair = leaks.groupBy("key", "item_id").agg(best.alias("best"))
     return by_pair.select(F.col("key.id").alias(id_col), "item_id", "best.*")
 
@@ -156,8 +157,8 @@ def _rare_seeds(texts: DataFrame, seeds: DataFrame, rules: Rules) -> DataFrame:
         return (lists(np.searchsorted(ends, offsets), ngrams[ends]),)
 
     found = annotate(texts.select("text"), F.col("text"), describe, "seeds array<bigint>")
-    counts = found.select(F.explode(F.array_distinct("seeds")).alias("seed")).groupBy("seed").count()
-    counted = materialize(lookup(seeds, counts, ["seed"]).fillna(0, "count"))
+    hits = found.select(F.explode(F.array_distinct("seeds")).alias("seed"))
+    counted = materialize(lookup(seeds, hits.groupBy("seed").count(), ["seed"]).fillna(0, "count"))
     usual = counted.groupBy("item").agg(F.greatest(F.median("count"), F.lit(1)).alias("usual"))
     most = F.greatest(rules.rare_factor * F.col("usual"), F.lit(rules.rare_share * texts.count()))
     rare = lookup(counted, usual, ["item"]).where(F.col("count").between(1, most))

@@ -43,9 +43,9 @@ def extract_main_text(
     placed = lookup(outlines, winners, ["host"]).withColumns(
         {"path": F.coalesce(agreed, "best_path"), "by_consensus": agreed.isNotNull()}
     )
-    extracted = placed.withColumn("text", _text_at(F.col("path")))
+    extracted = placed.withColumn("text", _text_at(F.col("path"))).withColumnRenamed("id", id_col)
     n_chars = F.length("text").cast("bigint").alias("n_chars")
-    return extracted.select(F.col("id").alias(id_col), "url", "text", n_chars, "path", "by_consensus")
+    return extracted.select(id_col, "url", "text", n_chars, "path", "by_consensus")
 
 
 def outline_pages(pages: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def outline_pages(pages: DataFrame) -> DataFrame:
 def winning_paths(
     outlines: DataFrame, min_vote_share: float = MIN_VOTE_SHARE, min_votes: int = MIN_VOTES
 ) -> DataFrame:
-    """Each ``host`` with its ``winners``, most voted first: at most 1 / ``min_vote_share`` paths."""
+    """Each ``host`` with its ``winners``, most voted first: 1 / ``min_vote_share`` at most."""
     ballots = outlines.select("host", "best_path", "html_hash").dropna().distinct()
     votes = ballots.groupBy("host", "best_path").agg(F.count("*").alias("votes"))
     turnout = votes.groupBy("host").agg(F.sum("votes").alias("turnout"))

@@ -34,20 +34,25 @@ _UNREAD = set(
     "title script style template noscript svg canvas iframe object audio video "
     "button select textarea datalist".split()
 )
-_BLOCKS = _CONTAINERS | _FURNITURE | set(
-    "p h1 h2 h3 h4 h5 h6 hgroup ul ol li dl dt dd blockquote pre address figure figcaption "
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_BLOCKS = _CONTAINERS | _FURNITURE | _HEADINGS | set(
+    "p hgroup ul ol li dl dt dd blockquote pre address figure figcaption "
     "caption thead tbody tfoot tr th details summary fieldset legend br hr".split()
 )
 # A start tag ends an open element of these kinds, whose end tags are optional.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_ENDS["tr"] = {"tr", "td", "th"}
+_ENDS = {
+    "li": {"li"},
+    **dict.fromkeys(["dt", "dd"], {"dt", "dd"}),
+    **dict.fromkeys(["td", "th"], {"td", "th"}),
+    "tr": {"tr", "td", "th"},
+}
 
 # Words in class names, ids and roles that mark furniture, and that mark content.
 _FURNITURE_WORDS = set(
     "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar "
     "header masthead banner footer contentinfo sidebar aside complementary widget related "
     "recommended share sharing social notice cookie cookies consent gdpr popup modal dialog "
-    "alertdialog newsletter subscribe signup login ad ads advert adverts advertisement "
+    "alert alertdialog newsletter subscribe signup login ad ads advert adverts advertisement "
     "advertising adsbygoogle sponsor sponsored promo comment comments reply replies disqus".split()
 )
 _CONTENT_WORDS = set("article articlebody content main post entry story".split())
@@ -113,7 +118,9 @@ class _Page:
         if tag in _VOID:
             return
         parent = self._open[-1]
-        names, words, is_hidden = _read_attributes(attributes) if attributes else ((), (), False)
+        names, words, is_hidden = _read_attributes(attributes) if attributes else ((), set(), False)
+        if tag in _HEADINGS:
+            words -= {"header"}
         is_content = tag in ("article", "main") or not _CONTENT_WORDS.isdisjoint(words)
         is_furniture = tag in _FURNITURE or (
             tag not in ("html", "body", "main") and not _FURNITURE_WORDS.isdisjoint(words)
@@ -136,7 +143,8 @@ class _Page:
             self._end_block()
         while self._open_tags[tag] and tag not in ("html", "body"):
             # The end of a misnested <b> or <a> must not end the blocks that were opened within it.
-            if tag not in _BLOCKS and self._open[-1].tag in _CONTAINERS and not self._open[-1].is_unread:
+            innermost = self._open[-1]
+            if tag not in _BLOCKS and innermost.tag in _CONTAINERS and not innermost.is_unread:
                 break
             if self._end_element() == tag:
                 break

@@ -44,8 +44,8 @@ class _Features:
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """The score of each word (rows) in each language (columns)."""
-        by_language = [np.add.reduceat(own.take(self.numbers), self.offsets[:-1]) for own in weights]
-        return np.column_stack(by_language)
+        starts = self.offsets[:-1]
+        return np.column_stack([np.add.reduceat(own.take(self.numbers), starts) for own in weights])
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,10 @@ class LanguageModel:
 
 
 def fit_languages(
-    docs: DataFrame, sample_bytes: int = SAMPLE_BYTES, lang_col: str = "lang", text_col: str = "text"
+    docs: DataFrame,
+    sample_bytes: int = SAMPLE_BYTES,
+    lang_col: str = "lang",
+    text_col: str = "text",
 ) -> LanguageModel:
     """Fit on a sample of about ``sample_bytes`` of whole texts, shared equally by the languages.
 

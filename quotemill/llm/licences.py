@@ -18,7 +18,11 @@ from quotemill.llm.columns import whole_text
 from quotemill.llm.licence_expressions import evaluate, family, leading_expression, licences_in
 
 # Phrases, as lower-case words, with their labels. The base phrases are also counted by themselves.
-BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+BASE_PHRASES = {
+    "cc by": "cc-by",
+    "general public license": "gpl",
+    "all rights reserved": "reserved",
+}
 _NAMED_LICENCES = {
     "mit": "mit",
     "isc": "isc",

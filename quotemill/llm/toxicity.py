@@ -74,7 +74,7 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Windows are flagged from ``threshold`` saved bytes on; ``weights`` make the logistic curve."""
+    """Windows are flagged from ``threshold`` saved bytes on; ``weights`` make the curve."""
 
     dictionaries: Dictionaries
     threshold: int
@@ -134,8 +134,8 @@ def _framed_words(texts: pa.StringArray) -> Iterator[Text]:
     """
     words = plain_words(texts)
     spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    checksums = map(xxh3_64_digest, spellings)
-    framed = np.array([sum_[:3] + word + sum_[3:6] for word, sum_ in zip(spellings, checksums)], object)
+    checked = zip(spellings, map(xxh3_64_digest, spellings))
+    framed = np.array([checksum[:3] + word + checksum[3:6] for word, checksum in checked], object)
     return (framed[words.indexes[start:end]].tolist() for start, end in pairwise(words.offsets))
 
 

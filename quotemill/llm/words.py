@@ -15,7 +15,7 @@ _BEFORE_THE_TEXT = np.uint64(1)
 
 @dataclass(frozen=True)
 class Words:
-    """Text ``t`` consists of ``vocabulary[i]`` for ``i`` in ``indexes[offsets[t]:offsets[t+1]]``."""
+    """All words as ``indexes`` into a ``vocabulary``; each text's lie between two ``offsets``."""
 
     vocabulary: pa.StringArray
     indexes: np.ndarray

@@ -41,7 +41,8 @@ def test_the_alignment_is_the_textbook_one():
     draw = random.Random(1)
     for _ in range(300):
         passage, item = (draw.choices(range(4), k=draw.randrange(25)) for _ in range(2))
-        assert smith_waterman(np.array(passage), np.array(item)) == textbook_alignment(passage, item)
+        found = smith_waterman(np.array(passage), np.array(item))
+        assert found == textbook_alignment(passage, item)
 
 
 def test_leaks_are_those_that_aligning_every_pair_finds(split_spark):

@@ -10,20 +10,20 @@ from quotemill.operators.reshape import local_table
 from tests.llm.prose import by_id, sentence
 from tests.support import assert_same_rows, sample_dataset
 
-ONE, TWO, CHATTER = sentence(1, 30), sentence(2, 25), sentence(3, 200)
+ONE, TWO, TALK = sentence(1, 30), sentence(2, 25), sentence(3, 200)
 BODY = f"<p>{ONE}</p><p>{TWO}</p>"
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(9))
 
 LAYOUTS = [
-    f"<header><h1>Site</h1></header><nav>x</nav><article>{BODY}</article><footer>{CHATTER}</footer>",
-    f'<div id="sideBar"><p>{CHATTER}</div><div class="x1">{BODY}</div><div class="cookie-bar">x</div>',
-    f'<main><article>{BODY}</article><section id="comments"><article>{CHATTER}</article></section>',
+    f"<header><h1>Site</h1></header><nav>x</nav><article>{BODY}</article><footer>{TALK}</footer>",
+    f'<div id="sideBar"><p>{TALK}</div><div class="x1">{BODY}</div><div class="cookie-bar">x</div>',
+    f'<main><article>{BODY}</article><section id="comments"><article>{TALK}</article></section>',
     f'<article><p>{ONE}<div class="ad-slot">x</div><aside>x</aside><form>x</form><p>{TWO}</article>',
     f'<body class="has-sidebar"><form><div class="content">{BODY}</div><input></form>',
     f'<div class="layout sidebar-left"><main>{BODY}</main><div>x</div></div>',
     f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<td>Small print</table>",
     f"<div><ul>{LINKS}</ul></div><div>{BODY}<ul>{LINKS}</ul></div><div>Small print</div>",
-    f'<div class="part">{ONE}</div><div class="promo">{CHATTER}</div><div class="part">{TWO}</div>',
+    f'<div class="part">{ONE}</div><div class="promo">{TALK}</div><div class="part">{TWO}</div>',
     f"<article><section>{ONE}</section><section><div>{TWO}</div></section></article>",
     f'<title>x</title><style>p {{}}</style>{ONE}<script>"</p><p>x"</script><!-- <p>x --><br>{TWO}',
     f'<p>{ONE}<span hidden>x</span><button>x</button><p style="display: none">x<p>{TWO}',
@@ -44,14 +44,16 @@ def templated(number: int, article: str, teasers: str) -> str:
 
 
 def test_every_layout_gives_just_its_article(spark):
-    found = by_id(extract_main_text(page_table(spark, [(n, None, h) for n, h in enumerate(LAYOUTS)])), "page_id")
+    pages = page_table(spark, [(number, None, page) for number, page in enumerate(LAYOUTS)])
+    found = by_id(extract_main_text(pages), "page_id")
     wrong = {n: row["text"] for n, row in found.items() if row["text"] != f"{ONE}\n{TWO}"}
     assert not wrong
 
 
 def test_references_white_space_and_missing_html_have_defined_results(spark):
     cases = {
-        "<p> a&amp;amp;b &eacute;&#x1F600;&#65;\n\t<i>c</i>d&nbsp; </p><p> </p><li>e": "a&amp;b é😀A cd\ne",
+        "<p>a&amp;amp;b &eacute;&#x1F600;&#65;": "a&amp;b é😀A",
+        "<p> a\n\t<i>b</i>c&nbsp; </p><p> </p><li>d<h2 class=sub-header>e": "a bc\nd\ne",
         "<article><h1>Title</h1><div class=text>a &lt; b < c": "Title\na < b < c",
         f"<p>&#{'9' * 5_000};": "�",
         "<![bogus]><p>kept</p><a href='open": "kept",

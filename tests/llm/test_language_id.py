@@ -31,7 +31,8 @@ def test_forward_backward_equals_summing_over_all_labellings():
     for start, end in pairwise(offsets):
         items = np.arange(start, end)
         paths = np.array(list(product(range(3), repeat=end - start)), int)
-        weights = np.exp(scores[items, paths].sum(1) + transitions[paths[:, :-1], paths[:, 1:]].sum(1))
+        steps = transitions[paths[:, :-1], paths[:, 1:]]
+        weights = np.exp(scores[items, paths].sum(1) + steps.sum(1))
         for path, chance in zip(paths, weights / weights.sum()):
             marginals[items, path] += chance
             np.add.at(moves, (path[:-1], path[1:]), chance)

@@ -16,7 +16,8 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
         content, removed = (text or "").encode(), set()
         for start, end in Chunking().spans(content):
             if content[start:end] in seen:
-                removed.update(range(content.count(b"\n", 0, start), content.count(b"\n", 0, end) + 1))
+                first, last = (content.count(b"\n", 0, place) for place in (start, end))
+                removed.update(range(first, last + 1))
             seen.add(content[start:end])
         kept = [line for at, line in enumerate((text or "").split("\n")) if at not in removed]
         result.append((doc_id, text and "\n".join(kept), len(removed)))
@@ -70,7 +71,7 @@ def test_passages_and_long_paragraphs_go_but_a_common_short_line_stays(spark):
         4: [*lines(8, 2), "Read more"],
     }
     docs = text_table(spark, [(doc_id, "\n".join(own)) for doc_id, own in texts.items()])
-    left = {key: row["text"].split("\n") for key, row in by_id(remove_repeated_chunks(docs)).items()}
+    left = {row.doc_id: row.text.split("\n") for row in remove_repeated_chunks(docs).collect()}
     assert (left[1], left[4]) == (texts[1], texts[4])
     assert [line for line in left[2] if line not in PASSAGE] == lines(4, 4) + lines(5, 2)
     assert len(set(left[2]) & set(PASSAGE)) <= 4

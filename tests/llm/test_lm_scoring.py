@@ -39,7 +39,8 @@ class Counts:
     def estimate(self, event: list[tuple], vocabulary: int) -> tuple[tuple, list[float]]:
         seen = [ngram for ngram in event if self.contexts[ngram[:-1]]]
         bucket = len(seen), self.contexts[seen[-1][:-1]].bit_length()
-        return bucket, [1 / (vocabulary + 1), *(self.ngrams[n] / self.contexts[n[:-1]] for n in seen)]
+        likeliest = (self.ngrams[ngram] / self.contexts[ngram[:-1]] for ngram in seen)
+        return bucket, [1 / (vocabulary + 1), *likeliest]
 
 
 def chained_corpus() -> list[tuple]:
@@ -71,7 +72,8 @@ def test_counts_and_base_scores_are_exact(scores):
 def test_scores_are_those_of_deleted_interpolation_by_hand(spark, scores):
     docs = text_table(spark, chained_corpus()).where(is_training())
     is_deleted = F.pmod(F.xxhash64("doc_id", "text"), F.lit(10)) == 0
-    deleted, kept = ([row.text for row in docs.where(c).collect()] for c in (is_deleted, ~is_deleted))
+    deleted = [row.text for row in docs.where(is_deleted).collect()]
+    kept = [row.text for row in docs.where(~is_deleted).collect()]
     in_kept, in_training = Counts(kept), Counts(kept + deleted)
     vocabulary = sum(len(ngram) == 1 for ngram in in_training.ngrams)
     by_bucket = defaultdict(list)

@@ -10,6 +10,7 @@ from quotemill.llm.corpus import SCHEMAS
 from quotemill.llm.sentence_pieces import decode, load_model
 from quotemill.operators.reshape import local_table
 from tests.llm.prose import SYLLABLES, by_id, document_table, lines, sentence
+from tests.llm.test_simhash import fingerprint
 
 QUESTION = sentence("question", 30)
 CLEAN = {n: ("\n".join(lines(n, 8, lang)), lang) for n, lang in enumerate([*SYLLABLES] * 10)}
@@ -50,7 +51,8 @@ def test_the_decontamination_report_has_every_document(spark, dataset):
 
 def test_the_near_copy_report_writes_fingerprints_in_hexadecimal(spark, dataset):
     found = by_id(queries.simhash_dedup(spark, dataset))
-    assert all(f"{int(row['fingerprint'], 16):016x}" == row["fingerprint"] for row in found.values())
+    for doc_id, (text, _) in CLEAN.items():
+        assert found[doc_id]["fingerprint"] == f"{fingerprint(text):016x}"
     copies = {key: row["component_id"] for key, row in found.items() if row["component_id"] != key}
     assert copies == {102: 0, 103: 3}
 

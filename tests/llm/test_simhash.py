@@ -56,7 +56,7 @@ def test_links_connect_what_all_pairs_within_the_distance_do(spark, segments, ti
         centre = draw.getrandbits(64)
         flips = (draw.sample(range(64), draw.randrange(1, 6)) for _ in range(size - 1))
         values |= {centre, *(centre ^ sum(1 << bit for bit in bits) for bits in flips)}
-    near = [map(signed, pair) for pair in combinations(values, 2) if int.bit_count(pair[0] ^ pair[1]) <= 4]
+    near = [(signed(a), signed(b)) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= 4]
     nodes = list(map(signed, values))
 
     table = local_table(spark, [(node,) for node in nodes], "fingerprint bigint")
@@ -88,5 +88,5 @@ def test_exactly_one_row_of_each_group_stays(spark):
         (9, None, "g"),
         (10, " ", "h"),
     ]
-    kept = drop_near_duplicates(local_table(spark, rows, "doc_id bigint, text string, count string"))
-    assert_same_rows(kept, [rows[at] for at in (1, 4, 6, 7, 8)])
+    docs = local_table(spark, rows, "doc_id bigint, text string, count string")
+    assert_same_rows(drop_near_duplicates(docs), [rows[at] for at in (1, 4, 6, 7, 8)])

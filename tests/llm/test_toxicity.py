@@ -57,5 +57,6 @@ def test_held_out_documents_of_the_sample_are_classified_well(spark):
     dataset = sample_dataset("sf0.1")
     scored = queries.toxicity(spark, dataset).where("held_out")
     judged = scored.join(read_corpus_table(spark, dataset, "labels"), "doc_id")
-    hits, flagged, toxic = judged.agg(*map(F.sum, [F.expr("toxic * predicted"), "predicted", "toxic"])).first()
+    totals = map(F.sum, [F.expr("toxic * predicted"), "predicted", "toxic"])
+    hits, flagged, toxic = judged.agg(*totals).first()
     assert hits / flagged > 0.9 and hits / toxic > 0.85
