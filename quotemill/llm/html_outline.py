@@ -9,6 +9,8 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from operator import sub
+from typing import NamedTuple
 
 # One piece of a page. Every branch consumes what it looks at, so broken markup takes linear time.
 _TOKEN = re.compile(
@@ -47,7 +49,7 @@ _ENDS = {
     "tr": {"tr", "td", "th"},
 }
 
-# Words in class names, ids and roles that mark furniture, and that mark content.
+# Words in class names, ids and roles that mark furniture.
 _FURNITURE_WORDS = set(
     "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar "
     "header masthead banner footer contentinfo sidebar aside complementary widget related "
@@ -55,35 +57,49 @@ _FURNITURE_WORDS = set(
     "alert alertdialog newsletter subscribe signup login ad ads advert adverts advertisement "
     "advertising adsbygoogle sponsor sponsored promo comment comments reply replies disqus".split()
 )
-_CONTENT_WORDS = set("article articlebody content main post entry story".split())
+# Tags and such words that mark content, and what they multiply a container's score by.
+_CONTENT_WORDS = {
+    **dict.fromkeys(["article", "articlebody", "post", "entry", "story"], 1.75),
+    **dict.fromkeys(["content", "main"], 1.3),
+}
 # Class names that describe the page's state or topic, not the element.
 _INCIDENTAL_NAME = re.compile(r"(has|with|without|no|is|js|tag|category|author)[-_]", re.I)
+_NUMBER_AND_REST = re.compile(r"\d.*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 _PATH_STEPS = 8
 # The share of a container's text that counts for the one around it.
 _DECAY = 0.6
-# What a container's score is multiplied by if it is marked as content, holds the page's heading,
-# or stands inside furniture.
-_IF_CONTENT, _IF_HEADED, _IF_IN_FURNITURE = 1.75, 1.75, 0.02
+# What a container's score is multiplied by if it has the page's headline, or stands in furniture.
+_IF_HEADED, _IF_IN_FURNITURE = 1.75, 0.02
 # A list or box is a menu if it has this many links and they hold this share of its text.
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 
 
+class _Totals(NamedTuple):
+    """How much a page has so far; all but the blocks count only outside furniture."""
+
+    blocks: int = 0
+    characters: int = 0
+    linked_characters: int = 0
+    links: int = 0
+
+
 @dataclass(slots=True)
 class _Element:
-    """An open element. ``marks`` holds the page's running totals at its start."""
+    """An open element. The fields from ``steps`` on are used for containers only."""
 
     tag: str
     zone: int = 0
     is_unread: bool = False
-    is_content: bool = False
-    marks: tuple[int, int, int, int, int] = (0, 0, 0, 0, 0)
+    totals_before: _Totals = _Totals()
     steps: tuple[str, ...] = ()
     depth: int = 0
+    factor: float = 1.0
     weight: float = 0.0
-    children: dict[str, int] = field(default_factory=dict)
+    headline: int = 0
+    children: dict[str, dict] = field(default_factory=dict)
 
 
 def outline(html: str) -> tuple[list[tuple], list[tuple]]:
@@ -108,7 +124,7 @@ class _Page:
         self._open, self._open_tags = [_Element("")], Counter()
         self._open_containers = self._open[:]
         self._pending = []
-        self._zones = self._characters = self._linked = self._links = self._headings = 0
+        self._zones = self._characters = self._linked_characters = self._links = 0
 
     def start_tag(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -117,24 +133,20 @@ class _Page:
             self.end_tag(tag)
         if tag in _VOID:
             return
-        parent = self._open[-1]
         names, words, is_hidden = _read_attributes(attributes) if attributes else ((), set(), False)
-        if tag in _HEADINGS:
-            words -= {"header"}
-        is_content = tag in ("article", "main") or not _CONTENT_WORDS.isdisjoint(words)
-        is_furniture = tag in _FURNITURE or (
-            tag not in ("html", "body", "main") and not _FURNITURE_WORDS.isdisjoint(words)
-        )
+        is_furniture = _is_furniture(tag, words)
         is_unread = tag in _UNREAD or is_hidden or (is_furniture and tag not in _BLOCKS)
-        element = _Element(tag, parent.zone, parent.is_unread or is_unread, marks=self._totals())
-        element.is_content = is_content and not is_furniture
+        parent, outer = self._open[-1], self._open_containers[-1]
+        element = _Element(tag, parent.zone, parent.is_unread or is_unread, self._totals())
         if is_furniture:
             element.zone = self._new_zone()
+        elif (outer.tag, parent.tag, tag) == ("article", "header", "h1"):
+            element.zone = outer.zone
+        elif tag in _CONTAINERS:
+            element.factor = max(_CONTENT_WORDS.get(word, 1) for word in (tag, *words))
         if tag in _CONTAINERS:
             self._place(element, names)
-        if not element.zone and not element.is_unread:
-            self._links += tag == "a"
-            self._headings += tag == "h1"
+        self._links += tag == "a" and not element.zone and not element.is_unread
         self._open.append(element)
         self._open_tags[tag] += 1
 
@@ -157,29 +169,34 @@ class _Page:
         size, is_link = len(text.strip()), self._open_tags["a"] > 0
         if not element.zone:
             self._characters += size
-            self._linked += size * is_link
-        if element.zone == self._open_containers[-1].zone and not is_link:
-            self._open_containers[-1].weight += size
+            self._linked_characters += size * is_link
+        if element.zone == (container := self._open_containers[-1]).zone:
+            container.weight += 0 if is_link else size
+            container.headline += size if self._open_tags["h1"] else 0
 
     def close(self) -> None:
         self._end_block()
         while self._open:
             self._end_element()
 
-    def _totals(self) -> tuple[int, int, int, int, int]:
-        return len(self.blocks), self._characters, self._linked, self._links, self._headings
+    def _totals(self) -> _Totals:
+        return _Totals(len(self.blocks), self._characters, self._linked_characters, self._links)
 
     def _new_zone(self) -> int:
         self._zones += 1
         return self._zones
 
     def _place(self, container: _Element, names: tuple[str, ...]) -> None:
-        """Give a container its path. Unnamed boxes are told apart by their order."""
+        """Give a container its path, without the numbers that differ from page to page.
+
+        Siblings that differ only in such numbers, or have no name, are told apart by their order.
+        """
         outer = self._open_containers[-1]
-        step = container.tag + "".join(names)
-        if step in ("div", "td", "table"):
-            outer.children[step] = outer.children.get(step, 0) + 1
-            step += f"[{outer.children[step]}]"
+        step = container.tag + "".join(sorted({_NUMBER_AND_REST.sub("", name) for name in names}))
+        if container.tag not in ("section", "article"):
+            variants = outer.children.setdefault(step, {})
+            place = variants.setdefault(names or len(variants), len(variants) + 1)
+            step += f"[{place}]" if place > 1 else ""
         container.steps, container.depth = (*outer.steps, step)[-_PATH_STEPS:], outer.depth + 1
         self._open_containers.append(container)
 
@@ -205,33 +222,43 @@ class _Page:
         element = self._open.pop()
         self._open_tags[element.tag] -= 1
         if element.tag in ("ul", "ol", "div", "td") and self._is_menu(element):
-            first, zone = element.marks[0], self._new_zone()
+            first, zone = element.totals_before.blocks, self._new_zone()
             self.blocks[first:] = [(zone, text) for _, text in self.blocks[first:]]
-            _, self._characters, self._linked, self._links, _ = element.marks
+            _, self._characters, self._linked_characters, self._links = element.totals_before
             element.weight = 0
         if element is self._open_containers[-1]:
             self._end_container(self._open_containers.pop())
         return element.tag
 
     def _is_menu(self, element: _Element) -> bool:
-        _, characters, linked, links, _ = (a - b for a, b in zip(self._totals(), element.marks))
+        _, characters, linked, links = map(sub, self._totals(), element.totals_before)
         return links >= _MENU_LINKS and linked >= _MENU_LINK_SHARE * characters
 
     def _end_container(self, container: _Element) -> None:
-        if self._open_containers and self._open_containers[-1].zone == container.zone:
-            self._open_containers[-1].weight += _DECAY * container.weight
-        if container.is_unread or (container.zone and not container.is_content):
+        if self._open_containers and (outer := self._open_containers[-1]).zone == container.zone:
+            outer.weight += _DECAY * container.weight
+            # A headline belongs to the innermost container that has clearly more than it.
+            if container.weight < 3 * container.headline:
+                outer.headline += container.headline
+        if container.is_unread or (container.zone and container.factor == 1):
             return
-        first, *_, headings_before = container.marks
-        is_headed = self._headings > headings_before and container.tag not in ("", "html", "body")
-        score = container.weight * (_IF_CONTENT if container.is_content else 1)
-        score *= (_IF_HEADED if is_headed else 1) * (_IF_IN_FURNITURE if container.zone else 1)
+        score = container.weight * container.factor * (_IF_IN_FURNITURE if container.zone else 1)
+        if container.headline and container.tag not in ("", "html", "body"):
+            score *= _IF_HEADED
         path = f"{container.depth}:{'>'.join(container.steps)}"
+        first = container.totals_before.blocks
         self.containers.append((path, score, container.zone, first, len(self.blocks) - first))
 
 
+def _is_furniture(tag: str, words: set[str]) -> bool:
+    if tag in ("html", "body", "main"):
+        return False
+    telling = words - {"header"} if tag in _HEADINGS else words
+    return tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(telling)
+
+
 def _read_attributes(attributes: str) -> tuple[tuple[str, ...], set[str], bool]:
-    """An element's names without their numbers, the words in them, and whether it is hidden."""
+    """An element's classes and id, the words that describe it, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = [f".{name}" for name in values.get("class", "").split()]
     names += [f"#{name}" for name in values.get("id", "").split()]
@@ -242,6 +269,5 @@ def _read_attributes(attributes: str) -> tuple[tuple[str, ...], set[str], bool]:
         or values.get("aria-hidden") == "true"
         or _HIDING_STYLE.search(values.get("style", "")) is not None
     )
-    general = sorted({re.sub(r"\d.*", "", name) for name in names})
     words = _NAME_WORD.findall(f"{described} {described.lower()}")
-    return tuple(general), set(map(str.lower, words)), is_hidden
+    return tuple(names), set(map(str.lower, words)), is_hidden

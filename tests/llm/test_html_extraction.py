@@ -24,6 +24,7 @@ LAYOUTS = [
     f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<td>Small print</table>",
     f"<div><ul>{LINKS}</ul></div><div>{BODY}<ul>{LINKS}</ul></div><div>Small print</div>",
     f'<div class="part">{ONE}</div><div class="promo">{TALK}</div><div class="part">{TWO}</div>',
+    f'<div class="col-3">Teaser</div><div class="col-9">{BODY}</div><div class="col-2">x</div>',
     f"<article><section>{ONE}</section><section><div>{TWO}</div></section></article>",
     f'<title>x</title><style>p {{}}</style>{ONE}<script>"</p><p>x"</script><!-- <p>x --><br>{TWO}',
     f'<p>{ONE}<span hidden>x</span><button>x</button><p style="display: none">x<p>{TWO}',
@@ -55,6 +56,8 @@ def test_references_white_space_and_missing_html_have_defined_results(spark):
         "<p>a&amp;amp;b &eacute;&#x1F600;&#65;": "a&amp;b é😀A",
         "<p> a\n\t<i>b</i>c&nbsp; </p><p> </p><li>d<h2 class=sub-header>e": "a bc\nd\ne",
         "<article><h1>Title</h1><div class=text>a &lt; b < c": "Title\na < b < c",
+        "<article><header><h1>Title</h1>By someone</header>Text": "Title\nText",
+        f"<div><div><h1>Title</h1>{ONE}</div><div><div>{ONE}</div><div>{TWO}": f"Title\n{ONE}",
         f"<p>&#{'9' * 5_000};": "�",
         "<![bogus]><p>kept</p><a href='open": "kept",
         "<nav>Home</nav><article></article><footer>End</footer>": "",
