@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm import crf
-from quotemill.llm.batches import annotate, lists, offsets_of, ranges, run_sums
+from quotemill.llm.batches import SLICE_BYTES, annotate, lists, offsets_of, ranges, run_sums
 from quotemill.llm.columns import unused_name, whole_text
 from quotemill.llm.sampling import sample_by_label
 from quotemill.llm.words import Words, ngram_hashes, plain_words
@@ -57,6 +57,11 @@ class LanguageModel:
     weights: np.ndarray
     transitions: np.ndarray
 
+    @property
+    def slice_bytes(self) -> int:
+        """Every word has weights for every language, so more languages take smaller slices."""
+        return SLICE_BYTES // (1 + len(self.languages) // 8)
+
     def describe(self, texts: pa.StringArray) -> tuple:
         """Each text's language, the expected share of its words in that, and its spans."""
         words = _lettered_words(texts)
@@ -109,7 +114,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
         "lang_pred string, score double, "
         "spans array<struct<lang string, first_word bigint, n_words bigint>>"
     )
-    return annotate(docs, whole_text(text_col), model.describe, columns)
+    return annotate(docs, whole_text(text_col), model.describe, columns, model.slice_bytes)
 
 
 def keep_identified(
@@ -121,10 +126,12 @@ def keep_identified(
     """
     if not model.languages:
         return docs.where(whole_text(text_col).rlike(r"\p{L}"))
+
+    def score_only(texts: pa.StringArray) -> tuple:
+        return model.describe(texts)[1:2]
+
     score = unused_name("score")
-    scored = annotate(
-        docs, whole_text(text_col), lambda texts: model.describe(texts)[1:2], f"{score} double"
-    )
+    scored = annotate(docs, whole_text(text_col), score_only, f"{score} double", model.slice_bytes)
     return scored.where((F.col(score) >= min_score) & (F.col(score) > 0)).drop(score)
 
 
