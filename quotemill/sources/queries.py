@@ -64,7 +64,7 @@ def load_any_csv(spark: SparkSession, dataset: str) -> DataFrame:
             load_typed(loader, read_delivery(landing, of_day, ANY_COLUMNS))
         return cells_of(loader.raw.read()).withColumn("folder", F.lit(folder))
 
-    folders = archive.select("folder").distinct().toLocalIterator()
+    folders = sorted(archive.select("folder").distinct().collect())
     loads = [partial(load_folder, number, folder) for number, (folder,) in enumerate(folders)]
     no_cells = local_table(spark, [], f"folder string, {CELL_SCHEMA}")
     return union_all([no_cells, *side_by_side(spark, loads)])
