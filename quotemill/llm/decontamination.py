@@ -8,7 +8,6 @@ to cut out the passages. The benchmark stays a table. Tasks get only a Bloom fil
 whose size is bounded and whose false hits the joins remove.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise

@@ -27,8 +27,8 @@ ODD_TEXTS = [
     "One TWO three",
     "12 34 !? 5.6",
     "ÉCOLE école İi ẞ ǅ",
-    "no break wide\u0085next line\x1cfile",
-    "nul\x00byte ￿ \U0001f600 日本語のテキスト é",
+    "no\u00a0break\u2003wide\u0085next\u2028line\x1cfile",
+    "nul\x00byte \uffff \U0001f600 日本語のテキスト e\u0301",
     "a a a a a a a a",
     "same line\nsame line\nsame line\r\n \nsame line",
     "  two  spaces   and a tail  ",

@@ -18,7 +18,7 @@ LAYOUTS = [
     f"<header><h1>Site</h1></header><nav>x</nav><article>{BODY}</article><footer>{TALK}</footer>",
     f'<div id="sideBar"><p>{TALK}</div><div class="x1">{BODY}</div><div class="cookie-bar">x</div>',
     f'<main><article>{BODY}</article><section id="comments"><article>{TALK}</article></section>',
-    f'<article><p>{ONE}<div class="ad-slot">x</div><aside>x</aside><form>x</form><p>{TWO}</article>',
+    f'<article><p>{ONE}<div class="ad-slot">x</div><aside>x</aside><form>x</form><p>{TWO}',
     f'<body class="has-sidebar"><form><div class="content">{BODY}</div><input></form>',
     f'<div class="layout sidebar-left"><main>{BODY}</main><div>x</div></div>',
     f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}<td>Small print</table>",
@@ -58,7 +58,7 @@ def test_references_white_space_and_missing_html_have_defined_results(spark):
         "<article><h1>Title</h1><div class=text>a &lt; b < c": "Title\na < b < c",
         "<article><header><h1>Title</h1>By someone</header>Text": "Title\nText",
         f"<div><div><h1>Title</h1>{ONE}</div><div><div>{ONE}</div><div>{TWO}": f"Title\n{ONE}",
-        f"<p>&#{'9' * 5_000};": "�",
+        f"<p>&#{'9' * 5_000};": "\ufffd",
         "<![bogus]><p>kept</p><a href='open": "kept",
         "<nav>Home</nav><article></article><footer>End</footer>": "",
         "": "",

@@ -56,7 +56,7 @@ def test_the_words_of_a_mixed_text_get_their_own_languages(spark, model):
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
-    texts = [None, "", " \n", "12 ?! ½ ́", "x", "日本語", "1a"]
+    texts = [None, "", " \n", "12 ?! ½ \u0301", "x", "日本語", "1a"]
     found = by_id(identify_languages(text_table(spark, list(enumerate(texts))), model))
     assert [(found[n]["lang_pred"], found[n]["score"]) for n in range(4)] == [("und", 0)] * 4
     assert all(found[n]["lang_pred"] in SYLLABLES and 0 < found[n]["score"] <= 1 for n in (4, 5, 6))

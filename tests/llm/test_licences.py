@@ -51,7 +51,7 @@ def brute_force(text: str | None) -> tuple:
 def test_base_phrases_are_found_where_brute_force_finds_them(spark):
     draw = random.Random(1)
     parts = ["cc", "CC", "by", "byé", "general public", "License", "all rights", "reserved", "x"]
-    gaps = [" ", "-", "_", "\n", "\x00", " ", "", ", "]
+    gaps = [" ", "-", "_", "\n", "\x00", "\u00a0", "", ", "]
     texts = ["".join(draw.choice(own) for own in [parts, gaps] * n) for n in range(200)]
     texts += [*ODD_TEXTS, *NOTICES, f"{sentence(1, 100_000)} cc by cc by"]
     scanned = scan_licences(text_table(spark, list(enumerate(texts))))

@@ -4,7 +4,7 @@ import random
 
 from quotemill.llm import line_dedup
 from quotemill.llm.line_dedup import Chunking, remove_repeated_chunks
-from tests.llm.prose import ODD_TEXTS, by_id, lines, sentence, text_table
+from tests.llm.prose import ODD_TEXTS, lines, sentence, text_table
 from tests.support import assert_same_rows, plan_of
 
 PASSAGE = lines("passage", 30)

@@ -85,5 +85,5 @@ def test_ids_that_spell_nothing_or_no_character_are_decoded_without_error(spark)
     the, broken = model.ids[" the"], model.byte_ids[0xC3]
     rows = [(1, None), (2, []), (3, [1, the, None, -5, 99_999, the, 0, 2]), (4, [broken, the])]
     decoded = decode(local_table(spark, rows, "doc_id int, token_ids array<int>"), model)
-    expected = [(1, None), (2, ""), (3, "the the"), (4, "� the")]
+    expected = [(1, None), (2, ""), (3, "the the"), (4, "\ufffd the")]
     assert_same_rows(decoded.select("doc_id", "text"), expected)
