@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -14,6 +14,17 @@ from quotemill.llm.columns import unused_name
 # A task's working memory is a small multiple of this, or of the longest text if that is longer.
 SLICE_BYTES = 4 << 20
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "15m"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in smaller batches than Spark would, unless the session names a size.
+
+    A batch is held several times over, and outside the heap that an executor is sized by.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def slices(rows: pa.Array | pa.RecordBatch, most_bytes: int = SLICE_BYTES) -> Iterator:
     """Consecutive slices of the rows; only a single row may be larger than ``most_bytes``."""
@@ -23,6 +34,8 @@ def slices(rows: pa.Array | pa.RecordBatch, most_bytes: int = SLICE_BYTES) -> It
         yield from slices(rows[middle:], most_bytes)
     elif len(rows):
         yield rows
+        # Workers outlive their tasks, and Arrow would keep the most that any slice has needed.
+        pa.default_memory_pool().release_unused()
 
 
 def annotate(
@@ -36,6 +49,7 @@ def annotate(
 
     Only ``value`` leaves the JVM, and nothing is shuffled.
     """
+    limit_batches(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_type(schema))
 

@@ -10,9 +10,9 @@ impossible unless merging leaves its piece and the one before it apart. Exactly
 character remains, and it is the one that merging gives.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property, lru_cache
 from math import inf
 
 from sentencepiece import SentencePieceProcessor
@@ -20,6 +20,7 @@ from sentencepiece import SentencePieceProcessor
 WORD_MARK = "▁"
 # What an unknown character scores below the worst piece, as in SentencePiece.
 _UNKNOWN_PENALTY = 10
+_REMEMBERED_ANSWERS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -61,10 +62,19 @@ class PieceModel:
             marks_first_word=model.normalize("a") != "a",
         )
 
+    @cached_property
+    def lattice(self) -> tuple[Callable, Callable]:
+        """``_automaton`` and ``_merge_test``, which remember their latest answers."""
+        remembering = lru_cache(_REMEMBERED_ANSWERS)
+        return remembering(_automaton(self)), remembering(_merge_test(self.scores))
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "lattice"}
+
 
 def encode_sorted(model: PieceModel, words: Iterable[str]) -> Iterator[list[int]]:
     """The ids of each word. Any order gives the same; sorted words share the most work."""
-    advance, stay_apart = cache(_automaton(model)), cache(_merge_test(model.scores))
+    advance, stay_apart = model.lattice
     is_bpe = model.is_bpe
     # The path from the trie's root. For each prefix: the automaton's state, the forward score,
     # and the last step of the best path as its piece, its ids and the column that it starts from.
@@ -102,28 +112,35 @@ def _best_path(column: tuple) -> list[int]:
     return backwards[::-1]
 
 
-def _automaton(model: PieceModel):
+def _automaton(model: PieceModel) -> Callable[[str, str], tuple[str, list[tuple]]]:
     """A function from a state and a character to the next state and the steps that end there.
 
-    A state is the longest end of the characters so far that some piece starts with. A step is
-    (length, piece, ids, score); the longest comes first, and so wins a tie.
+    A state is the longest end of the characters so far that some piece starts with, or else the
+    last one. A step is (length, piece, ids, score); the longest comes first, and so wins a tie.
     """
-    beginnings = {piece[:length] for piece in model.ids for length in range(len(piece) + 1)}
-    unknown_score = min(model.scores.values()) - _UNKNOWN_PENALTY
+    ids, scores, byte_ids = model.ids, model.scores, model.byte_ids
+    beginnings = {piece[:length] for piece in ids for length in range(1, len(piece) + 1)}
+    unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
+
+    @cache
+    def arrive(state: str) -> tuple[str, list[tuple]]:
+        pieces = [state[start:] for start in range(len(state)) if state[start:] in ids]
+        steps = [(len(piece), piece, (ids[piece],), scores[piece]) for piece in pieces]
+        if state[-1] not in ids:
+            as_bytes = tuple(byte_ids[byte] for byte in state[-1].encode())
+            steps.append((1, state[-1], as_bytes, unknown_score))
+        return state, steps
 
     def advance(state: str, character: str) -> tuple[str, list[tuple]]:
-        endings = [(state + character)[start:] for start in range(len(state) + 2)]
-        pieces = [ending for ending in endings if ending in model.ids]
-        steps = [(len(piece), piece, (model.ids[piece],), model.scores[piece]) for piece in pieces]
-        if character not in model.ids:
-            as_bytes = tuple(model.byte_ids[byte] for byte in character.encode())
-            steps.append((1, character, as_bytes, unknown_score))
-        return next(ending for ending in endings if ending in beginnings), steps
+        state += character
+        while len(state) > 1 and state not in beginnings:
+            state = state[1:]
+        return arrive(state)
 
     return advance
 
 
-def _merge_test(scores: dict[str, float]):
+def _merge_test(scores: dict[str, float]) -> Callable[[str, str], bool]:
     """A function that tells whether merging the characters of two pieces gives just these two."""
 
     @cache
