@@ -62,14 +62,15 @@ def drop_near_duplicates(
     key, place = unused_name("key"), unused_name("place")
     members = _members(docs, shingle_words, max_distance, id_col, text_col)
     counted = members.groupBy("root", "key").count()
-    least = counted.groupBy("root").agg(F.min(F.struct("key", "count")).alias("least"))
-    keepers = materialize(least.select(F.col("least.key").alias(key), "least.count"))
+    keepers = members.groupBy("root").agg(F.min("key").alias("keeper"))
+    stays = F.col("key") == F.col("keeper")
+    # Most rows stay and are the only ones with their key, so it is the others that are listed.
+    listed = lookup(counted, keepers, ["root"]).where(~stays | (F.col("count") > 1))
+    listed = materialize(listed.select(F.col("key").alias(key), stays.alias("stays")))
 
     keyed = docs.withColumn(key, document_key(id_col, text_col))
-    single, repeated = (
-        lookup(keyed, keepers.where(condition).select(key), [key], "left_semi")
-        for condition in (F.col("count") == 1, F.col("count") > 1)
-    )
+    single = lookup(keyed, listed.select(key), [key], "left_anti")
+    repeated = lookup(keyed, listed.where("stays").select(key), [key], "left_semi")
     repeated = repeated.withColumn(place, F.to_json(F.struct("*")))
     ranked = repeated.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(place)))
     return single.union(ranked.where(F.col(place) == 1).drop(place)).drop(key)
