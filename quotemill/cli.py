@@ -15,6 +15,7 @@ from quotemill.operators.incremental import FLOOR
 from quotemill.plans import restaging, upkeep
 from quotemill.plans.build import Build
 from quotemill.plans.daily import DailyJob, refresh
+from quotemill.plans.lineage import store_lineage
 from quotemill.plans.reports import REPORTS, run_report
 from quotemill.quality.checks import CheckReport, check_warehouse
 from quotemill.session import build_session
@@ -121,6 +122,12 @@ def report(warehouse: Warehouse, settings: Settings, arguments: Namespace) -> bo
     return True
 
 
+def trace(warehouse: Warehouse, _: Settings, arguments: Namespace) -> bool:
+    """Store where daily runs by day drop or replace each delivered line, and count the fates."""
+    store_lineage(warehouse, arguments.inbound).groupBy("fate").count().orderBy("fate").show()
+    return True
+
+
 def status(warehouse: Warehouse, settings: Settings, _: Namespace) -> bool:
     """List every table with its version and its rows, and each model with what it is built from."""
     inputs = {model.table: model.inputs for model in settings.all_models().values()}
@@ -227,6 +234,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("names", nargs="+", choices=REPORTS, metavar="NAME", help="%(choices)s")
     options.add_argument("--day", type=date.fromisoformat, help="the report date (default: today)")
 
+    add(trace).add_argument("inbound", help="the folder that senders deliver to")
     add(status)
 
     options = add(sql)

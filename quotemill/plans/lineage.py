@@ -14,14 +14,25 @@ from quotemill.models import staging
 from quotemill.models.structured import RECENCY
 from quotemill.operators.joins import lookup
 from quotemill.operators.reshape import union_all
-from quotemill.sources.delivery import Delivery
-from quotemill.storage.scratch import materialize
+from quotemill.sources.delivery import Delivery, read_delivery
+from quotemill.sources.landing import Landing
+from quotemill.sources.loader import stamp
+from quotemill.storage.scratch import materialize, new_folder
+from quotemill.storage.warehouse import Warehouse
 
 LINEAGE = "reports.delivery_lineage"
 
 _LINE = ("file_id", "line_no")
 
 
+def store_lineage(warehouse: Warehouse, inbound: str) -> DataFrame:
+    """Trace the files of a folder as if each day of receipt were one run, and store the result."""
+    landing = Landing(warehouse.spark, inbound)
+    delivery = read_delivery(landing, materialize(stamp(landing.files())))
+    stored = delivery.store(new_folder(warehouse.spark, "delivery"))
+    return warehouse.store(LINEAGE, trace_lines(stored))
+
+
 def trace_lines(delivery: Delivery) -> DataFrame:
     """The fate of every non-empty line but accepted headers, if each day of loads is one run.
 

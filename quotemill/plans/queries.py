@@ -26,13 +26,11 @@ from quotemill.parallel import side_by_side
 from quotemill.plans import drills, restaging, upkeep
 from quotemill.plans.build import Build
 from quotemill.plans.daily import DailyJob, refresh
-from quotemill.plans.lineage import LINEAGE, trace_lines
+from quotemill.plans.lineage import store_lineage
 from quotemill.sources.dataset import SCHEMAS, raw_quotes, read_table, stored_quotes, table_path
-from quotemill.sources.delivery import read_delivery
-from quotemill.sources.landing import Landing, delivery_days
-from quotemill.sources.loader import RAW_TABLE, stamp
+from quotemill.sources.landing import delivery_days
+from quotemill.sources.loader import RAW_TABLE
 from quotemill.sources.queries import deliver_inbound_files, deliver_to_sources
-from quotemill.storage.scratch import materialize, new_folder
 from quotemill.storage.warehouse import Warehouse
 
 REPLAY_TIMES = (datetime(2025, 4, 2, 6), datetime(2025, 4, 3, 6))
@@ -97,10 +95,7 @@ def daily_run_all_sources(spark: SparkSession, dataset: str) -> DataFrame:
 
 def delivery_lineage(spark: SparkSession, dataset: str) -> DataFrame:
     """Store and return where the daily job drops or replaces each line, and what rests on it."""
-    landing = Landing(spark, deliver_inbound_files(spark, dataset))
-    delivery = read_delivery(landing, materialize(stamp(landing.files())))
-    traced = trace_lines(delivery.store(new_folder(spark, "delivery")))
-    return Warehouse.scratch(spark).store(LINEAGE, traced)
+    return store_lineage(Warehouse.scratch(spark), deliver_inbound_files(spark, dataset))
 
 
 def full_refresh(spark: SparkSession, dataset: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from quotemill.cli import CUSTOMER_CHANGES, main
 from quotemill.models.catalog import STAGING
+from quotemill.plans.lineage import LINEAGE
 from quotemill.plans.reports import REPORTS
 from quotemill.plans.upkeep import COMPACTED_RAW
 from quotemill.settings import Settings
@@ -61,6 +62,15 @@ def test_daily_runs_and_reports(quotemill, warehouse, inbound, capsys):
     assert f"{STAGING}: version 2, 9 rows, from {RAW_TABLE}" in capsys.readouterr().out
 
 
+def test_daily_takes_the_configured_sources_and_lines_can_be_traced(quotemill, warehouse, inbound):
+    assert quotemill("daily") == 1
+    (inbound / "extract.csv").write_text(csv_text(STORY) + "\ncut,short")
+    assert quotemill("daily") == quotemill("trace", inbound) == 0
+    fates = warehouse.read(LINEAGE).groupBy("fate").count()
+    assert_same_rows(fates, [("staged", 9), ("keyless", 1), ("record_rejected", 1)])
+    assert warehouse.read(STAGING).count() == 9
+
+
 def test_a_doubled_load_fails_the_checks_until_staging_is_merged(quotemill, warehouse, inbound):
     (inbound / "extract.csv").write_text(csv_text(STORY))
     assert quotemill("load") == quotemill("load") == 0
