@@ -7,7 +7,8 @@ n-gram is, it travels once per block, and the number of shards grows with the co
 stay equally small. What one block has for one shard travels as a single row of arrays.
 """
 
-from collections.abc import Callable, Iterator
+import threading
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -19,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm.batches import lists, offsets_of, slices
+from quotemill.llm.batches import limit_batches, lists, offsets_of, slices
 from quotemill.llm.words import ngram_hashes, spaced_words
 from quotemill.storage.scratch import materialize
 
@@ -31,6 +32,8 @@ SHARD_TOKENS = 1 << 20
 _END_OF_TEXT = np.uint64(0x5BD1E9955BD1E995)
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_changing_cleanup = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Block:
@@ -44,7 +47,7 @@ class Block:
     @classmethod
     def read(cls, rows: pa.Table | pa.RecordBatch, at: int) -> "Block":
         vocabulary = np.frombuffer(rows["vocabulary"][at].as_buffer(), "<u8")
-        indexes = np.frombuffer(zstandard.decompress(rows["indexes"][at].as_buffer()), "<i4")
+        indexes = _expanded([rows["indexes"][at].as_buffer()])
         offsets = offsets_of(rows["lengths"][at].values.to_numpy())
         return cls(rows["ids"][at].values, rows["part"][at].as_py(), vocabulary[indexes], offsets)
 
@@ -55,7 +58,7 @@ class Block:
         """For each token, the count in ``column`` of the n-gram that ends at it."""
         own = replies.filter(pc.equal(replies["order"], order)).sort_by("shard")
         _, places = np.unique(self.ngrams(order), return_inverse=True)
-        return pc.list_flatten(own[column]).to_numpy()[places]
+        return _expanded(own[column].to_pylist())[places]
 
 
 def store_blocks(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -64,12 +67,14 @@ def store_blocks(texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (KEPT, DELETED, UNSEEN):
-                yield from map(_pack, slices(batch.filter(pc.equal(batch["part"], part)), block_bytes))
+                of_part = batch.filter(pc.equal(batch["part"], part))
+                yield from map(_pack, slices(of_part, block_bytes))
 
     schema = (
         f"ids array<{texts.schema['id'].dataType.simpleString()}>, part int, n_texts bigint, "
         "n_tokens bigint, lengths array<bigint>, vocabulary binary, indexes binary"
     )
+    limit_batches(texts.sparkSession)
     blocks = texts.mapInArrow(packed, schema)
     return materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
@@ -87,7 +92,7 @@ def count_ngrams(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     replies = requests.groupBy("shard").applyInArrow(
         _replies,
         "shard bigint, block bigint, part bigint, n_distinct bigint, "
-        "in_training array<bigint>, in_kept array<bigint>",
+        "in_training binary, in_kept binary",
     )
     with _freeing_shuffles(blocks.sparkSession):
         return materialize(replies.withColumn("order", F.lit(order)))
@@ -117,7 +122,7 @@ def _pack(rows: pa.RecordBatch) -> pa.RecordBatch:
             "n_tokens": [len(indexes)],
             "lengths": lists(all_rows, np.diff(words.offsets) + 1),
             "vocabulary": [vocabulary.astype("<u8").tobytes()],
-            "indexes": [zstandard.compress(indexes.astype("<i4").tobytes())],
+            "indexes": _compressed([indexes]),
         }
     )
 
@@ -150,25 +155,38 @@ def _replies(requests: pa.Table) -> pa.Table:
         np.bincount(places, counts * np.repeat(is_counted, sizes)).astype(np.int64)
         for is_counted in (parts != UNSEEN, parts == KEPT)
     )
-    is_deleted = parts == DELETED
+    asked = np.split(places, np.cumsum(sizes[:-1]))
+    asked_by_deleted = (own if part == DELETED else own[:0] for own, part in zip(asked, parts))
     return pa.table(
         {
             **{name: requests[name] for name in ("shard", "block", "part")},
             "n_distinct": np.pad([np.count_nonzero(in_training)], (0, len(parts) - 1)),
-            "in_training": lists(offsets_of(sizes), in_training[places]),
-            "in_kept": lists(
-                offsets_of(sizes * is_deleted), in_kept[places[np.repeat(is_deleted, sizes)]]
-            ),
+            "in_training": _compressed(in_training[own] for own in asked),
+            "in_kept": _compressed(in_kept[own] for own in asked_by_deleted),
         }
     )
 
 
+def _compressed(arrays: Iterable[np.ndarray]) -> list[bytes]:
+    """Each array of whole numbers, with its like bytes together, as most are zero."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return [compress(own.astype("<i8").view("u1").reshape(-1, 8).T.tobytes()) for own in arrays]
+
+
+def _expanded(compressed: Iterable[bytes]) -> np.ndarray:
+    """The numbers of all the arrays, one array after another."""
+    expand = zstandard.ZstdDecompressor().decompress
+    planes = np.hstack([np.frombuffer(expand(own), "u1").reshape(8, -1) for own in compressed])
+    return np.ascontiguousarray(planes.T).view("<i8").ravel()
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    """Have Spark free a query's shuffle files when it ends, not at a later garbage collection."""
+    with _changing_cleanup:
+        before = spark.conf.get(_SHUFFLE_CLEANUP)
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
