@@ -12,7 +12,7 @@ from itertools import pairwise
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 from xxhash import xxh3_64_intdigest
 
 from quotemill.llm.batches import annotate, row_by_row, slices
@@ -96,14 +96,20 @@ def remove_repeated_chunks(
     key, suspects, firsts, rest = map(unused_name, ("key", "suspects", "firsts", "rest"))
     keyed = docs.withColumn(key, document_key(id_col, text_col))
     text = F.col(text_col).cast("string")
+    content = text.cast("binary")
 
-    suspect_spans = _suspect_spans(keyed.select(key, text.cast("binary")), chunking)
+    suspect_spans = _suspect_spans(keyed.select(key, content), chunking)
     marked = lookup(keyed, suspect_spans.toDF(key, suspects), [key])
-    first_spans = _first_spans(_suspect_bytes(marked, key, text_col, suspects))
+    # The corpus is shuffled once and read twice. For that, both readers must need the same columns
+    # (so the id is taken from the key), and both joins must have keys of the very same type.
+    marked = marked.withColumn(id_col, F.col(key)["id"])
+    others = F.struct("*").dropFields(text_col, suspects)
+    touched = marked.where(F.isnotnull(suspects)).select(key, content, suspects, others)
+    first_spans = _first_spans(_suspect_bytes(touched, suspect_spans.schema["key"].dataType))
     judged = lookup(marked, first_spans.toDF(key, firsts), [key])
 
     repeats = F.coalesce(F.array_except(suspects, firsts), suspects)
-    to_cut = F.when(F.size(repeats) > 0, F.struct(text.cast("binary").alias("text"), repeats.alias("spans")))
+    to_cut = F.when(F.size(repeats) > 0, F.struct(content.alias("text"), repeats.alias("spans")))
     columns = f"{rest} binary, n_removed_chunks bigint, n_removed_lines bigint"
     cut = annotate(judged, to_cut, row_by_row(_without_spans), columns)
     shortened = cut.withColumn(text_col, F.coalesce(F.col(rest).cast("string"), text))
@@ -125,11 +131,8 @@ def _suspect_spans(texts: DataFrame, chunking: Chunking) -> DataFrame:
     return materialize(suspects.groupBy("key").agg(F.collect_set("span").alias("spans")))
 
 
-def _suspect_bytes(marked: DataFrame, key: str, text_col: str, suspects: str) -> DataFrame:
-    """(key, span, bytes) of every suspect chunk.
-
-    It takes all columns, so that it reads the same shuffle of the corpus as the final rewrite.
-    """
+def _suspect_bytes(touched: DataFrame, key_type: DataType) -> DataFrame:
+    """(key, span, bytes) of every suspect chunk, from rows of (key, text, spans, other columns)."""
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (rows for batch in batches for rows in slices(batch)):
@@ -142,12 +145,8 @@ def _suspect_bytes(marked: DataFrame, key: str, text_col: str, suspects: str) ->
             keys = rows["key"].take(spans.value_parent_indices())
             yield pa.record_batch({"key": keys, "span": spans.flatten(), "bytes": chunks})
 
-    schema = StructType().add("key", marked.schema[key].dataType)
-    schema = schema.add("span", "long").add("bytes", "binary")
-    text = F.col(text_col).cast("string").cast("binary")
-    others = F.struct("*").dropFields(text_col, suspects)
-    rows = marked.where(F.isnotnull(suspects)).select(key, text, suspects, others)
-    return rows.toDF("key", "text", "spans", "others").mapInArrow(cut_out, schema)
+    schema = StructType().add("key", key_type).add("span", "long").add("bytes", "binary")
+    return touched.toDF("key", "text", "spans", "others").mapInArrow(cut_out, schema)
 
 
 def _first_spans(chunks: DataFrame) -> DataFrame:
