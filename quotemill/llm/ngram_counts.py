@@ -29,6 +29,8 @@ KEPT, DELETED, UNSEEN = 0, 1, 2
 BLOCK_BYTES = 8 << 20
 SHARD_TOKENS = 1 << 20
 
+# Spark's increasing ids have the number of their partition above this many bits.
+_TURN_BITS = 33
 _END_OF_TEXT = np.uint64(0x5BD1E9955BD1E995)
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -87,11 +89,12 @@ def count_ngrams(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     """
     requests = blocks.mapInArrow(
         partial(_requests, order=order, shards=shards),
-        "shard bigint, block bigint, part bigint, ngrams array<bigint>, counts array<int>",
+        "shard int, block bigint, part bigint, ngrams array<bigint>, counts array<int>",
     )
-    replies = requests.groupBy("shard").applyInArrow(
+    by_shard = requests.repartitionById(shards, "shard").groupBy("shard")
+    replies = by_shard.applyInArrow(
         _replies,
-        "shard bigint, block bigint, part bigint, n_distinct bigint, "
+        "shard int, block bigint, part bigint, n_distinct bigint, "
         "in_training binary, in_kept binary",
     )
     with _freeing_shuffles(blocks.sparkSession):
@@ -104,8 +107,19 @@ def map_blocks(
     function: Callable[[Block, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Apply the function to each block and the replies to it."""
-    both = blocks.groupBy("block").cogroup(replies.groupBy("block"))
+    """Apply the function to each block and the replies to it.
+
+    The blocks of each partition are dealt out in turn, from a task of its own on. Dealing such
+    large groups by their hash would give some tasks several times the work of others.
+    """
+    partition, turn = F.shiftright("block", _TURN_BITS), F.col("block") % (1 << _TURN_BITS)
+    tasks = 1 + (blocks.agg(F.max(F.greatest(partition, turn))).first()[0] or 0)
+    task = ((partition + turn) % tasks).cast("int")
+    by_block, replies_by_block = (
+        side.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", "block")
+        for side in (blocks, replies)
+    )
+    both = by_block.cogroup(replies_by_block)
     return both.applyInArrow(lambda rows, own: function(Block.read(rows, 0), own), schema)
 
 
@@ -133,7 +147,7 @@ def _requests(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Ite
             block = Block.read(rows, at)
             ngrams, counts = np.unique(block.ngrams(order), return_counts=True)
             # A shard owns a range of hashes, so the sorted n-grams are in the order of shards.
-            owners = ((ngrams >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
+            owners = ((ngrams >> 32) * shards >> 32).astype(np.int32)
             offsets = np.flatnonzero(np.diff(owners, prepend=-1, append=shards))
             yield pa.record_batch(
                 {
