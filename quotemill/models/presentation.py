@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from quotemill.functions.ordering import earliest
 from quotemill.models.structured import APPLICATION_COLUMNS, RECENCY
 from quotemill.operators.joins import lookup
 from quotemill.operators.keyed import earliest_per_key, latest_per_key
-from quotemill.storage.scratch import materialize
 
 APPLICATION_REPORT_COLUMNS = (
     "quote_ref",
@@ -45,9 +45,11 @@ def application_report(applications: DataFrame, quotes: DataFrame) -> DataFrame:
     That is one link back; ``analytics.series`` follows the links to the very first loan.
     """
     key, order = ["application_ref"], ["event_timestamp", "quote_ref", "previous_loan_ref"]
-    states = application_states(applications, quotes)
-    states = materialize(states.drop("loan_ref", "load_timestamp"))
-    openings = earliest_per_key(states.select(*key, *order), key, order).select(
+    states = application_states(applications, quotes).drop("loan_ref", "load_timestamp")
+    states = states.where(filled(*key)).hint("rebalance")
+    # Spark runs the join once for both uses of the states only if both need all of their columns.
+    candidates = states.select(*key, *order, F.hash("*").alias("all_columns"))
+    openings = earliest_per_key(candidates, key, order).select(
         *key, F.col("previous_loan_ref").alias("first_loan_ref_in_series")
     )
     return lookup(states, openings, key).select(*APPLICATION_REPORT_COLUMNS)
@@ -107,6 +109,7 @@ def _customer_applications(
     )
 
 
+@cache
 def _figures(brand: str) -> dict[str, Column]:
     """Aggregates over ``_customer_applications`` for one brand's loan counts and firsts."""
     of_brand = F.col("brand") == brand

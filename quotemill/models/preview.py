@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from quotemill.models.catalog import MODELS, Model, in_layer
+from quotemill.models.staging import spread_out
 from quotemill.operators.incremental import History, upserted
 from quotemill.operators.joins import lookup, with_keys
 from quotemill.parallel import side_by_side
@@ -29,13 +30,13 @@ class Change(NamedTuple):
 def next_staging(stored: DataFrame, raw: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The key and these columns of the staging table ``stored`` once it has taken ``raw``."""
     columns = list(dict.fromkeys([_STAGING.key, *columns]))
-    batch = materialize(_next_batch(_STAGING, stored, raw).select(*columns))
+    batch = materialize(_next_batch(_STAGING, stored, spread_out(raw)).select(*columns))
     return upserted(stored.select(*columns), batch, [_STAGING.key])
 
 
 def next_run(stored: DataFrame, raw: DataFrame) -> dict[str, Change]:
     """How ``raw`` changes the staging table ``stored`` and the structured tables built from it."""
-    staging = _change(_STAGING, stored, raw)
+    staging = _change(_STAGING, stored, spread_out(raw))
 
     def follow(model: Model) -> tuple[str, Change]:
         built = model.build(stored) if model.is_row_by_row else materialize(model.build(stored))

@@ -14,6 +14,9 @@ from quotemill.feed import FIELDS, NULL_MARKER, Field
 from quotemill.functions.casts import as_type
 from quotemill.functions.conditions import any_of, filled
 from quotemill.operators.reshape import with_costly_column
+from quotemill.storage.files import fit_within, input_files, plain_path
+
+_SMALL_LOAD_BYTES = 8 * 2**20
 
 # What a sender is told that a field of each type should have held.
 _EXPECTED = {
@@ -30,6 +33,12 @@ def stage(raw: DataFrame) -> DataFrame:
     return readable.select(*_rules().staged_values, "load_timestamp")
 
 
+def spread_out(raw: DataFrame) -> DataFrame:
+    """Stored raw rows, over all cores. A small load may be one row group, and so one task."""
+    files = map(plain_path, input_files(raw))
+    return raw.hint("rebalance") if fit_within(raw.sparkSession, files, _SMALL_LOAD_BYTES) else raw
+
+
 def judge(raw: DataFrame, *carried: str) -> DataFrame:
     """All keyed raw rows, typed as far as they can be, with ``is_unreadable`` and more columns."""
     return _judged(raw).select(*_rules().staged_values, "load_timestamp", "is_unreadable", *carried)

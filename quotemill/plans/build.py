@@ -9,15 +9,12 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quotemill.models.catalog import LAYERS, MODELS, STAGING, UNREADABLE_ROWS, Model, in_layer
-from quotemill.models.staging import unreadable_rows
+from quotemill.models.staging import spread_out, unreadable_rows
 from quotemill.operators.incremental import History, Increment
 from quotemill.parallel import side_by_side
-from quotemill.storage.files import fit_within
 from quotemill.storage.table import Step, Table, Version
 from quotemill.storage.warehouse import Warehouse
 
-# A load this small may be one row group, which would leave all of its typing to one task.
-_SMALL_LOAD_BYTES = 8 * 2**20
 # The entry of a version's note with a time, per column, that no row of the table is later than.
 _LATEST = "latest"
 
@@ -96,9 +93,7 @@ class Build:
         if model.is_row_by_row and last_read and latest and latest[model.increment.column]:
             # No row that the last run read can lie past the mark which that run left.
             unread = current.written_since(last_read)
-        rows, spark = source.read(unread), self.warehouse.spark
-        if model.table == STAGING and fit_within(spark, unread.paths, _SMALL_LOAD_BYTES):
-            rows = rows.hint("rebalance")
+        rows = spread_out(source.read(unread)) if model.table == STAGING else source.read(unread)
         others = [self.warehouse.read(name) for name in model.inputs[1:]]
         history = _StoredHistory(rows, source, current)
         self._write(model, history, others, latest, {source.name: current.number})

@@ -7,6 +7,7 @@ its case. However many rules there are, each model is scanned once.
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,6 @@ from quotemill.models import presentation, structured
 from quotemill.models.catalog import MODELS, Model
 from quotemill.operators.joins import lookup
 from quotemill.operators.reshape import local_table, union_all
-from quotemill.parallel import side_by_side
 from quotemill.storage.scratch import materialize
 from quotemill.storage.table import Step
 from quotemill.storage.warehouse import Warehouse
@@ -47,12 +47,19 @@ class _Check(NamedTuple):
     check_kind: str
 
 
-class Excerpt(NamedTuple):
-    """A model that is some columns and rows of another table, and is checked in the same scan."""
+class Derived(NamedTuple):
+    """A ``model`` with one row for each row of ``base`` that it ``holds``.
 
-    table: DataFrame
-    columns: Sequence[str]
-    holds_row: Column | bool = True
+    The columns that both have are checked on ``base``, in one scan with its other models.
+    """
+
+    model: DataFrame
+    base: DataFrame
+    holds: Column | bool = True
+
+    @property
+    def columns(self) -> list[str]:
+        return self.model.columns
 
 
 @dataclass(frozen=True)
@@ -92,7 +99,7 @@ def standard_rules(spark: SparkSession, models: Mapping[str, Model] = MODELS) ->
     return declare_rules(spark, checks)
 
 
-def evaluate(rules: DataFrame, tables: Mapping[str, DataFrame | Excerpt]) -> DataFrame:
+def evaluate(rules: DataFrame, tables: Mapping[str, DataFrame | Derived]) -> DataFrame:
     """Each rule with its ``failures`` and an ``outcome`` of 'PASS', 'FAIL' or 'ERROR'.
 
     not_null counts rows; unique counts the values that occur more than once. A rule that names an
@@ -113,23 +120,19 @@ def evaluate(rules: DataFrame, tables: Mapping[str, DataFrame | Excerpt]) -> Dat
     )
 
 
-def first_builds(staged: DataFrame) -> dict[str, DataFrame | Excerpt]:
-    """The six models as built from a staging table, for ``evaluate``, with no work done twice."""
+def first_builds(staged: DataFrame) -> dict[str, DataFrame | Derived]:
+    """The six models as built from a staging table, for ``evaluate``; they share their scans."""
     applications, quotes = structured.applications(staged), structured.quotes(staged)
-    customers, application_report = side_by_side(
-        staged.sparkSession,
-        [
-            lambda: materialize(structured.customers(staged)),
-            lambda: presentation.application_report(applications, quotes),
-        ],
-    )
+    customers = structured.customers(staged)
+    states = presentation.application_states(applications, quotes)
+    customer_report = presentation.customer_report(customers, applications, quotes)
     return {
         "stg_loans": staged,
-        "fact_quote": Excerpt(staged, quotes.columns),
-        "dim_applications": Excerpt(staged, applications.columns, filled("application_ref")),
+        "fact_quote": Derived(quotes, staged),
+        "dim_applications": Derived(applications, staged, filled("application_ref")),
         "dim_customer": customers,
-        "application_agg": application_report,
-        "customer_detail": presentation.customer_report(customers, applications, quotes),
+        "application_agg": Derived(presentation.application_report(applications, quotes), states),
+        "customer_detail": Derived(customer_report, customers),
     }
 
 
@@ -204,7 +207,7 @@ def _declared(rules: DataFrame) -> DataFrame:
     return rules.select(*_RULE, ascii_lower("field_name").alias("column_name"))
 
 
-def _runnable(rules: DataFrame, tables: Mapping[str, DataFrame | Excerpt]) -> list[_Check]:
+def _runnable(rules: DataFrame, tables: Mapping[str, DataFrame | Derived]) -> list[_Check]:
     """The distinct checks that can run: at most one of each kind per column of the tables."""
     names_a_column = any_of(
         (F.col("model_name") == name) & F.col("column_name").isin(*map(str.lower, rows.columns))
@@ -215,14 +218,18 @@ def _runnable(rules: DataFrame, tables: Mapping[str, DataFrame | Excerpt]) -> li
 
 
 def _count_failures(
-    spark: SparkSession, checks: list[_Check], tables: Mapping[str, DataFrame | Excerpt]
+    spark: SparkSession, checks: list[_Check], tables: Mapping[str, DataFrame | Derived]
 ) -> DataFrame:
     """The ``failures`` by ``check_no``, from one aggregation that all checks share."""
     by_table = defaultdict(list)
     for number, check in enumerate(checks):
-        model = tables[check.model_name]
-        table, _, holds_row = model if isinstance(model, Excerpt) else Excerpt(model, model.columns)
-        by_table[table].append(_suspect(number, check, holds_row))
+        table, suspect = tables[check.model_name], _suspect(number, check)
+        if not isinstance(table, Derived):
+            by_table[table].append(suspect)
+        elif check.column_name in table.base.columns:
+            by_table[table.base].append(F.when(F.lit(table.holds), suspect))
+        else:
+            by_table[table.model].append(suspect)
     suspects = [table.select(F.inline(F.array(*own))) for table, own in by_table.items()]
     if not suspects:
         return local_table(spark, [], "check_no int, failures bigint")
@@ -237,9 +244,10 @@ def _count_failures(
     )
 
 
-def _suspect(number: int, check: _Check, holds_row: Column | bool) -> Column:
+@cache
+def _suspect(number: int, check: _Check) -> Column:
     """What a row adds to a check: its value if that must be unique, a null if that is forbidden."""
     value = F.col(check.column_name)
     counts = value.isNotNull() if check.check_kind == UNIQUE else value.isNull()
     entry = F.struct(F.lit(number).alias("check_no"), value.cast("string").alias("value"))
-    return F.when(counts & holds_row, entry)
+    return F.when(counts, entry)

@@ -45,8 +45,8 @@ class AgreedCsv(Layout):
         return files.withColumn("file_problem", F.when(~is_agreed, "wrong_header"))
 
     def read_lines(self, lines: DataFrame) -> DataFrame:
-        split = _split(lines, ",", len(FIELDS))
         no_names = F.lit(None).cast("array<string>")
+        split = lines.withColumns(_splitting(",", str(len(FIELDS))))
         return split.withColumns({"record": _agreed_record(), "added_names": no_names})
 
 
@@ -73,7 +73,7 @@ class NamedColumns(Layout):
         )
 
     def read_lines(self, lines: DataFrame) -> DataFrame:
-        return _pick_fields(_split(lines, self.separator, F.size("names")))
+        return _pick_fields(lines.withColumns(_splitting(self.separator, "size(names)")))
 
 
 class AnyColumns(Layout):
@@ -94,7 +94,7 @@ class AnyColumns(Layout):
 
     def read_lines(self, lines: DataFrame) -> DataFrame:
         record = F.struct(F.col("added_names").alias("names"), "cells")
-        return _split(lines, ",", F.size("added_names")).withColumn("record", record)
+        return lines.withColumns(_splitting(",", "size(added_names)")).withColumn("record", record)
 
 
 class JsonLines(Layout):
@@ -126,11 +126,12 @@ BY_FORMAT: dict[str, Layout] = {
 }
 
 
-def _split(lines: DataFrame, separator: str, expected_fields: Column | int) -> DataFrame:
-    """Add ``record_problem`` and ``cells``, which both come from the same grammar."""
+@cache
+def _splitting(separator: str, width: str) -> dict[str, Column]:
+    """``record_problem`` and ``cells``, both from the same grammar; ``width`` is in SQL."""
     line = F.col("line")
-    problem = record_problem(line, separator, expected_fields)
-    return lines.withColumns({"record_problem": problem, "cells": split_fields(line, separator)})
+    problem = record_problem(line, separator, F.expr(width))
+    return {"record_problem": problem, "cells": split_fields(line, separator)}
 
 
 @cache

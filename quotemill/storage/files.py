@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # By default a stream skips a new file that is a week older than the newest one, as a backlog is.
 ANY_FILE_AGE = {"maxFileAge": "3650000d"}
+# For folders that nobody reads before their writer has returned, and that need no _SUCCESS file.
+NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def input_files(scanned: DataFrame) -> list[str]:

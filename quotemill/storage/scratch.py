@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.storage.files import FileSystem
+from quotemill.storage.files import NO_MARKER, FileSystem
 
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 
@@ -39,7 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**NO_MARKER).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

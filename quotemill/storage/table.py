@@ -15,12 +15,12 @@ from itertools import count
 from pathlib import PurePosixPath
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.operators.joins import lookup
-from quotemill.storage.files import FileSystem, escape_glob, input_files, plain_path
+from quotemill.storage.files import NO_MARKER, FileSystem, escape_glob, input_files, plain_path
 from quotemill.storage.scratch import materialize
 
 # Keys of up to this many bytes are broadcast, so that the stored rows are not shuffled.
@@ -161,11 +161,17 @@ class Table:
         if current.includes(step):
             return
         schema = self._widened(current, rows.schema)
-        added = self._write(rows)
+        batch = Observation()
+        added = self._write(rows.observe(batch, *_key_measures(rows.select(*keys))))
         dropped = self._scan(schema, [added]).select(*keys)
-        if remove is not None:
+        if remove is None:
+            measures = batch.get
+        else:
             dropped = dropped.union(remove.select(*keys))
-        kept = current.paths and self._paths_without(schema, current.paths, dropped, match_nulls)
+            measures = dropped.agg(*_key_measures(dropped)).first().asDict()
+        kept = current.paths
+        if kept and measures["bytes"]:
+            kept = self._paths_without(schema, kept, dropped, measures, match_nulls)
         self._publish(current, schema, [*kept, added], step, note)
 
     def repack(self) -> None:
@@ -193,28 +199,32 @@ class Table:
         return list(unused_in(f"{self._folder}/data"))
 
     def _paths_without(
-        self, schema: StructType, paths: list[str], dropped: DataFrame, match_nulls: bool
+        self,
+        schema: StructType,
+        paths: list[str],
+        dropped: DataFrame,
+        measures: dict,
+        match_nulls: bool,
     ) -> list[str]:
         """Paths that hold the rows of ``paths`` whose keys are not among the ``dropped``."""
-        keys = dropped.columns
+        keys, key_bytes = dropped.columns, measures["bytes"]
         stored = self._scan(schema, paths)
-        in_range, key_bytes = _extent(dropped)
-        located = stored.where(in_range).select(*keys, "_metadata.file_path")
+        located = stored.where(_in_range(keys, measures)).select(*keys, "_metadata.file_path")
         hits = lookup(located, _joinable(dropped, key_bytes), keys, "left_semi", match_nulls)
         if key_bytes > BROADCAST_KEY_BYTES:
             # Most keys of a batch are new, so the ones that hit a stored row may yet be few enough.
             hits = materialize(hits)
             dropped = hits.select(*keys)
-        touched = _key_bytes_by_file(hits, keys)
+        touched, hit_bytes = _files_and_key_bytes(hits, keys)
         if not touched:
             return paths
         files = set(map(plain_path, input_files(stored)))
         if not files.issuperset(touched):
             raise RuntimeError(f"the files of {self.name} changed during an upsert")
-        replaced = _joinable(dropped, min(key_bytes, sum(touched.values())))
+        replaced = _joinable(dropped, min(key_bytes, hit_bytes))
         rewritten = self._scan(schema, sorted(touched))
         survivors = lookup(rewritten, replaced, keys, "left_anti", match_nulls)
-        return [*_untouched(paths, files, set(touched)), self._write(survivors)]
+        return [*_untouched(paths, files, touched), self._write(survivors)]
 
     def _last_number(self) -> int:
         """Versions are numbered without gaps, so a binary search finds the last without a list."""
@@ -239,7 +249,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         path = self.new_folder()
-        rows.write.parquet(path)
+        rows.write.options(**NO_MARKER).parquet(path)
         return path
 
     def _publish(
@@ -267,17 +277,24 @@ class Table:
         return f"{self._folder}/versions/{number:010d}.json"
 
 
-def _extent(keys: DataFrame) -> tuple[Column, int]:
-    """A condition that holds for all these keys and that Parquet can skip by, and their size."""
-    ranged = [name for name, sql_type in keys.dtypes if sql_type in _SKIPPABLE_TYPES]
-    ends = (F.struct(F.min(name), F.max(name), F.count_if(F.isnull(name))) for name in ranged)
-    key_bytes, *ranges = keys.agg(_key_bytes(keys.columns), *ends).first()
-    in_range = F.lit(key_bytes is not None)
-    for name, (least, greatest, nulls) in zip(ranged, ranges):
+def _key_measures(keys: DataFrame) -> list[Column]:
+    """Aggregates: the size of the keys, and the range of each column that has no null."""
+    measures = [_key_bytes(keys.columns).alias("bytes")]
+    for name in (name for name, sql_type in keys.dtypes if sql_type in _SKIPPABLE_TYPES):
+        least = F.when(F.count(name) == F.count("*"), F.min(name))
+        measures += [least.alias(f"least {name}"), F.max(name).alias(f"greatest {name}")]
+    return measures
+
+
+def _in_range(keys: Sequence[str], measures: dict) -> Column:
+    """A condition that holds for all the measured keys, and that Parquet can skip by."""
+    in_range = F.lit(True)
+    for name in keys:
+        least, greatest = measures.get(f"least {name}"), measures.get(f"greatest {name}")
         # Bytes that are no valid text do not survive the way here, and would move the bound.
-        if not nulls and "\N{REPLACEMENT CHARACTER}" not in f"{least}{greatest}":
+        if least is not None and "\N{REPLACEMENT CHARACTER}" not in f"{least}{greatest}":
             in_range &= F.col(name).between(least, greatest)
-    return in_range, key_bytes or 0
+    return in_range
 
 
 def _joinable(keys: DataFrame, key_bytes: int) -> DataFrame:
@@ -290,9 +307,12 @@ def _key_bytes(keys: Sequence[str]) -> Column:
     return F.sum(F.octet_length(as_text) + _OVERHEAD_PER_KEY)
 
 
-def _key_bytes_by_file(hits: DataFrame, keys: Sequence[str]) -> dict[str, int]:
-    sizes = hits.groupBy("file_path").agg(_key_bytes(keys))
-    return {plain_path(uri): size for uri, size in sizes.collect()}
+def _files_and_key_bytes(hits: DataFrame, keys: Sequence[str]) -> tuple[set[str], int]:
+    """Observed in passing, which needs no shuffle."""
+    found = Observation()
+    measures = F.collect_set("file_path").alias("files"), _key_bytes(keys).alias("bytes")
+    hits.observe(found, *measures).write.format("noop").mode("append").save()
+    return set(map(plain_path, found.get["files"])), found.get["bytes"]
 
 
 def _untouched(paths: Sequence[str], files: set[str], touched: set[str]) -> list[str]:

@@ -1,14 +1,14 @@
 """The plans that would be slow on a large cluster, although small tests would never notice."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrame
 
 from quotemill.analytics import loan_book
 from quotemill.models.catalog import MODELS, derive_model
-from quotemill.models.presentation import application_states
 from quotemill.models.staging import stage
-from quotemill.models.structured import applications, quotes
 from quotemill.quality.checks import evaluate, first_builds, standard_rules
 from quotemill.sources.archive import read_archived
 from quotemill.sources.dataset import raw_quotes, read_table, stored_quotes
@@ -26,8 +26,11 @@ def stored(split_spark, datasets):
     return stored_quotes(split_spark, datasets["sample"])
 
 
-def scans_of_staging(plan: str) -> int:
-    return len(re.findall(r"Location: .*stored_quotes", plan))
+def executed_steps(table: DataFrame) -> Counter:
+    """How often each kind of step is in the plan that Spark ends up running."""
+    table.collect()
+    final = plan_of(table).partition("== Initial Plan ==")[0]
+    return Counter(re.findall(r"- (?:\* )?(\w+)", final))
 
 
 def test_staging_types_each_field_once_and_shuffles_nothing(split_spark, datasets):
@@ -52,15 +55,15 @@ def test_the_texts_of_delivered_files_are_not_shuffled(split_spark, inbound):
 
 
 def test_the_application_report_joins_the_quotes_once(stored):
-    states = plan_of(application_states(applications(stored), quotes(stored)))
-    assert scans_of_staging(states) == 2 and states.count("Join type") == 1
-    assert scans_of_staging(plan_of(derive_model("application_agg", stored))) == 0
+    steps = executed_steps(derive_model("application_agg", stored))
+    # The other join brings each application's first state to the rest.
+    assert (steps["Scan"], steps["SortMergeJoin"], steps["ReusedExchange"]) == (2, 2, 1)
+    assert steps["Exchange"] == 7
 
 
-def test_the_three_row_by_row_models_are_checked_in_one_scan(split_spark, stored):
-    plan = plan_of(evaluate(standard_rules(split_spark), first_builds(stored)))
-    assert scans_of_staging(plan) == 1
-    assert plan.count("hashpartitioning") <= 5
+def test_the_checks_of_all_six_models_share_their_scans(split_spark, stored):
+    steps = executed_steps(evaluate(standard_rules(split_spark), first_builds(stored)))
+    assert (steps["Scan"], steps["Exchange"]) == (4, 6)
 
 
 @pytest.mark.parametrize("name", MODELS)
