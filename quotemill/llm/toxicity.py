@@ -72,18 +72,41 @@ class Dictionaries:
         return np.array(savings, np.int64), offsets_of(counts)
 
 
+@dataclass(frozen=True)
+class Flagging:
+    """A window is flagged from ``threshold`` saved bytes on; an ordinary one by ``chance``."""
+
+    threshold: int = 1
+    chance: float = 0.0
+
+    def evidence(self, savings: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Per text: a constant, the most flags in one stretch, their share, and the mean saving.
+
+        The longer a text is, the more flags its densest stretch has by chance; those do not count.
+        """
+        windows, flags = np.diff(offsets) + 1, np.flatnonzero(savings >= self.threshold)
+        owners = np.searchsorted(offsets, flags, "right") - 1
+        stretch_ends = np.minimum(flags + _STRETCH_WINDOWS, offsets[owners + 1])
+        densest = np.zeros(len(windows))
+        np.maximum.at(densest, owners, np.searchsorted(flags, stretch_ends) - np.arange(len(flags)))
+        excess = np.maximum(densest - np.log2(1 + self.chance * windows), 0)
+        share = np.bincount(owners, minlength=len(windows)) / windows
+        saved = run_sums(savings.clip(0, self.threshold), offsets) / self.threshold / windows
+        return np.column_stack([np.ones(len(windows)), np.log1p(excess), np.sqrt(share), saved])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Windows are flagged from ``threshold`` saved bytes on; ``weights`` make the curve."""
+    """The ``weights`` of the evidence make a logistic curve."""
 
     dictionaries: Dictionaries
-    threshold: int
+    flagging: Flagging
     weights: np.ndarray
 
     def describe(self, texts: pa.StringArray) -> tuple[np.ndarray, ...]:
         savings, offsets = self.dictionaries.savings(_framed_words(texts))
-        scores = _logistic(_evidence(savings, offsets, self.threshold) @ self.weights)
-        flagged = run_sums(savings >= self.threshold, offsets)
+        scores = _logistic(self.flagging.evidence(savings, offsets) @ self.weights)
+        flagged = run_sums(savings >= self.flagging.threshold, offsets)
         return scores, (scores >= 0.5).astype(np.int32), np.diff(offsets), flagged
 
 
@@ -113,7 +136,8 @@ def fit_toxicity(
     sample = sample_by_label(texts.join(F.broadcast(drawn), "id"), sample_bytes)
     ordinary, toxic = (_without_near_copies(sample.get(label, [])) for label in (0, 1))
     if not (ordinary and toxic):
-        return ToxicityModel(Dictionaries(), 1, np.array([np.inf if toxic else -np.inf, 0, 0, 0]))
+        certainty = np.inf if toxic else -np.inf
+        return ToxicityModel(Dictionaries(), Flagging(), np.array([certainty, 0, 0, 0]))
     return _calibrated(ordinary, toxic, toxic_share=known.agg(F.avg("label")).first()[0])
 
 
@@ -164,12 +188,17 @@ def _calibrated(ordinary: list[Text], toxic: list[Text], toxic_share: float) ->
         unseen.append(trained_without(fold).savings(own_ordinary + own_toxic))
         labels += [0] * len(own_ordinary) + [1] * len(own_toxic)
     shares = np.where(labels, toxic_share / len(toxic), (1 - toxic_share) / len(ordinary))
+    is_ordinary = np.repeat(labels, np.concatenate([np.diff(own) for _, own in unseen])) == 0
+    ordinary_savings = np.concatenate([savings for savings, _ in unseen])[is_ordinary]
 
     fits = {}
     for threshold in _THRESHOLDS:
-        evidence = np.vstack([_evidence(*savings, threshold) for savings in unseen])
-        fits[threshold] = _fit_logistic(evidence, np.array(labels), shares * len(labels))
-    best = min(fits, key=lambda threshold: fits[threshold][0])
+        # By the rule of three: a sample without a false flag does not show that there are none.
+        false_flags = np.count_nonzero(ordinary_savings >= threshold) + 3
+        flagging = Flagging(threshold, false_flags / len(ordinary_savings))
+        evidence = np.vstack([flagging.evidence(*savings) for savings in unseen])
+        fits[flagging] = _fit_logistic(evidence, np.array(labels), shares * len(labels))
+    best = min(fits, key=lambda flagging: fits[flagging][0])
     return ToxicityModel(trained_without(None), best, fits[best][1])
 
 
@@ -206,21 +235,6 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
-def _evidence(savings: np.ndarray, offsets: np.ndarray, threshold: int) -> np.ndarray:
-    """Per text: a constant, the most flags in one stretch, their share, and the mean saving.
-
-    None of them grows with the length of a text, as the number of chance flags does.
-    """
-    windows, flags = np.diff(offsets) + 1, np.flatnonzero(savings >= threshold)
-    owners = np.searchsorted(offsets, flags, "right") - 1
-    stretch_ends = np.minimum(flags + _STRETCH_WINDOWS, offsets[owners + 1])
-    densest = np.zeros(len(windows))
-    np.maximum.at(densest, owners, np.searchsorted(flags, stretch_ends) - np.arange(len(flags)))
-    share = np.bincount(owners, minlength=len(windows)) / windows
-    saved = run_sums(savings.clip(0, threshold), offsets) / threshold / windows
-    return np.column_stack([np.ones(len(windows)), np.log1p(densest), np.sqrt(share), saved])
-
-
 def _fit_logistic(
     evidence: np.ndarray, labels: np.ndarray, importance: np.ndarray, ridge: float = 0.03
 ) -> tuple[float, np.ndarray]:
