@@ -28,6 +28,8 @@ _LONGEST_NGRAM = 4
 # A word is in the lexicon of the language that uses it most, if the sample has it this often.
 # Its entry also says, in one of these many levels, how exclusive to that language it is.
 _LEXICON_COUNT, _LEXICON_LEVELS = 3, 4
+# Training draws each word many times, so of a longer run without a space it takes only this much.
+_LONGEST_TRAINING_WORD = 200
 _TRAINING_STEPS, _SEQUENCES_PER_STEP, _LONGEST_RUN, _LEARNING_RATE = 200, 64, 24, 0.1
 
 
@@ -93,6 +95,7 @@ def fit_languages(
     labelled = docs.select(F.col(lang_col).cast("string"), whole_text(text_col))
     sample = sample_by_label(labelled.toDF("label", "text"), sample_bytes)
     words = _lettered_words(pa.array(["\n".join(texts) for texts in sample.values()], pa.string()))
+    words = words.respelled(pc.utf8_slice_codeunits(words.vocabulary, 0, _LONGEST_TRAINING_WORD))
     languages = [name for name, length in zip(sample, np.diff(words.offsets)) if length]
     words = Words(words.vocabulary, words.indexes, np.unique(words.offsets))
     if not languages:

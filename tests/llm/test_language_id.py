@@ -71,6 +71,12 @@ def test_texts_that_no_language_has_half_of_are_rejected(spark, model):
     assert_same_rows(keep_identified(docs, unlabelled).select("doc_id"), [(1,), (2,)])
 
 
+def test_a_huge_text_without_a_space_can_be_learnt_from_and_labelled(spark):
+    docs = document_table(spark, [(1, "日本語" * 100_000, "ja", None), (2, sentence(2), "aa", None)])
+    found = identify_languages(docs, fit_languages(docs))
+    assert_same_rows(found.select("doc_id", "lang_pred"), [(1, "ja"), (2, "aa")])
+
+
 def test_the_sample_is_bounded_and_does_not_depend_on_the_order_of_rows(spark):
     def sample_of(rows: list[tuple]) -> dict:
         labelled = document_table(spark, rows).select(F.col("lang").alias("label"), "text")
