@@ -22,7 +22,8 @@ from quotemill.storage.scratch import materialize
 
 # The rolling hash is a polynomial in this base, modulo a Mersenne prime.
 _BASE, _PRIME = 1_000_003, (1 << 61) - 1
-# A span of a text is one number: its first byte times this, plus the byte after its last.
+# A span of a text is one number: its first byte times this, plus its length. Spark hashes such a
+# number by the XOR of its halves, so with the end instead of the length most spans would collide.
 _SPAN_UNIT = 1 << 32
 
 
@@ -121,7 +122,7 @@ def _suspect_spans(texts: DataFrame, chunking: Chunking) -> DataFrame:
 
     def hashed_chunks(text: bytes | None) -> tuple:
         spans = chunking.spans(text or b"")
-        return ([(a * _SPAN_UNIT + b, xxh3_64_intdigest(text[a:b]) >> 1) for a, b in spans],)
+        return ([(a * _SPAN_UNIT + b - a, xxh3_64_intdigest(text[a:b]) >> 1) for a, b in spans],)
 
     columns = "chunks array<struct<span bigint, hash bigint>>"
     hashed = annotate(texts.toDF("key", "text"), F.col("text"), row_by_row(hashed_chunks), columns)
@@ -138,7 +139,7 @@ def _suspect_bytes(touched: DataFrame, key_type: DataType) -> DataFrame:
         for rows in (rows for batch in batches for rows in slices(batch)):
             texts, spans = rows["text"].to_pylist(), rows["spans"]
             chunks = [
-                text[slice(*divmod(span, _SPAN_UNIT))]
+                text[slice(*_byte_range(span))]
                 for text, own_spans in zip(texts, spans.to_pylist())
                 for span in own_spans
             ]
@@ -159,7 +160,7 @@ def _without_spans(row: dict | None) -> tuple[bytes | None, int, int]:
     """The text without the lines in its spans, and how many spans and lines those are."""
     if row is None:
         return None, 0, 0
-    ends = dict(divmod(span, _SPAN_UNIT) for span in sorted(row["spans"]))
+    ends = dict(map(_byte_range, sorted(row["spans"])))
     kept, removed, removed_until = [], 0, 0
     for start, line in _lines(row["text"]):
         removed_until = max(removed_until, ends.get(start, 0))
@@ -170,6 +171,11 @@ def _without_spans(row: dict | None) -> tuple[bytes | None, int, int]:
     return b"\n".join(kept), len(row["spans"]), removed
 
 
+def _byte_range(span: int) -> tuple[int, int]:
+    start, length = divmod(span, _SPAN_UNIT)
+    return start, start + length
+
+
 def _lines(text: bytes) -> Iterator[tuple[int, bytes]]:
     """Each line with the offset of its first byte."""
     start = 0
