@@ -1,14 +1,15 @@
 """Reports and audits on a few made-up rows at the edges of their rules, worked out by hand."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 
 import pytest
 
 from quotemill.analytics import queries as analytics
-from quotemill.feed import STAGED_SCHEMA
+from quotemill.feed import RAW_FIELDS
+from quotemill.plans import queries as plans
 from quotemill.quality import queries as quality
-from quotemill.sources.dataset import table_path
+from quotemill.sources.dataset import SCHEMAS, table_path
 from quotemill.storage.scratch import new_folder
 from tests.made_up import arrow_table
 from tests.support import assert_same_rows
@@ -32,24 +33,44 @@ USUAL = {
 }
 
 
+def named(columns: str, rows: list[tuple]) -> list[dict]:
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
+def rules(*declared: tuple) -> dict[str, list[dict]]:
+    """The table of these checks (model, field, kind), numbered from 0."""
+    numbered = [(number, *rule) for number, rule in enumerate(declared)]
+    return {"check_rules": named("rule_id model_name field_name check_kind", numbered)}
+
+
 @dataclass(frozen=True, eq=False)
 class Case:
-    """A query on staging rows that have these ``columns``, and else the ``USUAL`` values."""
+    """A query on staging rows that have these ``columns``, and else the ``USUAL`` values.
+
+    ``other_tables`` stand beside staging. Of a wide result, only the ``compared`` columns count.
+    """
 
     query: object
     columns: str
     rows: list[tuple]
     expected: list[tuple]
+    other_tables: dict[str, list[dict]] = field(default_factory=dict)
+    compared: str = "*"
 
     def __call__(self, spark, _):
-        given = (dict(zip(self.columns.split(), row, strict=True)) for row in self.rows)
-        rows = [USUAL | {"quote_ref": f"Q{number}"} | row for number, row in enumerate(given)]
+        given = named(self.columns, self.rows)
+        staged = [USUAL | {"quote_ref": f"Q{number}"} | row for number, row in enumerate(given)]
         dataset = new_folder(spark, "dataset")
-        staged = spark.createDataFrame(arrow_table(rows, STAGED_SCHEMA), STAGED_SCHEMA)
-        staged.write.parquet(table_path(dataset, "stored_quotes"))
-        return self.query(spark, dataset)
+        for name, rows in {"stored_quotes": staged, **self.other_tables}.items():
+            table = spark.createDataFrame(arrow_table(rows, SCHEMAS[name]), SCHEMAS[name])
+            table.write.parquet(table_path(dataset, name))
+        return self.query(spark, dataset).select(*self.compared.split())
 
 
+# Nine Mondays, of which the last has more than twice the median of the eight before it.
+MONDAY_QUOTES = [1, 1, 1, 1, 2, 2, 2, 9, 4]
+PROFILED_POSTCODES = [None, "Null", "null", "b", "b", "B", "B", "", "\U0001f600" * 5]
+
 LINKED_LOANS = [
     ("L1", None, 100),
     ("L2", "L1", 20),
@@ -320,6 +341,165 @@ CASES = [
             ("brand", "Ambér", 1, at(0), at(0), None),
         ],
     ),
+    Case(
+        analytics.customer_brand_summary,
+        "quote_ref brand application_ref loan_ref status event_timestamp",
+        [
+            ("Q1", "Amber", "A1", "L1", "Disbursed", None),
+            ("Q1", "Amber", "A1", "L1", "Disbursed", None),
+            ("Q2", "Amber", "A3", None, "Pass", at(1)),
+            ("Q3", "Amber", "A2", "L3", "Cancelled", at(1)),
+            ("Q3", "Amber", "A2", "L2", "Cancelled", at(1)),
+            ("Q4", "amber", None, None, "Null", at(0)),
+            ("Q5", None, "A4", "L4", "Disbursed", at(0)),
+        ],
+        [("C", "Amber", 3, 3, 1, "A3", "L2"), ("C", "amber", 1, 0, 0, None, None)],
+    ),
+    Case(
+        analytics.application_agg_true_series,
+        "application_ref loan_ref previous_loan_ref status",
+        [
+            ("A1", "L1", None, "Disbursed"),
+            ("A2", "L2", "L1", "Disbursed"),
+            ("A3", None, "L2", "Fail"),
+            ("A4", None, "gone", "Fail"),
+            ("A5", "L5", "L5", "Disbursed"),
+            ("A6", None, None, "Fail"),
+        ],
+        [("A1", "L1"), ("A2", "L1"), ("A3", "L1"), ("A4", "gone"), ("A5", None), ("A6", None)],
+        compared="application_ref first_loan_ref_in_series",
+    ),
+    Case(
+        plans.application_agg,
+        "quote_ref application_ref loan_ref previous_loan_ref event_timestamp",
+        [
+            ("Q1", "A1", None, "old", at(0)),
+            ("Q2", "A1", None, None, at(1)),
+            ("Q3", "A1", "L2", "L1", at(2)),
+            ("Q4", "A2", "L4", "L3", None),
+            ("Q5", "A2", "L5", "L4", at(3)),
+            ("Q5", None, None, None, at(3)),
+        ],
+        [("Q2", None), ("Q3", None), ("Q4", "L4"), ("Q5", "L4"), ("Q5", "L4")],
+        compared="quote_ref first_loan_ref_in_series",
+    ),
+    Case(
+        plans.customer_detail,
+        "quote_ref customer_ref application_ref loan_ref loan_type status",
+        [
+            ("Q1", "C", "A2", "L9", "New", "Cancelled"),
+            ("Q2", "C", "A1", "L1", "New", "Disbursed"),
+            ("Q2", "C", "A1", "L1", "New", "Disbursed"),
+            ("Q3", "D", None, None, "New", "Null"),
+            ("Q4", None, "A4", "L4", "New", "Disbursed"),
+        ],
+        [("C", 4, None, "L9", 2), ("D", None, None, None, None), (None, None, None, None, None)],
+        compared=(
+            "customer_ref amber_total_new_loans amber_total_topup_loans amber_first_loan_ref "
+            "amber_total_applications"
+        ),
+    ),
+    Case(
+        quality.daily_volume_anomalies,
+        "event_timestamp",
+        [(at(168 * week),) for week, quotes in enumerate(MONDAY_QUOTES) for _ in range(quotes)],
+        [*((n, None, None) for n in MONDAY_QUOTES[:8]), *[(0, None, None)] * 48, (4, 1.5, "high")],
+        compared="quotes usual_quotes finding",
+    ),
+    Case(
+        quality.check_suite,
+        "quote_ref customer_ref application_ref",
+        [("Q1", "C", "A"), ("Q1", "C", None), ("Q1", None, None), ("q1", None, "Null")],
+        [(0, 1, "FAIL"), (1, 0, "PASS"), (2, 2, "FAIL"), (3, 1, "FAIL"), (4, 1, "FAIL")]
+        + [(rule_id, None, "ERROR") for rule_id in (5, 6, 7)],
+        rules(
+            ("stg_loans", "QUOTE_REF", "unique"),
+            ("dim_applications", "quote_ref", "unique"),
+            ("fact_quote", "customer_ref", "not_null"),
+            ("customer_detail", "customer_ref", "not_null"),
+            ("application_agg", "quote_ref", "unique"),
+            ("fact_quote", "postcode", "unique"),
+            ("STG_LOANS", "quote_ref", "unique"),
+            ("stg_loans", "quote_ref", None),
+        ),
+        compared="rule_id failures outcome",
+    ),
+    Case(
+        quality.check_unique_failures,
+        "quote_ref income load_timestamp",
+        [("Q1", None, at(0)), ("Q1", None, at(1)), ("Q1", 5, at(1)), ("Q1 ", 5, at(1))],
+        [(0, "Q1", 3, 2)],
+        rules(
+            ("stg_loans", "Quote_Ref", "unique"),
+            ("stg_loans", "loan_ref", "unique"),
+            ("stg_loans", "income", "unique"),
+            ("fact_quote", "quote_ref", "unique"),
+        ),
+    ),
+    Case(
+        quality.check_not_null_failures,
+        "quote_ref postcode income",
+        [("Q1", None, None), ("Q1", None, 1), ("Q2", "", 1), ("Q3", "Null", 1)],
+        [(0, "Q1"), (0, "Q1"), (1, "Q1")],
+        rules(
+            ("stg_loans", "postcode", "not_null"),
+            ("stg_loans", "INCOME", "not_null"),
+            ("stg_loans", "missing", "not_null"),
+        ),
+        compared="rule_id quote_ref",
+    ),
+    Case(
+        quality.load_audit,
+        "",
+        [],
+        [(at(0), 6, 2, 1, 2, 0, 0, 1), (at(24), 4, 0, 0, 1, 1, 1, 1)],
+        {
+            "raw_quotes": named(
+                "load_timestamp quote_ref income",
+                [
+                    *[(at(0), None, None)] * 2,
+                    (at(0), None, "1"),
+                    *[(at(0), "Q1", None)] * 2,
+                    (at(0), "Q2", "1"),
+                    (at(24), "Q1", None),
+                    (at(24), "Q2", "1"),
+                    (at(24), "Q2", "01"),
+                    (at(24), "Q3", "1"),
+                ],
+            )
+        },
+    ),
+    Case(
+        quality.column_profile,
+        "",
+        [],
+        [("postcode", 1, 1, 7, 5, 0, 5, "B", 2)]
+        + [(name, 9, 0, 0, 0, None, None, None, None) for name in RAW_FIELDS if name != "postcode"],
+        {"raw_quotes": [{"postcode": postcode} for postcode in PROFILED_POSTCODES]},
+    ),
+    Case(
+        quality.watermark_losses,
+        "quote_ref customer_ref application_ref brand status event_timestamp",
+        [("Q1", None, None, None, None, at(1)), ("Q2", None, None, None, None, at(2))],
+        [
+            ("Q1", at(1), "late", True, 2, at(24)),
+            ("Q3", at(2), "tie", False, 1, at(24)),
+            ("Q4", None, "no_time", False, 1, at(24)),
+        ],
+        {
+            "raw_quotes": named(
+                "quote_ref income event_time load_timestamp",
+                [
+                    ("Q1", "5", "01/01/2024 01:00", at(48)),
+                    ("Q1", "5", "01/01/2024 01:00", at(24)),
+                    ("Q2", None, "01/01/2024 02:00", at(24)),
+                    ("Q3", None, "01/01/2024 02:00", at(24)),
+                    ("Q4", None, None, at(24)),
+                    ("Q5", None, "01/01/2024 02:01", at(24)),
+                ],
+            )
+        },
+    ),
 ]
 
 
