@@ -2,6 +2,7 @@
 
 Each page scores its containers and votes for the path of its best. The pages of a host share
 templates, so the vote corrects a page whose article happens to be shorter than some box beside it.
+A text votes once, so a box that the template repeats cannot win, however many pages prefer it.
 A page is parsed once; the vote and the extraction are Spark SQL over the stored outlines.
 """
 
@@ -49,7 +50,10 @@ def extract_main_text(
 
 
 def outline_pages(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` by its ``blocks`` and ``containers``, and add ``host`` and ``best_path``."""
+    """Replace ``html`` by its ``blocks`` and ``containers``, and add the page's ballot.
+
+    That is its ``host``, its ``best_path`` and the ``text_hash`` of what stands there.
+    """
     columns = (
         "blocks array<struct<zone int, text string>>, "
         "containers array<struct<path string, score double, zone int, first int, count int>>"
@@ -60,16 +64,16 @@ def outline_pages(pages: DataFrame) -> DataFrame:
     added = {
         "host": F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")),
         "best_path": F.when(best["score"] > 0, best["path"]),
-        "html_hash": F.xxhash64("html"),
     }
-    return outlined.withColumns(added).drop("html")
+    text_hash = F.xxhash64(_text_at(F.col("best_path")))
+    return outlined.withColumns(added).withColumn("text_hash", text_hash).drop("html")
 
 
 def winning_paths(
     outlines: DataFrame, min_vote_share: float = MIN_VOTE_SHARE, min_votes: int = MIN_VOTES
 ) -> DataFrame:
     """Each ``host`` with its ``winners``, most voted first: 1 / ``min_vote_share`` at most."""
-    ballots = outlines.select("host", "best_path", "html_hash").dropna().distinct()
+    ballots = outlines.select("host", "best_path", "text_hash").dropna().distinct()
     votes = ballots.groupBy("host", "best_path").agg(F.count("*").alias("votes"))
     turnout = votes.groupBy("host").agg(F.sum("votes").alias("turnout"))
     needed = F.greatest(min_vote_share * F.col("turnout"), F.lit(min_votes))

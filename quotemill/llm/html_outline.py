@@ -2,7 +2,8 @@
 
 Menus, footers, comments and other furniture are not deleted but put in zones of their own. A
 container stands only for the blocks of its own zone, so an article keeps its text even where a
-form or a badly named wrapper surrounds the whole page.
+form or a badly named wrapper surrounds the whole page. Lists of links and threads of comments that
+no name gives away are known by their shape once they end, and are left out.
 """
 
 import re
@@ -55,15 +56,29 @@ _FURNITURE_WORDS = set(
     "header masthead banner footer contentinfo sidebar aside complementary widget related "
     "recommended share sharing social notice cookie cookies consent gdpr popup modal dialog "
     "alert alertdialog newsletter subscribe signup login ad ads advert adverts advertisement "
-    "advertising adsbygoogle sponsor sponsored promo comment comments reply replies disqus".split()
+    "advertising adsbygoogle sponsor sponsored promo comment comments reply replies respond "
+    "disqus".split()
+)
+# Such a word may be run together with one that says where it is, or what shape it has.
+_COMPOUND = re.compile(
+    "(?:site|page|main|sub|top|bottom|side|left|right|user|reader)?"
+    f"({'|'.join(sorted(_FURNITURE_WORDS))})"
+    "(?:bar|box|list|area|block|wrap|wrapper|section|container|slot|links|form|panel|thread)?"
 )
 # Tags and such words that mark content, and what they multiply a container's score by.
-_CONTENT_WORDS = {
-    **dict.fromkeys(["article", "articlebody", "post", "entry", "story"], 1.75),
-    **dict.fromkeys(["content", "main"], 1.3),
-}
+_ARTICLE_WORDS = {"article", "articlebody", "post", "entry", "story"}
+_CONTENT_WORDS = dict.fromkeys(_ARTICLE_WORDS, 1.75) | dict.fromkeys(["content", "main"], 1.3)
 # Class names that describe the page's state or topic, not the element.
-_INCIDENTAL_NAME = re.compile(r"(has|with|without|no|is|js|tag|category|author)[-_]", re.I)
+_INCIDENTAL_NAME = re.compile(
+    r"(has|with|without|no|is|js|tag|category|author)[-_]"
+    r"|(comments|ads|sharing)[-_](open|closed|enabled|disabled|on|off)$",
+    re.I,
+)
+_THREAD_HEADING = re.compile(
+    r"(\d+ (comments?|responses?|replies)|(reader |user )?comments( ?\(\d+\))?"
+    r"|leave a (comment|reply)):?",
+    re.I,
+)
 _NUMBER_AND_REST = re.compile(r"\d.*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -75,12 +90,16 @@ _DECAY = 0.6
 _IF_HEADED, _IF_IN_FURNITURE = 1.75, 0.02
 # A list or box is a menu if it has this many links and they hold this share of its text.
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
+# A post opens with a name or date of at most this length. A list or box after the article is a
+# thread if it has this many posts and they hold this share of its text.
+_LONGEST_BYLINE, _THREAD_POSTS, _THREAD_POST_SHARE = 60, 2, 0.8
 
 
 class _Totals(NamedTuple):
-    """How much a page has so far; all but the blocks count only outside furniture."""
+    """How much a page has so far; characters and links count only outside furniture."""
 
     blocks: int = 0
+    containers: int = 0
     characters: int = 0
     linked_characters: int = 0
     links: int = 0
@@ -94,6 +113,12 @@ class _Element:
     zone: int = 0
     is_unread: bool = False
     totals_before: _Totals = _Totals()
+    outer_weight_before: float = 0.0
+    # The article that it stands in, with no furniture but a header in between.
+    article: "_Element | None" = None
+    follows_article: bool = False
+    posts: int = 0
+    post_characters: int = 0
     steps: tuple[str, ...] = ()
     depth: int = 0
     factor: float = 1.0
@@ -101,6 +126,11 @@ class _Element:
     headline: int = 0
     children: dict[str, dict] = field(default_factory=dict)
 
+    @property
+    def owns_headline(self) -> bool:
+        """A headline belongs to the innermost container that has clearly more than it."""
+        return 0 < 3 * self.headline <= self.weight
+
 
 def outline(html: str) -> tuple[list[tuple], list[tuple]]:
     """The blocks (zone, text) in page order, and containers (path, score, zone, first, count)."""
@@ -123,7 +153,7 @@ class _Page:
         self.blocks, self.containers = [], []
         self._open, self._open_tags = [_Element("")], Counter()
         self._open_containers = self._open[:]
-        self._pending = []
+        self._pending, self._headings, self._has_article = [], set(), False
         self._zones = self._characters = self._linked_characters = self._links = 0
 
     def start_tag(self, tag: str, attributes: str) -> None:
@@ -134,16 +164,20 @@ class _Page:
         if tag in _VOID:
             return
         names, words, is_hidden = _read_attributes(attributes) if attributes else ((), set(), False)
-        is_furniture = _is_furniture(tag, words)
-        is_unread = tag in _UNREAD or is_hidden or (is_furniture and tag not in _BLOCKS)
         parent, outer = self._open[-1], self._open_containers[-1]
+        marks = _furniture_marks(tag, words, parent.article)
+        is_unread = tag in _UNREAD or is_hidden or (bool(marks) and tag not in _BLOCKS)
         element = _Element(tag, parent.zone, parent.is_unread or is_unread, self._totals())
-        if is_furniture:
+        element.outer_weight_before, element.follows_article = outer.weight, self._has_article
+        element.article = parent.article if marks <= {"header"} else None
+        if marks:
             element.zone = self._new_zone()
-        elif (outer.tag, parent.tag, tag) == ("article", "header", "h1"):
-            element.zone = outer.zone
+        elif tag == "h1" and element.article:
+            element.zone = element.article.zone
         elif tag in _CONTAINERS:
             element.factor = max(_CONTENT_WORDS.get(word, 1) for word in (tag, *words))
+            if tag in ("article", "main") or (tag == "div" and words & _ARTICLE_WORDS):
+                element.article = element
         if tag in _CONTAINERS:
             self._place(element, names)
         self._links += tag == "a" and not element.zone and not element.is_unread
@@ -170,7 +204,10 @@ class _Page:
         if not element.zone:
             self._characters += size
             self._linked_characters += size * is_link
-        if element.zone == (container := self._open_containers[-1]).zone:
+        container = self._open_containers[-1]
+        if element.zone != container.zone:
+            container = element.article or container
+        if element.zone == container.zone:
             container.weight += 0 if is_link else size
             container.headline += size if self._open_tags["h1"] else 0
 
@@ -180,7 +217,8 @@ class _Page:
             self._end_element()
 
     def _totals(self) -> _Totals:
-        return _Totals(len(self.blocks), self._characters, self._linked_characters, self._links)
+        counts = self._characters, self._linked_characters, self._links
+        return _Totals(len(self.blocks), len(self.containers), *counts)
 
     def _new_zone(self) -> int:
         self._zones += 1
@@ -213,6 +251,8 @@ class _Page:
     def _end_block(self) -> None:
         if self._pending and not self._open[-1].is_unread:
             if text := " ".join("".join(self._pending).split()):
+                if self._open[-1].tag in _HEADINGS:
+                    self._headings.add(text)
                 self.blocks.append((self._open[-1].zone, text))
             self._pending.clear()
 
@@ -221,25 +261,37 @@ class _Page:
             self._end_block()
         element = self._open.pop()
         self._open_tags[element.tag] -= 1
-        if element.tag in ("ul", "ol", "div", "td") and self._is_menu(element):
-            first, zone = element.totals_before.blocks, self._new_zone()
-            self.blocks[first:] = [(zone, text) for _, text in self.blocks[first:]]
-            _, self._characters, self._linked_characters, self._links = element.totals_before
-            element.weight = 0
+        if element.tag in ("ul", "ol", "li", "div", "td", "section", "article"):
+            self._judge_shape(element, _Totals(*map(sub, self._totals(), element.totals_before)))
         if element is self._open_containers[-1]:
             self._end_container(self._open_containers.pop())
         return element.tag
 
-    def _is_menu(self, element: _Element) -> bool:
-        _, characters, linked, links = map(sub, self._totals(), element.totals_before)
-        return links >= _MENU_LINKS and linked >= _MENU_LINK_SHARE * characters
+    def _judge_shape(self, element: _Element, own: _Totals) -> None:
+        """Leave out a menu or a thread, and count a post for the element around it."""
+        if element.zone or not own.blocks:
+            return
+        _, opening = self.blocks[element.totals_before.blocks]
+        heading = opening if opening in self._headings else None
+        if _is_menu(element, own) or _is_thread(element, own, heading):
+            self._leave_out(element)
+        elif own.blocks > 1 and not heading and _is_byline(opening):
+            self._open[-1].posts += 1
+            self._open[-1].post_characters += own.characters
+
+    def _leave_out(self, element: _Element) -> None:
+        blocks, containers, *counts = element.totals_before
+        del self.blocks[blocks:], self.containers[containers:]
+        self._characters, self._linked_characters, self._links = counts
+        self._open_containers[-1].weight = element.outer_weight_before
+        element.weight = 0
 
     def _end_container(self, container: _Element) -> None:
         if self._open_containers and (outer := self._open_containers[-1]).zone == container.zone:
             outer.weight += _DECAY * container.weight
-            # A headline belongs to the innermost container that has clearly more than it.
-            if container.weight < 3 * container.headline:
+            if not container.owns_headline:
                 outer.headline += container.headline
+        self._has_article |= container.owns_headline and not container.zone
         if container.is_unread or (container.zone and container.factor == 1):
             return
         score = container.weight * container.factor * (_IF_IN_FURNITURE if container.zone else 1)
@@ -250,11 +302,36 @@ class _Page:
         self.containers.append((path, score, container.zone, first, len(self.blocks) - first))
 
 
-def _is_furniture(tag: str, words: set[str]) -> bool:
+def _furniture_marks(tag: str, words: set[str], article: _Element | None) -> set[str]:
+    """What shows an element to be furniture. In HTML, an article within another comments on it."""
+    if tag == "article" and article and article.tag == tag and article.owns_headline:
+        return {"comment"}
     if tag in ("html", "body", "main"):
+        return set()
+    marks = {found[1] for found in map(_COMPOUND.fullmatch, words) if found}
+    return marks - {"header"} if tag in _HEADINGS else marks | ({tag} & _FURNITURE)
+
+
+def _is_menu(element: _Element, own: _Totals) -> bool:
+    return (
+        element.tag in ("ul", "ol", "div", "td")
+        and own.links >= _MENU_LINKS
+        and own.linked_characters >= _MENU_LINK_SHARE * own.characters
+    )
+
+
+def _is_thread(element: _Element, own: _Totals, heading: str | None) -> bool:
+    if element.headline:
         return False
-    telling = words - {"header"} if tag in _HEADINGS else words
-    return tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(telling)
+    return bool(heading and _THREAD_HEADING.fullmatch(heading)) or (
+        element.follows_article
+        and element.posts >= _THREAD_POSTS
+        and element.post_characters >= _THREAD_POST_SHARE * own.characters
+    )
+
+
+def _is_byline(block: str) -> bool:
+    return len(block) <= _LONGEST_BYLINE and block[-1] not in ".?!"
 
 
 def _read_attributes(attributes: str) -> tuple[tuple[str, ...], set[str], bool]:

@@ -13,6 +13,8 @@ from tests.support import assert_same_rows, sample_dataset
 ONE, TWO, TALK = sentence(1, 30), sentence(2, 25), sentence(3, 200)
 BODY = f"<p>{ONE}</p><p>{TWO}</p>"
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(9))
+POST = f"<b>A reader, 3 May</b><p>{TALK}</p>"
+TITLE = "<h1>Title</h1>"
 
 LAYOUTS = [
     f"<header><h1>Site</h1></header><nav>x</nav><article>{BODY}</article><footer>{TALK}</footer>",
@@ -30,6 +32,19 @@ LAYOUTS = [
     f'<p>{ONE}<span hidden>x</span><button>x</button><p style="display: none">x<p>{TWO}',
     f"<ARTICLE><b><P>{ONE}</b></span></div><P><a href=/>{TWO}</ARTICLE>",
     "<div>" * 20_000 + BODY,
+    f'<article class="post comments-open">{BODY}</article><div>Small print of the site</div>',
+    f"<article>{BODY}<div class=commentlist>{TALK}</div><p class=adbox>x<div id=sitefooter>x",
+    f"<div>{BODY}<div class=q><h3>12 Comments</h3>{POST}</div></div>",
+    f"<div>{BODY}</div>" + f"<div><ul>{LINKS}" * 2_000,
+]
+HEADED_LAYOUTS = [
+    f"<div class=post><header>{TITLE}By someone</header>{BODY}</div>",
+    f"<main><header><hgroup>{TITLE}</hgroup><nav><h1>Menu</h1></nav></header>{BODY}</main>",
+    f"<article><div class=entry-header>{TITLE}By someone</div><div class=entry-content>{BODY}",
+    f"<body class=single-post><header><h1>Site</h1></header><div>{TITLE}{BODY}</div>",
+    f"<article>{TITLE}{BODY}<section><article>{TALK}</article></section></article>",
+    f"<div class=k>{TITLE}{BODY}</div><div class=q>" + f"<div class=z>{POST}</div>" * 8,
+    f"<div class=k>{TITLE}{BODY}</div><ol>" + f"<li>{POST}" * 8,
 ]
 
 
@@ -51,6 +66,25 @@ def test_every_layout_gives_just_its_article(spark):
     assert not wrong
 
 
+def test_the_headline_stays_and_comments_go_whatever_they_are_called(spark):
+    pages = page_table(spark, [(number, None, page) for number, page in enumerate(HEADED_LAYOUTS)])
+    found = by_id(extract_main_text(pages), "page_id")
+    wrong = {n: row["text"] for n, row in found.items() if row["text"] != f"Title\n{ONE}\n{TWO}"}
+    assert not wrong
+
+
+def test_parts_of_an_article_that_look_like_comments_stay(spark):
+    turns = f"<div><b>Host</b><p>{ONE}</div><div><b>Guest</b><p>{TWO}</div>"
+    cases = {
+        f"<div>{TITLE}<p>{ONE}<div>{turns}": ["Title", ONE, "Host", ONE, "Guest", TWO],
+        f"<div><h1>Comments</h1>{BODY}": ["Comments", ONE, TWO],
+        f"<div><p>{ONE}<h2>Comments</h2><p>{TWO}": [ONE, "Comments", TWO],
+        f"<article>{TITLE}<article>{BODY}": ["Title", ONE, TWO],
+    }
+    extracted = extract_main_text(page_table(spark, [(None, None, page) for page in cases]))
+    assert_same_rows(extracted.select("text"), [("\n".join(own),) for own in cases.values()])
+
+
 def test_references_white_space_and_missing_html_have_defined_results(spark):
     cases = {
         "<p>a&amp;amp;b &eacute;&#x1F600;&#65;": "a&amp;b é😀A",
@@ -81,6 +115,13 @@ def test_a_host_corrects_a_page_whose_article_is_shorter_than_the_box_beside_it(
     assert (found[21]["text"], found[21]["by_consensus"]) == (TWO, False)
 
 
+def test_a_box_that_the_template_repeats_cannot_outvote_the_articles(split_spark):
+    articles = {n: sentence(n, 90 if n < 3 else 5) for n in range(40)}
+    rows = [(n, f"https://a.example/{n}", templated(n, own, ONE)) for n, own in articles.items()]
+    extracted = extract_main_text(page_table(split_spark, rows))
+    assert_same_rows(extracted.select("page_id", "text"), list(articles.items()))
+
+
 def test_the_sample_pages_give_the_blocks_of_their_article_element(spark):
     dataset = sample_dataset("sf0.01")
     found = by_id(queries.html_extraction(spark, dataset), "page_id")
