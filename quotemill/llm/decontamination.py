@@ -1,21 +1,22 @@
 """Finding benchmark items in training texts, also where they were edited or reworded.
 
-Rare word n-grams of the items are seeds. The passage around a seed in a training text is joined to
-the items that have the seed, and Smith-Waterman alignment of their words decides.
+All word n-grams of the items are seeds. The passage around a seed in a training text is joined to
+the items that have the seed, and Smith-Waterman alignment of their words decides. Equal passages
+are aligned once, and a text's verdict does not depend on how many others share its words.
 
-The corpus is read twice and never shuffled: once to count how many texts have each seed, and once
-to cut out the passages. The benchmark stays a table. Tasks get only a Bloom filter of its seeds,
-whose size is bounded and whose false hits the joins remove.
+The corpus is read once, and only the passages are shuffled. The benchmark stays a table. Tasks get
+only a Bloom filter of its seeds, whose size is bounded and whose false hits the joins remove.
 """
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from quotemill.llm.batches import annotate, lists, offsets_of, ranges
 from quotemill.llm.columns import document_key, unused_name, whole_text
@@ -29,23 +30,23 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 # The filter has a 64-bit cell for every seed, up to 32 MB. A seed sets three bits of one cell.
 _FEWEST_CELLS, _MOST_CELLS = 1 << 14, 1 << 22
 _BIT_SHIFTS = (40, 48, 56)
+# Passages that are aligned together are padded to one length with this, which is no 32-bit hash.
+_NO_WORD, _PAIRS_AT_ONCE = 1 << 32, 128
+# A passage travels as the bytes of its words' hashes, which Spark copies faster than an array.
+_WORD_BYTES = 4
 
 
 @dataclass(frozen=True)
 class Rules:
     """What counts as a seed and as a copy.
 
-    A run of ``seed_words`` words is rare if at most ``rare_share`` of the texts have it, or at most
-    ``rare_factor`` times as many as have the item's median run. So an item keeps its seeds however
-    widely it has leaked, and loses only those that it shares with common phrases.
+    Every run of ``seed_words`` words of an item is a seed, however many texts have it.
 
     A copy aligns with ``similarity`` times the item's perfect score. That of ``enough_words`` equal
     words always does, and that of fewer than ``least_words`` only if they are the whole item.
     """
 
     seed_words: int = 3
-    rare_share: float = 1e-4
-    rare_factor: int = 4
     similarity: float = 0.5
     least_words: int = 8
     enough_words: int = 13
@@ -91,18 +92,21 @@ def drop_contaminated(
     return without_keys(keyed, leaked, [key]).drop(key)
 
 
-def smith_waterman(passage: np.ndarray, item: np.ndarray) -> tuple[int, int]:
-    """The score of the best local alignment, and the first word of the passage where one ends."""
-    row = np.zeros(len(passage) + 1, np.int64)
+def smith_waterman(passage: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The score of the best local alignment, and the first word of the passage where one ends.
+
+    Given matrices, it aligns each row of the one with the same row of the other.
+    """
+    row = np.zeros((*passage.shape[:-1], passage.shape[-1] + 1), np.int32)
     best = row.copy()
-    gaps = GAP * np.arange(len(row))
-    for word in item:
-        diagonal = row[:-1] + np.where(passage == word, MATCH, MISMATCH)
-        row[1:] = np.maximum(np.maximum(diagonal, row[1:] + GAP), 0)
+    gaps = GAP * np.arange(row.shape[-1], dtype=np.int32)
+    for word in item.T:
+        gains = (passage == word[..., None]) * np.int32(MATCH - MISMATCH) + MISMATCH
+        row[..., 1:] = np.maximum(row[..., :-1] + gains, row[..., 1:] + GAP).clip(0)
         # Skipping words of the passage costs the same everywhere, so it is a running maximum.
-        row = np.maximum.accumulate(row - gaps) + gaps
+        row = np.maximum.accumulate(row - gaps, axis=-1) + gaps
         np.maximum(best, row, out=best)
-    return int(best.max()), int(best.argmax()) - 1
+    return best.max(axis=-1), best.argmax(axis=-1) - 1
 
 
 def _leaks(
@@ -111,24 +115,25 @@ def _leaks(
     """(key, item_id, score, similarity, last_word) of each passage that is a copy of an item."""
     texts = docs.select(document_key(id_col, text_col), whole_text(text_col)).toDF("key", "text")
     items = _items(benchmark, rules.seed_words)
-    seeds = _rare_seeds(texts, items.select("item", F.explode("seeds").alias("seed")), rules)
-
     # Gaps use up what matches earn, so no alignment reaches farther than this from its seed.
-    reach = (items.agg(F.max(F.size("item_words"))).first()[0] or 0) * (1 + MATCH // -GAP)
-    passages = _passages(texts, seeds, rules.seed_words, reach)
-    hits = passages.select("passage", F.explode("seeds").alias("seed"))
-    pairs = hits.join(seeds, "seed").select("passage", "item").distinct()
-    candidates = lookup(pairs.join(passages, "passage"), items.drop("seeds"), ["item"])
+    reach = F.size("item_words") * (1 + MATCH // -GAP)
+    seeds = items.select("item", reach.alias("reach"), F.explode("seeds").alias("seed"))
+    passages = _passages(texts, seeds, rules.seed_words)
+    candidates = lookup(_candidates(passages, seeds), items.drop("seeds"), ["item"])
 
     both = F.struct("words", "item_words")
     aligned = annotate(candidates, both, _alignments, "score bigint, last_word bigint")
-    return aligned.where(F.col("score") >= rules.needed_score(F.size("item_words"))).select(
-        "key",
+    copies = aligned.where(F.col("score") >= rules.needed_score(F.size("item_words"))).select(
+        "passage",
         "item_id",
         "score",
         (F.col("score") / (MATCH * F.size("item_words"))).alias("similarity"),
-        (F.col("first_word") + F.col("last_word")).alias("last_word"),
+        (F.col("start") + F.col("last_word")).alias("last_word"),
     )
+    holders = passages.select("key", "passage", "first_word")
+    leaks = lookup(holders, materialize(copies), ["passage"], "inner")
+    last_word = F.col("first_word") + F.col("last_word")
+    return leaks.select("key", "item_id", "score", "similarity", last_word.alias("last_word"))
 
 
 def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
@@ -146,31 +151,35 @@ def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
     return materialize(hashed.withColumns(numbered))
 
 
-def _rare_seeds(texts: DataFrame, seeds: DataFrame, rules: Rules) -> DataFrame:
-    """The rows (item, seed) whose seed is rare among all texts."""
-    seed_filter = _bloom_filter(seeds)
-
-    def describe(own_texts: pa.StringArray) -> tuple[pa.Array]:
-        _, offsets, ngrams = _hashed(own_texts, rules.seed_words)
-        ends, _ = _whole_ngrams(_passing(seed_filter, ngrams), offsets, rules.seed_words)
-        return (lists(np.searchsorted(ends, offsets), ngrams[ends]),)
-
-    found = annotate(texts.select("text"), F.col("text"), describe, "seeds array<bigint>")
-    hits = found.select(F.explode(F.array_distinct("seeds")).alias("seed"))
-    counted = materialize(lookup(seeds, hits.groupBy("seed").count(), ["seed"]).fillna(0, "count"))
-    usual = counted.groupBy("item").agg(F.greatest(F.median("count"), F.lit(1)).alias("usual"))
-    most = F.greatest(rules.rare_factor * F.col("usual"), F.lit(rules.rare_share * texts.count()))
-    rare = lookup(counted, usual, ["item"]).where(F.col("count").between(1, most))
-    return materialize(rare.select("item", "seed"))
+def _passages(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
+    """The words within reach of the seeds in each text; overlapping passages are one.
 
-
-def _passages(texts: DataFrame, seeds: DataFrame, seed_words: int, reach: int) -> DataFrame:
-    """The words within ``reach`` of the seeds in each text; overlapping passages are one."""
+    ``passage`` is a 128-bit hash of the words, and ``hits`` are the seeds and where they end.
+    """
+    reach = seeds.agg(F.max("reach")).first()[0] or 0
     describe = partial(_cut_passages, _bloom_filter(seeds), seed_words, reach)
-    columns = "passages array<struct<first_word bigint, words array<int>, seeds array<bigint>>>"
-    cut = annotate(texts, F.col("text"), describe, columns).select("key", F.inline("passages"))
-    numbered = {"passage": F.monotonically_increasing_id(), "seeds": F.array_distinct("seeds")}
-    return materialize(cut.withColumns(numbered))
+    columns = (
+        "passages array<struct<passage binary, first_word bigint, words binary, "
+        "hits array<struct<seed bigint, place bigint>>>>"
+    )
+    cut = annotate(texts, F.col("text"), describe, columns)
+    return materialize(cut.select("key", F.inline("passages")))
+
+
+def _candidates(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """(passage, item, start, words): the parts of each distinct passage around an item's seeds."""
+    hits = passages.select("passage", F.inline("hits")).distinct().join(seeds, "seed")
+    place, reach = F.col("place"), F.col("reach")
+    # Seeds that lie close together share one alignment.
+    parts = hits.groupBy("passage", "item", F.floor(place / reach)).agg(
+        F.greatest(F.min(place - reach), F.lit(0)).alias("start"),
+        F.max(place + reach + 1).alias("end"),
+    )
+    distinct = passages.select("passage", "words").dropDuplicates(["passage"])
+    start, end = _WORD_BYTES * F.col("start"), _WORD_BYTES * F.col("end")
+    words = F.substring("words", (start + 1).cast("int"), (end - start).cast("int"))
+    joined = parts.join(distinct.hint("merge"), "passage")
+    return joined.select("passage", "item", "start", words.alias("words"))
 
 
 def _cut_passages(
@@ -184,21 +193,34 @@ def _cut_passages(
     hit_offsets = np.append(firsts, len(hits))
     starts, owners = starts[firsts], owners[firsts]
     lengths = ends[hit_offsets[1:] - 1] - starts
+    contents = [words[start : start + length].tobytes() for start, length in zip(starts, lengths)]
+    places = hits - np.repeat(starts, np.diff(hit_offsets))
+    placed_seeds = pa.StructArray.from_arrays([ngrams[hits], places], ["seed", "place"])
     fields = {
+        "passage": pa.array(map(xxh3_128_digest, contents), pa.binary()),
         "first_word": pa.array(starts - offsets[owners]),
-        "words": lists(offsets_of(lengths), words[ranges(starts, lengths)]),
-        "seeds": lists(hit_offsets, ngrams[hits]),
+        "words": pa.array(contents, pa.binary()),
+        "hits": lists(hit_offsets, placed_seeds),
     }
     passages = pa.StructArray.from_arrays(list(fields.values()), list(fields))
     return (lists(np.searchsorted(owners, np.arange(len(offsets))), passages),)
 
 
-def _alignments(pairs: pa.StructArray) -> list[tuple[int, ...]]:
-    sides = []
-    for side in pairs.flatten():
-        words = side.values.to_numpy()
-        sides.append([words[start:end] for start, end in pairwise(side.offsets.to_numpy())])
-    return list(zip(*map(smith_waterman, *sides)))
+def _alignments(pairs: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """The score and last word of each (passage, item); items of one length are aligned together."""
+    contents, items = pairs.flatten()
+    passages = [np.frombuffer(content, np.int32) for content in contents.to_pylist()]
+    item_lengths = items.value_lengths().to_numpy()
+    order = np.lexsort((list(map(len, passages)), item_lengths))
+    scores, last_words = np.zeros((2, len(pairs)), np.int64)
+    for item_length, alike in groupby(order, item_lengths.item):
+        for chosen in map(list, batched(alike, _PAIRS_AT_ONCE)):
+            padded = np.full((len(chosen), len(passages[chosen[-1]])), _NO_WORD)
+            for row, at in zip(padded, chosen):
+                row[: len(passages[at])] = passages[at]
+            own_items = items.take(chosen).flatten().to_numpy().reshape(-1, item_length)
+            scores[chosen], last_words[chosen] = smith_waterman(padded, own_items)
+    return scores, last_words
 
 
 def _hashed(texts: pa.StringArray, seed_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

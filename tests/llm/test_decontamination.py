@@ -63,9 +63,12 @@ def test_leaks_are_those_that_aligning_every_pair_finds(split_spark):
 def test_a_widely_leaked_item_is_caught_and_a_common_phrase_is_not(spark):
     phrase, question = sentence("instructions", 14), sentence("question", 30)
     odd_items = [(20, f"{phrase} {question}"), (None, "kaka"), (21, None), (0, " ".join(ITEMS[0]))]
-    clean = [*ODD_TEXTS, *(f"{sentence(n, 20)} {phrase}" for n in range(100))]
+    # 13 equal words are a copy and 12 are not, however many texts have them.
+    short_phrase = " ".join(phrase.split()[:12])
+    clean = [*ODD_TEXTS, *(f"{sentence(n, 20)} {short_phrase}" for n in range(100))]
     clean_rows = [*enumerate(clean), (None, "kaka"), (1, clean[-1]), (1, clean[-1])]
     leaked = [f"{sentence(n, 5)} {' '.join(ITEMS[0])}" for n in range(100)]
+    leaked += [f"{sentence(n, 20)} {phrase}" for n in range(100)]
     leaked += [
         " ".join(edited(ITEMS[0], random.Random(2), edits=2)),
         "«" + ",\n".join(ITEMS[1]).upper() + "»",
@@ -73,3 +76,21 @@ def test_a_widely_leaked_item_is_caught_and_a_common_phrase_is_not(spark):
     ]
     docs = text_table(spark, [*clean_rows, *enumerate(leaked), (None, leaked[0])])
     assert_same_rows(drop_contaminated(docs, benchmark_table(spark, odd_items)), clean_rows)
+
+
+def test_edited_and_partial_copies_are_found_in_thousands_of_texts_without_a_whole_one(spark):
+    copies = {
+        5: ["changed" if at % 5 == 4 else word for at, word in enumerate(ITEMS[5])],
+        6: ITEMS[6][10:25],
+        # Only its first three words are a seed.
+        7: ["changed" if at and at % 3 == 0 else word for at, word in enumerate(ITEMS[7])],
+    }
+    rows, expected = [], []
+    for item_id, copy in copies.items():
+        score, last_word = textbook_alignment(copy, ITEMS[item_id])
+        similarity = score / 2 / len(ITEMS[item_id])
+        for n in [*range(1_000), *[7] * 1_000]:
+            before, after = words(n, n % 200, "bb"), words(-n, n % 7, "cc")
+            expected.append((len(rows), item_id, score, similarity, len(before) + last_word))
+            rows.append((len(rows), " ".join(before + copy + after)))
+    assert_same_rows(find_leaks(text_table(spark, rows), benchmark_table(spark)), expected)
