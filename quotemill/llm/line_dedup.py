@@ -2,12 +2,16 @@
 
 A rolling hash over the hashes of neighbouring lines decides where chunks end. A passage is
 therefore cut in the same places wherever it stands, and text inserted before it moves no
-boundary inside it. Chunk hashes find the suspects; only their bytes are shuffled and compared.
+boundary inside it. A short passage may hold no such chunk, so the shortest runs of lines that are
+as long as a paragraph are chunks too, from every line and up to every line.
+
+Chunk hashes find the suspects; only their bytes are shuffled and compared.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,7 +41,7 @@ class Chunking:
     The chunks at the edges of a passage also hold lines from around it, and then match nothing.
     Each text is therefore cut ``cuttings`` times, by independent digits of the rolling hash.
     A line of more than ``paragraph_words`` words is an unwrapped paragraph, and is a chunk by
-    itself as well; None turns that off.
+    itself as well. So are the runs of lines in ``passage_spans``; None turns both off.
     """
 
     window: int = 2
@@ -58,6 +62,24 @@ class Chunking:
         ends = [start + len(line) for start, line in lines]
         return [(lines[first][0], ends[after - 1]) for first, after in sorted(runs)]
 
+    def passage_spans(self, text: bytes) -> list[tuple[int, int]]:
+        """The byte range of the shortest run of over ``paragraph_words`` from and up to each line.
+
+        Those inside a passage of that many words cover all its lines, whatever stands around it.
+        """
+        if (most := self.paragraph_words) is None:
+            return []
+        lines = [(start, line) for start, line in _lines(text) if line.strip()]
+        words_before = [0, *accumulate(len(line.split()) for _, line in lines)]
+        runs = set()
+        for at, count in enumerate(words_before):
+            if count + most < words_before[-1]:
+                runs.add((at, bisect_right(words_before, count + most)))
+            if count > most:
+                runs.add((bisect_left(words_before, count - most) - 1, at))
+        ends = [start + len(line) for start, line in lines]
+        return [(lines[first][0], ends[after - 1]) for first, after in sorted(runs)]
+
     def _rolling_hashes(self, line_hashes: list[int]) -> list[int]:
         """The hash of the window that ends at each line."""
         weight_of_oldest = pow(_BASE, self.window, _PRIME)
@@ -121,7 +143,7 @@ def _suspect_spans(texts: DataFrame, chunking: Chunking) -> DataFrame:
     """For each (key, text) that has any, the spans of the chunks whose hash occurs again."""
 
     def hashed_chunks(text: bytes | None) -> tuple:
-        spans = chunking.spans(text or b"")
+        spans = sorted({*chunking.spans(text or b""), *chunking.passage_spans(text or b"")})
         return ([(a * _SPAN_UNIT + b - a, xxh3_64_intdigest(text[a:b]) >> 1) for a, b in spans],)
 
     columns = "chunks array<struct<span bigint, hash bigint>>"

@@ -14,7 +14,7 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     seen, result = set(), []
     for doc_id, text in sorted(rows):
         content, removed = (text or "").encode(), set()
-        for start, end in Chunking().spans(content):
+        for start, end in sorted({*Chunking().spans(content), *Chunking().passage_spans(content)}):
             if content[start:end] in seen:
                 first, last = (content.count(b"\n", 0, place) for place in (start, end))
                 removed.update(range(first, last + 1))
@@ -78,6 +78,20 @@ def test_passages_and_long_paragraphs_go_but_a_common_short_line_stays(spark):
     assert left[3] == lines(6, 2) + lines(7, 2)
 
 
+def test_a_passage_of_a_few_lines_goes_whole_in_any_surroundings_if_it_has_over_50_words(spark):
+    shapes = [(26, 25), (50, 1), (17, 17, 17), (30, 30, 5), (2, 45, 45, 2), (11, 10, 10, 10, 10)]
+    rows, expected = [], []
+    for shape in shapes:
+        passage = [sentence((shape, at), count) for at, count in enumerate(shape)]
+        for n in range(60):
+            before, after = lines((shape, n), n % 5, "bb"), lines((shape, n), n % 4, "cc")
+            expected.append((len(rows), "\n".join(before + ([] if n else passage) + after)))
+            rows.append((len(rows), "\n".join(before + passage + after)))
+    cut = remove_repeated_chunks(text_table(spark, rows))
+    assert_same_rows(cut.select("doc_id", "text"), expected)
+    assert Chunking().passage_spans("\n".join(lines("fifty words", 5)).encode()) == []
+
+
 def test_repeated_rows_are_one_document_and_a_null_id_comes_last(spark):
     rows = [(None, "a\nb"), (5, "a\nb"), (5, "a\nb"), (5, "c\nd"), (None, "e\nf"), (None, None)]
     cut = remove_repeated_chunks(text_table(spark, rows))
