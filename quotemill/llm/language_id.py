@@ -28,7 +28,7 @@ _LONGEST_NGRAM = 4
 # A word is in the lexicon of the language that uses it most, if the sample has it this often.
 # Its entry also says, in one of these many levels, how exclusive to that language it is.
 _LEXICON_COUNT, _LEXICON_LEVELS = 3, 4
-# Training draws each word many times, so of a longer run without a space it takes only this much.
+# Training draws each word many times, so a longer run without a space is split into such pieces.
 _LONGEST_TRAINING_WORD = 200
 _TRAINING_STEPS, _SEQUENCES_PER_STEP, _LONGEST_RUN, _LEARNING_RATE = 200, 64, 24, 0.1
 
@@ -90,12 +90,13 @@ def fit_languages(
     """Fit on a sample of about ``sample_bytes`` of whole texts, shared equally by the languages.
 
     Rows without a language or without a letter are passed over, and copies of a text count once.
-    The same rows give the same model in any order.
+    A long run without white space is learnt as consecutive words of 200 code points. The same
+    rows give the same model in any order.
     """
     labelled = docs.select(F.col(lang_col).cast("string"), whole_text(text_col))
     sample = sample_by_label(labelled.toDF("label", "text"), sample_bytes)
     words = _lettered_words(pa.array(["\n".join(texts) for texts in sample.values()], pa.string()))
-    words = words.respelled(pc.utf8_slice_codeunits(words.vocabulary, 0, _LONGEST_TRAINING_WORD))
+    words = _in_pieces(words, _LONGEST_TRAINING_WORD)
     languages = [name for name, length in zip(sample, np.diff(words.offsets)) if length]
     words = Words(words.vocabulary, words.indexes, np.unique(words.offsets))
     if not languages:
@@ -143,6 +144,18 @@ def _lettered_words(texts: pa.StringArray) -> Words:
     return words.only(pc.match_substring_regex(words.vocabulary, r"\pL"))
 
 
+def _in_pieces(words: Words, longest: int) -> Words:
+    """The texts with each word split into consecutive pieces of at most ``longest`` code points."""
+    split = [
+        [word[at : at + longest] for at in range(0, len(word), longest)]
+        for word in words.vocabulary.to_pylist()
+    ]
+    pieces = Words.of(pa.array(split, pa.list_(pa.string())))
+    counts = np.diff(pieces.offsets)[words.indexes]
+    indexes = pieces.indexes[ranges(pieces.offsets[words.indexes], counts)]
+    return Words(pieces.vocabulary, indexes, offsets_of(counts)[words.offsets])
+
+
 def _lexicon(words: Words) -> dict[str, int]:
     """The entry of each frequent word, given one text per language. Other words have entry 0."""
     texts = np.split(words.indexes, words.offsets[1:-1])

@@ -77,6 +77,15 @@ def test_a_huge_text_without_a_space_can_be_learnt_from_and_labelled(spark):
     assert_same_rows(found.select("doc_id", "lang_pred"), [(1, "ja"), (2, "aa")])
 
 
+def test_a_run_without_a_space_is_learnt_to_its_end(spark):
+    # Made up for the test: the texts differ only after their first 400 code points.
+    endings = {"ja": "ひらがな" * 30, "th": "กขคง" * 30, "zh": "这是汉语" * 30}
+    rows = [(1, "日本" * 200 + ending, lang, None) for lang, ending in endings.items()]
+    fitted = fit_languages(document_table(spark, rows))
+    found = identify_languages(text_table(spark, list(enumerate(endings.values()))), fitted)
+    assert_same_rows(found.select("doc_id", "lang_pred"), list(enumerate(endings)))
+
+
 def test_the_sample_is_bounded_and_does_not_depend_on_the_order_of_rows(spark):
     def sample_of(rows: list[tuple]) -> dict:
         labelled = document_table(spark, rows).select(F.col("lang").alias("label"), "text")
