@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.sources.dataset import SCHEMAS
@@ -35,14 +36,26 @@ def plan_of(table: DataFrame) -> str:
     return printed.getvalue()
 
 
-def rows_read_by(spark: SparkSession, job_group: str) -> int:
-    """How many rows the jobs of a group have read from files."""
+def stages_of(spark: SparkSession, job_group: str) -> list:
+    """The metrics of the stages that the jobs of a group have run."""
     context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(store.lastStageAttempt(n).inputRecords() for n in stages if tracker.getStageInfo(n))
+    stages = []
+    for number in {stage for job in jobs for stage in job.stageIds}:
+        try:
+            stages.append(store.lastStageAttempt(number))
+        except Py4JJavaError:
+            # Spark may forget a skipped stage at any moment, so asking beforehand is no use.
+            if tracker.getStageInfo(number):
+                raise
+    return stages
+
+
+def rows_read_by(spark: SparkSession, job_group: str) -> int:
+    """How many rows the jobs of a group have read from files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, job_group))
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
