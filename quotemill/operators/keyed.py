@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.ordering import earliest, latest
 from quotemill.operators.joins import lookup
+from quotemill.storage.scratch import materialize
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -36,6 +37,18 @@ def last_batch_per_key(rows: DataFrame, keys: Sequence[str], batch: str) -> Data
     return lookup(rows, last, [*keys, batch], "left_semi")
 
 
+def repeated_rows(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row that occurs more than once, with that number in ``copies``. Null equals null.
+
+    Only the rows whose hash recurs are compared, and those by all their values.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*rows.columns))
+    count, is_repeated = F.count("*").alias(copies), F.col(copies) > 1
+    recurring = materialize(hashed.groupBy("_hash").agg(count).where(is_repeated).select("_hash"))
+    suspects = lookup(hashed, recurring, ["_hash"], "left_semi")
+    return suspects.groupBy(*rows.columns).agg(count).where(is_repeated)
+
+
 def _total_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
     return [*order, *(column for column in rows.columns if column not in (*keys, *order))]
 

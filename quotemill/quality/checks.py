@@ -17,9 +17,8 @@ from quotemill.functions.conditions import any_of, filled
 from quotemill.functions.text import ascii_lower
 from quotemill.models import presentation, structured
 from quotemill.models.catalog import MODELS, Model
-from quotemill.operators.joins import lookup
+from quotemill.operators.keyed import repeated_rows
 from quotemill.operators.reshape import local_table, union_all
-from quotemill.storage.scratch import materialize
 from quotemill.storage.table import Step
 from quotemill.storage.warehouse import Warehouse
 
@@ -170,17 +169,19 @@ def repeated_values(rules: DataFrame, rows: DataFrame, model_name: str = "stg_lo
     if not checked:
         return local_table(rows.sparkSession, [], _REPEATED_VALUE_SCHEMA)
     value = ["column_name", "failing_value"]
-    values = F.map_from_arrays(F.lit(checked), F.array(*checked))
-    version = F.struct(*rows.drop("load_timestamp").columns).alias("version")
-    cells = rows.select(F.explode(values).alias(*value), version).where(filled("failing_value"))
-    # Counting reads only the checked columns, so whole rows are compared for few values.
-    repeated = materialize(cells.groupBy(*value).count().where(F.col("count") > 1).drop("count"))
+    cells = F.explode(F.map_from_arrays(F.lit(checked), F.array(*checked))).alias(*value)
+    # Every row counts as a version and the surplus copies are taken off again. So only counts are
+    # gathered by value, however many rows share one.
+    counted = rows.select(cells, F.lit(1).alias("occurrences"), F.lit(1).alias("versions"))
+    surplus = repeated_rows(rows.drop("load_timestamp"), "_copies").select(
+        cells, F.lit(0).alias("occurrences"), (1 - F.col("_copies")).alias("versions")
+    )
     return (
-        lookup(cells, repeated, value, "left_semi")
-        .groupBy(*value, "version")
-        .count()
+        counted.unionByName(surplus)
+        .where(filled("failing_value"))
         .groupBy(*value)
-        .agg(F.sum("count").alias("occurrences"), F.count("*").alias("versions"))
+        .agg(F.sum("occurrences").alias("occurrences"), F.sum("versions").alias("versions"))
+        .where(F.col("occurrences") > 1)
         .join(_declared(rules), "column_name")
         .select("rule_id", "failing_value", "occurrences", "versions")
     )
