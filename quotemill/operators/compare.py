@@ -18,16 +18,23 @@ def count_copies(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def count_changes(first: DataFrame, second: DataFrame) -> DataFrame:
-    """One row: the size of both tables, and the rows added and removed from first to second."""
+def count_changes(
+    first: DataFrame, second: DataFrame, shared: DataFrame | None = None
+) -> DataFrame:
+    """One row: the size of both tables, and the rows added and removed from first to second.
+
+    ``shared`` has further rows of both tables. They cancel out, so they need only be counted.
+    """
+    if first.isEmpty() or second.isEmpty():
+        # No row has a counterpart, whatever its values.
+        first, second = first.select(), second.select()
+    copies = count_copies(first, second).select("left_copies", "right_copies")
+    if shared is not None:
+        copies = copies.union(shared.agg(F.count("*"), F.count("*")))
     gain = F.col("right_copies") - F.col("left_copies")
-    return (
-        count_copies(first, second)
-        .agg(
-            F.sum("left_copies").alias("rows_first"),
-            F.sum("right_copies").alias("rows_second"),
-            F.sum(F.when(gain > 0, gain)).alias("rows_added"),
-            F.sum(F.when(gain < 0, -gain)).alias("rows_removed"),
-        )
-        .fillna(0)
-    )
+    return copies.agg(
+        F.sum("left_copies").alias("rows_first"),
+        F.sum("right_copies").alias("rows_second"),
+        F.sum(F.when(gain > 0, gain)).alias("rows_added"),
+        F.sum(F.when(gain < 0, -gain)).alias("rows_removed"),
+    ).fillna(0)

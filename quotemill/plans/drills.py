@@ -1,8 +1,10 @@
 """Rehearsals that show how the daily job bears up to crashes and repeats."""
 
+from collections import Counter
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +12,11 @@ from pyspark.sql import functions as F
 from quotemill.models.catalog import MODELS
 from quotemill.operators.compare import count_changes
 from quotemill.operators.reshape import union_all
+from quotemill.parallel import side_by_side
 from quotemill.plans.daily import JOB, RUN_FILES, DailyJob
 from quotemill.sources.configured import Source
 from quotemill.sources.loader import RAW_TABLE
-from quotemill.storage.table import WriteEvent
+from quotemill.storage.table import Table, Version, WriteEvent
 from quotemill.storage.warehouse import Warehouse
 
 
@@ -60,14 +63,26 @@ def run_twice(
 ) -> DataFrame:
     """Run the daily job on the same files at two times; count what each table gains and loses."""
     job = DailyJob(warehouse, inbound, rules)
-    tables = {"raw": RAW_TABLE} | {name: model.table for name, model in MODELS.items()}
+    names = {"raw": RAW_TABLE} | {name: model.table for name, model in MODELS.items()}
+    tables = {name: warehouse.table(table) for name, table in names.items()}
 
-    def run(load_time: datetime) -> dict[str, DataFrame]:
+    def run(load_time: datetime) -> dict[str, Version]:
         job.run(load_time, reload=True)
-        return {name: warehouse.read(table) for name, table in tables.items()}
+        return {name: table.version() for name, table in tables.items()}
+
+    def compare(name: str) -> DataFrame:
+        changes = changes_between(tables[name], first[name], second[name])
+        return changes.select(F.lit(name).alias("table_name"), "*")
 
     first, second = map(run, load_times)
-    return union_all(
-        count_changes(first[name], second[name]).select(F.lit(name).alias("table_name"), "*")
-        for name in tables
-    )
+    return union_all(side_by_side(warehouse.spark, [partial(compare, name) for name in tables]))
+
+
+def changes_between(table: Table, first: Version, second: Version) -> DataFrame:
+    """``count_changes`` of two versions. Files never change, so a path in both has equal rows."""
+    old, new = Counter(first.paths), Counter(second.paths)
+
+    def read(version: Version, paths: Counter) -> DataFrame:
+        return table.read(version._replace(paths=list(paths.elements())))
+
+    return count_changes(read(first, old - new), read(second, new - old), read(second, old & new))

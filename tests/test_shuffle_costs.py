@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.feed import STAGED_SCHEMA
+from quotemill.models.catalog import STAGING
 from quotemill.operators.keyed import repeated_rows
 from quotemill.operators.reshape import local_table
+from quotemill.plans.drills import changes_between
 from quotemill.quality.checks import declare_rules, repeated_values
 from quotemill.storage.scratch import materialize
 from tests.support import assert_same_rows, stages_of
@@ -46,3 +48,19 @@ def test_rows_with_equal_hashes_are_still_told_apart(spark):
     # Spark's hash skips nulls, so it is the same for all of these.
     rows = local_table(spark, [("x", None), (None, "x"), (None, "x")], "a string, b string")
     assert_same_rows(repeated_rows(rows, "copies"), [(None, "x", 2)])
+
+
+def test_versions_are_compared_without_shuffling_the_files_they_share(spark, warehouse, stages):
+    table = warehouse.table(STAGING)
+    table.append(quotes(spark))
+    table.append(quotes(spark, ids=range(-3, 0)))
+    table.upsert(quotes(spark, "IF(id = -1, 1, NULL) AS bills", ids=range(-2, 0)), ["quote_ref"])
+    table.append(quotes(spark))
+
+    def changes(first: int, second: int):
+        return changes_between(table, table.version(first), table.version(second))
+
+    assert_same_rows(changes(2, 3), [(ROWS + 3, ROWS + 3, 1, 1)])
+    assert_same_rows(changes(3, 4), [(ROWS + 3, 2 * ROWS + 3, ROWS, 0)])
+    assert_same_rows(changes(4, 1), [(2 * ROWS + 3, ROWS, 0, ROWS + 3)])
+    assert sum(stage.shuffleWriteRecords() for stage in stages()) < ROWS / 10
