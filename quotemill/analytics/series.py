@@ -42,7 +42,7 @@ def true_series_report(staged: DataFrame) -> DataFrame:
     chains = first_loans(staged).withColumnRenamed("loan_ref", "start")
     end = F.when(filled("outcome"), F.col("first_loan_ref")).otherwise(F.col("start"))
     return (
-        lookup(starts, chains, ["start"])
+        lookup(starts, chains, ["start"], spread_by="quote_ref")
         .withColumn("first_loan_ref_in_series", end)
         .select(*APPLICATION_REPORT_COLUMNS, "loan_ref")
     )

@@ -21,12 +21,23 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     match_nulls: bool = False,
+    spread_by: str | None = None,
 ) -> DataFrame:
-    """Join ``rows``, where a key may repeat any number of times, to its one row in ``table``."""
-    if not match_nulls:
-        table = table.where(filled(*keys))
+    """Join ``rows``, where a key may repeat any number of times, to its one row in ``table``.
+
+    Rows that lack a key match nothing, unless ``match_nulls``. Where many do, ``spread_by`` names
+    a column of many values, which deals them over all tasks instead of one.
+    """
     theirs = {key: f"_their_{key}" for key in keys}
     same_key = [F.equal_null(ours, other) for ours, other in theirs.items()]
+    if not match_nulls:
+        table = table.where(filled(*keys))
+        if how in ("inner", "left_semi"):
+            rows = rows.where(filled(*keys))
+        elif spread_by:
+            # The table's share is always 0, but Spark does not partition by a constant.
+            share = F.when(filled(*keys), 0).otherwise(F.hash(spread_by))
+            same_key.append(share == (~filled(*theirs.values())).cast("int"))
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 

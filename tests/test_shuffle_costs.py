@@ -5,6 +5,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from quotemill.analytics.series import true_series_report
 from quotemill.feed import STAGED_SCHEMA
 from quotemill.models.catalog import STAGING
 from quotemill.operators.keyed import repeated_rows
@@ -50,6 +51,14 @@ def test_rows_with_equal_hashes_are_still_told_apart(spark):
     assert_same_rows(repeated_rows(rows, "copies"), [(None, "x", 2)])
 
 
+def test_applications_without_any_loan_are_spread_over_tasks(split_spark):
+    rows = quotes(split_spark, "string(id) AS application_ref", "IF(id = 0, '', NULL) AS loan_ref")
+    report = true_series_report(rows).withColumn("task", F.spark_partition_id()).toArrow()
+    assert max(report["task"].value_counts().field("counts").to_pylist()) < ROWS / 4
+    assert len(report) == ROWS
+    assert report["first_loan_ref_in_series"].drop_null().to_pylist() == [""]
+
+
 def test_versions_are_compared_without_shuffling_the_files_they_share(spark, warehouse, stages):
     table = warehouse.table(STAGING)
     table.append(quotes(spark))
