@@ -8,9 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def latest(*columns: str) -> Column:
-    """The row that is greatest by the columns in turn; null ranks below every value."""
-    return F.max(F.struct(*columns))
+def latest(*columns: str, where: Column | None = None) -> Column:
+    """The row that is greatest by the columns in turn, nulls lowest, of those meeting ``where``."""
+    row = F.struct(*columns)
+    return F.max(row if where is None else F.when(where, row))
 
 
 def earliest(*columns: str, where: Column | None = None) -> Column:

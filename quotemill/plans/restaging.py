@@ -1,18 +1,19 @@
 """Ways into staging other than the daily increment, which leaves out late rows and corrections."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.feed import STAGED_COLUMNS, STAGED_FIELDS
+from quotemill.functions.conditions import filled
+from quotemill.functions.ordering import latest
 from quotemill.functions.times import time_literal
 from quotemill.models.catalog import STAGING, UNREADABLE_ROWS
 from quotemill.models.staging import stage, unreadable_rows
-from quotemill.operators.incremental import high_water_mark, upserted
+from quotemill.operators.incremental import high_water_mark
 from quotemill.operators.joins import lookup, with_keys
-from quotemill.operators.keyed import last_batch_per_key, latest_per_key
+from quotemill.operators.keyed import last_batch_per_key
 from quotemill.operators.ordered import greatest_before, in_order
 from quotemill.parallel import Result, side_by_side
 from quotemill.storage.scratch import materialize
@@ -65,17 +66,12 @@ def merge_corrections(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     updates, the ``changed_fields``. A quote that is merely sent again keeps its stored row.
     """
     staging = warehouse.table(STAGING)
-    last_loaded = partial(latest_per_key, keys=_KEY, order=[_LOAD, "event_timestamp"])
 
     def merge() -> DataFrame:
-        stored = staging.read().select(*STAGED_COLUMNS)
-        incoming = materialize(last_loaded(stage(raw)))
-        repeated = stored.groupBy(*_KEY).count().where(F.col("count") > 1).select(*_KEY)
-        concerned = with_keys(stored, repeated.union(incoming.select(*_KEY)), _KEY)
-        standing = materialize(last_loaded(concerned))
-        changes = materialize(_changes(standing, incoming))
-        staging.upsert(upserted(standing, changes.select(*STAGED_COLUMNS), _KEY), _KEY)
-        return changes
+        concerned = staging.rows_with(materialize(_contested_quotes(staging.read(), raw)))
+        merged = materialize(_merged(concerned.select(*STAGED_COLUMNS), stage(raw)))
+        staging.upsert(merged.select(*STAGED_COLUMNS), _KEY)
+        return merged.where(filled("change_kind"))
 
     return _while_quarantining(warehouse, raw, merge)
 
@@ -105,18 +101,52 @@ def stage_whole_loads(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return verdicts
 
 
-def _changes(standing: DataFrame, incoming: DataFrame) -> DataFrame:
-    is_known = F.isnotnull("before")
-    differing = (F.when(~F.equal_null(name, f"before.{name}"), name) for name in STAGED_FIELDS)
-    earlier = standing.select(*_KEY, F.struct(*STAGED_FIELDS).alias("before"))
+def _both_sides(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    old = stored.withColumn("is_stored", F.lit(True))
+    return old.unionByName(incoming.withColumn("is_stored", F.lit(False)))
+
+
+def _contested_quotes(stored: DataFrame, raw: DataFrame) -> DataFrame:
+    """The keys of the stored quotes that have a second row, stored or incoming."""
+    return (
+        _both_sides(stored.select(*_KEY), raw.select(*_KEY))
+        .groupBy(*_KEY)
+        .agg((F.bool_or("is_stored") & (F.count("*") > 1)).alias("is_contested"))
+        .where("is_contested")
+        .select(*_KEY)
+    )
+
+
+def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The row to write for each quote that changes or is stored twice, from a single shuffle.
+
+    A quote that only loses its surplus rows has no ``change_kind``.
+    """
+    order = dict.fromkeys([_LOAD, "event_timestamp", *STAGED_FIELDS])
+    order = [name for name in order if name not in _KEY]
+    is_stored, is_known = F.col("is_stored"), filled("before")
+    differing = (
+        F.when(~F.equal_null(f"before.{name}", f"after.{name}"), name)
+        for name in STAGED_FIELDS
+        if name not in _KEY
+    )
+    is_same = F.equal_null(*(F.col(side).dropFields(_LOAD) for side in ("before", "after")))
+    change_kind = F.when(~is_known, "insert").when(filled("after") & ~is_same, "update")
+    changed_fields = F.when(F.col("change_kind") == "update", F.concat_ws(",", *differing))
+    kept = F.when(filled("change_kind"), F.col("after")).otherwise(F.col("before"))
     return (
-        incoming.join(earlier, _KEY, "left")
-        .where(~F.equal_null("before", F.struct(*STAGED_FIELDS)))
-        .select(
-            *STAGED_COLUMNS,
-            F.when(is_known, "update").otherwise("insert").alias("change_kind"),
-            F.when(is_known, F.concat_ws(",", *differing)).alias("changed_fields"),
+        _both_sides(stored, incoming)
+        .groupBy(*_KEY)
+        .agg(
+            latest(*order, where=is_stored).alias("before"),
+            latest(*order, where=~is_stored).alias("after"),
+            F.count_if(is_stored).alias("stored_rows"),
         )
+        .withColumn("change_kind", change_kind)
+        .where(filled("change_kind") | (F.col("stored_rows") > 1))
+        .withColumns({"kept": kept, "changed_fields": changed_fields})
+        .select(*_KEY, "kept.*", "change_kind", "changed_fields")
+        .select(*STAGED_COLUMNS, "change_kind", "changed_fields")
     )
 
 

@@ -11,6 +11,7 @@ import posixpath
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import count
 from pathlib import PurePosixPath
 from typing import NamedTuple
@@ -21,9 +22,10 @@ from pyspark.sql.types import StructType
 
 from quotemill.operators.joins import lookup
 from quotemill.storage.files import NO_MARKER, FileSystem, escape_glob, input_files, plain_path
-from quotemill.storage.scratch import materialize
+from quotemill.storage.positions import locate
 
-# Keys of up to this many bytes are broadcast, so that the stored rows are not shuffled.
+# Keys, or else row positions, of up to this many bytes are broadcast, so that the stored rows are
+# not shuffled.
 BROADCAST_KEY_BYTES = 128 * 2**20
 _OVERHEAD_PER_KEY = 64
 _SKIPPABLE_TYPES = ("string", "int", "bigint", "date")
@@ -117,6 +119,16 @@ class Table:
             raise MissingTableError(f"table {self.name} does not exist")
         return self._scan(StructType.fromJson(version.schema), version.paths)
 
+    def rows_with(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose keys occur in ``wanted``, a table of just the key columns."""
+        current, keys = self.version(), wanted.columns
+        stored = self.read(current)
+        key_bytes = wanted.agg(F.zeroifnull(_key_bytes(keys))).first()[0]
+        if key_bytes <= BROADCAST_KEY_BYTES:
+            return lookup(stored, F.broadcast(wanted), keys, "left_semi")
+        found = locate(stored, wanted, BROADCAST_KEY_BYTES)
+        return found.join(self._scan(stored.schema, sorted(found.files)), "left_semi")
+
     def clear(self, schema: StructType) -> None:
         """Leave the table existing, with these columns and no rows."""
         self._publish(self.version(), schema, [])
@@ -207,23 +219,21 @@ class Table:
         match_nulls: bool,
     ) -> list[str]:
         """Paths that hold the rows of ``paths`` whose keys are not among the ``dropped``."""
-        keys, key_bytes = dropped.columns, measures["bytes"]
-        stored = self._scan(schema, paths)
-        located = stored.where(_in_range(keys, measures)).select(*keys, "_metadata.file_path")
-        hits = lookup(located, _joinable(dropped, key_bytes), keys, "left_semi", match_nulls)
-        if key_bytes > BROADCAST_KEY_BYTES:
-            # Most keys of a batch are new, so the ones that hit a stored row may yet be few enough.
-            hits = materialize(hits)
-            dropped = hits.select(*keys)
-        touched, hit_bytes = _files_and_key_bytes(hits, keys)
+        keys, stored = dropped.columns, self._scan(schema, paths)
+        candidates = stored.where(_in_range(keys, measures))
+        if measures["bytes"] <= BROADCAST_KEY_BYTES:
+            join = partial(lookup, table=F.broadcast(dropped), keys=keys, match_nulls=match_nulls)
+            located = candidates.select(*keys, "_metadata.file_path")
+            touched = _files_of(join(located, how="left_semi"))
+        else:
+            found = locate(candidates, dropped, BROADCAST_KEY_BYTES, match_nulls)
+            join, touched = found.join, found.files
         if not touched:
             return paths
         files = set(map(plain_path, input_files(stored)))
         if not files.issuperset(touched):
             raise RuntimeError(f"the files of {self.name} changed during an upsert")
-        replaced = _joinable(dropped, min(key_bytes, hit_bytes))
-        rewritten = self._scan(schema, sorted(touched))
-        survivors = lookup(rewritten, replaced, keys, "left_anti", match_nulls)
+        survivors = join(self._scan(schema, sorted(touched)), how="left_anti")
         return [*_untouched(paths, files, touched), self._write(survivors)]
 
     def _last_number(self) -> int:
@@ -297,22 +307,18 @@ def _in_range(keys: Sequence[str], measures: dict) -> Column:
     return in_range
 
 
-def _joinable(keys: DataFrame, key_bytes: int) -> DataFrame:
-    return F.broadcast(keys) if key_bytes <= BROADCAST_KEY_BYTES else keys.distinct()
-
-
 def _key_bytes(keys: Sequence[str]) -> Column:
     """An aggregate: about how much memory the keys would take in a broadcast."""
     as_text = F.concat_ws("", *(F.col(key).cast("string") for key in keys))
     return F.sum(F.octet_length(as_text) + _OVERHEAD_PER_KEY)
 
 
-def _files_and_key_bytes(hits: DataFrame, keys: Sequence[str]) -> tuple[set[str], int]:
+def _files_of(hits: DataFrame) -> set[str]:
     """Observed in passing, which needs no shuffle."""
     found = Observation()
-    measures = F.collect_set("file_path").alias("files"), _key_bytes(keys).alias("bytes")
-    hits.observe(found, *measures).write.format("noop").mode("append").save()
-    return set(map(plain_path, found.get["files"])), found.get["bytes"]
+    files = F.collect_set("file_path").alias("files")
+    hits.observe(found, files).write.format("noop").mode("append").save()
+    return set(map(plain_path, found.get["files"]))
 
 
 def _untouched(paths: Sequence[str], files: set[str], touched: set[str]) -> list[str]:

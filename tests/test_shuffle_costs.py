@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.analytics.series import true_series_report
-from quotemill.feed import STAGED_SCHEMA
+from quotemill.feed import RAW_SCHEMA, STAGED_SCHEMA
 from quotemill.models.catalog import STAGING
 from quotemill.operators.keyed import repeated_rows
 from quotemill.operators.reshape import local_table
 from quotemill.plans.drills import changes_between
+from quotemill.plans.restaging import merge_corrections
 from quotemill.quality.checks import declare_rules, repeated_values
+from quotemill.storage import table as tables
 from quotemill.storage.scratch import materialize
+from quotemill.storage.warehouse import Warehouse
 from tests.support import assert_same_rows, stages_of
 
 ROWS = 4000
@@ -59,6 +62,24 @@ def test_applications_without_any_loan_are_spread_over_tasks(split_spark):
     assert report["first_loan_ref_in_series"].drop_null().to_pylist() == [""]
 
 
+def test_a_merge_of_many_keys_does_not_shuffle_the_other_rows(
+    split_spark, tmp_path, monkeypatch, stages
+):
+    monkeypatch.setattr(tables, "BROADCAST_KEY_BYTES", 2000)
+    warehouse = Warehouse(split_spark, str(tmp_path / "ware house [1]"))
+    warehouse.store(STAGING, quotes(split_spark, f"{BULK} AS postcode").coalesce(1))
+    sent = range(0, ROWS + 1, 40)
+    raw = quotes(split_spark, "'moved' AS postcode", schema=RAW_SCHEMA, ids=sent)
+
+    changes = merge_corrections(warehouse, raw).select("quote_ref", "change_kind", "changed_fields")
+
+    assert sum(stage.shuffleWriteBytes() for stage in stages()) < BULK_BYTES / 2
+    updates = [(f"Q{number}", "update", "postcode") for number in sent[:-1]]
+    assert_same_rows(changes, [*updates, (f"Q{ROWS}", "insert", None)])
+    stored = warehouse.read(STAGING).select("quote_ref", F.col("postcode") == "moved")
+    assert_same_rows(stored, [(f"Q{number}", number in sent) for number in range(ROWS + 1)])
+
+
 def test_versions_are_compared_without_shuffling_the_files_they_share(spark, warehouse, stages):
     table = warehouse.table(STAGING)
     table.append(quotes(spark))
