@@ -11,7 +11,6 @@ from quotemill.feed import BRANDS, CHECK_COLUMNS, CUSTOMER_DETAILS, DISBURSED, L
 from quotemill.functions.conditions import filled, has_status
 from quotemill.functions.ordering import earliest
 from quotemill.models.structured import APPLICATION_COLUMNS, RECENCY
-from quotemill.operators.joins import lookup
 from quotemill.operators.keyed import earliest_per_key, latest_per_key
 
 APPLICATION_REPORT_COLUMNS = (
@@ -46,13 +45,14 @@ def application_report(applications: DataFrame, quotes: DataFrame) -> DataFrame:
     """
     key, order = ["application_ref"], ["event_timestamp", "quote_ref", "previous_loan_ref"]
     states = application_states(applications, quotes).drop("loan_ref", "load_timestamp")
-    states = states.where(filled(*key)).hint("rebalance")
+    # An application has one state per loan, so one shuffle serves to find its first and pass it on.
+    states = states.where(filled(*key)).repartition(*key)
     # Spark runs the join once for both uses of the states only if both need all of their columns.
     candidates = states.select(*key, *order, F.hash("*").alias("all_columns"))
     openings = earliest_per_key(candidates, key, order).select(
         *key, F.col("previous_loan_ref").alias("first_loan_ref_in_series")
     )
-    return lookup(states, openings, key).select(*APPLICATION_REPORT_COLUMNS)
+    return states.join(openings, key, "left").select(*APPLICATION_REPORT_COLUMNS)
 
 
 def customer_report(
@@ -87,10 +87,14 @@ def _customer_applications(
     """One row per customer, brand and application, with its payouts and earliest references.
 
     Every application row counts once for each row of its quote. The application rows are summed
-    up before the join, so a quote delivered n times joins to n rows instead of n squared.
+    up before the join, in its own shuffle, so a quote delivered n times joins to n rows instead of
+    n squared.
     """
-    per_quote = applications.groupBy("quote_ref", "application_ref").agg(
-        F.sum(F.when(has_status(DISBURSED) & filled("loan_ref"), 1)).alias("payouts"),
+    is_payout = (has_status(DISBURSED) & filled("loan_ref")).alias("is_payout")
+    events = applications.select("quote_ref", *_FIRSTS, "event_timestamp", is_payout)
+    by_quote = events.repartition("quote_ref").groupBy("quote_ref", "application_ref")
+    per_quote = by_quote.agg(
+        F.sum(F.when(F.col("is_payout"), 1)).alias("payouts"),
         *(
             earliest("event_timestamp", "quote_ref", ref, where=filled(ref)).alias(name)
             for ref, name in _FIRSTS.items()

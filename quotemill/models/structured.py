@@ -7,8 +7,9 @@ from quotemill.feed import CHECK_COLUMNS, CUSTOMER_DETAILS
 from quotemill.functions.conditions import filled
 from quotemill.functions.times import time_literal
 from quotemill.operators.incremental import History
-from quotemill.operators.joins import with_keys
+from quotemill.operators.joins import lookup
 from quotemill.operators.keyed import latest_per_key
+from quotemill.storage.scratch import materialize
 
 _TIMES = ("event_timestamp", "load_timestamp")
 
@@ -71,5 +72,7 @@ def rivals_of(staging: History, new: DataFrame) -> DataFrame:
     if not untimed:
         return recent
     earlier = staging.rows.where(~is_recent.eqNullSafe(True))
-    theirs = with_keys(earlier, new.where(time.isNull()), ["customer_ref"], match_nulls=True)
+    # Stored first: not knowing how few they are, Spark would shuffle the history to meet them.
+    owners = materialize(new.where(time.isNull()).select("customer_ref").distinct())
+    theirs = lookup(earlier, owners, ["customer_ref"], "left_semi", match_nulls=True)
     return recent.unionByName(theirs)

@@ -58,7 +58,7 @@ def test_the_application_report_joins_the_quotes_once(stored):
     steps = executed_steps(derive_model("application_agg", stored))
     # The other join brings each application's first state to the rest.
     assert (steps["Scan"], steps["SortMergeJoin"], steps["ReusedExchange"]) == (2, 2, 1)
-    assert steps["Exchange"] == 7
+    assert steps["Exchange"] == 4
 
 
 def test_the_checks_of_all_six_models_share_their_scans(split_spark, stored):

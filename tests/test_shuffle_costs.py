@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from quotemill.analytics.series import true_series_report
 from quotemill.feed import RAW_SCHEMA, STAGED_SCHEMA
-from quotemill.models.catalog import STAGING
+from quotemill.models.catalog import STAGING, derive_model
+from quotemill.models.structured import rivals_of
+from quotemill.operators.incremental import History
 from quotemill.operators.keyed import repeated_rows
 from quotemill.operators.reshape import local_table
 from quotemill.plans.drills import changes_between
@@ -80,6 +82,24 @@ def test_a_merge_of_many_keys_does_not_shuffle_the_other_rows(
     assert_same_rows(stored, [(f"Q{number}", number in sent) for number in range(ROWS + 1)])
 
 
+@pytest.mark.parametrize(("name", "times"), [("application_agg", 4), ("customer_detail", 5)])
+def test_a_report_groups_and_joins_by_one_key_in_one_shuffle(split_spark, stages, name, times):
+    references = "string(id) AS application_ref", "string(id) AS customer_ref"
+    rows = quotes(split_spark, *references, "'Amber' AS brand")
+    assert len(derive_model(name, rows).collect()) == ROWS
+    assert sum(stage.shuffleWriteRecords() for stage in stages()) == times * ROWS
+
+
+def test_a_new_row_without_a_time_does_not_shuffle_the_history(spark, stages):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    time = "IF(id = 0, NULL, TIMESTAMP_NTZ '2024-01-01') AS event_timestamp"
+    history = quotes(session, "string(id DIV 2) AS customer_ref", f"{BULK} AS postcode", time)
+    new = history.where("quote_ref = 'Q0'")
+    assert len(rivals_of(History(history), new).collect()) == 2
+    assert sum(stage.shuffleWriteRecords() for stage in stages()) < 10
+
+
 def test_versions_are_compared_without_shuffling_the_files_they_share(spark, warehouse, stages):
     table = warehouse.table(STAGING)
     table.append(quotes(spark))
