@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quotemill.models.catalog import MODELS, Model
 from quotemill.operators.reshape import local_table, union_all
+from quotemill.parallel import side_by_side
 from quotemill.plans.build import Build
 from quotemill.quality.checks import CHECK_REPORTS, CheckReport, check_warehouse
 from quotemill.sources.configured import Source, load_delivery, per_source
@@ -101,15 +102,21 @@ class DailyJob:
 
     def _look(self, reload: bool = False) -> _Look:
         spark, last = self._warehouse.spark, self._run_files.version()
-        waiting, landings, closed = [local_table(spark, [], _FILE_LIST)], {}, {}
-        for name, folder, *_ in self._sources:
+
+        def open_inbox(source: Source) -> Inbox | None:
+            name, folder, *_ = source
             if not (self._is_one_folder or FileSystem(spark, folder).exists(folder)):
-                continue
+                return None
             if reload or not last.number:
-                inbox = Inbox(spark, folder, taken=None)
-            else:
-                taken = self._run_files.read(last).where(F.col("source_name") == name)
-                inbox = Inbox(spark, folder, taken, last.note.get(name, ()))
+                return Inbox(spark, folder, taken=None)
+            taken = self._run_files.read(last).where(F.col("source_name") == name)
+            return Inbox(spark, folder, taken, last.note.get(name, ()))
+
+        inboxes = side_by_side(spark, [partial(open_inbox, source) for source in self._sources])
+        waiting, landings, closed = [local_table(spark, [], _FILE_LIST)], {}, {}
+        for (name, *_), inbox in zip(self._sources, inboxes):
+            if inbox is None:
+                continue
             waiting.append(inbox.waiting.withColumn("source_name", F.lit(name)))
             landings[name], closed[name] = inbox.landing, inbox.closed
         return _Look(union_all(waiting), landings, last.note | closed)

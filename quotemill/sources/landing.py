@@ -12,6 +12,7 @@ Once a job has taken all files of a sealed folder, that folder is closed and is
 from collections.abc import Collection
 from datetime import date, datetime
 from functools import cache, cached_property
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,11 @@ SEAL = "_SUCCESS"
 _BROADCAST_LIST_BYTES = 256 * 2**20
 _BYTES_PER_ENTRY = 100
 
+# By default Spark gives a task 32 files at most, however tiny, and starting a task and writing its
+# output then costs more than its lines do. So the tasks of tiny files are merged, to 16 MB at most.
+_LARGEST_TINY_FILE = 64 * 2**10
+_TINY_FILES_PER_TASK = 256
+
 _STAMPED_NAME = r"^(\d{4}-\d\d-\d\d)T(\d\d)-(\d\d)-(\d\d(?:\.\d{1,6})?)_(-?\d+)\..*"
 _COMPRESSED = r"\.(gz|bz2|deflate)$"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -39,12 +45,13 @@ _ALL_LEVELS = {"recursiveFileLookup": "true"}
 
 
 class Selection(NamedTuple):
-    """Some files: their first and last time of receipt, and the memory that their list takes."""
+    """Some files: their period of receipt, the memory that their list takes, and their kinds."""
 
     files: DataFrame
     since: str | None
     until: str | None
     list_bytes: int
+    tiny_files: int
     any_split: bool
 
 
@@ -84,6 +91,7 @@ class Landing:
         # Scans skip files of no bytes; only the list of inputs names them.
         listed = input_file_table(self._contents).select(_file_path("uri"))
         scanned = self._contents.select(_file_path(), "length", "modificationTime")
+        scanned = scanned.coalesce(self._spark.sparkContext.defaultParallelism)
         return listed.join(scanned, "file_path", "left").select(*_file_columns()).hint("rebalance")
 
     def sealed_folders(self) -> set[str]:
@@ -101,13 +109,22 @@ class Landing:
             F.min("received_at").cast("string"),
             F.max("received_at").cast("string"),
             F.zeroifnull(F.sum(F.octet_length("file_path") + _BYTES_PER_ENTRY)),
+            F.count_if(F.col("file_size") <= _LARGEST_TINY_FILE),
             F.count_if(~self.is_read_whole) > 0,
         )
         return Selection(files, *measures.first())
 
     def with_text(self, chosen: Selection) -> DataFrame:
         """Those of the files that are read whole, with their ``file_text``."""
-        texts = self._opened(self._contents, chosen, whole=True).select(_file_path(), _file_text())
+        opened = self._opened(self._contents, chosen, whole=True)
+        texts = opened.select(_file_path(), _file_text())
+        if chosen.tiny_files > _TINY_FILES_PER_TASK:
+            is_tiny = F.col("_metadata.file_size") <= _LARGEST_TINY_FILE
+            tiny, others = (
+                opened.where(has_size).select(_file_path(), _file_text())
+                for has_size in (is_tiny, ~is_tiny)
+            )
+            texts = others.union(tiny.coalesce(ceil(chosen.tiny_files / _TINY_FILES_PER_TASK)))
         files = chosen.files
         empty = files.where(F.col("file_size") == 0).where(self.is_read_whole)
         if chosen.list_bytes <= _BROADCAST_LIST_BYTES:

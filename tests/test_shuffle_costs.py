@@ -15,9 +15,13 @@ from quotemill.operators.reshape import local_table
 from quotemill.plans.drills import changes_between
 from quotemill.plans.restaging import merge_corrections
 from quotemill.quality.checks import declare_rules, repeated_values
+from quotemill.sources.delivery import read_delivery
+from quotemill.sources.landing import Landing
+from quotemill.sources.loader import Loader, stamp
 from quotemill.storage import table as tables
 from quotemill.storage.scratch import materialize
 from quotemill.storage.warehouse import Warehouse
+from tests.made_up import STORY, csv_text
 from tests.support import assert_same_rows, stages_of
 
 ROWS = 4000
@@ -114,3 +118,18 @@ def test_versions_are_compared_without_shuffling_the_files_they_share(spark, war
     assert_same_rows(changes(3, 4), [(ROWS + 3, 2 * ROWS + 3, ROWS, 0)])
     assert_same_rows(changes(4, 1), [(2 * ROWS + 3, ROWS, 0, ROWS + 3)])
     assert sum(stage.shuffleWriteRecords() for stage in stages()) < ROWS / 10
+
+
+def test_tiny_files_are_loaded_by_few_tasks(spark, warehouse, inbound):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "4m")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16m")
+    for number in range(600):
+        (inbound / f"{number}.csv").write_text(csv_text(STORY[:1]))
+    (inbound / "longer.csv").write_text(csv_text(STORY[:1] * 2000))
+    landing, loader = Landing(session, str(inbound)), Loader(Warehouse(session, warehouse.root))
+
+    loader.load(read_delivery(landing, materialize(stamp(landing.files()))))
+
+    assert loader.raw.read().count() == 2600
+    assert len(loader.raw.read().inputFiles()) == 4
